@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from jobloom.analytics.roles import in_role
 from jobloom.analytics.salaries import salaried
-from jobloom.analytics.skills import skill_counts
 from jobloom.functions.dates import midnight, month_start, utc_date
 from jobloom.functions.numbers import mean, or_zero, whole
 from jobloom.functions.text import listed
@@ -61,7 +60,7 @@ def overview(jobs: DataFrame) -> DataFrame:
 
 def headline_measures(jobs: DataFrame, job_skills: DataFrame, as_of: date) -> DataFrame:
     """One row: jobs, mean salary, salary coverage, top skill and jobs of the week ending on `as_of`."""
-    top_skill = top(skill_counts(job_skills), 1, "job_count", "skill_name").select("skill_name").scalar()
+    top_skill = top(job_skills.groupBy("skill_name").count(), 1, "count", "skill_name").select("skill_name").scalar()
     this_week = utc_date("scraped_at").between(as_of - timedelta(days=6), as_of)
     return jobs.agg(
         F.count("*").alias("total_jobs"),

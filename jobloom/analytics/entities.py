@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.text import has_text, plain_words
 from jobloom.operators.cleaning import identify
-from jobloom.operators.components import group_by_shared_values
-from jobloom.operators.skew import salted_lookup
+from jobloom.operators.components import connected_components
+from jobloom.operators.skew import salted_lookup, shuffle_width
 from jobloom.scratch import stage
 
 # Words of a company's legal form, which spellings add and drop freely.
@@ -17,16 +17,20 @@ LEGAL_FORMS = ("pvt", "ltd")
 # Shorter keys that differ by one character are usually different employers.
 SHORTEST_FUZZY_KEY = 8
 
-_DIGEST_LENGTH = 32
+# Longer patterns are shuffled as digests.
+_LONGEST_PATTERN = 64
 
 
 def posting_families(raw: DataFrame) -> DataFrame:
     """Follow a vacancy through retitling and reposting: job ids connected by shared listing URLs.
 
-    One row per job with its family's smallest id and its number of jobs.
+    One row per job with its family's smallest id and its number of jobs. The jobs of a URL are linked
+    to the smallest of them, never to each other, so a URL with a million jobs costs a million links.
     """
-    listings = stage(identify(raw).select(F.col("job_id").alias("node"), F.col("job_url").alias("value")).distinct(), "listings")
-    relatives = group_by_shared_values(listings.where(has_text("value")))
+    listings = stage(identify(raw).select(F.col("job_id").alias("node"), "job_url").distinct(), "listings")
+    linking = listings.where(has_text("job_url"))
+    shared = linking.groupBy("job_url").agg(F.min("node").alias("first"), F.count("*").alias("jobs")).where("jobs > 1")
+    relatives = connected_components(salted_lookup(linking, shared, ["job_url"], ["node"]).select("node", "first"))
     sizes = relatives.groupBy("root").agg((F.count("*") + 1).alias("family_size"))
     members = salted_lookup(relatives, sizes, ["root"], ["node"]).unionByName(sizes.withColumn("node", F.col("root")))
     return (
@@ -46,20 +50,23 @@ def company_key(name: Column | str) -> Column:
     return F.array_join(F.filter(plain_words(name), lambda word: ~word.isin(*LEGAL_FORMS)), "")
 
 
-def _edit_patterns(keys: DataFrame) -> DataFrame:
-    """`node, value` rows in which two keys share a value exactly if they are one edit apart.
+def _one_edit_links(keys: DataFrame) -> DataFrame:
+    """Links that connect all distinct keys that are one edit apart, and no others.
 
-    A key's values are the key with a wildcard replacing, or inserted before, each character. Two
+    A key's patterns have a wildcard replacing, or inserted before, each of its characters. Two
     replacements coincide for a changed character; an insertion meets a replacement for an added one.
+    A pattern has at most 37 keys: one for each letter and digit, and one without.
     """
     key, place = F.col("key"), F.col("place")
-    before = F.floor(place / 2).cast("int")
+    before = F.shiftright(place, 1)
     pattern = F.concat(F.left(key, before), F.lit("?"), F.substr(key, before + 1 + place % 2))
-    compact = F.when(F.length("pattern") > _DIGEST_LENGTH, F.md5("pattern")).otherwise(F.col("pattern"))
+    compact = F.when(F.length("pattern") > _LONGEST_PATTERN, F.md5("pattern")).otherwise(F.col("pattern"))
     return (
-        keys.withColumn("place", F.explode(F.sequence(F.lit(0), 2 * F.length(key))))
+        # Spread by force: sized by its bytes, a task would get far more keys than it can expand quickly.
+        keys.repartition(shuffle_width(keys.sparkSession))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), 2 * F.length(key))))
         .select(key, pattern.alias("pattern"))
-        .select(key.alias("node"), compact.alias("value"))
+        .select(key, F.min(key).over(Window.partitionBy(compact)).alias("first"))
     )
 
 
@@ -72,7 +79,7 @@ def company_name_groups(jobs: DataFrame) -> DataFrame:
     counts = jobs.where(F.col("company") != "").groupBy("company").agg(F.count("*").alias("open_roles"))
     names = stage(counts.withColumn("key", company_key("company")), "companies")
     fuzzy_keys = names.select("key").where(F.length("key") >= SHORTEST_FUZZY_KEY).distinct()
-    variants = group_by_shared_values(_edit_patterns(fuzzy_keys)).withColumnRenamed("node", "key")
+    variants = connected_components(_one_edit_links(fuzzy_keys)).withColumnRenamed("node", "key")
 
     # A name without a key stands alone; the prefix keeps it apart from every real key.
     alone = F.when(F.col("key") == "", F.concat(F.lit("="), "company"))

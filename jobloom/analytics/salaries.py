@@ -175,7 +175,7 @@ def skill_salary_premium(jobs: DataFrame, job_skills: DataFrame, currency: str =
     )
     everyone = stage(value_ladder(paid, ["level"], "salary_min"), "salary_ladder")
     standing = everyone.select("level", "value", F.col("offset").alias("all_below"), F.col("total").alias("all_jobs"))
-    holders = value_ladder(paid.join(job_skills, "job_id"), ["level", "skill_name"], "salary_min")
+    holders = value_ladder(paid.join(job_skills, "job_id").distinct(), ["level", "skill_name"], "salary_min")
 
     others, others_below = F.col("all_jobs") - F.col("total"), F.col("all_below") - F.col("offset")
     middles = (F.floor((others - 1) / 2), F.floor(others / 2))

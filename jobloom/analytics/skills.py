@@ -19,9 +19,9 @@ from jobloom.operators.links import cooccurrence, skills_per_job
 from jobloom.operators.ranking import ranked_top, row_count, top
 
 
-def skill_counts(job_skills: DataFrame) -> DataFrame:
-    """The number of jobs linked to each skill."""
-    return job_skills.groupBy("skill_name").agg(F.count("*").alias("job_count"))
+def skill_counts(links: DataFrame, *by: str) -> DataFrame:
+    """The number of distinct jobs linked to each skill, overall or per `by`."""
+    return links.groupBy(*by, "skill_name").agg(F.count_distinct("job_id").alias("job_count"))
 
 
 def skill_demand(jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
@@ -60,8 +60,11 @@ def ranked_skills(jobs: DataFrame, job_skills: DataFrame, keyword: str = "", lim
 
 def skill_pairs(job_skills: DataFrame, leading: int = 15) -> DataFrame:
     """How many jobs ask for both of any two of the `leading` most linked skills."""
-    leaders = F.broadcast(top(skill_counts(job_skills), leading, "job_count", "skill_name"))
-    return cooccurrence(skills_per_job(job_skills.join(leaders, "skill_name", "left_semi")))
+    skill_sets = skills_per_job(job_skills)
+    # Counting the leaders from the sets lets both steps share one shuffle of the links.
+    counts = skill_sets.select(F.explode("skills").alias("skill_name")).groupBy("skill_name").count()
+    leaders = top(counts, leading, "count", "skill_name").agg(F.collect_list("skill_name")).scalar()
+    return cooccurrence(skill_sets.withColumn("skills", F.array_intersect("skills", leaders)))
 
 
 def skill_matrix(job_skills: DataFrame, leading: int = 15) -> DataFrame:
@@ -92,7 +95,8 @@ def _ranked_within(counts: DataFrame, group: str, measure: str) -> DataFrame:
 
 
 def _role_leaders(jobs: DataFrame, job_skills: DataFrame, roles: Sequence[str], limit: int) -> DataFrame:
-    counts = by_role(jobs, roles).join(job_skills, "job_id").groupBy("role", "skill_name").agg(F.count("*").alias("freq"))
+    links = by_role(jobs, roles).join(job_skills, "job_id")
+    counts = skill_counts(links, "role").withColumnRenamed("job_count", "freq")
     return _ranked_within(counts, "role", "freq").where(F.col("rank") <= limit)
 
 
@@ -137,11 +141,12 @@ def _with_group_sizes(counts: DataFrame, jobs: DataFrame, group: Sequence[str])
 
 
 def _demand_by(jobs: DataFrame, job_skills: DataFrame, *group: str) -> DataFrame:
-    counts = jobs.join(job_skills, "job_id").groupBy(*group, "skill_name").agg(F.count("*").alias("job_count"))
-    return _with_group_sizes(counts, jobs, group)
+    return _with_group_sizes(skill_counts(jobs.join(job_skills, "job_id"), *group), jobs, group)
 
 
-def skill_share_by_role_city(jobs: DataFrame, job_skills: DataFrame, roles: Sequence[str] = STANDARD_ROLES) -> DataFrame:
+def skill_share_by_role_city(
+    jobs: DataFrame, job_skills: DataFrame, roles: Sequence[str] = STANDARD_ROLES
+) -> DataFrame:
     """The percentage of a role's jobs in a city that asks for each skill."""
     placed = by_role(jobs.where(F.col("city") != ""), roles)
     return _demand_by(placed, job_skills, "role", "city").withColumn("pct_of_jobs", percent("job_count", "total_jobs"))

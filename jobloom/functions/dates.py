@@ -50,4 +50,6 @@ def parse_time(text: Column | str) -> Column:
 def format_time(instant: Column | str) -> Column:
     """The inverse of `parse_time`, always with six digits of fraction."""
     wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
-    return F.date_format(wall_clock, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    # `date_format` would pass through the session's zone and shift times that summer time skips.
+    seconds = F.overlay(F.substring_index(wall_clock.cast("string"), ".", 1), F.lit("T"), 11)
+    return F.concat(seconds, F.format_string(".%06d", F.pmod(F.unix_micros(instant), F.lit(1_000_000))))

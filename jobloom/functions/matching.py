@@ -1,9 +1,10 @@
 """Turning rule lists into native column expressions over lower-cased text.
 
-Running dozens of `\\b...` patterns over every description is the costliest step of cleaning. Two
+Running dozens of `\\b...` patterns over every description is the costliest step of cleaning. Three
 rewrites make it about ten times cheaper and change no result:
 
 * a whole-word pattern becomes a lookup among the text's words, which are split out once;
+* a phrase is searched for only if its first word is among them;
 * a leading word boundary is checked after the letters that follow it, which lets the regex engine
   skip through the text in search of those letters.
 
@@ -24,7 +25,7 @@ from jobloom.rules import Rule
 # Unicode word boundaries and white space; '.' is any character but a line feed.
 REGEX_FLAGS = "(?Ud)"
 
-_WHOLE_WORD = re.compile(r"\\b([a-z0-9]+)\\b")
+_FIRST_WORD = re.compile(r"\\b([a-z0-9]+)(?:\\b|\\s\+|\\\+)(?![?*{])")
 _BOUNDARY_THEN_LETTERS = re.compile(r"^\\b([a-z0-9]+)(?![?*+{])")
 _FLAT_BRANCH = r"(?:\\[^Qc]|\[\^?[^\[\]\\^][^\[\]\\]*\]|[^\\\[\]()|])+"
 
@@ -35,6 +36,12 @@ def _branches(regex: str) -> list[str]:
     return found if found and "|".join(found) == regex else [regex]
 
 
+def _first_word(branch: str) -> str | None:
+    """The whole word with which every match of the pattern begins, if that is plain to see."""
+    found = None if "|" in branch else _FIRST_WORD.match(branch)
+    return found and found[1]
+
+
 def _quoted(text: str) -> str:
     return "'" + re.sub(r"[\\'$]", lambda special: f"\\u{ord(special[0]):04x}", text) + "'"
 
@@ -42,19 +49,19 @@ def _quoted(text: str) -> str:
 def _condition(rule: Rule, text: str, words: str | None = None) -> str:
     tests = []
     for branch in _branches(rule.regex):
-        word = _WHOLE_WORD.fullmatch(branch)
-        if word and words:
-            tests.append(f"array_contains(`{words}`, {_quoted(word[1])})")
-        else:
+        word = _first_word(branch) if words else None
+        steps = [f"array_contains(`{words}`, {_quoted(word)})"] if word else []
+        if not word or branch != rf"\b{word}\b":
             pattern = _BOUNDARY_THEN_LETTERS.sub(r"\1(?<=\\b\1)", branch)
-            tests.append(f"`{text}` RLIKE {_quoted(REGEX_FLAGS + pattern)}")
+            steps.append(f"`{text}` RLIKE {_quoted(REGEX_FLAGS + pattern)}")
+        tests.append(" AND ".join(steps))
     return " OR ".join(tests)
 
 
 def rule_words(text: str, rules: Sequence[Rule]) -> Column:
-    """The words in column `text` that some rule looks for as a whole word."""
-    matches = (_WHOLE_WORD.fullmatch(branch) for rule in rules for branch in _branches(rule.regex))
-    wanted = ", ".join(_quoted(match[1]) for match in matches if match)
+    """The words in column `text` with which some rule's pattern begins."""
+    first_words = {_first_word(branch) for rule in rules for branch in _branches(rule.regex)}
+    wanted = ", ".join(map(_quoted, sorted(first_words - {None})))
     return F.array_intersect(F.split(text, r"(?U)\W+"), F.expr(f"array({wanted})").cast("array<string>"))
 
 

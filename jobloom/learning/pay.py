@@ -27,7 +27,7 @@ def estimate_salaries(jobs: DataFrame, job_skills: DataFrame, currency: str = "I
     each of them scales pay by a factor. No salary column is an input, and test jobs do not train it.
     """
     labelled = (F.col("salary_currency") == currency) & (F.col("salary_min") > 0)
-    kind = F.when(F.isnull("salary_min"), "missing").when(labelled, F.when(is_held_out(), "held_out").otherwise("train"))
+    kind = F.when(F.isnull("salary_min"), "missing").when(labelled & is_held_out(), "held_out").when(labelled, "train")
     tokens = F.concat(
         from_field("title", F.array_distinct(words("title"))),
         from_field("skill", "skills"),

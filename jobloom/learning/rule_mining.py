@@ -47,7 +47,7 @@ def suggest_skill_rules(
     framed = F.when(F.isnotnull("variety"), F.col("mentions"))
     nearest = _nearest_label(F.col("phrase"), rules)
     return (
-        salted_lookup(fillings.where(F.isnull("skill")), skill_frames, ["frame"], ["phrase"], "left")
+        salted_lookup(fillings.where(~F.col("matches")), skill_frames, ["frame"], ["phrase"], "left")
         .groupBy("phrase")
         .agg(
             F.sum(framed).alias("mentions"),
@@ -87,12 +87,27 @@ def _fillings(jobs: DataFrame) -> DataFrame:
         .select("count", tokens(start, length).alias("spelling"), F.lower(frame).alias("frame"))
         .where(~F.col("spelling").rlike(r"(?U)(?:^| )\W"))
         .groupBy("frame", F.lower("spelling").alias("phrase"))
-        .agg(F.sum("count").alias("mentions"), F.min("spelling").alias("spelling"))
+        .agg(F.sum("count").alias("mentions"), F.max_by("spelling", F.struct("count", "spelling")).alias("spelling"))
     )
 
 
 def _with_known_skill(fillings: DataFrame, rules: RuleBook) -> DataFrame:
-    return with_skills(fillings, rules, "phrase").select(*fillings.columns, F.get("skills", 0).alias("skill"))
+    """Add whether any rule `matches` the phrase, and the `skill` if it needs the phrase's every word.
+
+    So 'power bi' names a skill, whereas 'with python' only contains one and vouches for no frame.
+    """
+    phrase = F.col("phrase")
+    shortened = F.concat_ws(f" {_EDGE} ", *(F.regexp_replace(phrase, end, "") for end in ("^[^ ]+", "[^ ]+$")))
+    return (
+        with_skills(fillings, rules, "phrase")
+        .withColumns({"in_phrase": F.col("skills"), "shortened": F.when(F.col("skills_count") > 0, shortened)})
+        .transform(with_skills, rules, "shortened")
+        .select(
+            *fillings.columns,
+            (F.size("in_phrase") > 0).alias("matches"),
+            F.get(F.array_except("in_phrase", "skills"), 0).alias("skill"),
+        )
+    )
 
 
 def _nearest_label(phrase: Column, rules: RuleBook) -> Column:

@@ -25,14 +25,16 @@ def _stored_skill_sets(jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
     return stage(skills_per_job(job_skills).join(jobs, "job_id", "left_semi"), "skill_sets")
 
 
-def frequent_skill_sets(jobs: DataFrame, job_skills: DataFrame, min_share: float = 0.02, min_jobs: int = 5) -> DataFrame:
+def frequent_skill_sets(
+    jobs: DataFrame, job_skills: DataFrame, min_share: float = 0.02, min_jobs: int = 5
+) -> DataFrame:
     """All sets of two or more skills held by `min_share` of all jobs and by `min_jobs`, by FP-growth."""
     total = jobs.count()
     needed = max(min_jobs, math.ceil(Fraction(str(min_share)) * total), 1)
     skill_sets = _stored_skill_sets(jobs, job_skills)
     linked = skill_sets.count()
     if linked >= needed:
-        # FP-growth rounds its share of the linked jobs up to a count; half a job keeps that exact.
+        # FP-growth takes the ceiling of this share of the linked jobs; half a job keeps that exact.
         found = FPGrowth(itemsCol="skills", minSupport=(needed - 0.5) / linked).fit(skill_sets).freqItemsets
     else:
         found = small_table(jobs.sparkSession, [], "items array<string>, freq bigint")

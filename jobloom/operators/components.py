@@ -1,4 +1,4 @@
-"""Connected components: grouping things that are joined by chains of shared values.
+"""Connected components: grouping things that are joined by chains of links.
 
 The method is the alternating large-star and small-star algorithm of Kiveris et al., "Connected
 Components in MapReduce and Beyond" (2014), whose number of passes grows with the logarithm of a
@@ -26,20 +26,12 @@ ship_with_tasks(__name__)
 CHUNK_EDGES = 500_000
 
 
-def group_by_shared_values(holdings: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
-    """Connect the nodes of `node, value` rows that share a value, directly or through others.
+def connected_components(links: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
+    """Group the nodes that the rows of a two-column table connect, directly or through others.
 
     Returns `node, root` for every node whose group has a smaller member; `root` is the smallest.
-    The holders of a value are tied to the smallest of them, never to each other, so a value with
-    millions of holders costs as many edges.
     """
-    holdings = stage(holdings.select("node", "value").distinct(), "holdings")
-    shared = (
-        holdings.groupBy("value")
-        .agg(F.min("node").alias("root"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
-    )
-    edges = salted_lookup(holdings, shared, ["value"], ["node"]).select("node", "root")
+    edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
     while True:
         edges = stage(_contract_locally(edges, chunk_edges).distinct(), "edges")
         if _all_stars(edges):

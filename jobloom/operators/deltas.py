@@ -12,9 +12,9 @@ from jobloom.functions.dates import parse_date, parse_time
 from jobloom.functions.numbers import or_zero
 from jobloom.functions.text import or_empty
 from jobloom.operators.cleaning import with_skills
-from jobloom.operators.links import with_linked_skills
+from jobloom.operators.links import skills_per_job, with_linked_skills
 from jobloom.rules import RuleBook
-from jobloom.schemas import INPUT_ORDER, JOB_SKILLS, JOBS, MONEY, SKILLS, STORED_DESCRIPTION_LENGTH
+from jobloom.schemas import INPUT_ORDER, JOBS, MONEY, STORED_DESCRIPTION_LENGTH
 
 CONFORMED_COLUMNS = [name for name in JOBS.columns if name != "created_at"]
 
@@ -49,28 +49,37 @@ def missing_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> Data
     return rows.join(known, key, "left_anti")
 
 
-def new_jobs(cleaned: DataFrame, jobs: DataFrame) -> DataFrame:
-    """The cleaned postings whose job is not stored. Reads `cleaned` once, unlike `missing_rows`."""
-    return cleaned.join(jobs, "job_id", "left_anti")
+def insertions(cleaned: DataFrame, jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
+    """The rows of a staged batch whose job is not stored, with the `new_links` that each gains.
 
+    Those are its distinct skills, but for any link that was stored without its job.
+    """
+    unseen = missing_rows(cleaned, jobs, JOBS.key)
+    stray = skills_per_job(job_skills.join(unseen.select("job_id"), "job_id", "left_semi"))
+    return (
+        unseen.join(stray.withColumnRenamed("skills", "stray"), "job_id", "left")
+        .withColumn("new_links", F.array_except("skills", F.coalesce("stray", F.array())))
+        .drop("stray")
+    )
 
-def links_of(jobs: DataFrame, *extra: str) -> DataFrame:
-    """One `job_id, skill_name` row for each distinct entry of a job's `skills`."""
-    return jobs.select("job_id", F.explode(F.array_distinct("skills")).alias("skill_name"), *extra)
+
+def new_jobs(cleaned: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The cleaned postings whose job is not stored. Reads `cleaned` once, so it need not be staged."""
+    return cleaned.join(jobs, "job_id", "left_anti")
 
 
-def new_links(inserted: DataFrame, job_skills: DataFrame, *extra: str) -> DataFrame:
-    """The links of inserted jobs that are not stored yet."""
-    return missing_rows(links_of(inserted, *extra), job_skills, JOB_SKILLS.key)
+def new_links(inserted: DataFrame) -> DataFrame:
+    """The rows that `insertions` add to `job_skills`."""
+    return inserted.select("job_id", F.explode("new_links").alias("skill_name"))
 
 
 def new_skills(inserted: DataFrame, skills: DataFrame) -> DataFrame:
     """The skill names that inserted jobs bring in, uncategorised, with the number of those jobs."""
     return (
-        links_of(inserted)
+        inserted.select(F.explode(F.array_distinct("skills")).alias("skill_name"))
         .groupBy("skill_name")
         .agg(F.count("*").alias("new_jobs"))
-        .join(skills, list(SKILLS.key), "left_anti")
+        .join(skills, "skill_name", "left_anti")
         .select("skill_name", F.lit(None).cast("string").alias("category"), "new_jobs")
     )
 
@@ -92,27 +101,24 @@ def describe_files(postings: DataFrame) -> DataFrame:
     )
 
 
-def audit_rows(runs: DataFrame, inserted: DataFrame, links: DataFrame, ran_at: datetime) -> DataFrame:
+def audit_rows(runs: DataFrame, inserted: DataFrame, ran_at: datetime) -> DataFrame:
     """One row per run: its `scrape_runs` columns and `skills_inserted`, the links that it adds.
 
-    `runs` holds `describe_batch` rows; it, the inserted jobs and their new links carry a `run_id`.
+    `runs` holds `describe_batch` rows; it and the `insertions` carry a `run_id`.
     Any other columns of `runs` come first.
     """
     search = F.col("search")
     total, added = or_zero("total_scraped"), or_zero("inserted")
-    return (
-        runs.join(inserted.groupBy("run_id").agg(F.count("*").alias("inserted")), "run_id", "left")
-        .join(links.groupBy("run_id").agg(F.count("*").alias("links")), "run_id", "left")
-        .select(
-            *runs.drop("run_id", "search", "total_scraped").columns,
-            "run_id",
-            *(F.when(search.isNull(), "").otherwise(search[name]).alias(name) for name in _AUDITED_SEARCH),
-            total.alias("total_scraped"),
-            added.alias("inserted"),
-            (total - added).alias("skipped"),
-            or_zero("links").alias("skills_inserted"),
-            F.lit(ran_at).alias("ran_at"),
-        )
+    gains = inserted.groupBy("run_id").agg(F.count("*").alias("inserted"), F.sum(F.size("new_links")).alias("links"))
+    return runs.join(gains, "run_id", "left").select(
+        *runs.drop("run_id", "search", "total_scraped").columns,
+        "run_id",
+        *(F.when(search.isNull(), "").otherwise(search[name]).alias(name) for name in _AUDITED_SEARCH),
+        total.alias("total_scraped"),
+        added.alias("inserted"),
+        (total - added).alias("skipped"),
+        or_zero("links").alias("skills_inserted"),
+        F.lit(ran_at).alias("ran_at"),
     )
 
 

@@ -53,7 +53,8 @@ def with_details(cards: DataFrame, details: DataFrame) -> DataFrame:
         "description": or_empty("detail.description"),
         "salary_raw": F.coalesce("salary_raw", or_empty("detail.salary_raw")),
     }
-    return salted_lookup(cards, latest, ["source", "job_url"], ["page_id"], "left").withColumns(completed).drop("detail")
+    joined = salted_lookup(cards, latest, ["source", "job_url"], ["page_id"], "left")
+    return joined.withColumns(completed).drop("detail")
 
 
 def assemble_postings(pages: DataFrame, details: DataFrame) -> DataFrame:
@@ -92,7 +93,8 @@ def extraction_health(pages: DataFrame, details: DataFrame) -> DataFrame:
         "no_salary": "salary_raw",
     }
     dated = pages.where(F.col("source").isin(*BOARDS)).withColumn("fetch_date", utc_date("fetched_at"))
-    page_counts = dated.groupBy(day).agg(F.count("*").alias("page_count"), F.count_if(F.isnull("cards")).alias("blocked"))
+    blocked = F.count_if(F.isnull("cards")).alias("blocked")
+    page_counts = dated.groupBy(day).agg(F.count("*").alias("page_count"), blocked)
     gaps = [F.count_if(F.col(field) == "").alias(name) for name, field in watched.items()]
     posting_counts = with_details(job_cards(dated), details).groupBy(day).agg(F.count("*").alias("postings"), *gaps)
     return page_counts.join(posting_counts, day, "left").withColumns(

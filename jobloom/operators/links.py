@@ -1,7 +1,7 @@
 """Working with the links between jobs and skills.
 
-A job is linked to a skill at most once, so its list of skills is bounded by the skill vocabulary
-however many jobs there are, and counting links counts distinct jobs.
+Files do not enforce the link table's key, so a link that is stored twice counts once. A job's list
+of skills is then bounded by the skill vocabulary, however many jobs and links there are.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ _BLOCK_SKILLS = 512
 
 
 def skills_per_job(job_skills: DataFrame) -> DataFrame:
-    """One row per linked `job_id` with its sorted `skills`."""
-    return job_skills.groupBy("job_id").agg(F.sort_array(F.collect_list("skill_name")).alias("skills"))
+    """One row per linked `job_id` with its sorted, distinct `skills`."""
+    return job_skills.groupBy("job_id").agg(F.sort_array(F.collect_set("skill_name")).alias("skills"))
 
 
 def with_linked_skills(jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
@@ -52,7 +52,6 @@ def cooccurrence(jobs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     schema = ddl({**dict(jobs.select(by).dtypes), **texts("one", "other"), "jobs": "bigint"})
     return (
         jobs.select(*by, "skills")
-        .where(F.size("skills") > 1)
         .mapInArrow(partial_counts, schema)
         .groupBy(*by, F.least("one", "other").alias("skill_a"), F.greatest("one", "other").alias("skill_b"))
         .agg(F.sum("jobs").alias("co_count"))

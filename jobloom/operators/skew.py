@@ -4,9 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# Salts are hashed to tasks, so it takes several per task to load the tasks evenly.
+_SALTS_PER_TASK = 8
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
 
 def salted_lookup(
     rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str = "inner"
@@ -17,7 +25,7 @@ def salted_lookup(
     is copied only for the salts that its key really has, which leaves rare keys unreplicated.
     `rows` is read twice and should be cheap to read.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_TASK * shuffle_width(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
     copies = salted.select(*key, "_salt").distinct().join(table, list(key))
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")

@@ -4,24 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobloom.schemas import DETAIL_PAGES, JOBS, RAW_POSTINGS, RESULT_PAGES
+from jobloom.schemas import DETAIL_PAGES, JOBS, RAW_POSTINGS, RESULT_PAGES, Table
 from jobloom.scratch import new_folder
-from jobloom.sources.tables import DataFolder
+from jobloom.sources.tables import DataFolder, spread
 from jobloom.streaming.card_details import CardDetails
 from jobloom.streaming.counters import JobsLastSevenDays, SkillDemand, WeeklyPostings
 from jobloom.streaming.spells import ListingSpells
 
 
+def _stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    data = DataFolder(spark, data_dir)
+    return spread(data.stream(table), sized_as=data.read(table))
+
+
 def stream_weekly_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly sightings and distinct jobs per board and search."""
     table = WeeklyPostings(spark, new_folder(spark, "weekly_postings"))
-    return table.catch_up(DataFolder(spark, data_dir).stream(RAW_POSTINGS))
+    return table.catch_up(_stream(spark, data_dir, RAW_POSTINGS))
 
 
 def stream_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skill demand in arriving postings, counting each job once."""
-    data = DataFolder(spark, data_dir)
-    return SkillDemand(spark, new_folder(spark, "skill_demand"), data.rules).catch_up(data.stream(RAW_POSTINGS))
+    table = SkillDemand(spark, new_folder(spark, "skill_demand"), DataFolder(spark, data_dir).rules)
+    return table.catch_up(_stream(spark, data_dir, RAW_POSTINGS))
 
 
 def stream_jobs_last_7_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,11 +38,10 @@ def stream_jobs_last_7_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells during which each job was advertised."""
     table = ListingSpells(spark, new_folder(spark, "listing_spells"))
-    return table.catch_up(DataFolder(spark, data_dir).stream(RAW_POSTINGS))
+    return table.catch_up(_stream(spark, data_dir, RAW_POSTINGS))
 
 
 def stream_card_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job cards with the listing pages fetched for them within the hour, and cards left without."""
-    data = DataFolder(spark, data_dir)
     table = CardDetails(spark, new_folder(spark, "card_details"))
-    return table.catch_up(data.stream(RESULT_PAGES), data.stream(DETAIL_PAGES))
+    return table.catch_up(_stream(spark, data_dir, RESULT_PAGES), _stream(spark, data_dir, DETAIL_PAGES))

@@ -43,21 +43,20 @@ def conform_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned value that the warehouse's schema would refuse."""
-    data = DataFolder(spark, data_dir)
-    return constraints.batch_violations(_cleaned(data))
+    return constraints.batch_violations(_cleaned(DataFolder(spark, data_dir)))
 
 
 def new_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of the rows that the load would add to `jobs`."""
+    """A dry run: the rows that the load would add to `jobs`."""
     data = DataFolder(spark, data_dir)
     return deltas.conform_jobs(deltas.new_jobs(_cleaned(data), data.jobs)).withColumn("created_at", F.lit(RUN.at))
 
 
 def new_job_skills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of the links that the load would add to `job_skills`."""
+    """A dry run: the links that the load would add to `job_skills`."""
     data = DataFolder(spark, data_dir)
-    inserted = stage(deltas.new_jobs(_cleaned(data), data.jobs).select("job_id", "skills"), "inserted")
-    return deltas.new_links(inserted, data.job_skills)
+    cleaned = stage(_cleaned(data).select("job_id", "skills"), "cleaned")
+    return deltas.new_links(deltas.insertions(cleaned, data.jobs, data.job_skills))
 
 
 def new_skills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +69,12 @@ def log_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load's statistics. Its audit row is added to a copy of `scrape_runs` unless it is there."""
     data = DataFolder(spark, data_dir)
     run_id = F.lit(RUN.run_id).alias("run_id")
-    audited = _cleaned(data).select(run_id, "job_id", "skills", "source", "search_query", "search_location", *INPUT_ORDER)
+    search = ("source", "search_query", "search_location")
+    audited = _cleaned(data).select(run_id, "job_id", "skills", *search, *INPUT_ORDER)
     with staged(audited, "cleaned") as cleaned:
-        inserted = deltas.new_jobs(cleaned, data.jobs)
-        links = deltas.new_links(inserted, data.job_skills, "run_id")
+        inserted = deltas.insertions(cleaned, data.jobs, data.job_skills)
         runs = deltas.describe_batch(cleaned).select("*", run_id)
-        statistics = stage(deltas.audit_rows(runs, inserted, links, RUN.at), "statistics")
+        statistics = stage(deltas.audit_rows(runs, inserted, RUN.at), "statistics")
     copy_of_warehouse(data, new_workspace(data), [SCRAPE_RUNS]).insert_missing(SCRAPE_RUNS, statistics)
     return statistics
 

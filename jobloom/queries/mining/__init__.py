@@ -37,13 +37,13 @@ def company_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_missing_salary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated yearly rupees for jobs without a salary, and for held-out jobs to judge them by."""
+    """Estimated yearly rupees for jobs without a salary, and for held-out jobs to check them by."""
     data = DataFolder(spark, data_dir)
     return pay.estimate_salaries(data.jobs, data.job_skills)
 
 
 def infer_experience_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A suggested level for jobs without one, and for held-out jobs to judge them by."""
+    """A suggested level for jobs without one, and for held-out jobs to check them by."""
     return levels.infer_levels(spread(DataFolder(spark, data_dir).jobs))
 
 

@@ -29,7 +29,7 @@ from jobloom.sources.tables import DataFolder
 from jobloom.streaming.ingest import start_ingest
 from jobloom.warehouse.base import Warehouse
 from jobloom.warehouse.jdbc import JdbcWarehouse, embedded_warehouse
-from jobloom.warehouse.loading import resume_load
+from jobloom.warehouse.loading import finish_interrupted_loads
 from jobloom.warehouse.parquet import ParquetWarehouse
 from jobloom.warehouse.views import define_views
 
@@ -125,7 +125,7 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     etl = etl_on_copy(data)
     with suppress(InterruptedError):
         replace(etl, warehouse=_FailingBeforeAudit(spark, etl.workspace.warehouse)).load_records(data.raw_postings, RUN)
-    resume_load(etl.warehouse, RUN.run_id)
+    finish_interrupted_loads(etl.warehouse)
     etl.load_records(data.raw_postings, RUN)
 
     def census(table: Table) -> tuple:

@@ -54,8 +54,13 @@ def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     try:
         yield save(rows, path)
     finally:
-        system, location = folders.locate(rows.sparkSession, path)
-        system.delete(location, True)
+        discard(rows.sparkSession, path)
+
+
+def discard(spark: SparkSession, own_folder: str) -> None:
+    """Remove a uniquely named folder that the caller has itself just written."""
+    system, location = folders.locate(spark, own_folder)
+    system.delete(location, True)
 
 
 def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from jobloom.session import ship_with_tasks
 from jobloom.sources import folders
-from jobloom.sources.tables import BYTES_PER_BATCH
+from jobloom.sources.tables import BYTES_PER_BATCH, file_stream
 
 ship_with_tasks(__name__)
 
@@ -45,8 +45,8 @@ def read_files(spark: SparkSession, *paths: str) -> DataFrame:
 
 def stream_files(spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """The non-empty files of a folder as a stream, oldest first."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("maxBytesPerTrigger", bytes_per_batch)
-    return _as_text(reader.load(folder))
+    folders.make_folder(spark, folder)
+    return _as_text(file_stream(spark, bytes_per_batch).format("binaryFile").schema(_BINARY_FILE).load(folder))
 
 
 def write_files(files: DataFrame, folder: str) -> int:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from jobloom import schemas
 from jobloom.rules import RuleBook
@@ -15,13 +16,22 @@ from jobloom.sources.folders import literal_glob
 BYTES_PER_BATCH = 64 * 2**30
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def file_stream(spark: SparkSession, bytes_per_batch: int | None) -> DataStreamReader:
+    """A reader of arriving files. Without a size, a batch takes all that are new."""
+    # By default Spark silently skips a file that is dated a week before the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "100000d")
+    return reader.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else reader
+
+
+def spread(scan: DataFrame, sized_as: DataFrame | None = None) -> DataFrame:
     """Give every core a share of a scan that feeds heavy text work but has only a few splits.
 
-    A scan that already occupies half of the cores, as any large table does, is left alone.
+    A scan that already occupies more than half of the cores, as any large table does, is left alone.
+    A stream has no size of its own, and takes that of the table in `sized_as`.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+    splits = (scan if sized_as is None else sized_as).rdd.getNumPartitions()
+    return scan if 2 * splits > cores else scan.repartition(cores)
 
 
 @dataclass(frozen=True)
@@ -38,10 +48,8 @@ class DataFolder:
         return self.spark.read.schema(table.ddl).parquet(literal_glob(self.location(table)))
 
     def stream(self, table: Table, bytes_per_batch: int | None = BYTES_PER_BATCH) -> DataFrame:
-        """The table's files, present and future, as a stream. Without a size, a batch takes all new files."""
-        reader = self.spark.readStream.schema(table.ddl)
-        if bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+        """The table's files, present and future, as a stream."""
+        reader = file_stream(self.spark, bytes_per_batch).schema(table.ddl)
         # A file stream refuses a path that is a single file, but accepts a pattern that matches one.
         return reader.parquet(f"{literal_glob(self.path)}/{{{table.name}.parquet}}")
 

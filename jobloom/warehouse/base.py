@@ -8,9 +8,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobloom.operators.deltas import missing_rows
-from jobloom.schemas import WAREHOUSE_TABLES, Table
+from jobloom.schemas import JOB_SKILLS, WAREHOUSE_TABLES, Table
 from jobloom.session import in_parallel, small_table
+from jobloom.sources.tables import DataFolder
 
 
 class Warehouse(ABC):
@@ -45,7 +45,12 @@ class Warehouse(ABC):
 
     def insert_missing(self, table: Table, rows: DataFrame) -> None:
         """Add those of the rows whose key is not stored. Doing it twice changes nothing."""
-        self.append(table, missing_rows(rows, self.read(table), table.key))
+        self.append(table, rows.join(self.read(table), list(table.key), "left_anti"))
+
+    def take_in(self, table: Table, planned: DataFolder, resuming: bool) -> None:
+        """Add the rows that a load has journaled. When resuming, some may have been added already."""
+        write = self.insert_missing if resuming else self.append
+        write(table, planned.read(table))
 
     def set_up(self) -> None:
         """Create the tables that are absent, empty; those that exist keep their data."""
@@ -53,8 +58,13 @@ class Warehouse(ABC):
         in_parallel(self.spark, *(partial(self.create, table, rows) for table, rows in absent.items()))
 
     def copy_from(self, source: Warehouse, tables: Sequence[Table] = WAREHOUSE_TABLES) -> None:
-        """Create the tables with the content that they have in another warehouse."""
-        in_parallel(self.spark, *(partial(self.create, table, source.read(table)) for table in tables))
+        """Create the tables with their content in another warehouse. A repeated link is copied once."""
+
+        def copy(table: Table) -> None:
+            rows = source.read(table)
+            self.create(table, rows.distinct() if table is JOB_SKILLS else rows)
+
+        in_parallel(self.spark, *(partial(copy, table) for table in tables))
 
     def expose(self, table: Table) -> DataFrame:
         """Make the table, with all that is later written through this object, available to SQL by name."""

@@ -8,25 +8,28 @@ finished from the journal alone, and its statistics are those of an unbroken loa
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.operators import deltas
-from jobloom.schemas import INPUT_ORDER, JOB_SKILLS, JOBS, SCRAPE_RUNS, SKILLS, Table
-from jobloom.scratch import save
+from jobloom.schemas import INPUT_ORDER, JOB_SKILLS, JOBS, SCRAPE_RUNS, SKILLS
+from jobloom.scratch import discard, save, staged
 from jobloom.session import in_parallel
 from jobloom.sources import folders
 from jobloom.sources.tables import DataFolder
 from jobloom.warehouse.base import Warehouse
 
-_PLANNED, _APPLIED = "_PLANNED", "_APPLIED"
+_UNFINISHED = "unfinished"
+
+# With the audit row after these, no reader finds a job without its links or a run without its jobs.
+_PUBLISHING_ORDER = (SKILLS, JOB_SKILLS, JOBS)
 
 
 @dataclass(frozen=True)
@@ -57,56 +60,60 @@ def load_batch(warehouse: Warehouse, cleaned: DataFrame, run: Run, order: Sequen
 def load_runs(warehouse: Warehouse, cleaned: DataFrame, runs: DataFrame, load: Run) -> DataFrame:
     """Like `load_batch` for a batch made of many runs: each job carries the `run_id` of a row of `runs`.
 
-    If this load was interrupted earlier, it is finished as it was planned then.
+    An interrupted load is finished first, as it was planned. If it is this load, nothing else is done.
     """
-    statistics = resume_load(warehouse, load.run_id)
-    if statistics is None:
-        statistics = _apply(warehouse, _plan(warehouse, cleaned, runs, load), resuming=False)
+    finished = finish_interrupted_loads(warehouse)
+    if load.run_id in finished:
+        return finished[load.run_id]
+    entry = _JournalEntry(warehouse, f"{uuid.uuid4().hex}-{quote(load.run_id, safe='')}")
+    statistics = entry.plan(cleaned, runs, load.at)
+    entry.apply(resuming=False)
+    entry.discard_planned_rows()
     return statistics
 
 
-def resume_load(warehouse: Warehouse, run_id: str) -> DataFrame | None:
-    """Finish the interrupted load of that name and return its statistics; None if there is none."""
-    entries = _entries(warehouse, run_id)
-    for attempt in folders.children(warehouse.spark, entries):
-        markers = folders.children(warehouse.spark, f"{entries}/{attempt}")
-        if _PLANNED in markers and _APPLIED not in markers:
-            return _apply(warehouse, DataFolder(warehouse.spark, f"{entries}/{attempt}"), resuming=True)
-    return None
-
-
-def _entries(warehouse: Warehouse, run_id: str) -> str:
-    return f"{warehouse.journal}/load-{hashlib.sha256(run_id.encode()).hexdigest()[:32]}"
-
-
-def _plan(warehouse: Warehouse, cleaned: DataFrame, runs: DataFrame, load: Run) -> DataFolder:
-    spark = warehouse.spark
-    entry = DataFolder(spark, f"{_entries(warehouse, load.run_id)}/{uuid.uuid4().hex}")
-    created_at = F.lit(load.at)
-
-    unseen = deltas.missing_rows(cleaned, warehouse.read(JOBS), JOBS.key)
-    jobs = deltas.conform_jobs(unseen, "skills", "run_id").withColumn("created_at", created_at)
-    jobs = save(jobs, entry.location(JOBS))
-
-    links = deltas.new_links(jobs, warehouse.read(JOB_SKILLS), "run_id")
-    skills = deltas.new_skills(jobs, warehouse.read(SKILLS)).withColumn("created_at", created_at)
-    links, _ = in_parallel(
-        spark, partial(save, links, entry.location(JOB_SKILLS)), partial(save, skills, entry.location(SKILLS))
-    )
-    save(deltas.audit_rows(runs, jobs, links, load.at), entry.location(SCRAPE_RUNS))
-    folders.touch(spark, f"{entry.path}/{_PLANNED}")
-    return entry
-
-
-def _apply(warehouse: Warehouse, entry: DataFolder, resuming: bool) -> DataFrame:
-    write = warehouse.insert_missing if resuming else warehouse.append
+def finish_interrupted_loads(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Write whatever planned loads have not written yet; returns their statistics by run id."""
+    statistics = {}
+    for name in folders.children(warehouse.spark, f"{warehouse.journal}/{_UNFINISHED}"):
+        entry = _JournalEntry(warehouse, name)
+        entry.apply(resuming=True)
+        statistics[unquote(name.partition("-")[2])] = warehouse.spark.read.parquet(entry.planned.location(SCRAPE_RUNS))
+    return statistics
 
-    def publish(table: Table) -> None:
-        write(table, entry.read(table))
 
-    # In this order, a reader never finds a job without its links, nor a logged run without its jobs.
-    in_parallel(warehouse.spark, partial(publish, SKILLS), partial(publish, JOB_SKILLS))
-    publish(JOBS)
-    warehouse.insert_missing(SCRAPE_RUNS, entry.read(SCRAPE_RUNS))
-    folders.touch(warehouse.spark, f"{entry.path}/{_APPLIED}")
-    return warehouse.spark.read.parquet(entry.location(SCRAPE_RUNS))
+class _JournalEntry:
+    """The rows that one load adds to each table. A marker lists it as unfinished until all are added."""
+
+    def __init__(self, warehouse: Warehouse, name: str):
+        self.warehouse = warehouse
+        self.spark = warehouse.spark
+        self.planned = DataFolder(self.spark, f"{warehouse.journal}/loads/{name}")
+        self.marker = f"{warehouse.journal}/{_UNFINISHED}/{name}"
+
+    def plan(self, cleaned: DataFrame, runs: DataFrame, at: datetime) -> DataFrame:
+        """Write the rows to the journal; returns the statistics."""
+        stored, stamp = self.warehouse.read, {"created_at": F.lit(at)}
+        unseen = deltas.insertions(cleaned.select("job_id", "run_id", "skills"), stored(JOBS), stored(JOB_SKILLS))
+        with staged(unseen, "insertions") as inserted:
+            gains = {
+                SCRAPE_RUNS: deltas.audit_rows(runs, inserted, at),
+                SKILLS: deltas.new_skills(inserted, stored(SKILLS)).withColumns(stamp).select(SKILLS.columns),
+                JOB_SKILLS: deltas.new_links(inserted),
+                JOBS: deltas.conform_jobs(cleaned.join(inserted, "job_id", "left_semi")).withColumns(stamp),
+            }
+            writes = (partial(save, rows, self.planned.location(table)) for table, rows in gains.items())
+            statistics, *_ = in_parallel(self.spark, *writes)
+        folders.touch(self.spark, self.marker)
+        return statistics
+
+    def apply(self, resuming: bool) -> None:
+        for table in _PUBLISHING_ORDER:
+            self.warehouse.take_in(table, self.planned, resuming)
+        self.warehouse.insert_missing(SCRAPE_RUNS, self.planned.read(SCRAPE_RUNS))
+        folders.rename(self.spark, self.marker, f"{self.planned.path}/_FINISHED")
+
+    def discard_planned_rows(self) -> None:
+        """Free whatever is left of the rows that `plan` has just written; the statistics stay."""
+        for table in _PUBLISHING_ORDER:
+            discard(self.spark, self.planned.location(table))

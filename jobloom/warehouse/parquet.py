@@ -33,6 +33,14 @@ class ParquetWarehouse(Warehouse):
         rows.select(table.columns).write.parquet(self.tables.location(table), mode="append")
         self._refresh(table)
 
+    def take_in(self, table: Table, planned: DataFolder, resuming: bool) -> None:
+        """Move the journaled files into the table: rows are written once and cannot be added twice."""
+        source, target = planned.location(table), self.tables.location(table)
+        for name in folders.children(self.spark, source):
+            if name.endswith(".parquet"):
+                folders.rename(self.spark, f"{source}/{name}", f"{target}/{name}")
+        self._refresh(table)
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Write the new content aside and swap it in. The old content stays in the journal."""
         current = self.tables.location(table)
