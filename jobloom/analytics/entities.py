@@ -83,9 +83,8 @@ def company_name_groups(jobs: DataFrame) -> DataFrame:
 
     # A name without a key stands alone; the prefix keeps it apart from every real key.
     alone = F.when(F.col("key") == "", F.concat(F.lit("="), "company"))
-    grouped = names.join(variants, "key", "left").select(
-        "company", "open_roles", F.coalesce(alone, "root", "key").alias("group")
-    )
+    rooted = salted_lookup(names, variants, ["key"], ["company"], "left")
+    grouped = stage(rooted.select("company", "open_roles", F.coalesce(alone, "root", "key").alias("group")), "groups")
     groups = grouped.groupBy("group").agg(
         F.min_by("company", F.struct(-F.col("open_roles"), "company")).alias("group_name"),
         F.sum("open_roles").alias("group_roles"),

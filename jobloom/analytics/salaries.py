@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.analytics.roles import STANDARD_ROLES, by_role, in_role
@@ -17,7 +17,7 @@ from jobloom.functions.numbers import mean, or_zero, tier, whole
 from jobloom.functions.salary import rupee_label
 from jobloom.functions.text import title_case
 from jobloom.operators.quantiles import ladder_quantile, quantiles, value_ladder, values_at
-from jobloom.operators.ranking import ranked_top, top
+from jobloom.operators.ranking import ranked, ranked_top, top
 from jobloom.rules import LEVELS, NO_LEVEL
 from jobloom.scratch import stage
 
@@ -86,7 +86,7 @@ def role_salary_bands(jobs: DataFrame, limit: int = 12, min_jobs: int = 5) -> Da
             F.avg("avg_salary_max").alias("band_max"),
             F.median("median_salary").alias("median_salary"),
         )
-        .withColumn("rank", F.row_number().over(Window.orderBy("median_salary", "role_label")))
+        .transform(ranked, limit, "median_salary", "role_label")
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.analytics.salaries import QUARTILES, salaried
@@ -61,7 +61,5 @@ def top_advertisers(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
     counts = named.groupBy(F.when(company.isin(candidates), company).alias("company")).agg(
         F.count("*").alias("sightings")
     )
-    return (
-        counts.withColumn("total_sightings", F.sum("sightings").over(Window.partitionBy()))
-        .where(company.isNotNull() & (F.col("sightings") / F.col("total_sightings") >= min_share))
-    )
+    totalled = counts.withColumn("total_sightings", counts.agg(F.sum("sightings")).scalar())
+    return totalled.where(F.when(company.isNotNull(), F.col("sightings") / F.col("total_sightings")) >= min_share)

@@ -113,14 +113,13 @@ def role_skill_pivot(
 ) -> DataFrame:
     """Skills that lead in two or more roles, with one column per role.
 
-    They are ordered by the alphabetically first role that has any leading skill. The window and the
-    pivot see at most `per_role` rows for each role.
+    They are ordered by the alphabetically first role that has any leading skill.
     """
     role, freq = F.col("role"), F.col("freq")
     columns = {keyword.replace(" ", "_"): role == keyword for keyword in sorted(roles)}
+    leaders = _role_leaders(jobs, job_skills, roles, per_role)
     return (
-        _role_leaders(jobs, job_skills, roles, per_role)
-        .withColumn("first_role", F.min(role).over(Window.partitionBy()))
+        leaders.withColumn("first_role", leaders.agg(F.min(role)).scalar())
         .groupBy("skill_name")
         .agg(
             *(or_zero(F.max(F.when(is_role, freq))).alias(name) for name, is_role in columns.items()),

@@ -10,6 +10,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobloom.operators.cleaning import DEFAULT_IDS, JobIdFormat
 from jobloom.plans import upkeep
 from jobloom.plans.etl import Etl
 from jobloom.plans.stages import STAGES, run_stages
@@ -22,6 +23,7 @@ from jobloom.sources.files import read_files, stream_files
 from jobloom.sources.snapshots import read_snapshots
 from jobloom.sources.tables import DataFolder
 from jobloom.streaming.ingest import start_ingest
+from jobloom.warehouse.bucketed import BucketedWarehouse
 from jobloom.warehouse.jdbc import JdbcWarehouse
 from jobloom.warehouse.loading import Run
 from jobloom.warehouse.parquet import ParquetWarehouse
@@ -33,16 +35,20 @@ CREDENTIAL_VARIABLES = {"user": "JOBLOOM_DB_USER", "password": "JOBLOOM_DB_PASSW
 Results = dict[str, DataFrame]
 
 
-def _etl(spark: SparkSession, options: argparse.Namespace) -> Etl:
+def _etl(spark: SparkSession, options: argparse.Namespace, may_be_new: bool = True) -> Etl:
     workspace = Workspace(options.workspace)
     if options.jdbc_url:
         login = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
         warehouse = JdbcWarehouse(spark, options.jdbc_url, workspace.journal, login)
+    elif options.database:
+        warehouse = BucketedWarehouse(spark, options.database, workspace.warehouse, options.buckets)
     else:
         warehouse = ParquetWarehouse(spark, workspace.warehouse)
+    if not may_be_new and not warehouse.exists(JOBS):
+        raise FileNotFoundError(f"there is no warehouse for workspace {options.workspace}")
     warehouse.set_up()
     rules = RuleBook.from_table(spark.read.parquet(options.rules)) if options.rules else DEFAULT_RULES
-    return Etl(warehouse, workspace, rules)
+    return Etl(warehouse, workspace, rules, JobIdFormat(options.id_digits))
 
 
 def _run(options: argparse.Namespace) -> Run:
@@ -52,7 +58,8 @@ def _run(options: argparse.Namespace) -> Run:
 def run(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Run the scrape, etl or analyze stage, or all three."""
     pages = DataFolder(spark, options.pages) if options.pages else None
-    return run_stages(options.stage, _etl(spark, options), _run(options), pages)
+    etl = _etl(spark, options, may_be_new=options.stage != "analyze")
+    return run_stages(options.stage, etl, _run(options), pages)
 
 
 def load_json(spark: SparkSession, options: argparse.Namespace) -> Results:
@@ -74,18 +81,19 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> Results:
 
 def retag(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Tag the stored jobs again after the skill rules have changed."""
-    etl = _etl(spark, options)
+    etl = _etl(spark, options, may_be_new=False)
     return {"changes": upkeep.retag(etl.warehouse, etl.warehouse.read(JOBS), etl.rules, _run(options).at)}
 
 
 def check(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Audit the warehouse against its constraints."""
-    return {"violations": upkeep.check_constraints(_etl(spark, options).warehouse)}
+    return {"violations": upkeep.check_constraints(_etl(spark, options, may_be_new=False).warehouse)}
 
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Answer SQL over the warehouse's tables and views."""
-    return {"answer": run_sql(_etl(spark, options).warehouse, options.statement, dict(options.param))}
+    warehouse = _etl(spark, options, may_be_new=False).warehouse
+    return {"answer": run_sql(warehouse, options.statement, dict(options.param))}
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> Results:
@@ -100,7 +108,11 @@ def _parser() -> argparse.ArgumentParser:
 
     place = argparse.ArgumentParser(add_help=False, parents=[output])
     place.add_argument("--workspace", required=True, help="shared folder for raw files, warehouse and reports")
-    place.add_argument("--jdbc-url", help="keep the warehouse in this database rather than in Parquet")
+    storage = place.add_mutually_exclusive_group()
+    storage.add_argument("--jdbc-url", help="keep the warehouse in this relational database")
+    storage.add_argument("--database", help="keep the warehouse as bucketed tables of this catalog database")
+    place.add_argument("--buckets", type=int, default=256, help="buckets of those tables")
+    place.add_argument("--id-digits", type=int, default=DEFAULT_IDS.digits, help="length of this warehouse's job ids")
     place.add_argument("--rules", help="Parquet table of matching rules to use instead of the defaults")
     place.add_argument("--run-id", help="name of the load; repeat it to finish one that was interrupted")
 

@@ -21,22 +21,20 @@ DETAIL_FIELDS = ("description", "salary_raw")
 Fields = dict[str, str]
 
 
-def _having(elements: Iterable[Element], *kinds: str) -> Iterable[Element]:
-    """The elements of any of the given kinds, each written as a tag and its classes: 'span.date'."""
-    wanted = [kind.split(".") for kind in kinds]
-    return (element for element in elements for kind in wanted if element.tag == kind[0] and element.is_a(*kind))
+def _having(elements: Iterable[Element], tag: str, *classes: str) -> list[Element]:
+    found = [element for element in elements if element.tag == tag]
+    for name in classes:
+        found = [element for element in found if element.has_class(name)]
+    return found
 
 
-def _with_id(elements: Iterable[Element], identifier: str) -> Iterable[Element]:
-    return (element for element in elements if element.attributes.get("id") == identifier)
+def _first_text(candidates: list[Element]) -> str:
+    """The text of the candidate that comes first on the page; '' without one."""
+    return min(candidates, key=lambda element: element.start).text() if candidates else ""
 
 
-def _first_text(elements: Iterable[Element]) -> str:
-    return next((element.text() for element in elements), "")
-
-
-def _first_attributes(elements: Iterable[Element]) -> dict[str, str | None]:
-    return next((element.attributes for element in elements), {})
+def _first_attribute(candidates: list[Element], name: str) -> str | None:
+    return candidates[0].attribute(name) if candidates else None
 
 
 def _absolute(link: str, page_url: str) -> str:
@@ -50,23 +48,22 @@ class LinkedIn:
     """Cards are the items of one list. The salary is on the listing page."""
 
     def cards(self, page: list[Element]) -> list[Element] | None:
-        lists = list(_having(page, "ul.jobs-search__results-list"))
-        items = {item for results in lists for item in _having(results.children(), "li")}
-        return [element for element in page if element in items] if lists else None
+        lists = _having(page, "ul", "jobs-search__results-list")
+        return [item for item in _having(page, "li") if item.parent in lists] if lists else None
 
     def card_fields(self, card: list[Element], page_url: str) -> Fields:
-        link = _first_attributes(_having(card, "a.base-card__full-link"))
+        link = _first_attribute(_having(card, "a", "base-card__full-link"), "href")
         return {
-            "title": _first_text(_having(card, "h3.base-search-card__title")),
-            "company": _first_text(_having(card, "h4.base-search-card__subtitle")),
-            "location": _first_text(_having(card, "span.job-search-card__location")),
-            "date_posted": _first_attributes(_having(card, "time.job-search-card__listdate")).get("datetime") or "",
-            "job_url": _absolute(link["href"] or "", page_url) if "href" in link else "",
+            "title": _first_text(_having(card, "h3", "base-search-card__title")),
+            "company": _first_text(_having(card, "h4", "base-search-card__subtitle")),
+            "location": _first_text(_having(card, "span", "job-search-card__location")),
+            "date_posted": _first_attribute(_having(card, "time", "job-search-card__listdate"), "datetime") or "",
+            "job_url": "" if link is None else _absolute(link, page_url),
         }
 
     def detail_fields(self, page: list[Element]) -> Fields:
-        description = list(_having(page, "div.show-more-less-html__markup"))
-        salary = _having(page, "span.compensation__salary", "div.salary-main-rail__salary-info")
+        description = _having(page, "div", "show-more-less-html__markup")
+        salary = _having(page, "span", "compensation__salary") + _having(page, "div", "salary-main-rail__salary-info")
         # A page without a description is a sign-in wall, whose salary teaser is not the job's.
         return {"description": _first_text(description), "salary_raw": _first_text(salary)} if description else {}
 
@@ -75,23 +72,26 @@ class Indeed:
     """Cards carry the salary, and link to their listing page by a key in an anchor's id."""
 
     def cards(self, page: list[Element]) -> list[Element] | None:
-        return list(_having(page, "div.job_seen_beacon")) if any(_with_id(page, "mosaic-provider-jobcards")) else None
+        has_results = any(element.has_id("mosaic-provider-jobcards") for element in page)
+        return _having(page, "div", "job_seen_beacon") if has_results else None
 
     def card_fields(self, card: list[Element], page_url: str) -> Fields:
-        heading = [element for h2 in _having(card, "h2.jobTitle") for element in h2.descendants()]
-        titled = (span for span in _having(card, "span") if "title" in span.attributes)
-        keys = [(anchor.attributes.get("id") or "").replace("job_", "") for anchor in _having(heading, "a")]
+        heading = [element for h2 in _having(card, "h2", "jobTitle") for element in h2.descendants()]
+        titled = [span for span in _having(card, "span") if span.attribute("title") is not None]
+        salary = _having(card, "div", "salary-snippet-container") + _having(card, "div", "metadata", "salary-snippet")
+        anchors = _having(heading, "a")
+        key = (_first_attribute(anchors, "id") or "").replace("job_", "")
         return {
             "title": _first_text(titled) or _first_text(_having(heading, "span")),
-            "company": _first_text(_having(card, "span.companyName")),
-            "location": _first_text(_having(card, "div.companyLocation")),
-            "date_posted": _first_text(_having(card, "span.date")),
-            "job_url": _absolute("/viewjob?jk=", page_url) + keys[0] if keys else "",
-            "salary_raw": _first_text(_having(card, "div.salary-snippet-container", "div.metadata.salary-snippet")),
+            "company": _first_text(_having(card, "span", "companyName")),
+            "location": _first_text(_having(card, "div", "companyLocation")),
+            "date_posted": _first_text(_having(card, "span", "date")),
+            "job_url": _absolute("/viewjob?jk=", page_url) + key if anchors else "",
+            "salary_raw": _first_text(salary),
         }
 
     def detail_fields(self, page: list[Element]) -> Fields:
-        return {"description": _first_text(_with_id(page, "jobDescriptionText"))}
+        return {"description": _first_text([element for element in page if element.has_id("jobDescriptionText")])}
 
 
 BOARDS = {"linkedin": LinkedIn(), "indeed": Indeed()}

@@ -1,14 +1,14 @@
 """Finding elements and their visible text in a stored page.
 
-Spark's XML functions reject real-world HTML, so this one step runs in Python, on the standard
-library's tokenizer. Only what is needed to end unclosed tags as a browser does is added to it.
+Spark's XML functions reject real-world HTML, so this one step runs in Python. It is the bulk of the
+scrape stage's work, so a page is cut up by a single pattern, and attributes and entities are decoded
+only for the few elements that are asked for. Unclosed tags end where a browser ends them.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from html.parser import HTMLParser
+from html import unescape
 
 from jobloom.session import ship_with_tasks
 
@@ -20,99 +20,107 @@ _LINE_BREAKING = _HEADINGS | {"br", "p", "div", "ul", "ol", "dl", "li"}
 _BLOCKS = (_LINE_BREAKING - {"br"}) | set(
     "article aside blockquote dd dt fieldset figure footer form header hr main nav pre section table td th tr".split()
 )
-_VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_IMPLIED = {"html", "head", "body"}
-_INVISIBLE = {"script", "style"}
+_ITEM_CONTAINERS = _BLOCKS - {"div", "p"}
+# Void elements, and those that frame the whole page and so end nothing.
+_WITHOUT_CONTENT = set("area base body br col embed head hr html img input link meta source track wbr".split())
+
+_VALUE = r"""(?:"[^"]*"?|'[^']*'?|[^\s>]*)"""
+_MARKUP = re.compile(
+    rf"""<(?: (script|style|title)[\s/>] .*? (?:</\1(?=[\s/>])[^>]*>?|\Z)   # never displayed
+            | (/?) ([a-z][^\s/>]*) ((?:[^>=]+|=\s*{_VALUE})*) (>?)           # a tag, perhaps cut off
+            | !-- (?:-?>|.*?(?:--!?>|\Z))                                    # a comment
+            | (?:[!?]|/(?=.)) [^>]*>?                                        # a declaration, or debris
+    )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(rf"([^\s/=]+)(?:\s*=\s*({_VALUE}))?", re.ASCII)
+
+# In an attribute a name needs its semicolon, so that '&copy=1' survives in a link.
+_ENTITY = re.compile(r"&\w+;|&#\w+;?")
 
 # Python also counts four control characters as white space; Unicode does not.
 _WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 
 
 class Element:
-    """An element with its attributes and its `content`: text and child elements in page order."""
+    """A stretch of a page's `parts`, which are elements, pieces of text, and None for a line break."""
+
+    __slots__ = ("tag", "parent", "written_attributes", "parts", "start", "end")
 
-    def __init__(self, tag: str, attributes: dict[str, str | None]):
-        self.tag = tag
-        self.attributes = attributes
-        self.content: list[Element | str] = []
+    def __init__(self, tag: str, written_attributes: str, parent: Element | None, parts: list):
+        self.tag, self.written_attributes, self.parent = tag, written_attributes, parent
+        self.parts, self.start, self.end = parts, len(parts) + 1, None
 
-    def is_a(self, tag: str, *classes: str) -> bool:
-        return self.tag == tag and set(classes).issubset((self.attributes.get("class") or "").split())
+    def attribute(self, name: str) -> str | None:
+        for written_name, value in _ATTRIBUTE.findall(self.written_attributes):
+            if written_name.lower() == name:
+                unquoted = value[1:-1] if value.startswith(("'", '"')) else value
+                return _ENTITY.sub(lambda entity: unescape(entity[0]), unquoted)
+        return None
 
-    def children(self) -> list[Element]:
-        return [part for part in self.content if not isinstance(part, str)]
+    def has_class(self, name: str) -> bool:
+        return name in self.written_attributes and name in (self.attribute("class") or "").split()
 
-    def descendants(self) -> Iterator[Element]:
-        pending = self.children()[::-1]
-        while pending:
-            element = pending.pop()
-            yield element
-            pending += element.children()[::-1]
+    def has_id(self, name: str) -> bool:
+        return name in self.written_attributes and name == self.attribute("id")
+
+    def descendants(self) -> list[Element]:
+        return [part for part in self.parts[self.start : self.end] if isinstance(part, Element)]
 
     def text(self) -> str:
         """The visible text: one trimmed, non-empty line per block, with white space collapsed."""
         lines: list[list[str]] = [[]]
-        pending: list[Element | str | None] = [self]
-        while pending:
-            part = pending.pop()
+        for part in self.parts[self.start : self.end]:
             if part is None:
                 lines.append([])
             elif isinstance(part, str):
-                lines[-1].append(part)
-            elif part.tag in _LINE_BREAKING:
-                pending += [None, *reversed(part.content), None]
-            elif part.tag not in _INVISIBLE:
-                pending += reversed(part.content)
-        return "\n".join(filter(None, (_WHITE_SPACE.sub(" ", "".join(line)).strip(" ") for line in lines)))
-
-
-class _TreeBuilder(HTMLParser):
-    def __init__(self, page: Element):
-        super().__init__()
-        self.open = [page]
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _IMPLIED:
-            return
-        if tag == "li":
-            self._end({"li"}, _BLOCKS - {"div", "p"})
-        if tag == "a":
-            self._end({"a"}, _BLOCKS)
-        if tag in _BLOCKS:
-            self._end({"p"}, _BLOCKS)
-        if tag in _HEADINGS and self.open[-1].tag in _HEADINGS:
-            self.open.pop()
-        element = Element(tag, dict(reversed(attrs)))
-        self.open[-1].content.append(element)
-        if tag not in _VOID:
-            self.open.append(element)
-
-    # In HTML, <div/> opens an element just as <div> does.
-    handle_startendtag = handle_starttag
-
-    def handle_endtag(self, tag: str) -> None:
-        barriers = {"ul", "ol"} if tag == "li" else set() if tag in _BLOCKS else _BLOCKS
-        if not self._end(_HEADINGS if tag in _HEADINGS else {tag}, barriers) and tag in ("p", "br"):
-            self.open[-1].content.append(Element(tag, {}))
-
-    def handle_data(self, data: str) -> None:
-        self.open[-1].content.append(data)
-
-    def _end(self, tags: set[str], barriers: set[str]) -> bool:
-        """End the innermost open element among `tags`, unless a barrier is open inside it."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                del self.open[depth:]
-                return True
-            if self.open[depth].tag in barriers:
-                break
-        return False
+                lines[-1].append(unescape(part))
+        tidied = (_WHITE_SPACE.sub(" ", "".join(line)).strip(" ") for line in lines if line)
+        return "\n".join(filter(None, tidied))
 
 
 def page_elements(html: str | None) -> list[Element]:
     """All elements of a page in page order. Markup inside scripts and comments is not markup."""
-    page = Element("", {})
-    builder = _TreeBuilder(page)
-    builder.feed(html or "")
-    builder.close()
-    return list(page.descendants())
+    parts: list[Element | str | None] = []
+    opened = [Element("", "", None, parts)]
+
+    def end(tags: set[str], barriers: set[str]) -> bool:
+        """End the innermost open element among `tags`, unless a barrier is open inside it."""
+        depth = len(opened) - 1
+        while opened[depth].tag not in tags:
+            if not depth or opened[depth].tag in barriers:
+                return False
+            depth -= 1
+        while len(opened) > depth:
+            element = opened.pop()
+            element.end = len(parts)
+            if element.tag in _LINE_BREAKING:
+                parts.append(None)
+        return True
+
+    def start(tag: str, written_attributes: str) -> None:
+        if tag == "li":
+            end({"li"}, _ITEM_CONTAINERS)
+        if tag == "a" or tag in _BLOCKS:
+            end({"a" if tag == "a" else "p"}, _BLOCKS)
+        if tag in _HEADINGS and opened[-1].tag in _HEADINGS:
+            end(_HEADINGS, _BLOCKS)
+        element = Element(tag, written_attributes, opened[-1], parts)
+        parts.extend((element, None) if tag in _LINE_BREAKING else (element,))
+        if tag in _WITHOUT_CONTENT:
+            element.end = element.start
+        else:
+            opened.append(element)
+
+    pieces = _MARKUP.split(html or "")
+    for slash, name, written_attributes, complete, text in zip(*(pieces[group::6] for group in range(2, 7))):
+        tag = name.lower() if complete else ""
+        if tag and not slash:
+            start(tag, written_attributes)
+        elif tag:
+            barriers = {"ul", "ol"} if tag == "li" else set() if tag in _BLOCKS else _BLOCKS
+            if not end(_HEADINGS if tag in _HEADINGS else {tag}, barriers) and tag in ("p", "br"):
+                parts.append(None)
+        if text:
+            parts.append(text)
+    return [part for part in parts if isinstance(part, Element)]

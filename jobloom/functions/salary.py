@@ -22,13 +22,11 @@ PERIODS_PER_YEAR = {"monthly": 12, "hourly": 2080}
 
 # The ways to write an amount, in order of precedence: LPA range, LPA value, plain range, plain value.
 # The look-behinds keep a search linear in a long run of digits.
-_LAKHS = r"(?<![0-9.])[0-9.]+"
-_NUMBER = r"(?<![0-9,])[0-9,]+(?:\.[0-9]+)?"
 AMOUNT_FORMS = (
-    rf"(?i){_LAKHS}\s*[-–to]+\s*{_LAKHS}\s*lpa",
-    rf"(?i){_LAKHS}\s*lpa",
-    rf"{_NUMBER}\s*(?:[-–]|to)\s*[₹$£]?\s*{_NUMBER}",
-    _NUMBER,
+    r"(?i)(?<![0-9.])[0-9.]+\s*[-–to]+\s*[0-9.]+\s*lpa",
+    r"(?i)(?<![0-9.])[0-9.]+\s*lpa",
+    r"(?<![0-9,])[0-9,]+(?:\.[0-9]+)?\s*(?:[-–]|to)\s*[₹$£]?\s*[0-9,]+(?:\.[0-9]+)?",
+    r"[0-9,]+(?:\.[0-9]+)?",
 )
 
 

@@ -17,7 +17,7 @@ from jobloom.scratch import stage
 from jobloom.session import small_table
 
 _DIMENSIONS = 2**12
-_SETS_PER_TASK = 200_000
+_SETS_PER_TASK = 20_000
 _KMEANS_ITERATIONS = 10
 
 
@@ -81,7 +81,8 @@ def _with_distances(assigned: DataFrame) -> DataFrame:
     )
     overlap = F.aggregate("skills", F.lit(0.0), lambda total, skill: total + F.try_element_at("holders", skill))
     distance = F.size("skills") - 2 * overlap / F.col("jobs") + F.col("squares") / F.col("jobs") ** 2
-    return assigned.join(centres, "cluster").select(
+    # Once written, the centres have a known size, so Spark broadcasts them instead of shuffling the jobs.
+    return assigned.join(stage(centres, "centres"), "cluster").select(
         "job_id",
         F.size("skills").cast("bigint").alias("skills_count"),
         "cluster",

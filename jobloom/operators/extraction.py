@@ -66,11 +66,10 @@ def assemble_postings(pages: DataFrame, details: DataFrame) -> DataFrame:
     titled = pages.withColumn("cards", F.filter("cards", lambda card: card.title != ""))
     sized = titled.withColumn("card_count", F.size("cards")).where(F.col("card_count") > 0)
     band = F.struct("page_no", F.floor(F.col("page_id") / _PAGES_PER_BAND))
-    cards = job_cards(sized)
     starts = with_offsets(sized.select(*RUN, *PAGE_ORDER, "card_count"), RUN, band, PAGE_ORDER, "card_count")
+    cards = job_cards(sized.join(starts.select("page_id", "offset"), "page_id", "left"))
     return (
         with_details(cards, details)
-        .join(starts.select("page_id", "offset"), "page_id")
         .withColumns({"run_pos": F.col("offset") + F.col("card_no"), "scraped_at": format_time("fetched_at")})
         .select("run_id", "run_pos", *RAW_FIELDS)
     )

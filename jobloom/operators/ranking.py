@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,10 +11,20 @@ def top(rows: DataFrame, limit: int, measure: str, name: str) -> DataFrame:
     return rows.orderBy(F.desc(measure), name).limit(limit)
 
 
+def ranked(rows: DataFrame, limit: int, *keys: Column | str) -> DataFrame:
+    """The `limit` rows with the lowest keys and their `rank` from 1. Only those are gathered to be numbered."""
+    entries = F.sort_array(F.collect_list(F.struct(*keys, F.struct(*rows.columns).alias("row"))))
+    return (
+        rows.orderBy(*keys)
+        .limit(limit)
+        .select(F.posexplode(entries).alias("place", "entry"))
+        .select("entry.row.*", (F.col("place") + 1).alias("rank"))
+    )
+
+
 def ranked_top(rows: DataFrame, limit: int, measure: str, name: str) -> DataFrame:
-    """`top` with a leading `rank` column from 1. The window sees only the `limit` surviving rows."""
-    rank = F.row_number().over(Window.orderBy(F.desc(measure), name))
-    return top(rows, limit, measure, name).select(rank.alias("rank"), "*")
+    """`top` with a leading `rank` column."""
+    return ranked(rows, limit, -F.col(measure), name).select("rank", *rows.columns)
 
 
 def row_count(rows: DataFrame) -> Column:

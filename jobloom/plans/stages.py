@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jobloom.plans.analyze import analyze
 from jobloom.plans.etl import Etl
 from jobloom.plans.scrape import scrape
 from jobloom.schemas import JOB_SKILLS, JOBS
 from jobloom.sources import folders
-from jobloom.sources.envelopes import parse_envelopes, summarise_runs
 from jobloom.sources.files import read_files
 from jobloom.sources.tables import DataFolder
 from jobloom.warehouse.loading import Run
@@ -27,19 +27,16 @@ def run_stages(stage: str, etl: Etl, run: Run, pages: DataFolder | None = None)
         raise ValueError(f"unknown stage {stage!r}; choose one of {', '.join(STAGES)} or all")
     warehouse, workspace = etl.warehouse, etl.workspace
     summaries = {}
-
-    def raw_files() -> DataFrame:
-        folders.make_folder(warehouse.spark, workspace.raw)
-        return read_files(warehouse.spark, workspace.raw)
-
     if stage in ("scrape", "all"):
         if pages is None:
             raise ValueError("the scrape stage needs the folder that holds result_pages and detail_pages")
         scraped = scrape(pages.result_pages, pages.detail_pages, workspace.raw, run.at)
-        summaries["scrape"] = summarise_runs(parse_envelopes(raw_files()))
-    if stage in ("etl", "all"):
-        warehouse.set_up()
-        summaries["etl"] = etl.load_records(scraped, run) if stage == "all" else etl.load_files(raw_files(), run)
+        summaries["scrape"] = scraped.groupBy("source", "search_query").agg(F.count("*").alias("postings"))
+    if stage == "all":
+        summaries["etl"] = etl.load_records(scraped, run)
+    if stage == "etl":
+        folders.make_folder(warehouse.spark, workspace.raw)
+        summaries["etl"] = etl.load_files(read_files(warehouse.spark, workspace.raw), run)
     if stage in ("analyze", "all"):
         summaries["analyze"] = analyze(warehouse.read(JOBS), warehouse.read(JOB_SKILLS), workspace)
     return summaries

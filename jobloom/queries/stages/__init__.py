@@ -39,7 +39,7 @@ def scrape_stored_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     raw_folder = new_workspace(data).raw
     scrape(data.result_pages, data.detail_pages, raw_folder, RUN.at)
-    return summarise_runs(parse_envelopes(read_files(spark, raw_folder)))
+    return summarise_runs(parse_envelopes(read_files(spark, raw_folder, with_empty=False)))
 
 
 def write_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,14 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterable, Iterator
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.session import ship_with_tasks
+from jobloom.session import ship_with_tasks, small_table
 from jobloom.sources import folders
 from jobloom.sources.tables import BYTES_PER_BATCH, file_stream
 
@@ -33,14 +33,18 @@ def _as_text(files: DataFrame) -> DataFrame:
     )
 
 
-def read_files(spark: SparkSession, *paths: str) -> DataFrame:
-    """One row for each named file and for each file directly inside a named folder."""
+def read_files(spark: SparkSession, *paths: str, with_empty: bool = True) -> DataFrame:
+    """One row for each named file and for each file directly inside a named folder.
+
+    A scan passes over empty files. `with_empty` adds them from the listing that Spark made for it.
+    """
     scan = spark.read.format("binaryFile").load(list(paths))
-    # A scan passes over empty files. They are in the listing that Spark has made for it.
-    names = pa.array([unquote(uri.rpartition("/")[2]) for uri in scan.inputFiles()], pa.string())
     files = _as_text(scan)
-    empty = spark.createDataFrame(pa.table({"file_name": names})).join(files, "file_name", "left_anti")
-    return files.unionByName(empty.withColumn("body", F.lit("")), allowMissingColumns=True)
+    if not with_empty:
+        return files
+    listing = small_table(spark, [[unquote(uri.rpartition("/")[2])] for uri in scan.inputFiles()], "file_name string")
+    empty = listing.join(files, "file_name", "left_anti").withColumn("body", F.lit(""))
+    return files.unionByName(empty, allowMissingColumns=True)
 
 
 def stream_files(spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
@@ -52,12 +56,13 @@ def stream_files(spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_
 def write_files(files: DataFrame, folder: str) -> int:
     """Have the executors write each `body` to `folder` under its `file_name`; returns how many.
 
-    Spark's own writers cannot choose file names. Each file appears whole, by a rename from a hidden
-    name, so a retried task or a rerun replaces it and no reader sees a part of it.
+    Each file appears whole, by a rename, so a retried task or a rerun replaces it and no reader sees
+    a part of it. Spark's writers cannot choose file names, so tasks use Arrow's file systems: local
+    and mounted folders, HDFS, S3, Google Cloud Storage and Azure.
     """
     spark = files.sparkSession
     folders.make_folder(spark, folder)
-    uri = re.sub("^s3[an]:", "s3:", folders.absolute_uri(spark, folder))
+    uri = re.sub("^s3[an]:", "s3:", quote(folders.absolute_path(spark, folder), safe="/:@"))
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)

@@ -13,10 +13,10 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def absolute_uri(spark: SparkSession, path: str) -> str:
-    """`path` as a URI that means the same place on every machine."""
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme and root, so that it means the same place on every machine."""
     system, location = locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+    return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -24,14 +24,13 @@ def file_stream(spark: SparkSession, bytes_per_batch: int | None) -> DataStreamR
 
 
 def spread(scan: DataFrame, sized_as: DataFrame | None = None) -> DataFrame:
-    """Give every core a share of a scan that feeds heavy text work but has only a few splits.
+    """Give every core a share of a scan that feeds heavy text work but has fewer splits than cores.
 
-    A scan that already occupies more than half of the cores, as any large table does, is left alone.
-    A stream has no size of its own, and takes that of the table in `sized_as`.
+    A large table is left alone. A stream has no size of its own, and takes that of `sized_as`.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     splits = (scan if sized_as is None else sized_as).rdd.getNumPartitions()
-    return scan if 2 * splits > cores else scan.repartition(cores)
+    return scan if splits >= cores else scan.repartition(cores)
 
 
 @dataclass(frozen=True)

@@ -1 +1 @@
-"""The warehouse: four insert-only tables, in Parquet or a relational database, and how to load them."""
+"""The warehouse: four insert-only tables, in files, a catalog or a database, and how to load them."""

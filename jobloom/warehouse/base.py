@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import partial
@@ -22,6 +23,7 @@ class Warehouse(ABC):
     def __init__(self, spark: SparkSession, journal: str):
         self.spark = spark
         self.journal = journal
+        self._exposed: set[Table] = set()
 
     @abstractmethod
     def exists(self, table: Table) -> bool:
@@ -70,4 +72,14 @@ class Warehouse(ABC):
         """Make the table, with all that is later written through this object, available to SQL by name."""
         rows = self.read(table)
         rows.createOrReplaceTempView(table.name)
+        self._exposed.add(table)
         return rows
+
+    def _refresh(self, table: Table) -> None:
+        """Renew the file listing that the table's SQL name, and every view built on it, shares."""
+        if table in self._exposed:
+            self.spark.catalog.refreshTable(table.name)
+
+    def _aside(self, table: Table) -> str:
+        """An unused folder in the journal for a version of the table."""
+        return f"{self.journal}/versions/{table.name}-{uuid.uuid4().hex}"

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from jobloom.operators import deltas
 from jobloom.schemas import INPUT_ORDER, JOB_SKILLS, JOBS, SCRAPE_RUNS, SKILLS
-from jobloom.scratch import discard, save, staged
+from jobloom.scratch import save, staged
 from jobloom.session import in_parallel
 from jobloom.sources import folders
 from jobloom.sources.tables import DataFolder
@@ -68,7 +68,6 @@ def load_runs(warehouse: Warehouse, cleaned: DataFrame, runs: DataFrame, load: R
     entry = _JournalEntry(warehouse, f"{uuid.uuid4().hex}-{quote(load.run_id, safe='')}")
     statistics = entry.plan(cleaned, runs, load.at)
     entry.apply(resuming=False)
-    entry.discard_planned_rows()
     return statistics
 
 
@@ -112,8 +111,3 @@ class _JournalEntry:
             self.warehouse.take_in(table, self.planned, resuming)
         self.warehouse.insert_missing(SCRAPE_RUNS, self.planned.read(SCRAPE_RUNS))
         folders.rename(self.spark, self.marker, f"{self.planned.path}/_FINISHED")
-
-    def discard_planned_rows(self) -> None:
-        """Free whatever is left of the rows that `plan` has just written; the statistics stay."""
-        for table in _PUBLISHING_ORDER:
-            discard(self.spark, self.planned.location(table))

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from jobloom.schemas import Table
+from jobloom.schemas import WAREHOUSE_TABLES, Table
 from jobloom.sources import folders
 from jobloom.sources.tables import DataFolder
 from jobloom.warehouse.base import Warehouse
@@ -18,7 +16,6 @@ class ParquetWarehouse(Warehouse):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, journal=f"{path}/journal")
         self.tables = DataFolder(spark, path)
-        self._exposed: set[Table] = set()
 
     def exists(self, table: Table) -> bool:
         return folders.exists(self.spark, self.tables.location(table))
@@ -43,18 +40,24 @@ class ParquetWarehouse(Warehouse):
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Write the new content aside and swap it in. The old content stays in the journal."""
+        written = self._aside(table)
+        rows.select(table.columns).write.parquet(written)
+        folders.rename(self.spark, written, self._successor(table))
+        self._swap_in_successor(table)
+
+    def set_up(self) -> None:
+        """Also completes a `replace` that stopped during its swap."""
+        for table in WAREHOUSE_TABLES:
+            if folders.exists(self.spark, self._successor(table)):
+                self._swap_in_successor(table)
+        super().set_up()
+
+    def _successor(self, table: Table) -> str:
+        return f"{self.journal}/next_{table.name}"
+
+    def _swap_in_successor(self, table: Table) -> None:
         current = self.tables.location(table)
-        aside = f"{self.journal}/replace-{table.name}-{uuid.uuid4().hex}"
-        rows.select(table.columns).write.parquet(f"{aside}/after")
-        folders.rename(self.spark, current, f"{aside}/before")
-        folders.rename(self.spark, f"{aside}/after", current)
+        if self.exists(table):
+            folders.rename(self.spark, current, self._aside(table))
+        folders.rename(self.spark, self._successor(table), current)
         self._refresh(table)
-
-    def expose(self, table: Table) -> DataFrame:
-        self._exposed.add(table)
-        return super().expose(table)
-
-    def _refresh(self, table: Table) -> None:
-        """Renew the file listing that the table's SQL name, and every view built on it, shares."""
-        if table in self._exposed:
-            self.spark.catalog.refreshTable(table.name)

@@ -68,6 +68,10 @@ def values(rows: DataFrame, *columns: str) -> list:
     return picked if len(columns) > 1 else [value for (value,) in picked]
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def by_sql(name: str, folder) -> list[dict]:
     """What DuckDB returns for the named statement over the folder's tables."""
     with duckdb.connect() as connection:

@@ -1,31 +1,43 @@
 """Every query that SQL can state gives the rows that DuckDB computes from that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from jobloom.queries.catalog import all_queries
 from jobloom.queries.definitions import defined_names
-from tests.helpers import assert_same_rows, by_sql
+from tests.helpers import assert_same_rows, by_sql, records
 
 DEFINED = [name for name in all_queries() if name in defined_names()]
+UNDEFINED = [name for name in all_queries() if name not in DEFINED]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_tables(spark, odd_dir, name):
-    expected = by_sql(name, odd_dir)
-    assert expected
-    assert_same_rows(all_queries()[name](spark, odd_dir), expected)
+@pytest.fixture(scope="module")
+def answers(request, spark, odd_dir, sample_dir, empty_dir):
+    """Both engines' rows for each selected case. Small queries mostly wait, so several run at once."""
+    folders = {"odd": odd_dir, "sample": sample_dir, "empty": empty_dir}
+
+    def answer(name, tables):
+        rows = records(all_queries()[name](spark.newSession(), folders[tables]))
+        return rows, by_sql(name, folders[tables]) if name in DEFINED else None
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(answer, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_same_rows(all_queries()[name](spark, sample_dir), by_sql(name, sample_dir))
-
-
-@pytest.mark.parametrize("name", all_queries())
-def test_on_empty_tables(spark, empty_dir, name):
-    result = all_queries()[name](spark, empty_dir)
-    if name in DEFINED:
-        assert_same_rows(result, by_sql(name, empty_dir))
-    else:
-        fixed_rows = {"export_bundle": 8, "analyze_warehouse": 8, "approx_distinct_overview": 1, "etl_each_raw_file": 1}
-        assert len(result.collect()) == fixed_rows.get(name, 0)
+@pytest.mark.parametrize("tables", ["odd", "sample", "empty"])
+def test_query_equals_its_statement(answers, name, tables):
+    rows, expected = answers[name, tables].result()
+    assert expected or tables != "odd"
+    assert_same_rows(rows, expected)
+
+
+@pytest.mark.parametrize("name", UNDEFINED)
+@pytest.mark.parametrize("tables", ["empty"])
+def test_other_queries_accept_empty_tables(answers, name, tables):
+    fixed_rows = {"export_bundle": 8, "analyze_warehouse": 8, "approx_distinct_overview": 1, "etl_each_raw_file": 1}
+    rows, _ = answers[name, tables].result()
+    assert len(rows) == fixed_rows.get(name, 0)

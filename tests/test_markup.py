@@ -21,6 +21,7 @@ TITLE = '<h3 class="base-search-card__title">'
         ("<p>open<div>block</div>tail", "open\nblock\ntail"),
         ("stray</p>end</span>!", "stray\nend!"),
         ("<span><div>in</span> block</div>", "in block"),
+        ("<i title='a>b' lang=x>in</i><!-->out&am<!-- -->p;", "inout&amp;"),
         ("a<section>b</section>c", "abc"),
         ("<p>\u2003</p>", ""),
         ("<b>" * 5000 + "deep", "deep"),
@@ -32,8 +33,9 @@ def test_visible_text(inside, visible):
     assert read_details("indeed", page) == {"description": visible, "salary_raw": ""}
 
 
-def test_cut_off_page_keeps_the_text_so_far():
-    assert read_details("indeed", '<div id="jobDescriptionText"><p>one<p>tw')["description"] == "one\ntw"
+@pytest.mark.parametrize("cut", ["", "</p", '<a href="x>y', "<!-- hid", "<script>" + "</scrip " * 50_000], ids=len)
+def test_cut_off_page_keeps_the_text_so_far(cut):
+    assert read_details("indeed", f'<div id="jobDescriptionText"><p>one<p>tw{cut}')["description"] == "one\ntw"
 
 
 def test_salary_counts_only_beside_a_description():
@@ -56,13 +58,13 @@ def test_blocked_page_differs_from_an_empty_list():
 def test_linkedin_cards_are_direct_items_even_when_unclosed():
     page = (
         f'{LIST}<li><div>{TITLE}One<h4 class="base-search-card__subtitle">Firm</h4><ul><li>perk</li></ul>'
-        '<a class="base-card__full-link" href="../view/1?a=1&amp;b=2"></a>'
+        '<a class="base-card__full-link" href="../view/1?a=1&amp;b=2&copy=3"></a>'
         '<time class="job-search-card__listdate--new" datetime="x"></time>'
         f'<li>{TITLE}Two</h3><a class="base-card__full-link"></a><time class="job-search-card__listdate" datetime="d">'
     )
     cards = read_cards("linkedin", PAGE_URL, page)
     assert [(card["title"], card["company"], card["date_posted"], card["job_url"]) for card in cards] == [
-        ("One", "Firm", "", "https://board.example/view/1?a=1&b=2"),
+        ("One", "Firm", "", "https://board.example/view/1?a=1&b=2&copy=3"),
         ("Two", "", "d", ""),
     ]
 

@@ -9,15 +9,11 @@ from jobloom.queries import cleaning, dashboard, inputs, market, salaries, skill
 from jobloom.queries.catalog import all_queries
 from jobloom.schemas import RAW_POSTINGS
 from jobloom.sources.tables import DataFolder
-from tests.helpers import settings
+from tests.helpers import plan_of, settings
 
 LAZY_AREAS = {area.__name__ for area in (inputs, cleaning, skills, salaries, market, dashboard)}
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture(autouse=True)
 def planned_as_if_large(spark):
     large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}

@@ -157,6 +157,12 @@ def test_command_line_stage_by_stage(spark, odd_dir, tmp_path, capsys):
     assert f"jobs={len(jobs)}|" in capsys.readouterr().out
 
 
+def test_a_mistyped_workspace_is_not_taken_for_a_sound_warehouse(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no warehouse"):
+        main(["check", "--workspace", str(tmp_path)])
+    assert not any(tmp_path.iterdir())
+
+
 def test_a_load_reports_its_violations(spark, tmp_path):
     files = [{"file_name": "one.json", "body": odd_tables.envelope([{"title": "Dev", "date_posted": "today"}])}]
     main(["load-json", f"{unpack(files, tmp_path / 'in')}/one.json", "--workspace", str(tmp_path)])

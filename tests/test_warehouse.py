@@ -1,10 +1,14 @@
 """Loading: only inserts, repeatable, and resumable wherever it stops."""
 
+import re
+import uuid
 from datetime import timedelta
 from unittest.mock import Mock
 
 import pytest
 
+from jobloom.analytics.dashboard import jobs_flat
+from jobloom.analytics.skills import skill_demand, skill_trends, top_skill_combo
 from jobloom.operators.cleaning import clean_postings
 from jobloom.operators.constraints import warehouse_violations
 from jobloom.plans import upkeep
@@ -13,11 +17,12 @@ from jobloom.rules import Rule, RuleBook
 from jobloom.schemas import JOB_SKILLS, JOBS, SCRAPE_RUNS, SKILLS, WAREHOUSE_TABLES
 from jobloom.scratch import stage
 from jobloom.sources.records import from_records
+from jobloom.warehouse.bucketed import BucketedWarehouse
 from jobloom.warehouse.jdbc import embedded_warehouse
 from jobloom.warehouse.loading import Run, finish_interrupted_loads, load_batch
 from jobloom.warehouse.parquet import ParquetWarehouse
 from jobloom.warehouse.views import define_views, run_sql
-from tests.helpers import assert_same_rows, frame, records, values
+from tests.helpers import assert_same_rows, frame, plan_of, records, settings, values
 
 NEXT_RUN = Run.starting(RUN.at + timedelta(days=1))
 COUNTS = ("total_scraped", "inserted", "skipped", "skills_inserted")
@@ -49,7 +54,11 @@ def empty_warehouse(spark, folder, kind=ParquetWarehouse):
     return warehouse
 
 
-@pytest.fixture(params=[ParquetWarehouse, embedded_warehouse], ids=["parquet", "database"])
+def bucketed(spark, path):
+    return BucketedWarehouse(spark, f"test_{uuid.uuid4().hex}", path, buckets=3)
+
+
+@pytest.fixture(params=[ParquetWarehouse, bucketed, embedded_warehouse], ids=["parquet", "bucketed", "database"])
 def warehouse(request, spark, tmp_path):
     return empty_warehouse(spark, tmp_path, request.param)
 
@@ -170,6 +179,24 @@ def test_retagging_applies_edited_rules_once(warehouse, monday):
     assert contents(warehouse) == stored
 
 
+def test_set_up_completes_a_replacement_that_stopped_during_its_swap(spark, tmp_path):
+    warehouse = empty_warehouse(spark, tmp_path)
+    links = [{"job_id": "a", "skill_name": "SQL"}]
+    frame(spark, JOB_SKILLS, links).write.parquet(f"{warehouse.journal}/next_job_skills")
+    (tmp_path / "job_skills.parquet").rename(tmp_path / "journal" / "before")
+    warehouse.set_up()
+    assert records(warehouse.read(JOB_SKILLS)) == links
+
+
+def test_reports_on_a_bucketed_warehouse_shuffle_no_jobs(spark, monday, tmp_path):
+    warehouse = empty_warehouse(spark, tmp_path, bucketed)
+    load_batch(warehouse, monday, RUN)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for report in (skill_demand, skill_trends, top_skill_combo, jobs_flat):
+            plan = plan_of(report(warehouse.read(JOBS), warehouse.read(JOB_SKILLS)))
+            assert not re.search("Exchange hashpartitioning.*job_id", plan)
+
+
 def test_null_and_repeated_keys_are_reported(spark):
     job = {"job_id": "a", "source": "s", "title": "t"}
     report = warehouse_violations(
