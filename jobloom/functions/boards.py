@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from operator import attrgetter
 from urllib.parse import urljoin
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobloom.functions.markup import Element, page_elements
+from jobloom.functions.markup import Element, read_page
 from jobloom.schemas import ddl, texts
 from jobloom.session import ship_with_tasks
 
@@ -21,16 +22,12 @@ DETAIL_FIELDS = ("description", "salary_raw")
 Fields = dict[str, str]
 
 
-def _having(elements: Iterable[Element], tag: str, *classes: str) -> list[Element]:
-    found = [element for element in elements if element.tag == tag]
-    for name in classes:
-        found = [element for element in found if element.has_class(name)]
-    return found
+def _in_page_order(elements: Iterable[Element]) -> list[Element]:
+    return sorted(elements, key=attrgetter("number"))
 
 
 def _first_text(candidates: list[Element]) -> str:
-    """The text of the candidate that comes first on the page; '' without one."""
-    return min(candidates, key=lambda element: element.start).text() if candidates else ""
+    return candidates[0].text() if candidates else ""
 
 
 def _first_attribute(candidates: list[Element], name: str) -> str | None:
@@ -47,51 +44,52 @@ def _absolute(link: str, page_url: str) -> str:
 class LinkedIn:
     """Cards are the items of one list. The salary is on the listing page."""
 
-    def cards(self, page: list[Element]) -> list[Element] | None:
-        lists = _having(page, "ul", "jobs-search__results-list")
-        return [item for item in _having(page, "li") if item.parent in lists] if lists else None
+    def cards(self, page: Element) -> list[Element] | None:
+        lists = page.find("ul", "jobs-search__results-list")
+        return _in_page_order(item for results in lists for item in results.children("li")) if lists else None
 
-    def card_fields(self, card: list[Element], page_url: str) -> Fields:
-        link = _first_attribute(_having(card, "a", "base-card__full-link"), "href")
+    def card_fields(self, card: Element, page_url: str) -> Fields:
+        link = _first_attribute(card.find("a", "base-card__full-link"), "href")
         return {
-            "title": _first_text(_having(card, "h3", "base-search-card__title")),
-            "company": _first_text(_having(card, "h4", "base-search-card__subtitle")),
-            "location": _first_text(_having(card, "span", "job-search-card__location")),
-            "date_posted": _first_attribute(_having(card, "time", "job-search-card__listdate"), "datetime") or "",
+            "title": _first_text(card.find("h3", "base-search-card__title")),
+            "company": _first_text(card.find("h4", "base-search-card__subtitle")),
+            "location": _first_text(card.find("span", "job-search-card__location")),
+            "date_posted": _first_attribute(card.find("time", "job-search-card__listdate"), "datetime") or "",
             "job_url": "" if link is None else _absolute(link, page_url),
         }
 
-    def detail_fields(self, page: list[Element]) -> Fields:
-        description = _having(page, "div", "show-more-less-html__markup")
-        salary = _having(page, "span", "compensation__salary") + _having(page, "div", "salary-main-rail__salary-info")
+    def detail_fields(self, page: Element) -> Fields:
+        description = page.find("div", "show-more-less-html__markup")
         # A page without a description is a sign-in wall, whose salary teaser is not the job's.
-        return {"description": _first_text(description), "salary_raw": _first_text(salary)} if description else {}
+        if not description:
+            return {}
+        salary = page.find("span", "compensation__salary") + page.find("div", "salary-main-rail__salary-info")
+        return {"description": _first_text(description), "salary_raw": _first_text(_in_page_order(salary))}
 
 
 class Indeed:
     """Cards carry the salary, and link to their listing page by a key in an anchor's id."""
 
-    def cards(self, page: list[Element]) -> list[Element] | None:
-        has_results = any(element.has_id("mosaic-provider-jobcards") for element in page)
-        return _having(page, "div", "job_seen_beacon") if has_results else None
+    def cards(self, page: Element) -> list[Element] | None:
+        return page.find("div", "job_seen_beacon") if page.find_id("mosaic-provider-jobcards") else None
 
-    def card_fields(self, card: list[Element], page_url: str) -> Fields:
-        heading = [element for h2 in _having(card, "h2", "jobTitle") for element in h2.descendants()]
-        titled = [span for span in _having(card, "span") if span.attribute("title") is not None]
-        salary = _having(card, "div", "salary-snippet-container") + _having(card, "div", "metadata", "salary-snippet")
-        anchors = _having(heading, "a")
+    def card_fields(self, card: Element, page_url: str) -> Fields:
+        headings = card.find("h2", "jobTitle")
+        titled = [span for span in card.find("span") if span.attribute("title") is not None]
+        salary = card.find("div", "salary-snippet-container") + card.find("div", "salary-snippet", "metadata")
+        anchors = [anchor for heading in headings for anchor in heading.find("a")]
         key = (_first_attribute(anchors, "id") or "").replace("job_", "")
         return {
-            "title": _first_text(titled) or _first_text(_having(heading, "span")),
-            "company": _first_text(_having(card, "span", "companyName")),
-            "location": _first_text(_having(card, "div", "companyLocation")),
-            "date_posted": _first_text(_having(card, "span", "date")),
+            "title": _first_text(titled) or _first_text([span for h2 in headings for span in h2.find("span")]),
+            "company": _first_text(card.find("span", "companyName")),
+            "location": _first_text(card.find("div", "companyLocation")),
+            "date_posted": _first_text(card.find("span", "date")),
             "job_url": _absolute("/viewjob?jk=", page_url) + key if anchors else "",
-            "salary_raw": _first_text(salary),
+            "salary_raw": _first_text(_in_page_order(salary)),
         }
 
-    def detail_fields(self, page: list[Element]) -> Fields:
-        return {"description": _first_text([element for element in page if element.has_id("jobDescriptionText")])}
+    def detail_fields(self, page: Element) -> Fields:
+        return {"description": _first_text(page.find_id("jobDescriptionText"))}
 
 
 BOARDS = {"linkedin": LinkedIn(), "indeed": Indeed()}
@@ -100,13 +98,13 @@ BOARDS = {"linkedin": LinkedIn(), "indeed": Indeed()}
 def read_cards(source: str, url: str, html: str | None) -> list[Fields] | None:
     """A search page's cards in page order; None if the page has no result list, as when blocked."""
     board = BOARDS.get(source)
-    cards = board.cards(page_elements(html)) if board else None
-    return None if cards is None else [board.card_fields(list(card.descendants()), url) for card in cards]
+    cards = board.cards(read_page(html)) if board else None
+    return None if cards is None else [board.card_fields(card, url) for card in cards]
 
 
 def read_details(source: str, html: str | None) -> Fields:
     """A listing page's description and salary text; '' for what the page does not show."""
-    found = BOARDS[source].detail_fields(page_elements(html)) if source in BOARDS else {}
+    found = BOARDS[source].detail_fields(read_page(html)) if source in BOARDS else {}
     return {name: found.get(name, "") for name in DETAIL_FIELDS}
 
 

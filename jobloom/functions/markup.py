@@ -1,8 +1,8 @@
 """Finding elements and their visible text in a stored page.
 
 Spark's XML functions reject real-world HTML, so this one step runs in Python. It is the bulk of the
-scrape stage's work, so a page is cut up by a single pattern, and attributes and entities are decoded
-only for the few elements that are asked for. Unclosed tags end where a browser ends them.
+scrape stage's work, so a page is cut up by a single pattern and no tree is built: attributes and
+entities are decoded only for the few elements that are asked for. Unclosed tags end as in a browser.
 """
 
 from __future__ import annotations
@@ -21,13 +21,14 @@ _BLOCKS = (_LINE_BREAKING - {"br"}) | set(
     "article aside blockquote dd dt fieldset figure footer form header hr main nav pre section table td th tr".split()
 )
 _ITEM_CONTAINERS = _BLOCKS - {"div", "p"}
+_ENDED_BY_NO_START_TAG = _ITEM_CONTAINERS - _HEADINGS - {"li"}
 # Void elements, and those that frame the whole page and so end nothing.
 _WITHOUT_CONTENT = set("area base body br col embed head hr html img input link meta source track wbr".split())
 
 _VALUE = r"""(?:"[^"]*"?|'[^']*'?|[^\s>]*)"""
 _MARKUP = re.compile(
     rf"""<(?: (script|style|title)[\s/>] .*? (?:</\1(?=[\s/>])[^>]*>?|\Z)   # never displayed
-            | (/?) ([a-z][^\s/>]*) ((?:[^>=]+|=\s*{_VALUE})*) (>?)           # a tag, perhaps cut off
+            | (/?[a-z][^\s/>]*) ([^>=]*(?:=\s*{_VALUE}[^>=]*)*) (>?)         # a tag, perhaps cut off
             | !-- (?:-?>|.*?(?:--!?>|\Z))                                    # a comment
             | (?:[!?]|/(?=.)) [^>]*>?                                        # a declaration, or debris
     )""",
@@ -39,88 +40,119 @@ _ATTRIBUTE = re.compile(rf"([^\s/=]+)(?:\s*=\s*({_VALUE}))?", re.ASCII)
 _ENTITY = re.compile(r"&\w+;|&#\w+;?")
 
 # Python also counts four control characters as white space; Unicode does not.
-_WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
+_WORD = re.compile(r"[\S\x1c-\x1f]+")
+
+
+class _Page:
+    """A page's tags by number, each with its written attributes and the text that follows it.
+
+    Tag 0 stands for the page itself. An end tag is named like '/p'; a comment or script has no name.
+    """
+
+    def __init__(self, html: str):
+        pieces = _MARKUP.split(html)
+        self.tags = ["", *[name.lower() if complete else "" for name, complete in zip(pieces[2::5], pieces[4::5])]]
+        self.attributes = ["", *pieces[3::5]]
+        self.texts = pieces[::5]
+        self.parents: dict[int, int] = {}
+        self.ends: dict[int, int] = {}
+        self.line_breaks: set[int] = set()
+        self._nest()
+
+    def _nest(self) -> None:
+        tags, opened = self.tags, [0]
+
+        def end(names: set[str], barriers: set[str]) -> bool:
+            """End the innermost open element among `names`, unless a barrier is open inside it."""
+            depth = len(opened) - 1
+            while tags[opened[depth]] not in names:
+                if not depth or tags[opened[depth]] in barriers:
+                    return False
+                depth -= 1
+            while len(opened) > depth:
+                end_innermost()
+            return True
+
+        def end_innermost() -> None:
+            if tags[opened[-1]] in _LINE_BREAKING:
+                self.line_breaks.add(number)
+            self.ends[opened.pop()] = number
+
+        for number, tag in enumerate(tags):
+            innermost = tags[opened[-1]]
+            if tag[:1] == "/":
+                name = tag[1:]
+                if name == innermost:
+                    end_innermost()
+                    continue
+                barriers = {"ul", "ol"} if name == "li" else set() if name in _BLOCKS else _BLOCKS
+                if not end(_HEADINGS if name in _HEADINGS else {name}, barriers) and name in ("p", "br"):
+                    self.line_breaks.add(number)
+            elif tag:
+                if (tag == "a" or tag in _BLOCKS) and innermost not in _ENDED_BY_NO_START_TAG:
+                    if tag == "li":
+                        end({"li"}, _ITEM_CONTAINERS)
+                    end({"a" if tag == "a" else "p"}, _BLOCKS)
+                    if tag in _HEADINGS and tags[opened[-1]] in _HEADINGS:
+                        end_innermost()
+                if tag in _LINE_BREAKING:
+                    self.line_breaks.add(number)
+                self.parents[number] = opened[-1]
+                if tag in _WITHOUT_CONTENT:
+                    self.ends[number] = number
+                else:
+                    opened.append(number)
 
 
 class Element:
-    """A stretch of a page's `parts`, which are elements, pieces of text, and None for a line break."""
-
-    __slots__ = ("tag", "parent", "written_attributes", "parts", "start", "end")
-
-    def __init__(self, tag: str, written_attributes: str, parent: Element | None, parts: list):
-        self.tag, self.written_attributes, self.parent = tag, written_attributes, parent
-        self.parts, self.start, self.end = parts, len(parts) + 1, None
+    """The stretch of a page from one start tag to where its element ends."""
+
+    __slots__ = ("page", "number", "end")
+
+    def __init__(self, page: _Page, number: int):
+        self.page, self.number, self.end = page, number, page.ends.get(number, len(page.tags))
+
+    def find(self, tag: str, *classes: str) -> list[Element]:
+        """The descendants with that tag and all those classes, in page order."""
+        page, tags, mark = self.page, self.page.tags, classes[0] if classes else ""
+        found = [
+            Element(page, number)
+            for number in range(self.number + 1, self.end)
+            if tags[number] == tag and mark in page.attributes[number]
+        ]
+        for name in classes:
+            found = [element for element in found if name in (element.attribute("class") or "").split()]
+        return found
+
+    def find_id(self, name: str) -> list[Element]:
+        """The descendants with that id, in page order."""
+        page = self.page
+        marked = [number for number in page.parents if name in page.attributes[number]]
+        inside = [Element(page, number) for number in marked if self.number < number < self.end]
+        return [element for element in inside if element.attribute("id") == name]
+
+    def children(self, tag: str) -> list[Element]:
+        return [element for element in self.find(tag) if self.page.parents[element.number] == self.number]
 
     def attribute(self, name: str) -> str | None:
-        for written_name, value in _ATTRIBUTE.findall(self.written_attributes):
+        for written_name, value in _ATTRIBUTE.findall(self.page.attributes[self.number]):
             if written_name.lower() == name:
                 unquoted = value[1:-1] if value.startswith(("'", '"')) else value
-                return _ENTITY.sub(lambda entity: unescape(entity[0]), unquoted)
+                return _ENTITY.sub(lambda entity: unescape(entity[0]), unquoted) if "&" in unquoted else unquoted
         return None
 
-    def has_class(self, name: str) -> bool:
-        return name in self.written_attributes and name in (self.attribute("class") or "").split()
-
-    def has_id(self, name: str) -> bool:
-        return name in self.written_attributes and name == self.attribute("id")
-
-    def descendants(self) -> list[Element]:
-        return [part for part in self.parts[self.start : self.end] if isinstance(part, Element)]
-
     def text(self) -> str:
         """The visible text: one trimmed, non-empty line per block, with white space collapsed."""
         lines: list[list[str]] = [[]]
-        for part in self.parts[self.start : self.end]:
-            if part is None:
+        for number, piece in enumerate(self.page.texts[self.number : self.end], self.number):
+            if number in self.page.line_breaks and lines[-1]:
                 lines.append([])
-            elif isinstance(part, str):
-                lines[-1].append(unescape(part))
-        tidied = (_WHITE_SPACE.sub(" ", "".join(line)).strip(" ") for line in lines if line)
-        return "\n".join(filter(None, tidied))
-
-
-def page_elements(html: str | None) -> list[Element]:
-    """All elements of a page in page order. Markup inside scripts and comments is not markup."""
-    parts: list[Element | str | None] = []
-    opened = [Element("", "", None, parts)]
-
-    def end(tags: set[str], barriers: set[str]) -> bool:
-        """End the innermost open element among `tags`, unless a barrier is open inside it."""
-        depth = len(opened) - 1
-        while opened[depth].tag not in tags:
-            if not depth or opened[depth].tag in barriers:
-                return False
-            depth -= 1
-        while len(opened) > depth:
-            element = opened.pop()
-            element.end = len(parts)
-            if element.tag in _LINE_BREAKING:
-                parts.append(None)
-        return True
-
-    def start(tag: str, written_attributes: str) -> None:
-        if tag == "li":
-            end({"li"}, _ITEM_CONTAINERS)
-        if tag == "a" or tag in _BLOCKS:
-            end({"a" if tag == "a" else "p"}, _BLOCKS)
-        if tag in _HEADINGS and opened[-1].tag in _HEADINGS:
-            end(_HEADINGS, _BLOCKS)
-        element = Element(tag, written_attributes, opened[-1], parts)
-        parts.extend((element, None) if tag in _LINE_BREAKING else (element,))
-        if tag in _WITHOUT_CONTENT:
-            element.end = element.start
-        else:
-            opened.append(element)
-
-    pieces = _MARKUP.split(html or "")
-    for slash, name, written_attributes, complete, text in zip(*(pieces[group::6] for group in range(2, 7))):
-        tag = name.lower() if complete else ""
-        if tag and not slash:
-            start(tag, written_attributes)
-        elif tag:
-            barriers = {"ul", "ol"} if tag == "li" else set() if tag in _BLOCKS else _BLOCKS
-            if not end(_HEADINGS if tag in _HEADINGS else {tag}, barriers) and tag in ("p", "br"):
-                parts.append(None)
-        if text:
-            parts.append(text)
-    return [part for part in parts if isinstance(part, Element)]
+            if piece:
+                lines[-1].append(unescape(piece))
+        words = [line.split() if line.isprintable() else _WORD.findall(line) for line in map("".join, lines)]
+        return "\n".join([" ".join(line) for line in words if line])
+
+
+def read_page(html: str | None) -> Element:
+    """The whole page as an element. Markup inside scripts and comments is not markup."""
+    return Element(_Page(html or ""), 0)

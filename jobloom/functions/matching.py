@@ -1,20 +1,22 @@
 """Turning rule lists into native column expressions over lower-cased text.
 
-Running dozens of `\\b...` patterns over every description is the costliest step of cleaning. Three
-rewrites make it about ten times cheaper and change no result:
+Running dozens of `\\b...` patterns over every description is the costliest step of cleaning, so each
+pattern is put behind a cheap test that every match must pass. No result changes:
 
-* a whole-word pattern becomes a lookup among the text's words, which are split out once;
-* a phrase is searched for only if its first word is among them;
+* a pattern that begins a word runs only if that beginning is among the text's words, which are split
+  out once; for a single whole word the lookup is the answer;
+* any other runs only if the text contains the longest plain piece of it;
 * a leading word boundary is checked after the letters that follow it, which lets the regex engine
   skip through the text in search of those letters.
 
-Any other pattern runs as written. The expressions are assembled as SQL text, because building
+A pattern with groups runs as written. The expressions are assembled as SQL text, because building
 hundreds of columns one call at a time takes longer than a small batch takes to run.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -25,53 +27,82 @@ from jobloom.rules import Rule
 # Unicode word boundaries and white space; '.' is any character but a line feed.
 REGEX_FLAGS = "(?Ud)"
 
-_FIRST_WORD = re.compile(r"\\b([a-z0-9]+)(?:\\b|\\s\+|\\\+)(?![?*{])")
-_BOUNDARY_THEN_LETTERS = re.compile(r"^\\b([a-z0-9]+)(?![?*+{])")
-_FLAT_BRANCH = r"(?:\\[^Qc]|\[\^?[^\[\]\\^][^\[\]\\]*\]|[^\\\[\]()|])+"
+# A pattern without groups, alternatives or escapes that take arguments.
+_SIMPLE = re.compile(r"(?:\\[bBdDsSwW\W]|\[\^?[^\[\]\\^][^\[\]\\]*\]|[^\\\[\]()|])+")
+_NOT_PLAIN = re.compile(r"\\.|\[.*?\]|\{.*?\}|.(?=[?*{])|[^a-z0-9 ]", re.DOTALL)
+_WORD_START = re.compile(r"\\b(?P<letters>[a-z0-9]+)(?![?*+{])(?P<word_end>(?:\\b|\\s\+|\\\+)(?![?*{]))?")
 
 
 def _branches(regex: str) -> list[str]:
-    """The alternatives of a pattern without groups; any other pattern stays in one piece."""
-    found = re.findall(_FLAT_BRANCH, regex)
+    """The alternatives of a pattern if all are simple; any other pattern stays in one piece."""
+    found = _SIMPLE.findall(regex)
     return found if found and "|".join(found) == regex else [regex]
 
 
-def _first_word(branch: str) -> str | None:
-    """The whole word with which every match of the pattern begins, if that is plain to see."""
-    found = None if "|" in branch else _FIRST_WORD.match(branch)
-    return found and found[1]
+def _word_start(branch: str) -> re.Match | None:
+    """The `letters` with which every match begins a word, and whether a `word_end` must follow them."""
+    return _SIMPLE.fullmatch(branch) and _WORD_START.match(branch)
 
 
 def _quoted(text: str) -> str:
     return "'" + re.sub(r"[\\'$]", lambda special: f"\\u{ord(special[0]):04x}", text) + "'"
 
 
-def _condition(rule: Rule, text: str, words: str | None = None) -> str:
-    tests = []
-    for branch in _branches(rule.regex):
-        word = _first_word(branch) if words else None
-        steps = [f"array_contains(`{words}`, {_quoted(word)})"] if word else []
-        if not word or branch != rf"\b{word}\b":
-            pattern = _BOUNDARY_THEN_LETTERS.sub(r"\1(?<=\\b\1)", branch)
-            steps.append(f"`{text}` RLIKE {_quoted(REGEX_FLAGS + pattern)}")
-        tests.append(" AND ".join(steps))
-    return " OR ".join(tests)
+def _search(text: str, branch: str) -> str:
+    if start := _word_start(branch):
+        branch = rf"{start['letters']}(?<=\b{start['letters']}){branch[start.end('letters') :]}"
+    return f"`{text}` RLIKE {_quoted(REGEX_FLAGS + branch)}"
 
 
-def rule_words(text: str, rules: Sequence[Rule]) -> Column:
-    """The words in column `text` with which some rule's pattern begins."""
-    first_words = {_first_word(branch) for rule in rules for branch in _branches(rule.regex)}
-    wanted = ", ".join(map(_quoted, sorted(first_words - {None})))
-    return F.array_intersect(F.split(text, r"(?U)\W+"), F.expr(f"array({wanted})").cast("array<string>"))
-
-
-def all_labels(text: str, words: str, rules: Sequence[Rule]) -> Column:
-    """The sorted distinct labels of all rules that match column `text`, given its `rule_words`."""
-    hits = ", ".join(f"if({_condition(rule, text, words)}, {_quoted(rule.label)}, NULL)" for rule in rules)
-    return F.expr(f"sort_array(array_except(array({hits}), array(CAST(NULL AS STRING))))")
+def _screened_search(text: str, branch: str) -> str:
+    piece = max(_NOT_PLAIN.split(branch), key=len) if _SIMPLE.fullmatch(branch) else ""
+    contains = f"contains(`{text}`, {_quoted(piece)})"
+    return contains if piece == branch else f"{contains} AND {_search(text, branch)}"
 
 
 def first_label(text: str, rules: Sequence[Rule]) -> Column:
     """The label of the first rule that matches column `text`; null if none does."""
-    cases = " ".join(f"WHEN {_condition(rule, text)} THEN {_quoted(rule.label)}" for rule in rules)
+    cases = " ".join(
+        f"WHEN {_screened_search(text, branch)} THEN {_quoted(rule.label)}"
+        for rule in rules
+        for branch in _branches(rule.regex)
+    )
     return F.expr(f"CASE {cases} END" if rules else "CAST(NULL AS STRING)")
+
+
+class Tagger:
+    """Finds all the rules that match a text, in two steps: its `words`, then its `labels`."""
+
+    def __init__(self, rules: Sequence[Rule]):
+        self._branches: dict[str, list[str]] = defaultdict(list)
+        for rule in rules:
+            self._branches[rule.label] += _branches(rule.regex)
+        starts = [_word_start(branch) for branches in self._branches.values() for branch in branches]
+        self._stems = sorted({start["letters"] for start in starts if start and not start["word_end"]})
+        self._wanted = sorted({self._stemmed(start["letters"]) for start in starts if start})
+
+    def words(self, text: str) -> Column:
+        """The words of column `text` that begin some pattern; 'statistics' is cut to a stem like 'statistic'."""
+        word = _quoted("(?U)(" + "|".join([*self._stems, r"\w+"]) + r")\w*\W*")
+        wanted = ", ".join(map(_quoted, self._wanted or [""]))
+        return F.expr(f"filter(regexp_extract_all(`{text}`, {word}, 1), word -> word IN ({wanted}))")
+
+    def labels(self, text: str, words: str) -> Column:
+        """The sorted distinct labels of the rules that match column `text`, given its `words`."""
+        hits = ", ".join(
+            f"if({' OR '.join(self._test(text, words, branch) for branch in branches)}, {_quoted(label)}, NULL)"
+            for label, branches in sorted(self._branches.items())
+        )
+        return F.expr(f"filter(array({hits or 'CAST(NULL AS STRING)'}), label -> label IS NOT NULL)")
+
+    def _stemmed(self, letters: str) -> str:
+        return next(filter(letters.startswith, self._stems), letters)
+
+    def _test(self, text: str, words: str, branch: str) -> str:
+        start = _word_start(branch)
+        if not start:
+            return _screened_search(text, branch)
+        word = self._stemmed(start["letters"])
+        occurs = f"array_contains(`{words}`, {_quoted(word)})"
+        settled = branch == rf"\b{word}\b" and word not in self._stems
+        return occurs if settled else f"{occurs} AND {_search(text, branch)}"

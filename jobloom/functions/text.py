@@ -23,7 +23,9 @@ def has_text(text: Column | str) -> Column:
 
 def tidy(text: Column | str) -> Column:
     """Collapse each run of white space to one space and trim the ends; null becomes ''."""
-    return F.trim(F.regexp_replace(or_empty(text), r"(?U)\s+", " "))
+    # Most values are plain ASCII and tidy already, which is far cheaper to confirm than to redo.
+    is_tidy = F.rlike(text, F.lit(r"^[ -~]*+\z")) & ~F.contains(text, F.lit("  "))
+    return F.trim(F.when(is_tidy, or_empty(text)).otherwise(F.regexp_replace(or_empty(text), r"(?U)\s+", " ")))
 
 
 def title_case(text: Column | str) -> Column:

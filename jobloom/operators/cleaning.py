@@ -101,10 +101,11 @@ def with_salary(postings: DataFrame) -> DataFrame:
 
 def with_skills(postings: DataFrame, rules: RuleBook = DEFAULT_RULES, text: str = "description") -> DataFrame:
     """Add `skills`, the sorted skills that the whole of column `text` names, and `skills_count`."""
+    tagger = matching.Tagger(rules.skills)
     return (
         postings.withColumn("_text", F.lower(text))
-        .withColumn("_words", matching.rule_words("_text", rules.skills))
-        .withColumn("skills", matching.all_labels("_text", "_words", rules.skills))
+        .withColumn("_words", tagger.words("_text"))
+        .withColumn("skills", tagger.labels("_text", "_words"))
         .withColumn("skills_count", F.size("skills"))
         .drop("_text", "_words")
     )

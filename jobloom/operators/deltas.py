@@ -138,7 +138,8 @@ def repost_changes(cleaned: DataFrame, jobs: DataFrame) -> DataFrame:
     comparable = (old.salary_min > 0) & (old.currency == new.currency) & (old.currency != "")
     change = (new.salary_min - old.salary_min).cast("double") / old.salary_min.cast("double")
     return (
-        conform_jobs(cleaned)
+        # Spark moves a semi-join below the cleaner's rules, which then run on the stored jobs alone.
+        conform_jobs(cleaned.join(jobs, "job_id", "left_semi"))
         .select("job_id", terms.alias("new"))
         .join(jobs.select("job_id", terms.alias("old")), "job_id")
         .where(old != new)

@@ -12,8 +12,8 @@ from jobloom.analytics import market
 from jobloom.operators import constraints, deltas
 from jobloom.operators.cleaning import clean_postings
 from jobloom.plans import upkeep
-from jobloom.queries.trial import RUN, copy_of_warehouse, new_workspace
-from jobloom.schemas import INPUT_ORDER, JOB_SKILLS, SCRAPE_RUNS, SKILLS
+from jobloom.queries.trial import RUN, clone_of_warehouse, new_workspace
+from jobloom.schemas import INPUT_ORDER, SCRAPE_RUNS
 from jobloom.scratch import stage, staged
 from jobloom.sources.tables import DataFolder, spread
 from jobloom.warehouse import views
@@ -75,7 +75,7 @@ def log_run(spark: SparkSession, data_dir: str) -> DataFrame:
         inserted = deltas.insertions(cleaned, data.jobs, data.job_skills)
         runs = deltas.describe_batch(cleaned).select("*", run_id)
         statistics = stage(deltas.audit_rows(runs, inserted, RUN.at), "statistics")
-    copy_of_warehouse(data, new_workspace(data), [SCRAPE_RUNS]).insert_missing(SCRAPE_RUNS, statistics)
+    clone_of_warehouse(data, new_workspace(data)).insert_missing(SCRAPE_RUNS, statistics)
     return statistics
 
 
@@ -93,8 +93,8 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def retag_stored_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the current skill rules to a copy of the links; returns those added and removed."""
     data = DataFolder(spark, data_dir)
-    copy = copy_of_warehouse(data, new_workspace(data), [JOB_SKILLS, SKILLS])
-    return upkeep.retag(copy, spread(data.jobs), data.rules, RUN.at)
+    clone = clone_of_warehouse(data, new_workspace(data))
+    return upkeep.retag(clone, spread(data.jobs), data.rules, RUN.at)
 
 
 def run_yield(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from jobloom.functions.numbers import or_zero
 from jobloom.functions.text import listed
 from jobloom.operators.cleaning import clean_postings
-from jobloom.operators.deltas import CONFORMED_COLUMNS
 from jobloom.plans.analyze import analyze, dashboard_extracts, export
 from jobloom.plans.etl import Etl
 from jobloom.plans.scrape import scrape
 from jobloom.plans.stages import run_stages
-from jobloom.queries.trial import RUN, copy_of_warehouse, etl_on_copy, new_workspace, stored_jobs
+from jobloom.queries.trial import RUN, all_jobs, clone_of_warehouse, etl_on_clone, inserted_jobs, new_workspace
 from jobloom.schemas import CLEANED_TYPES, JOB_SKILLS, JOBS, RAW_FILES, SCRAPE_RUNS, WAREHOUSE_TABLES, Table
 from jobloom.session import in_parallel, small_table
 from jobloom.sources.csv_files import csv_reader
@@ -27,7 +26,6 @@ from jobloom.sources.files import read_files
 from jobloom.sources.snapshots import parse_snapshots, read_snapshots, write_snapshot
 from jobloom.sources.tables import DataFolder
 from jobloom.streaming.ingest import start_ingest
-from jobloom.warehouse.base import Warehouse
 from jobloom.warehouse.jdbc import JdbcWarehouse, embedded_warehouse
 from jobloom.warehouse.loading import finish_interrupted_loads
 from jobloom.warehouse.parquet import ParquetWarehouse
@@ -52,39 +50,35 @@ def write_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and load `raw_postings`; returns every job in the warehouse afterwards, old and new."""
     data = DataFolder(spark, data_dir)
-    etl = etl_on_copy(data)
+    etl = etl_on_clone(data)
     etl.load_records(data.raw_postings, RUN)
-    return stored_jobs(etl.warehouse, data).select(
+    return all_jobs(etl.warehouse).select(
         *("job_id", "is_new", "source", "title", "company", "city", "date_posted", "job_url", "salary_min"),
         *("salary_max", "salary_currency", "experience_level", "scraped_at", "created_at", "skills"),
     )
 
 
-def _inserted_jobs(warehouse: Warehouse, data: DataFolder) -> DataFrame:
-    return stored_jobs(warehouse, data).where("is_new").select(*CONFORMED_COLUMNS, "skills")
-
-
 def etl_raw_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and load all of `raw_files` as one run; returns the inserted jobs."""
     data = DataFolder(spark, data_dir)
-    etl = etl_on_copy(data)
+    etl = etl_on_clone(data)
     etl.load_files(data.raw_files, RUN)
-    return _inserted_jobs(etl.warehouse, data)
+    return inserted_jobs(etl.warehouse)
 
 
 def etl_each_raw_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each of `raw_files` as a run of its own; returns every file's statistics."""
     data = DataFolder(spark, data_dir)
-    return etl_on_copy(data).load_each_file(data.raw_files, RUN).drop("ran_at")
+    return etl_on_clone(data).load_each_file(data.raw_files, RUN).drop("ran_at")
 
 
 def load_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load `snapshot_files` without cleaning them again; returns the inserted jobs."""
     data = DataFolder(spark, data_dir)
     workspace = new_workspace(data)
-    warehouse = copy_of_warehouse(data, workspace)
+    warehouse = clone_of_warehouse(data, workspace)
     Etl(warehouse, workspace).load_snapshots(parse_snapshots(data.snapshot_files), RUN)
-    return _inserted_jobs(warehouse, data)
+    return inserted_jobs(warehouse)
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +87,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     The ingest is stopped after the earlier half of the files and started again for the rest.
     """
     data = DataFolder(spark, data_dir)
-    etl = etl_on_copy(data)
+    etl = etl_on_clone(data)
     inbox = DataFolder(spark, etl.workspace.raw)
     archive = data.raw_files
     arrival = F.unix_micros("arrived_at")
@@ -101,7 +95,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in (earlier, ~earlier):
         archive.where(delivery).write.parquet(inbox.location(RAW_FILES), mode="append")
         start_ingest(inbox.stream(RAW_FILES, bytes_per_batch=None), etl, clock=lambda: RUN.at).awaitTermination()
-    return _inserted_jobs(etl.warehouse, data).select(
+    return inserted_jobs(etl.warehouse).select(
         *("job_id", "source", "title", "company", "city", "job_url", "salary_min", "salary_max"),
         *("experience_level", "scraped_at", "skills"),
     )
@@ -122,9 +116,11 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns each table's rows before and after and its distinct keys, with the run's audited counts.
     """
     data = DataFolder(spark, data_dir)
-    etl = etl_on_copy(data)
+    workspace = new_workspace(data)
+    etl = Etl(ParquetWarehouse(spark, workspace.warehouse), workspace, data.rules)
+    etl.warehouse.copy_from(ParquetWarehouse(spark, data_dir))
     with suppress(InterruptedError):
-        replace(etl, warehouse=_FailingBeforeAudit(spark, etl.workspace.warehouse)).load_records(data.raw_postings, RUN)
+        replace(etl, warehouse=_FailingBeforeAudit(spark, workspace.warehouse)).load_records(data.raw_postings, RUN)
     finish_interrupted_loads(etl.warehouse)
     etl.load_records(data.raw_postings, RUN)
 
@@ -204,7 +200,7 @@ def analyze_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scrape the stored pages, load them and analyze the warehouse; returns the skills extract."""
     data = DataFolder(spark, data_dir)
-    etl = etl_on_copy(data)
+    etl = etl_on_clone(data)
     run_stages("all", etl, RUN, pages=data)
     reader = csv_reader(spark).schema("skill_name string, job_count bigint, pct_of_jobs double")
     return reader.csv(f"{etl.workspace.extracts}/skills_frequency.csv").fillna({"skill_name": ""})

@@ -1,8 +1,7 @@
-"""The setting in which the ready-made queries write: a copy of the warehouse and a fixed run."""
+"""The setting in which the ready-made queries write: a clone of the warehouse and a fixed run."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -12,13 +11,11 @@ from jobloom.functions.text import listed
 from jobloom.operators.links import with_linked_skills
 from jobloom.plans.etl import Etl
 from jobloom.plans.workspace import Workspace
-from jobloom.schemas import JOB_SKILLS, JOBS, WAREHOUSE_TABLES, Table
+from jobloom.schemas import JOB_SKILLS, JOBS
 from jobloom.scratch import new_folder
-from jobloom.session import in_parallel
 from jobloom.sources.tables import DataFolder
-from jobloom.warehouse.base import Warehouse
 from jobloom.warehouse.loading import Run
-from jobloom.warehouse.parquet import ParquetWarehouse
+from jobloom.warehouse.parquet import ParquetClone, ParquetWarehouse
 
 # A fixed run id and load time make the results repeatable.
 RUN = Run.starting(datetime(2025, 10, 15, tzinfo=timezone.utc))
@@ -28,23 +25,28 @@ def new_workspace(data: DataFolder) -> Workspace:
     return Workspace(new_folder(data.spark, "workspace"))
 
 
-def copy_of_warehouse(data: DataFolder, workspace: Workspace, tables: Sequence[Table] = WAREHOUSE_TABLES) -> Warehouse:
-    copy = ParquetWarehouse(data.spark, workspace.warehouse)
-    copy.copy_from(ParquetWarehouse(data.spark, data.path), tables)
-    return copy
+def clone_of_warehouse(data: DataFolder, workspace: Workspace) -> ParquetClone:
+    return ParquetClone(ParquetWarehouse(data.spark, data.path), workspace.warehouse)
 
 
-def etl_on_copy(data: DataFolder) -> Etl:
-    """An ETL stage with the folder's rules that loads a copy of the folder's warehouse."""
+def etl_on_clone(data: DataFolder) -> Etl:
+    """An ETL stage with the folder's rules that loads a clone of the folder's warehouse."""
     workspace = new_workspace(data)
-    warehouse, rules = in_parallel(data.spark, lambda: copy_of_warehouse(data, workspace), lambda: data.rules)
-    return Etl(warehouse, workspace, rules)
+    return Etl(clone_of_warehouse(data, workspace), workspace, data.rules)
 
 
-def stored_jobs(warehouse: Warehouse, data: DataFolder) -> DataFrame:
-    """The warehouse's jobs with their linked `skills` in one cell, and `is_new` if `data` lacks them."""
-    return (
-        with_linked_skills(warehouse.read(JOBS), warehouse.read(JOB_SKILLS))
-        .join(data.jobs.select("job_id", F.lit(False).alias("is_new")), "job_id", "left")
-        .withColumns({"is_new": F.coalesce("is_new", F.lit(True)), "skills": listed("skills")})
-    )
+def inserted_jobs(clone: ParquetClone) -> DataFrame:
+    """The jobs that loads have added to the clone, with their linked `skills` in one cell."""
+    jobs = clone.written(JOBS)
+    return _with_skills_cell(jobs, clone.read(JOB_SKILLS).join(jobs, "job_id", "left_semi")).drop("created_at")
+
+
+def all_jobs(clone: ParquetClone) -> DataFrame:
+    """The clone's jobs with their linked `skills` in one cell, and `is_new` if a load has added them."""
+    old, new = clone.source.read(JOBS), clone.written(JOBS)
+    jobs = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    return _with_skills_cell(jobs, clone.read(JOB_SKILLS))
+
+
+def _with_skills_cell(jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
+    return with_linked_skills(jobs, job_skills).withColumn("skills", listed("skills"))

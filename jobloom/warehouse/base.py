@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,14 +58,14 @@ class Warehouse(ABC):
         absent = {table: small_table(self.spark, [], table.ddl) for table in WAREHOUSE_TABLES if not self.exists(table)}
         in_parallel(self.spark, *(partial(self.create, table, rows) for table, rows in absent.items()))
 
-    def copy_from(self, source: Warehouse, tables: Sequence[Table] = WAREHOUSE_TABLES) -> None:
+    def copy_from(self, source: Warehouse) -> None:
         """Create the tables with their content in another warehouse. A repeated link is copied once."""
 
         def copy(table: Table) -> None:
             rows = source.read(table)
             self.create(table, rows.distinct() if table is JOB_SKILLS else rows)
 
-        in_parallel(self.spark, *(partial(copy, table) for table in tables))
+        in_parallel(self.spark, *(partial(copy, table) for table in WAREHOUSE_TABLES))
 
     def expose(self, table: Table) -> DataFrame:
         """Make the table, with all that is later written through this object, available to SQL by name."""

@@ -61,3 +61,30 @@ class ParquetWarehouse(Warehouse):
             folders.rename(self.spark, current, self._aside(table))
         folders.rename(self.spark, self._successor(table), current)
         self._refresh(table)
+
+
+class ParquetClone(ParquetWarehouse):
+    """A copy of a warehouse that takes no time or space to make, for trying out a load or new rules.
+
+    A table of the clone consists of the source's files, which are only read, and of what has been
+    written under `path`. The source must not change while the clone is in use.
+    """
+
+    def __init__(self, source: Warehouse, path: str):
+        super().__init__(source.spark, path)
+        self.source = source
+        if not folders.exists(self.spark, path):
+            for table in WAREHOUSE_TABLES:
+                folders.touch(self.spark, self._shares_marker(table))
+
+    def read(self, table: Table) -> DataFrame:
+        shares = folders.exists(self.spark, self._shares_marker(table))
+        return self.source.read(table).unionByName(self.written(table)) if shares else self.written(table)
+
+    def written(self, table: Table) -> DataFrame:
+        """The rows that were written to the clone itself."""
+        return super().read(table)
+
+    def _shares_marker(self, table: Table) -> str:
+        """It lies in the table's folder, so a table stops sharing in the very swap that replaces it."""
+        return f"{self.tables.location(table)}/_SHARES_SOURCE"
