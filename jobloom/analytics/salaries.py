@@ -73,19 +73,17 @@ def salary_cells(jobs: DataFrame, min_jobs: int = 1) -> DataFrame:
 def role_salary_bands(jobs: DataFrame, limit: int = 12, min_jobs: int = 5) -> DataFrame:
     """The salary-by-role chart: pay range and median of the commonest roles, lowest median first.
 
-    Every published cell of a role weighs the same. A role has a cell per level, city and currency,
-    not per job, so its cells are few enough for Spark's own median.
+    Every published cell of a role weighs the same.
     """
     cells = stage(salary_cells(jobs, min_jobs).dropna(subset="role"), "salary_cells")
     commonest = top(cells.groupBy("role").agg(F.sum("job_count").alias("jobs")), limit, "jobs", "role")
+    label = F.substring(title_case("role"), 1, ROLE_LABEL_LENGTH)
+    charted = cells.join(F.broadcast(commonest), "role", "left_semi").withColumn("role_label", label)
+    medians = quantiles(charted, ["role_label"], "median_salary", {"median": 0.5})
     return (
-        cells.join(F.broadcast(commonest), "role", "left_semi")
-        .groupBy(F.substring(title_case("role"), 1, ROLE_LABEL_LENGTH).alias("role_label"))
-        .agg(
-            F.avg("avg_salary_min").alias("band_min"),
-            F.avg("avg_salary_max").alias("band_max"),
-            F.median("median_salary").alias("median_salary"),
-        )
+        charted.groupBy("role_label")
+        .agg(F.avg("avg_salary_min").alias("band_min"), F.avg("avg_salary_max").alias("band_max"))
+        .join(medians.select("role_label", F.col("median").cast("double").alias("median_salary")), "role_label")
         .transform(ranked, limit, "median_salary", "role_label")
     )
 

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from jobloom.functions.text import plain_words
 
 
-def trigrams(text: Column | str) -> Column:
-    """The distinct three-character pieces of a text's words, each padded as '  word '."""
-    padded = F.concat(F.lit("  "), F.array_join(plain_words(text), "  "), F.lit(" "))
-    # Every window of three, except those that end in two spaces and so span two words.
+def _padded(text: Column | str) -> Column:
+    """The text's words, each with two spaces before it and at least one after."""
+    return F.concat(F.lit("  "), F.array_join(plain_words(text), "  "), F.lit(" "))
+
+
+def _trigrams(padded: Column | str) -> Column:
+    """The distinct windows of three characters, except those that end in two spaces and so span two words."""
     return F.array_distinct(F.regexp_extract_all(padded, F.lit("(?=(.(?!  )..))."), 1))
 
 
@@ -21,14 +24,17 @@ def fuzzy_title_search(jobs: DataFrame, phrases: Sequence[str], threshold: float
     """Every job whose title's trigram similarity to one of the phrases reaches the threshold.
 
     Similarity is the trigrams in both texts over those in either. It is one scan without a shuffle:
-    the phrases' trigrams are constants, and each title is cut up once.
+    the phrases' trigrams are constants, and a title is cut up only if it contains enough of them.
     """
-    wanted = F.array(*(F.struct(F.lit(phrase), trigrams(F.lit(phrase))) for phrase in dict.fromkeys(phrases)))
-    shared = F.size(F.array_intersect("title_pieces", "phrase_pieces"))
-    similarity = F.try_divide(shared, F.size("title_pieces") + F.size("phrase_pieces") - shared)
+    wanted = [F.struct(F.lit(phrase), _trigrams(_padded(F.lit(phrase)))) for phrase in dict.fromkeys(phrases)]
+    shared = F.size(F.filter("pieces", lambda piece: F.contains("padded", piece)))
+    either = F.size(_trigrams("padded")) + F.size("pieces") - F.col("shared")
+    # As a generator's output a value is computed once; a filter on a plain column would compute it again.
     return (
-        jobs.select("job_id", "title", trigrams("title").alias("title_pieces"))
-        .select("*", F.inline(wanted.cast("array<struct<phrase string, phrase_pieces array<string>>>")))
-        .select("phrase", "job_id", "title", similarity.alias("similarity"))
+        jobs.select("job_id", "title", _padded("title").alias("padded"))
+        .select("*", F.inline(F.array(*wanted).cast("array<struct<phrase string, pieces array<string>>>")))
+        .withColumn("shared", F.explode_outer(F.array(shared)))
+        .where(F.try_divide("shared", F.size("pieces")) >= threshold)
+        .select("phrase", "job_id", "title", F.explode_outer(F.array(F.col("shared") / either)).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )

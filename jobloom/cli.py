@@ -10,9 +10,11 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobloom.functions.boards import BOARDS
 from jobloom.operators.cleaning import DEFAULT_IDS, JobIdFormat
 from jobloom.plans import upkeep
 from jobloom.plans.etl import Etl
+from jobloom.plans.scrape import Search
 from jobloom.plans.stages import STAGES, run_stages
 from jobloom.plans.workspace import Workspace
 from jobloom.queries.catalog import all_queries
@@ -27,7 +29,7 @@ from jobloom.warehouse.bucketed import BucketedWarehouse
 from jobloom.warehouse.jdbc import JdbcWarehouse
 from jobloom.warehouse.loading import Run
 from jobloom.warehouse.parquet import ParquetWarehouse
-from jobloom.warehouse.views import run_sql
+from jobloom.warehouse.views import publish_views, run_sql
 
 # Credentials come from the environment, where other users of the machine cannot read them.
 CREDENTIAL_VARIABLES = {"user": "JOBLOOM_DB_USER", "password": "JOBLOOM_DB_PASSWORD"}
@@ -59,7 +61,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Run the scrape, etl or analyze stage, or all three."""
     pages = DataFolder(spark, options.pages) if options.pages else None
     etl = _etl(spark, options, may_be_new=options.stage != "analyze")
-    return run_stages(options.stage, etl, _run(options), pages)
+    search = Search(options.source, options.query, options.location, options.max_pages)
+    return run_stages(options.stage, etl, _run(options), pages, search, options.raw_file)
 
 
 def load_json(spark: SparkSession, options: argparse.Namespace) -> Results:
@@ -90,6 +93,17 @@ def check(spark: SparkSession, options: argparse.Namespace) -> Results:
     return {"violations": upkeep.check_constraints(_etl(spark, options, may_be_new=False).warehouse)}
 
 
+def compact(spark: SparkSession, options: argparse.Namespace) -> Results:
+    """Merge the small files that many loads leave in the warehouse."""
+    upkeep.compact(_etl(spark, options, may_be_new=False).warehouse)
+    return {}
+
+
+def publish(spark: SparkSession, options: argparse.Namespace) -> Results:
+    """Store the five views as tables, for dashboards that connect to the warehouse directly."""
+    return publish_views(_etl(spark, options, may_be_new=False).warehouse)
+
+
 def sql(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Answer SQL over the warehouse's tables and views."""
     warehouse = _etl(spark, options, may_be_new=False).warehouse
@@ -127,11 +141,18 @@ def _parser() -> argparse.ArgumentParser:
     stages = command(run)
     stages.add_argument("--stage", choices=["all", *STAGES], default="all")
     stages.add_argument("--pages", help="folder with the result_pages and detail_pages tables")
+    stages.add_argument("--source", choices=BOARDS, help="scrape only this board's pages")
+    stages.add_argument("--query", help="scrape only searches for this role")
+    stages.add_argument("--location", help="scrape only searches in this place")
+    stages.add_argument("--max-pages", type=int, help="scrape only this many result pages of each run")
+    stages.add_argument("--raw-file", help="have the etl stage load this file instead of the raw folder")
     command(load_json).add_argument("paths", nargs="+")
     command(load_csv).add_argument("paths", nargs="+")
     command(ingest).add_argument("--every", help="keep running and look this often, such as '5 minutes'")
     command(retag)
     command(check)
+    command(compact)
+    command(publish)
     statement = command(sql)
     statement.add_argument("statement")
     statement.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))

@@ -7,6 +7,8 @@ from datetime import date, datetime, time, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from jobloom.functions.text import tidy
+
 SECONDS_PER_DAY = 86_400
 
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -41,6 +43,13 @@ def parse_date(text: Column | str) -> Column:
     return F.regexp_substr(text, F.lit(f"^{_DATE}")).try_cast("date")
 
 
+def days_ago(text: Column | str) -> Column:
+    """The age that a board's wording gives, such as 'Today' or 'Posted 30+ days ago'; else null."""
+    wording = F.lower(tidy(text))
+    days = F.regexp_extract(wording, r"^(?:posted )?([0-9]{1,3})\+? days? ago\z", 1).try_cast("int")
+    return F.when(wording.isin("today", "posted today", "just posted"), 0).otherwise(days)
+
+
 def parse_time(text: Column | str) -> Column:
     """The instant that the whole text writes as yyyy-MM-ddTHH:mm:ss[.ffffff], else null."""
     written = F.regexp_substr(text, F.lit(rf"^{_DATE}T{_TIME}\z"))

@@ -1,4 +1,4 @@
-"""Turning rule lists into native column expressions over lower-cased text.
+"""Turning rule lists into native column expressions that search a text in lower case.
 
 Running dozens of `\\b...` patterns over every description is the costliest step of cleaning, so each
 pattern is put behind a cheap test that every match must pass. No result changes:
@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +33,8 @@ _SIMPLE = re.compile(r"(?:\\[bBdDsSwW\W]|\[\^?[^\[\]\\^][^\[\]\\]*\]|[^\\\[\]()|
 _NOT_PLAIN = re.compile(r"\\.|\[.*?\]|\{.*?\}|.(?=[?*{])|[^a-z0-9 ]", re.DOTALL)
 _WORD_START = re.compile(r"\\b(?P<letters>[a-z0-9]+)(?![?*+{])(?P<word_end>(?:\\b|\\s\+|\\\+)(?![?*{]))?")
 
+_NO_LABEL = "CAST(NULL AS STRING)"
+
 
 def _branches(regex: str) -> list[str]:
     """The alternatives of a pattern if all are simple; any other pattern stays in one piece."""
@@ -48,61 +51,65 @@ def _quoted(text: str) -> str:
     return "'" + re.sub(r"[\\'$]", lambda special: f"\\u{ord(special[0]):04x}", text) + "'"
 
 
-def _search(text: str, branch: str) -> str:
+def _let(name: str, value: str, body: str) -> str:
+    """`body` with `name` bound to a value that is computed once, even where a filter is pushed into it."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _search(branch: str) -> str:
     if start := _word_start(branch):
         branch = rf"{start['letters']}(?<=\b{start['letters']}){branch[start.end('letters') :]}"
-    return f"`{text}` RLIKE {_quoted(REGEX_FLAGS + branch)}"
+    return f"text RLIKE {_quoted(REGEX_FLAGS + branch)}"
 
 
-def _screened_search(text: str, branch: str) -> str:
+def _screened_search(branch: str) -> str:
     piece = max(_NOT_PLAIN.split(branch), key=len) if _SIMPLE.fullmatch(branch) else ""
-    contains = f"contains(`{text}`, {_quoted(piece)})"
-    return contains if piece == branch else f"{contains} AND {_search(text, branch)}"
+    contains = f"contains(text, {_quoted(piece)})"
+    return contains if piece == branch else f"{contains} AND {_search(branch)}"
 
 
-def first_label(text: str, rules: Sequence[Rule]) -> Column:
-    """The label of the first rule that matches column `text`; null if none does."""
-    cases = " ".join(
-        f"WHEN {_screened_search(text, branch)} THEN {_quoted(rule.label)}"
-        for rule in rules
-        for branch in _branches(rule.regex)
-    )
-    return F.expr(f"CASE {cases} END" if rules else "CAST(NULL AS STRING)")
-
-
-class Tagger:
-    """Finds all the rules that match a text, in two steps: its `words`, then its `labels`."""
-
-    def __init__(self, rules: Sequence[Rule]):
-        self._branches: dict[str, list[str]] = defaultdict(list)
-        for rule in rules:
-            self._branches[rule.label] += _branches(rule.regex)
-        starts = [_word_start(branch) for branches in self._branches.values() for branch in branches]
-        self._stems = sorted({start["letters"] for start in starts if start and not start["word_end"]})
-        self._wanted = sorted({self._stemmed(start["letters"]) for start in starts if start})
-
-    def words(self, text: str) -> Column:
-        """The words of column `text` that begin some pattern; 'statistics' is cut to a stem like 'statistic'."""
-        word = _quoted("(?U)(" + "|".join([*self._stems, r"\w+"]) + r")\w*\W*")
-        wanted = ", ".join(map(_quoted, self._wanted or [""]))
-        return F.expr(f"filter(regexp_extract_all(`{text}`, {word}, 1), word -> word IN ({wanted}))")
-
-    def labels(self, text: str, words: str) -> Column:
-        """The sorted distinct labels of the rules that match column `text`, given its `words`."""
-        hits = ", ".join(
-            f"if({' OR '.join(self._test(text, words, branch) for branch in branches)}, {_quoted(label)}, NULL)"
-            for label, branches in sorted(self._branches.items())
-        )
-        return F.expr(f"filter(array({hits or 'CAST(NULL AS STRING)'}), label -> label IS NOT NULL)")
+class _WordScreen:
+    """Tests patterns against those of a text's `words` with which some pattern begins.
 
-    def _stemmed(self, letters: str) -> str:
-        return next(filter(letters.startswith, self._stems), letters)
+    Where a pattern fixes only the stem of a word, such as 'statistic', words are cut to that stem.
+    """
 
-    def _test(self, text: str, words: str, branch: str) -> str:
+    def __init__(self, branches: Iterable[str]):
+        starts = list(filter(None, map(_word_start, branches)))
+        self.stems = sorted({start["letters"] for start in starts if not start["word_end"]})
+        wanted = ", ".join(sorted({_quoted(self._stemmed(start["letters"])) for start in starts})) or "''"
+        word = _quoted("(?U)(" + "|".join([*self.stems, r"\w+"]) + r")\w*\W*")
+        self.words = f"filter(regexp_extract_all(text, {word}, 1), word -> word IN ({wanted}))"
+
+    def test(self, branch: str) -> str:
         start = _word_start(branch)
         if not start:
-            return _screened_search(text, branch)
+            return _screened_search(branch)
         word = self._stemmed(start["letters"])
-        occurs = f"array_contains(`{words}`, {_quoted(word)})"
-        settled = branch == rf"\b{word}\b" and word not in self._stems
-        return occurs if settled else f"{occurs} AND {_search(text, branch)}"
+        occurs = f"array_contains(words, {_quoted(word)})"
+        settled = branch == rf"\b{word}\b" and word not in self.stems
+        return occurs if settled else f"{occurs} AND {_search(branch)}"
+
+    def _stemmed(self, letters: str) -> str:
+        return next(filter(letters.startswith, self.stems), letters)
+
+
+def all_labels(column: str, rules: Sequence[Rule]) -> Column:
+    """The sorted distinct labels of all rules that match the named column; none for null."""
+    branches = defaultdict(list)
+    for rule in sorted(rules):
+        branches[rule.label] += _branches(rule.regex)
+    screen = _WordScreen(chain.from_iterable(branches.values()))
+    hits = [f"if({' OR '.join(map(screen.test, branches[label]))}, {_quoted(label)}, NULL)" for label in branches]
+    labels = f"filter(array({', '.join([*hits, _NO_LABEL])}), label -> label IS NOT NULL)"
+    return F.expr(_let("text", f"lower(`{column}`)", _let("words", screen.words, labels)))
+
+
+def first_label(column: str, rules: Sequence[Rule]) -> Column:
+    """The label of the first rule that matches the named column; null if none does."""
+    cases = " ".join(
+        f"WHEN {_screened_search(branch)} THEN {_quoted(rule.label)}"
+        for rule in rules
+        for branch in _branches(rule.regex)
+    )
+    return F.expr(_let("text", f"lower(`{column}`)", f"CASE {cases} END") if rules else _NO_LABEL)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.ml.clustering import KMeans
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from jobloom.functions.text import listed
 from jobloom.learning.features import hashed
 from jobloom.operators.links import skills_per_job
+from jobloom.operators.skew import salted_lookup
 from jobloom.scratch import stage
 from jobloom.session import small_table
 
@@ -20,6 +22,9 @@ _DIMENSIONS = 2**12
 _SETS_PER_TASK = 20_000
 _KMEANS_ITERATIONS = 10
 
+# Cluster centres with up to this many skill counts in all, a few megabytes, are sent to every task.
+MAX_BROADCAST_CELLS = 100_000
+
 
 def _stored_skill_sets(jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
     return stage(skills_per_job(job_skills).join(jobs, "job_id", "left_semi"), "skill_sets")
@@ -46,7 +51,13 @@ def frequent_skill_sets(
     )
 
 
-def cluster_jobs(jobs: DataFrame, job_skills: DataFrame, clusters: int = 8, seed: int = 7) -> DataFrame:
+def cluster_jobs(
+    jobs: DataFrame,
+    job_skills: DataFrame,
+    clusters: int = 8,
+    seed: int = 7,
+    max_broadcast_cells: int = MAX_BROADCAST_CELLS,
+) -> DataFrame:
     """Split the linked jobs into families by k-means on their skills, whatever their titles say.
 
     `distance` is the squared distance of a job's 0/1 skill vector from its cluster's mean vector.
@@ -54,24 +65,42 @@ def cluster_jobs(jobs: DataFrame, job_skills: DataFrame, clusters: int = 8, seed
     content alone, so the clusters do not depend on how the input is partitioned.
     """
     skill_sets = _stored_skill_sets(jobs, job_skills)
-    distinct = skill_sets.groupBy("skills").agg(F.count("*").alias("jobs"))
-    variety = distinct.count()
-    if variety > 1 and clusters > 1:
-        laid_out = distinct.repartition(math.ceil(variety / _SETS_PER_TASK), "skills").sortWithinPartitions("skills")
-        k_means = KMeans(k=clusters, seed=seed, maxIter=_KMEANS_ITERATIONS, weightCol="jobs", predictionCol="cluster")
-        model = k_means.fit(hashed(laid_out, "skills", _DIMENSIONS))
-        assigned = model.transform(hashed(skill_sets, "skills", _DIMENSIONS))
+    distinct = stage(skill_sets.groupBy("skills").agg(F.count("*").alias("jobs")), "distinct_skill_sets")
+    assign = _k_means(distinct, clusters, seed)
+    centres, assigned = stage(_centres(assign(distinct)), "centres"), assign(skill_sets)
+    if centres.select(F.explode("holders")).count() <= max_broadcast_cells:
+        placed = assigned.join(F.broadcast(centres), "cluster")
     else:
-        assigned = skill_sets.withColumn("cluster", F.lit(0))
-    return _with_distances(assigned.select("job_id", "skills", "cluster"))
+        placed = salted_lookup(assigned, centres, ["cluster"], ["job_id"])
+
+    overlap = F.aggregate("skills", F.lit(0.0), lambda total, skill: total + F.try_element_at("holders", skill))
+    distance = F.size("skills") - 2 * overlap / F.col("jobs") + F.col("squares") / F.col("jobs") ** 2
+    return placed.select(
+        "job_id",
+        F.size("skills").cast("bigint").alias("skills_count"),
+        "cluster",
+        F.greatest(distance, F.lit(0.0)).alias("distance"),
+    )
 
 
-def _with_distances(assigned: DataFrame) -> DataFrame:
-    """Exact distances, from skill names rather than the hashed vectors that the model saw."""
-    centres = (
-        assigned.select("cluster", F.posexplode("skills").alias("place", "skill_name"))
+def _k_means(distinct: DataFrame, clusters: int, seed: int) -> Callable[[DataFrame], DataFrame]:
+    """Fit the weighted skill sets; returns a transform that adds the `cluster` of each row's `skills`."""
+    variety = distinct.count()
+    if variety < 2 or clusters < 2:
+        return lambda rows: rows.withColumn("cluster", F.lit(0))
+    laid_out = distinct.repartition(math.ceil(variety / _SETS_PER_TASK), "skills").sortWithinPartitions("skills")
+    k_means = KMeans(k=clusters, seed=seed, maxIter=_KMEANS_ITERATIONS, weightCol="jobs", predictionCol="cluster")
+    model = k_means.fit(hashed(laid_out, "skills", _DIMENSIONS))
+    return lambda rows: model.transform(hashed(rows, "skills", _DIMENSIONS)).drop("features")
+
+
+def _centres(assigned: DataFrame) -> DataFrame:
+    """Each cluster's `jobs` and the `holders` of every skill, by name and not by the model's hashes."""
+    once_per_set = F.when(F.col("place") == 0, F.col("jobs"))
+    return (
+        assigned.select("cluster", "jobs", F.posexplode("skills").alias("place", "skill_name"))
         .groupBy("cluster", "skill_name")
-        .agg(F.count("*").cast("double").alias("holders"), F.count_if(F.col("place") == 0).alias("jobs"))
+        .agg(F.sum("jobs").cast("double").alias("holders"), F.sum(once_per_set).alias("jobs"))
         .groupBy("cluster")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("skill_name", "holders"))).alias("holders"),
@@ -79,12 +108,3 @@ def _with_distances(assigned: DataFrame) -> DataFrame:
             F.sum("jobs").alias("jobs"),
         )
     )
-    overlap = F.aggregate("skills", F.lit(0.0), lambda total, skill: total + F.try_element_at("holders", skill))
-    distance = F.size("skills") - 2 * overlap / F.col("jobs") + F.col("squares") / F.col("jobs") ** 2
-    # Once written, the centres have a known size, so Spark broadcasts them instead of shuffling the jobs.
-    return assigned.join(stage(centres, "centres"), "cluster").select(
-        "job_id",
-        F.size("skills").cast("bigint").alias("skills_count"),
-        "cluster",
-        F.greatest(distance, F.lit(0.0)).alias("distance"),
-    )

@@ -101,34 +101,25 @@ def with_salary(postings: DataFrame) -> DataFrame:
 
 def with_skills(postings: DataFrame, rules: RuleBook = DEFAULT_RULES, text: str = "description") -> DataFrame:
     """Add `skills`, the sorted skills that the whole of column `text` names, and `skills_count`."""
-    tagger = matching.Tagger(rules.skills)
-    return (
-        postings.withColumn("_text", F.lower(text))
-        .withColumn("_words", tagger.words("_text"))
-        .withColumn("skills", tagger.labels("_text", "_words"))
-        .withColumn("skills_count", F.size("skills"))
-        .drop("_text", "_words")
-    )
+    tagged = postings.withColumn("skills", matching.all_labels(text, rules.skills))
+    return tagged.withColumn("skills_count", F.size("skills"))
+
+
+def level_text() -> Column:
+    """The text in which the level rules search."""
+    return F.concat("title", F.lit(" "), or_empty("description"))
 
 
 def with_experience_level(postings: DataFrame, rules: RuleBook = DEFAULT_RULES) -> DataFrame:
     """Add the level of the first rule that matches anywhere in the title or the description."""
     level = F.coalesce(matching.first_label("_text", rules.levels), F.lit(NO_LEVEL))
-    return (
-        postings.withColumn("_text", F.lower(F.concat("title", F.lit(" "), or_empty("description"))))
-        .withColumn("experience_level", level)
-        .drop("_text")
-    )
+    return postings.withColumn("_text", level_text()).withColumn("experience_level", level).drop("_text")
 
 
 def with_city(postings: DataFrame, rules: RuleBook = DEFAULT_RULES) -> DataFrame:
     """Add the city of the first rule that matches the tidied location, else its text up to a comma."""
     as_written = F.trim(F.substring_index("location", ",", 1))
-    return (
-        postings.withColumn("_text", F.lower("location"))
-        .withColumn("city", F.coalesce(matching.first_label("_text", rules.cities), as_written))
-        .drop("_text")
-    )
+    return postings.withColumn("city", F.coalesce(matching.first_label("location", rules.cities), as_written))
 
 
 def clean_postings(

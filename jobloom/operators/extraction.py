@@ -5,7 +5,7 @@ Pages are read where they are scanned, so only the extracted fields are ever shu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.boards import BOARDS, DETAIL_FIELDS, page_cards, page_detail
@@ -39,6 +39,11 @@ def job_cards(pages: DataFrame) -> DataFrame:
     return cards.select("*", "card.*").drop("cards", "card").where(F.col("title") != "")
 
 
+def _latest(value: Column | str) -> Column:
+    """Aggregate a listing page's fetches to the value of the latest; the highest id breaks a tie."""
+    return F.max_by(value, F.struct("fetched_at", "fetch_id"))
+
+
 def with_details(cards: DataFrame, details: DataFrame) -> DataFrame:
     """Complete each card from the latest fetch of its listing page; '' where there is none.
 
@@ -47,7 +52,7 @@ def with_details(cards: DataFrame, details: DataFrame) -> DataFrame:
     latest = (
         details.where(F.col("url") != "")
         .groupBy("source", F.col("url").alias("job_url"))
-        .agg(F.max_by(F.struct(*DETAIL_FIELDS), F.struct("fetched_at", "fetch_id")).alias("detail"))
+        .agg(_latest(F.struct(*DETAIL_FIELDS)).alias("detail"))
     )
     completed = {
         "description": or_empty("detail.description"),
@@ -99,3 +104,27 @@ def extraction_health(pages: DataFrame, details: DataFrame) -> DataFrame:
     return page_counts.join(posting_counts, day, "left").withColumns(
         {name: or_zero(name) for name in ("postings", *watched)}
     )
+
+
+def refetch_queue(pages: DataFrame, details: DataFrame) -> DataFrame:
+    """The listing pages to fetch again, because the postings that link to them lack a description.
+
+    One row per board and URL: the `cards` that wait for it, when it was `last_listed`, and the
+    `attempts` so far. Both sides are reduced to a row per URL before they meet.
+    """
+    listing = ["source", "job_url"]
+    wanted = (
+        job_cards(pages)
+        .where(F.col("job_url") != "")
+        .groupBy(listing)
+        .agg(F.count("*").alias("cards"), F.max("fetched_at").alias("last_listed"))
+    )
+    described = (F.col("description") != "").alias("described")
+    fetched = (
+        details.select("source", F.col("url").alias("job_url"), "fetch_id", "fetched_at", described)
+        .distinct()
+        .groupBy(listing)
+        .agg(F.count("*").alias("attempts"), _latest("described").alias("described"))
+    )
+    waiting = wanted.join(fetched, listing, "left").where(~F.col("described").eqNullSafe(True))
+    return waiting.select(*wanted.columns, or_zero("attempts").alias("attempts"))

@@ -1,9 +1,9 @@
 """Exact quantiles of money amounts for groups of any size.
 
 Spark's `percentile` gathers all of a group's distinct values in one task's memory. Here values are
-counted first and then ranked in bands of equal square root. An amount of c cents lies in band
-sqrt(c), which is about 2 * sqrt(c) values wide, so no task sorts more than the square root of the
-range, and only the bands that hold a wanted rank are sorted at all. Arithmetic is decimal.
+counted first and then ranked in bands of equal square root. Amounts up to a million make 1,000
+bands of at most 200,000 distinct values, so what one task sorts depends on the range of the amounts
+and not on their number. Only the bands that hold a wanted rank are sorted. Arithmetic is decimal.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def value_ladder(rows: DataFrame, group: Sequence[str], amount: str, wanted: Col
     counts = (
         rows.where(F.isnotnull(amount)).groupBy(*group, F.col(amount).alias("value")).agg(F.count("*").alias("copies"))
     )
-    band = F.floor(F.signum(value) * F.sqrt(F.abs(value) * 100))
+    band = F.floor(F.signum(value) * F.sqrt(F.abs(value)))
     return with_offsets(counts, group, band, ["value"], "copies", wanted)
 
 
@@ -56,18 +56,20 @@ def values_at(requests: DataFrame, ladder: DataFrame, group: Sequence[str]) -> D
 
 def ladder_quantile(probability: float) -> Column:
     """Aggregate a group's ladder rows to its quantile, interpolated at position p * (n - 1)."""
-    position = _position(probability)
-    below, above = (F.max(F.when(_fills(end), F.col("value"))) for end in (F.floor(position), F.ceil(position)))
-    return below + (above - below) * (F.max(position) % 1)
+    below, above = (F.max(F.when(_fills(end), F.col("value"))) for end in _neighbours(probability))
+    position = (F.max("total") - 1) * F.lit(Decimal(str(probability)))
+    return below + (above - below) * (position % 1)
 
 
 def quantiles(rows: DataFrame, group: Sequence[str], amount: str, probabilities: Mapping[str, float]) -> DataFrame:
     """One row per group that has an amount: its `total` of amounts and the named exact quantiles."""
-    positions = [_position(probability) for probability in probabilities.values()]
-    wanted = reduce(or_, (_fills(F.floor(position)) | _fills(F.ceil(position)) for position in positions))
+    wanted = reduce(or_, (_fills(end) for probability in probabilities.values() for end in _neighbours(probability)))
     measures = [ladder_quantile(probability).alias(name) for name, probability in probabilities.items()]
     return value_ladder(rows, group, amount, wanted).groupBy(*group).agg(F.max("total").alias("total"), *measures)
 
 
-def _position(probability: float) -> Column:
-    return (F.col("total") - 1) * F.lit(Decimal(str(probability)))
+def _neighbours(probability: float) -> tuple[Column, Column]:
+    """The whole positions on either side of p * (n - 1). Dividing last keeps a whole position whole."""
+    numerator, denominator = Decimal(str(probability)).as_integer_ratio()
+    position = (F.col("total") - 1) * numerator / denominator
+    return F.floor(position), F.ceil(position)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,30 @@ from jobloom.sources.files import write_files
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Search:
+    """Which stored pages to scrape. Each part may be left out; query and location match in any case."""
+
+    source: str | None = None
+    query: str | None = None
+    location: str | None = None
+    max_pages: int | None = None
+
+    def of(self, result_pages: DataFrame, detail_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+        if self.source is not None:
+            on_board = F.col("source") == self.source
+            result_pages, detail_pages = result_pages.where(on_board), detail_pages.where(on_board)
+        for column, wanted in (("search_query", self.query), ("search_location", self.location)):
+            if wanted is not None:
+                result_pages = result_pages.where(F.lower(column) == wanted.lower())
+        if self.max_pages is not None:
+            result_pages = result_pages.where(F.col("page_no") <= self.max_pages)
+        return result_pages, detail_pages
+
+
+EVERY_SEARCH = Search()
+
+
 def scrape(result_pages: DataFrame, detail_pages: DataFrame, raw_folder: str, saved_at: datetime) -> DataFrame:
     """Write or replace each run's envelope in `raw_folder`.
 

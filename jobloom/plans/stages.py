@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobloom.plans.analyze import analyze
 from jobloom.plans.etl import Etl
-from jobloom.plans.scrape import scrape
+from jobloom.plans.scrape import EVERY_SEARCH, Search, scrape
 from jobloom.schemas import JOB_SKILLS, JOBS
 from jobloom.sources import folders
 from jobloom.sources.files import read_files
@@ -17,11 +17,18 @@ from jobloom.warehouse.loading import Run
 STAGES = ("scrape", "etl", "analyze")
 
 
-def run_stages(stage: str, etl: Etl, run: Run, pages: DataFolder | None = None) -> dict[str, DataFrame]:
+def run_stages(
+    stage: str,
+    etl: Etl,
+    run: Run,
+    pages: DataFolder | None = None,
+    search: Search = EVERY_SEARCH,
+    raw_file: str | None = None,
+) -> dict[str, DataFrame]:
     """Run 'scrape', 'etl', 'analyze' or 'all'; returns a summary table for each stage that ran.
 
-    Scraping reads the page tables in `pages`. The ETL stage loads what was just scraped or, when it
-    runs alone, every file in the workspace's raw folder.
+    Scraping reads those of the stored `pages` that belong to the `search`. The ETL stage loads what
+    was just scraped or, when it runs alone, `raw_file` or else every file in the workspace's raw folder.
     """
     if stage not in (*STAGES, "all"):
         raise ValueError(f"unknown stage {stage!r}; choose one of {', '.join(STAGES)} or all")
@@ -30,13 +37,13 @@ def run_stages(stage: str, etl: Etl, run: Run, pages: DataFolder | None = None)
     if stage in ("scrape", "all"):
         if pages is None:
             raise ValueError("the scrape stage needs the folder that holds result_pages and detail_pages")
-        scraped = scrape(pages.result_pages, pages.detail_pages, workspace.raw, run.at)
+        scraped = scrape(*search.of(pages.result_pages, pages.detail_pages), workspace.raw, run.at)
         summaries["scrape"] = scraped.groupBy("source", "search_query").agg(F.count("*").alias("postings"))
     if stage == "all":
         summaries["etl"] = etl.load_records(scraped, run)
     if stage == "etl":
         folders.make_folder(warehouse.spark, workspace.raw)
-        summaries["etl"] = etl.load_files(read_files(warehouse.spark, workspace.raw), run)
+        summaries["etl"] = etl.load_files(read_files(warehouse.spark, raw_file or workspace.raw), run)
     if stage in ("analyze", "all"):
         summaries["analyze"] = analyze(warehouse.read(JOBS), warehouse.read(JOB_SKILLS), workspace)
     return summaries

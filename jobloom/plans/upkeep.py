@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from jobloom.operators.constraints import warehouse_violations
 from jobloom.operators.deltas import link_changes
 from jobloom.rules import RuleBook
-from jobloom.schemas import JOB_SKILLS, SKILLS, WAREHOUSE_TABLES
+from jobloom.schemas import JOB_SKILLS, JOBS, SKILLS, WAREHOUSE_TABLES
 from jobloom.scratch import stage
 from jobloom.warehouse.base import Warehouse
 
@@ -20,6 +20,16 @@ def check_constraints(warehouse: Warehouse) -> DataFrame:
     return warehouse_violations(*map(warehouse.read, WAREHOUSE_TABLES))
 
 
+def compact(warehouse: Warehouse) -> None:
+    """Rewrite the small files that many loads leave as few large ones. No row changes.
+
+    Jobs are stored in the order of scraping, so a date slicer skips most of their files.
+    """
+    for table in WAREHOUSE_TABLES:
+        order = ["scraped_at", *table.key] if table is JOBS else table.key
+        warehouse.replace(table, warehouse.read(table).orderBy(*order))
+
+
 def retag(warehouse: Warehouse, jobs: DataFrame, rules: RuleBook, at: datetime) -> DataFrame:
     """Bring the links of `jobs`, all stored jobs or some of them, in line with edited skill rules.
 

@@ -7,9 +7,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobloom.queries import cleaning, dashboard, inputs, live, loading, market, mining, salaries, skills, stages
+from jobloom.queries import (
+    cleaning,
+    dashboard,
+    inputs,
+    live,
+    loading,
+    market,
+    mining,
+    quality,
+    salaries,
+    skills,
+    stages,
+)
 
-AREAS = (inputs, cleaning, loading, stages, skills, salaries, market, dashboard, live, mining)
+AREAS = (inputs, cleaning, quality, loading, stages, skills, salaries, market, dashboard, live, mining)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+_SIDE_BY_SIDE = 16
+
 # No result depends on these settings; they suit the library's workload.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -44,7 +46,7 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
     All actions finish before the first failure, if there is one, is raised.
     """
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(_SIDE_BY_SIDE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 

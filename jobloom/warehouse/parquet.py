@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.schemas import WAREHOUSE_TABLES, Table
+from jobloom.session import in_parallel
 from jobloom.sources import folders
 from jobloom.sources.tables import DataFolder
 from jobloom.warehouse.base import Warehouse
@@ -33,9 +36,9 @@ class ParquetWarehouse(Warehouse):
     def take_in(self, table: Table, planned: DataFolder, resuming: bool) -> None:
         """Move the journaled files into the table: rows are written once and cannot be added twice."""
         source, target = planned.location(table), self.tables.location(table)
-        for name in folders.children(self.spark, source):
-            if name.endswith(".parquet"):
-                folders.rename(self.spark, f"{source}/{name}", f"{target}/{name}")
+        parts = [name for name in folders.children(self.spark, source) if name.endswith(".parquet")]
+        moves = (partial(folders.rename, self.spark, f"{source}/{name}", f"{target}/{name}") for name in parts)
+        in_parallel(self.spark, *moves)
         self._refresh(table)
 
     def replace(self, table: Table, rows: DataFrame) -> None:

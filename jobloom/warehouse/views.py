@@ -3,30 +3,54 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jobloom.analytics import market, salaries, skills
-from jobloom.schemas import WAREHOUSE_TABLES
+from jobloom.schemas import JOB_SKILLS, JOBS, WAREHOUSE_TABLES, Table
+from jobloom.session import in_parallel
 from jobloom.warehouse.base import Warehouse
 
 
-def define_views(warehouse: Warehouse) -> list[str]:
-    """Define the tables and views in the warehouse's session; returns the names of the views."""
-    jobs, job_skills, _, _ = map(warehouse.expose, WAREHOUSE_TABLES)
-    views = {
+def standard_views(jobs: DataFrame, job_skills: DataFrame) -> dict[str, DataFrame]:
+    return {
         "v_skill_demand": skills.skill_demand(jobs, job_skills),
         "v_salary_by_role": salaries.salary_cells(jobs),
         "v_jobs_over_time": market.weekly_postings(jobs),
         "v_location_heatmap": market.city_summary(jobs),
         "v_top_companies": market.company_summary(jobs),
     }
+
+
+def define_views(warehouse: Warehouse) -> list[str]:
+    """Define the tables and views in the warehouse's session; returns the names of the views."""
+    jobs, job_skills, _, _ = map(warehouse.expose, WAREHOUSE_TABLES)
+    views = standard_views(jobs, job_skills)
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return list(views)
 
 
+def publish_views(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Store or refresh the views' rows as tables beside the four, for dashboards that connect directly.
+
+    Each gains a `row_key`, which keeps a repeated task from storing a row twice. Returns them as stored.
+    """
+
+    def publish(name: str, rows: DataFrame) -> DataFrame:
+        keyed = rows.withColumn("row_key", F.md5(F.to_json(F.struct("*"))))
+        table = Table(name, dict(keyed.dtypes), key=("row_key",))
+        write = warehouse.replace if warehouse.exists(table) else warehouse.create
+        write(table, keyed)
+        return warehouse.read(table)
+
+    views = standard_views(warehouse.read(JOBS), warehouse.read(JOB_SKILLS))
+    return dict(zip(views, in_parallel(warehouse.spark, *(partial(publish, *view) for view in views.items()))))
+
+
 def run_sql(warehouse: Warehouse, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
     """Answer Spark SQL over the tables and views. Each `:name` is bound as a value, never as text."""
     define_views(warehouse)

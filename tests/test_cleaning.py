@@ -123,6 +123,24 @@ def test_rewritten_rules_match_exactly_what_they_say(spark):
     assert values(placed, "city") == [labels[0] for labels in expected]
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_random_patterns_match_as_they_do_in_python(spark, seed):
+    pick = random.Random(seed)
+    atoms = ["a", "b", "c", "ab", "bc", "é", " ", ".", "[ab]", "[^c]", r"\s", r"\w", r"\+", r"\x61", "(a|c)"]
+
+    def branch():
+        pieces = [pick.choice(atoms) + pick.choice([""] * 8 + ["?", "*", "+", "{2}", "{0,1}"]) for _ in range(3)]
+        return pick.choice([r"\b", ""]) + "".join(pieces[: pick.randrange(1, 4)]) + pick.choice([r"\b", ""])
+
+    rules = tuple(Rule(f"{number % 50:02d}", "|".join(branch() for _ in range(1 + number % 2))) for number in range(60))
+    texts = ["".join(pick.choices("aaabbbcé+  \n", k=pick.randrange(1, 9))) for _ in range(400)]
+
+    tagged = cleaning.with_skills(column_of(spark, "description", texts), RuleBook(skills=rules))
+
+    expected = [sorted({label for label, regex in rules if re.search(regex, each)}) for each in texts]
+    assert values(tagged, "skills") == expected
+
+
 def test_rule_order_decides_level_and_city(spark):
     levels = {
         "Senior dev mentoring juniors": "Junior (1–3 yrs)",

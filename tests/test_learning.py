@@ -103,6 +103,7 @@ def test_clusters_are_tight_repeatable_and_exactly_measured(spark, data):
     assert sum(distances) <= 0.82 * ((points - points.mean(axis=0)) ** 2).sum()
     assert len({(*point, label) for point, label in zip(points, labels)}) == len(set(map(tuple, points)))
     assert_same_rows(cluster_jobs(data.jobs.repartition(3), data.job_skills.repartition(5)), rows)
+    assert_same_rows(cluster_jobs(data.jobs, data.job_skills, max_broadcast_cells=0), rows)
 
 
 def assert_page_rank(rows: list[dict], links: list[dict]) -> None:

@@ -4,14 +4,14 @@ import re
 
 import pytest
 
-from jobloom.operators.cleaning import clean_postings
-from jobloom.queries import cleaning, dashboard, inputs, market, salaries, skills
+from jobloom.operators.cleaning import clean_postings, with_skills
+from jobloom.queries import cleaning, dashboard, inputs, market, quality, salaries, skills
 from jobloom.queries.catalog import all_queries
 from jobloom.schemas import RAW_POSTINGS
 from jobloom.sources.tables import DataFolder
 from tests.helpers import plan_of, settings
 
-LAZY_AREAS = {area.__name__ for area in (inputs, cleaning, skills, salaries, market, dashboard)}
+LAZY_AREAS = {area.__name__ for area in (inputs, cleaning, quality, skills, salaries, market, dashboard)}
 
 
 @pytest.fixture(autouse=True)
@@ -34,6 +34,12 @@ def test_cleaner_is_native_shuffles_once_and_combines_repeats_first(spark, sampl
     assert "kubernetes" in after_shuffle and "kubernetes" not in before_shuffle
 
 
+def test_a_filter_on_skills_does_not_split_the_text_again_for_every_rule(spark, sample_dir):
+    tagged = with_skills(DataFolder(spark, sample_dir).read(RAW_POSTINGS))
+    above_scan, _, _ = plan_of(tagged.where("skills_count > 0").select("file_name")).partition("FileScan")
+    assert above_scan.count("regexp_extract_all") == 1
+
+
 def test_slicers_reach_the_scan(spark, sample_dir):
     plan = plan_of(dashboard.slice_jobs(spark, sample_dir))
     assert "GreaterThanOrEqual(scraped_at" in plan and "In(city" in plan and "description" not in plan

@@ -1,6 +1,7 @@
 """The stages end to end, through the library and the command line."""
 
 import csv
+import json
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -157,6 +158,23 @@ def test_command_line_stage_by_stage(spark, odd_dir, tmp_path, capsys):
     assert f"jobs={len(jobs)}|" in capsys.readouterr().out
 
 
+def test_one_search_is_scraped_and_one_raw_file_loaded(spark, odd_dir, tmp_path):
+    search = ["--source", "indeed", "--query", "ANALYST", "--location", "india", "--max-pages", "1"]
+    main(["run", "--stage", "scrape", "--workspace", str(tmp_path), "--pages", odd_dir, *search])
+
+    expected = Counter()
+    for page in odd_tables.result_pages():
+        if [page[name] for name in ("source", "search_query", "search_location")] == ["indeed", "Analyst", "India"]:
+            titled = sum(bool(card["title"]) for card in page["cards"] or [])
+            expected.update({f"indeed_{page['run_id']}.json": titled} if page["page_no"] == 1 else {})
+    written = {path.name: json.loads(path.read_text("utf-8"))["jobs"] for path in (tmp_path / "raw").iterdir()}
+    assert {name: len(postings) for name, postings in written.items()} == dict(expected) != {}
+
+    unpack([{"file_name": "one.json", "body": odd_tables.envelope([{"title": "Dev"}])}], tmp_path)
+    main(["run", "--stage", "etl", "--workspace", str(tmp_path), "--raw-file", f"{tmp_path}/one.json"])
+    assert [job["title"] for job in stored_rows(tmp_path / "warehouse", JOBS)] == ["Dev"]
+
+
 def test_a_mistyped_workspace_is_not_taken_for_a_sound_warehouse(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no warehouse"):
         main(["check", "--workspace", str(tmp_path)])

@@ -3,6 +3,7 @@
 import re
 import uuid
 from datetime import timedelta
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -20,8 +21,8 @@ from jobloom.sources.records import from_records
 from jobloom.warehouse.bucketed import BucketedWarehouse
 from jobloom.warehouse.jdbc import embedded_warehouse
 from jobloom.warehouse.loading import Run, finish_interrupted_loads, load_batch
-from jobloom.warehouse.parquet import ParquetWarehouse
-from jobloom.warehouse.views import define_views, run_sql
+from jobloom.warehouse.parquet import ParquetClone, ParquetWarehouse
+from jobloom.warehouse.views import define_views, publish_views, run_sql, standard_views
 from tests.helpers import assert_same_rows, frame, plan_of, records, settings, values
 
 NEXT_RUN = Run.starting(RUN.at + timedelta(days=1))
@@ -58,7 +59,11 @@ def bucketed(spark, path):
     return BucketedWarehouse(spark, f"test_{uuid.uuid4().hex}", path, buckets=3)
 
 
-@pytest.fixture(params=[ParquetWarehouse, bucketed, embedded_warehouse], ids=["parquet", "bucketed", "database"])
+def clone(spark, path):
+    return ParquetClone(empty_warehouse(spark, f"{path}/source"), f"{path}/clone")
+
+
+@pytest.fixture(params=[ParquetWarehouse, clone, bucketed, embedded_warehouse], ids=lambda kind: kind.__name__)
 def warehouse(request, spark, tmp_path):
     return empty_warehouse(spark, tmp_path, request.param)
 
@@ -159,6 +164,41 @@ def test_views_show_later_loads(spark, warehouse, monday):
     assert dict(demand) == {"Python": 100.0, "SQL": 50.0, "Kafka": 50.0}
 
 
+def test_views_published_to_a_database_are_refreshed(spark, monday, tuesday, tmp_path):
+    database = empty_warehouse(spark, tmp_path, embedded_warehouse)
+    load_batch(database, monday, RUN)
+    publish_views(database)
+    load_batch(database, tuesday, NEXT_RUN)
+    publish_views(database)
+    for name, rows in standard_views(database.read(JOBS), database.read(JOB_SKILLS)).items():
+        assert_same_rows(spark.read.jdbc(database.url, name).drop("row_key"), rows)
+
+
+def test_a_clone_behaves_like_a_full_copy_and_leaves_its_source_alone(spark, unbroken, tuesday, tmp_path):
+    source_files = set(Path(unbroken.tables.path).rglob("*"))
+    shallow, full = ParquetClone(unbroken, f"{tmp_path}/clone"), ParquetWarehouse(spark, f"{tmp_path}/copy")
+    assert not list(tmp_path.rglob("part-*"))
+    full.copy_from(unbroken)
+    for copy in (shallow, full):
+        load_batch(copy, tuesday, NEXT_RUN)
+        upkeep.retag(copy, copy.read(JOBS), RuleBook(skills=(Rule("SQL", "sql"),)), NEXT_RUN.at)
+
+    reopened = ParquetClone(unbroken, f"{tmp_path}/clone")
+    assert contents(reopened) == contents(full)
+    assert values(reopened.written(JOBS), "title") == ["Tester"]
+    assert set(Path(unbroken.tables.path).rglob("*")) == source_files
+
+
+def test_compaction_merges_files_and_changes_no_row(spark, monday, tuesday, tmp_path):
+    warehouse = empty_warehouse(spark, tmp_path)
+    load_batch(warehouse, monday, RUN)
+    load_batch(warehouse, tuesday, NEXT_RUN)
+    before = contents(warehouse)
+    upkeep.compact(warehouse)
+    assert contents(warehouse) == before
+    assert [len(warehouse.read(table).inputFiles()) for table in WAREHOUSE_TABLES] == [1, 1, 1, 1]
+
+
 def test_a_parameter_is_only_ever_a_value(unbroken):
     statement = "SELECT title FROM jobs WHERE title = :title"
     assert values(run_sql(unbroken, statement, {"title": "Analyst"}), "title") == ["Analyst"]
