@@ -46,6 +46,7 @@ def _etl(spark: SparkSession, options: argparse.Namespace, may_be_new: bool = Tr
         warehouse = BucketedWarehouse(spark, options.database, workspace.warehouse, options.buckets)
     else:
         warehouse = ParquetWarehouse(spark, workspace.warehouse)
+    warehouse.finish_replacements()
     if not may_be_new and not warehouse.exists(JOBS):
         raise FileNotFoundError(f"there is no warehouse for workspace {options.workspace}")
     warehouse.set_up()

@@ -25,6 +25,7 @@ def compact(warehouse: Warehouse) -> None:
 
     Jobs are stored in the order of scraping, so a date slicer skips most of their files.
     """
+    warehouse.finish_replacements()
     for table in WAREHOUSE_TABLES:
         order = ["scraped_at", *table.key] if table is JOBS else table.key
         warehouse.replace(table, warehouse.read(table).orderBy(*order))
@@ -36,6 +37,7 @@ def retag(warehouse: Warehouse, jobs: DataFrame, rules: RuleBook, at: datetime)
     Returns the links that were added and removed. Rule labels that are linked but not yet in `skills`
     are added to it; no skill is deleted and no job is changed. A second call changes nothing.
     """
+    warehouse.finish_replacements()
     links = warehouse.read(JOB_SKILLS)
     changes = stage(link_changes(jobs, links, rules), "link_changes")
     if not changes.isEmpty():

@@ -1,7 +1,7 @@
 """Ready-made queries: each takes a session and a folder of Parquet tables and returns a DataFrame.
 
 They apply the library's jobs with standard settings. Those that write never touch the given tables:
-they work on a copy in a fresh folder under `spark.checkpoint.dir`.
+they work on a clone or a copy in a fresh folder under `spark.checkpoint.dir`.
 
 Beside most queries lies NAME.sql, the same result stated plainly in DuckDB's SQL; see `definitions`.
 """

@@ -1,4 +1,4 @@
-"""Whole stages run on a copy of the warehouse. Each result is read back from what was written."""
+"""Whole stages run on a clone or copy of the warehouse. Each result is read back from what was written."""
 
 from __future__ import annotations
 

@@ -37,7 +37,8 @@ def touch(spark: SparkSession, path: str) -> None:
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     system, location = locate(spark, path)
-    if not system.rename(location, locate(spark, new_path)[1]):
+    _, target = locate(spark, new_path)
+    if not (system.mkdirs(target.getParent()) and system.rename(location, target)):
         raise OSError(f"could not rename {path} to {new_path}")
 
 

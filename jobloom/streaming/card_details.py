@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jobloom.functions.dates import SECONDS_PER_DAY, period_number
 from jobloom.operators.extraction import job_cards, parse_detail_pages, parse_result_pages
 from jobloom.schemas import texts
+from jobloom.sources import folders
 from jobloom.streaming.live_table import PERIOD, LiveTable, periods_in, write_periods
 from jobloom.streaming.runner import BatchId
 
@@ -46,11 +47,11 @@ class CardDetails(LiveTable):
 
     def update(self, changes: DataFrame, batch: BatchId) -> None:
         arrivals = f"{self.folder}/arrivals"
-        latest = f"{arrivals}/batch={batch.number}"
-        write_periods(changes, latest)
-        touched = periods_in(self.spark, latest)
+        write_periods(changes.withColumn("batch", F.lit(batch.number)), arrivals, "batch")
+        weeks = [f"{arrivals}/{PERIOD}={period}" for period in periods_in(self.spark, arrivals)]
+        touched = [week for week in weeks if folders.exists(self.spark, f"{week}/batch={batch.number}")]
         if touched:
-            filed = self.spark.read.schema(changes.schema).parquet(arrivals).where(F.col(PERIOD).isin(touched))
+            filed = self.spark.read.schema(changes.schema).option("basePath", arrivals).parquet(*touched)
             matches = _matched(filed.where(F.isnotnull("page_id")), filed.where(F.isnotnull("fetch_id")))
             write_periods(matches.select(*self.types), self.result)
 
@@ -62,7 +63,7 @@ def _card_periods(seconds: int) -> Column:
 
 
 def _matched(cards: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The hour is part of the join key, so a promoted URL's cards meet only fetches near in time."""
+    """The hour is part of the join key, which spreads a promoted URL and keeps far-off fetches apart."""
     slot = F.struct(PERIOD, "source", "job_url", "hour")
     shown = cards.withColumn("hour", period_number("fetched_at", MATCH_SECONDS)).select(
         slot.alias("card_slot"), F.unix_micros("fetched_at").alias("shown_at"), PERIOD, "page_id", "card_no", "job_url"

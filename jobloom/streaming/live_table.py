@@ -75,10 +75,13 @@ class LiveTable(ABC):
         return self._scan(pending)
 
 
-def write_periods(rows: DataFrame, path: str) -> None:
-    """Replace the periods that occur in `rows`. Rebalancing gives few files yet splits a big period."""
+def write_periods(rows: DataFrame, path: str, *within: str) -> None:
+    """Replace the periods that occur in `rows`, or only their parts with those values of `within`.
+
+    Rebalancing gives few files yet splits a big period.
+    """
     writer = rows.hint("rebalance", PERIOD).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=PERIOD)
+    writer.parquet(path, mode="overwrite", partitionBy=[PERIOD, *within])
 
 
 def periods_in(spark: SparkSession, path: str) -> list[int]:

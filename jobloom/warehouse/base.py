@@ -4,24 +4,27 @@ from __future__ import annotations
 
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.schemas import JOB_SKILLS, WAREHOUSE_TABLES, Table
 from jobloom.session import in_parallel, small_table
+from jobloom.sources import folders
 from jobloom.sources.tables import DataFolder
 
 
 class Warehouse(ABC):
     """The tables `jobs`, `job_skills`, `skills` and `scrape_runs`. One job at a time may write.
 
-    `journal` is a shared folder in which loads record what they are about to write.
+    `journal` is a shared folder in which loads and replacements record what they are about to write.
     """
 
     def __init__(self, spark: SparkSession, journal: str):
         self.spark = spark
         self.journal = journal
+        self._successors = DataFolder(spark, f"{journal}/next")
         self._exposed: set[Table] = set()
 
     @abstractmethod
@@ -41,8 +44,28 @@ class Warehouse(ABC):
         """Add rows whose keys are known not to be stored."""
 
     @abstractmethod
+    def _overwrite(self, table: Table, content: DataFolder) -> None:
+        """Give the table the rows that it has in `content`. If that stops halfway, it can be repeated."""
+
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make `rows`, which may be derived from the table, its whole content."""
+        """Make `rows`, which may be derived from the table, its whole content.
+
+        They are journaled first, so a replacement that is interrupted can be finished and loses nothing.
+        """
+        written = self._aside(table)
+        rows.select(table.columns).write.parquet(written)
+        self.finish_replacements([table])
+        folders.rename(self.spark, written, self._successors.location(table))
+        self.finish_replacements([table])
+
+    def finish_replacements(self, tables: Sequence[Table] = WAREHOUSE_TABLES) -> None:
+        """Write any journaled replacement into its table."""
+        for table in tables:
+            successor = self._successors.location(table)
+            if folders.exists(self.spark, successor):
+                self._overwrite(table, self._successors)
+                self._retire(table, successor)
+                self._refresh(table)
 
     def insert_missing(self, table: Table, rows: DataFrame) -> None:
         """Add those of the rows whose key is not stored. Doing it twice changes nothing."""
@@ -55,6 +78,7 @@ class Warehouse(ABC):
 
     def set_up(self) -> None:
         """Create the tables that are absent, empty; those that exist keep their data."""
+        self.finish_replacements()
         absent = {table: small_table(self.spark, [], table.ddl) for table in WAREHOUSE_TABLES if not self.exists(table)}
         in_parallel(self.spark, *(partial(self.create, table, rows) for table, rows in absent.items()))
 
@@ -79,6 +103,11 @@ class Warehouse(ABC):
         if table in self._exposed:
             self.spark.catalog.refreshTable(table.name)
 
+    def _retire(self, table: Table, folder: str) -> None:
+        """Keep a folder that is no longer in use, if it exists, among the table's versions."""
+        if folders.exists(self.spark, folder):
+            folders.rename(self.spark, folder, self._aside(table))
+
     def _aside(self, table: Table) -> str:
         """An unused folder in the journal for a version of the table."""
         return f"{self.journal}/versions/{table.name}-{uuid.uuid4().hex}"

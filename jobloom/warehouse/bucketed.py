@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.schemas import Table
-from jobloom.scratch import save
 from jobloom.sources import folders
+from jobloom.sources.tables import DataFolder
 from jobloom.warehouse.base import Warehouse
 
 
@@ -37,9 +37,8 @@ class BucketedWarehouse(Warehouse):
     def append(self, table: Table, rows: DataFrame) -> None:
         self._write(table, rows, "append")
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Overwrite the table from a copy of the new content, which stays in the journal."""
-        self._write(table, save(rows, self._aside(table)), "overwrite")
+    def _overwrite(self, table: Table, content: DataFolder) -> None:
+        self._write(table, content.read(table), "overwrite")
 
     def _name(self, table: Table) -> str:
         return f"{self.database}.{table.name}"

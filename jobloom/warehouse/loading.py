@@ -68,11 +68,13 @@ def load_runs(warehouse: Warehouse, cleaned: DataFrame, runs: DataFrame, load: R
     entry = _JournalEntry(warehouse, f"{uuid.uuid4().hex}-{quote(load.run_id, safe='')}")
     statistics = entry.plan(cleaned, runs, load.at)
     entry.apply(resuming=False)
+    entry.discard_own_rows()
     return statistics
 
 
 def finish_interrupted_loads(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Write whatever planned loads have not written yet; returns their statistics by run id."""
+    warehouse.finish_replacements()
     statistics = {}
     for name in folders.children(warehouse.spark, f"{warehouse.journal}/{_UNFINISHED}"):
         entry = _JournalEntry(warehouse, name)
@@ -89,6 +91,7 @@ class _JournalEntry:
         self.spark = warehouse.spark
         self.planned = DataFolder(self.spark, f"{warehouse.journal}/loads/{name}")
         self.marker = f"{warehouse.journal}/{_UNFINISHED}/{name}"
+        self._own_folders: list[str] = []
 
     def plan(self, cleaned: DataFrame, runs: DataFrame, at: datetime) -> DataFrame:
         """Write the rows to the journal; returns the statistics."""
@@ -103,6 +106,7 @@ class _JournalEntry:
             }
             writes = (partial(save, rows, self.planned.location(table)) for table, rows in gains.items())
             statistics, *_ = in_parallel(self.spark, *writes)
+        self._own_folders = [self.planned.location(table) for table in _PUBLISHING_ORDER]
         folders.touch(self.spark, self.marker)
         return statistics
 
@@ -111,3 +115,9 @@ class _JournalEntry:
             self.warehouse.take_in(table, self.planned, resuming)
         self.warehouse.insert_missing(SCRAPE_RUNS, self.planned.read(SCRAPE_RUNS))
         folders.rename(self.spark, self.marker, f"{self.planned.path}/_FINISHED")
+
+    def discard_own_rows(self) -> None:
+        """Remove what `plan` has just journaled, but for the statistics, so that no job is kept twice."""
+        for folder in self._own_folders:
+            system, location = folders.locate(self.spark, folder)
+            system.delete(location, True)

@@ -41,35 +41,16 @@ class ParquetWarehouse(Warehouse):
         in_parallel(self.spark, *moves)
         self._refresh(table)
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Write the new content aside and swap it in. The old content stays in the journal."""
-        written = self._aside(table)
-        rows.select(table.columns).write.parquet(written)
-        folders.rename(self.spark, written, self._successor(table))
-        self._swap_in_successor(table)
-
-    def set_up(self) -> None:
-        """Also completes a `replace` that stopped during its swap."""
-        for table in WAREHOUSE_TABLES:
-            if folders.exists(self.spark, self._successor(table)):
-                self._swap_in_successor(table)
-        super().set_up()
-
-    def _successor(self, table: Table) -> str:
-        return f"{self.journal}/next_{table.name}"
-
-    def _swap_in_successor(self, table: Table) -> None:
-        current = self.tables.location(table)
-        if self.exists(table):
-            folders.rename(self.spark, current, self._aside(table))
-        folders.rename(self.spark, self._successor(table), current)
-        self._refresh(table)
+    def _overwrite(self, table: Table, content: DataFolder) -> None:
+        """Swap the folders. The old content stays in the journal."""
+        self._retire(table, self.tables.location(table))
+        folders.rename(self.spark, content.location(table), self.tables.location(table))
 
 
 class ParquetClone(ParquetWarehouse):
     """A copy of a warehouse that takes no time or space to make, for trying out a load or new rules.
 
-    A table of the clone consists of the source's files, which are only read, and of what has been
+    A table of the clone consists of the source's rows, which are only read, and of what has been
     written under `path`. The source must not change while the clone is in use.
     """
 

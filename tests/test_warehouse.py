@@ -85,6 +85,7 @@ def test_a_stored_job_keeps_its_values_and_links(warehouse, monday, tuesday):
     assert [skill["skill_name"] for skill in stored["skills"]] == ["Git", "Kafka", "Python", "SQL"]
     assert [run["inserted"] for run in stored["scrape_runs"]] == [2, 1]
     assert upkeep.check_constraints(warehouse).isEmpty()
+    assert not list(Path(warehouse.journal).rglob("jobs.parquet"))
 
     warehouse.set_up()
     assert values(load_batch(warehouse, tuesday, NEXT_RUN), *COUNTS) == [(2, 0, 2, 0)]
@@ -222,12 +223,28 @@ def test_retagging_applies_edited_rules_once(warehouse, monday):
 def test_set_up_completes_a_replacement_that_stopped_during_its_swap(spark, tmp_path):
     warehouse = empty_warehouse(spark, tmp_path)
     links = [{"job_id": "a", "skill_name": "SQL"}]
-    frame(spark, JOB_SKILLS, links).write.parquet(f"{warehouse.journal}/next_job_skills")
+    frame(spark, JOB_SKILLS, links).write.parquet(f"{warehouse.journal}/next/job_skills.parquet")
     (tmp_path / "job_skills.parquet").rename(tmp_path / "journal" / "before")
     warehouse.set_up()
     assert records(warehouse.read(JOB_SKILLS)) == links
 
 
+@pytest.mark.parametrize("kind, write", [(embedded_warehouse, "append"), (bucketed, "_write")])
+def test_a_replacement_that_stops_while_writing_loses_nothing(spark, tmp_path, monkeypatch, kind, write):
+    warehouse = empty_warehouse(spark, tmp_path, kind)
+    links = [{"job_id": "a", "skill_name": "SQL"}, {"job_id": "b", "skill_name": "R"}]
+    warehouse.append(JOB_SKILLS, frame(spark, JOB_SKILLS, links))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(warehouse, write, Mock(side_effect=ConnectionError))
+        warehouse.replace(JOB_SKILLS, warehouse.read(JOB_SKILLS).where("job_id = 'a'"))
+
+    warehouse.set_up()
+    assert records(warehouse.read(JOB_SKILLS)) == links[:1]
+    warehouse.append(JOB_SKILLS, frame(spark, JOB_SKILLS, links[1:]))
+    warehouse.set_up()
+    assert_same_rows(warehouse.read(JOB_SKILLS), links)
+
+
 def test_reports_on_a_bucketed_warehouse_shuffle_no_jobs(spark, monday, tmp_path):
     warehouse = empty_warehouse(spark, tmp_path, bucketed)
     load_batch(warehouse, monday, RUN)
