@@ -70,9 +70,14 @@ def headline_measures(jobs: DataFrame, job_skills: DataFrame, as_of: date) -> Da
     ).select("total_jobs", "avg_salary", "salary_coverage", top_skill.alias("top_skill"), "jobs_last_7_days")
 
 
-def jobs_flat(jobs: DataFrame, job_skills: DataFrame, newest_first: bool = False) -> DataFrame:
+def jobs_flat(jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
     """The main table: every job with its skills in one cell, which is null without links."""
-    linked = jobs.join(skills_per_job(job_skills), "job_id", "left")
+    return flat_table(jobs, skills_per_job(job_skills))
+
+
+def flat_table(jobs: DataFrame, skill_sets: DataFrame, newest_first: bool = False) -> DataFrame:
+    """`jobs_flat` from `skills_per_job`."""
+    linked = jobs.join(skill_sets, "job_id", "left")
     if newest_first:
         linked = linked.orderBy(F.desc("scraped_at"), "job_id")
     return linked.select(

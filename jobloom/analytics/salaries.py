@@ -75,7 +75,12 @@ def role_salary_bands(jobs: DataFrame, limit: int = 12, min_jobs: int = 5) -> Da
 
     Every published cell of a role weighs the same.
     """
-    cells = stage(salary_cells(jobs, min_jobs).dropna(subset="role"), "salary_cells")
+    return bands_of_cells(stage(salary_cells(jobs, min_jobs), "salary_cells"), limit, min_jobs)
+
+
+def bands_of_cells(cells: DataFrame, limit: int = 12, min_jobs: int = 5) -> DataFrame:
+    """`role_salary_bands` from `salary_cells`, which are read several times and should be staged."""
+    cells = cells.where(F.isnotnull("role") & (F.col("job_count") >= min_jobs))
     commonest = top(cells.groupBy("role").agg(F.sum("job_count").alias("jobs")), limit, "jobs", "role")
     label = F.substring(title_case("role"), 1, ROLE_LABEL_LENGTH)
     charted = cells.join(F.broadcast(commonest), "role", "left_semi").withColumn("role_label", label)

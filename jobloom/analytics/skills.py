@@ -24,9 +24,19 @@ def skill_counts(links: DataFrame, *by: str) -> DataFrame:
     return links.groupBy(*by, "skill_name").agg(F.count_distinct("job_id").alias("job_count"))
 
 
+def counts_in_sets(skill_sets: DataFrame) -> DataFrame:
+    """`skill_counts` from `skills_per_job`, which takes no further shuffle of the links."""
+    names = skill_sets.select(F.explode("skills").alias("skill_name"))
+    return names.groupBy("skill_name").agg(F.count("*").alias("job_count"))
+
+
+def with_percent_of(counts: DataFrame, jobs: DataFrame) -> DataFrame:
+    return counts.withColumn("pct_of_jobs", percent("job_count", row_count(jobs)))
+
+
 def skill_demand(jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
     """Each skill's jobs, and their percentage of all jobs."""
-    return skill_counts(job_skills).withColumn("pct_of_jobs", percent("job_count", row_count(jobs)))
+    return with_percent_of(skill_counts(job_skills), jobs)
 
 
 def top_skills(jobs: DataFrame, job_skills: DataFrame, limit: int = 30) -> DataFrame:
@@ -49,21 +59,28 @@ def ranked_skills(jobs: DataFrame, job_skills: DataFrame, keyword: str = "", lim
 
     Only the overall chart shows percentages.
     """
-    if keyword:
-        demand = _role_counts(jobs, job_skills, keyword).withColumn("pct_of_jobs", F.lit(None).cast("double"))
-    else:
-        demand = skill_demand(jobs, job_skills)
+    if not keyword:
+        return demand_chart(skill_demand(jobs, job_skills), limit=limit)
+    demand = _role_counts(jobs, job_skills, keyword).withColumn("pct_of_jobs", F.lit(None).cast("double"))
+    return demand_chart(demand, keyword, limit)
+
+
+def demand_chart(demand: DataFrame, scope: str = "overall", limit: int = 25) -> DataFrame:
+    """`ranked_skills` from rows like those of `skill_demand`."""
     return ranked_top(demand, limit, "job_count", "skill_name").select(
-        F.lit(keyword or "overall").alias("scope"), "*", tier(F.col("rank"), 5, 15).alias("tier")
+        F.lit(scope).alias("scope"), "*", tier(F.col("rank"), 5, 15).alias("tier")
     )
 
 
 def skill_pairs(job_skills: DataFrame, leading: int = 15) -> DataFrame:
     """How many jobs ask for both of any two of the `leading` most linked skills."""
     skill_sets = skills_per_job(job_skills)
-    # Counting the leaders from the sets lets both steps share one shuffle of the links.
-    counts = skill_sets.select(F.explode("skills").alias("skill_name")).groupBy("skill_name").count()
-    leaders = top(counts, leading, "count", "skill_name").agg(F.collect_list("skill_name")).scalar()
+    return pairs_in_sets(skill_sets, counts_in_sets(skill_sets), leading)
+
+
+def pairs_in_sets(skill_sets: DataFrame, counts: DataFrame, leading: int = 15) -> DataFrame:
+    """`skill_pairs` from `skills_per_job` and `skill_counts`."""
+    leaders = top(counts, leading, "job_count", "skill_name").agg(F.collect_list("skill_name")).scalar()
     return cooccurrence(skill_sets.withColumn("skills", F.array_intersect("skills", leaders)))
 
 

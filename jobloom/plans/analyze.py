@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.analytics import dashboard, market, salaries, skills
+from jobloom.operators.links import skills_per_job
+from jobloom.operators.ranking import top
 from jobloom.plans.workspace import Workspace
-from jobloom.scratch import save
+from jobloom.scratch import save, stage_on_demand
 from jobloom.session import in_parallel, small_table
 from jobloom.sources.csv_files import csv_reader, write_csv
 
@@ -29,28 +31,48 @@ class Chart(NamedTuple):
     value: str
 
 
-def standard_charts(jobs: DataFrame, job_skills: DataFrame) -> dict[str, Chart]:
-    return {
-        "top_skills": Chart(partial(skills.ranked_skills, jobs, job_skills), ("skill_name",), "job_count"),
-        "skill_cooccurrence": Chart(partial(skills.skill_pairs, job_skills), ("skill_a", "skill_b"), "co_count"),
-        "salary_by_role": Chart(partial(salaries.role_salary_bands, jobs), ("role_label",), "median_salary"),
-        "salary_by_experience": Chart(partial(salaries.salary_box_stats, jobs), ("experience_level",), "median_salary"),
-        "salary_by_city": Chart(partial(salaries.top_paying_cities, jobs), ("city",), "avg_salary"),
-    }
+class Reports:
+    """The outputs of the stage for one state of the warehouse.
 
+    What several of them need is staged once, so the links are shuffled once for all thirteen. It is
+    staged on demand, so a failure stops only the outputs that depend on it.
+    """
 
-def dashboard_extracts(jobs: DataFrame, job_skills: DataFrame) -> Extracts:
-    """The eight tables that the dashboard reads, each in the order in which it is shown."""
-    return {
-        "jobs_clean": lambda: dashboard.jobs_flat(jobs, job_skills, newest_first=True),
-        "skills_frequency": lambda: skills.top_skills(jobs, job_skills, limit=50),
-        "skill_cooccurrence": lambda: _largest_first(skills.skill_pairs(job_skills, leading=20), "co_count"),
-        "salary_bands": lambda: _largest_first(salaries.salary_cells(jobs, min_jobs=3), "median_salary"),
-        "location_heatmap": lambda: _largest_first(market.city_summary(jobs), "job_count"),
-        "jobs_over_time": lambda: market.weekly_postings(jobs).orderBy(F.asc_nulls_last("week"), "source", "role"),
-        "top_companies": lambda: market.top_companies(jobs, limit=30),
-        "overview_kpis": lambda: dashboard.overview(jobs),
-    }
+    def __init__(self, jobs: DataFrame, job_skills: DataFrame):
+        self.jobs = jobs
+        self._sets = stage_on_demand(lambda: skills_per_job(job_skills), "skill_sets")
+        self._counts = stage_on_demand(lambda: skills.counts_in_sets(self._sets()), "skill_counts")
+        self._cells = stage_on_demand(lambda: salaries.salary_cells(jobs, min_jobs=3), "salary_cells")
+
+    def charts(self) -> dict[str, Chart]:
+        boxes, cities = partial(salaries.salary_box_stats, self.jobs), partial(salaries.top_paying_cities, self.jobs)
+        return {
+            "top_skills": Chart(lambda: skills.demand_chart(self._demand()), ("skill_name",), "job_count"),
+            "skill_cooccurrence": Chart(lambda: self._pairs(leading=15), ("skill_a", "skill_b"), "co_count"),
+            "salary_by_role": Chart(lambda: salaries.bands_of_cells(self._cells()), ("role_label",), "median_salary"),
+            "salary_by_experience": Chart(boxes, ("experience_level",), "median_salary"),
+            "salary_by_city": Chart(cities, ("city",), "avg_salary"),
+        }
+
+    def extracts(self) -> Extracts:
+        """The eight tables that the dashboard reads, each in the order in which it is shown."""
+        jobs, by_week = self.jobs, [F.asc_nulls_last("week"), "source", "role"]
+        return {
+            "jobs_clean": lambda: dashboard.flat_table(jobs, self._sets(), newest_first=True),
+            "skills_frequency": lambda: top(self._demand(), 50, "job_count", "skill_name"),
+            "skill_cooccurrence": lambda: _largest_first(self._pairs(leading=20), "co_count"),
+            "salary_bands": lambda: _largest_first(self._cells(), "median_salary"),
+            "location_heatmap": lambda: _largest_first(market.city_summary(jobs), "job_count"),
+            "jobs_over_time": lambda: market.weekly_postings(jobs).orderBy(by_week),
+            "top_companies": lambda: market.top_companies(jobs, limit=30),
+            "overview_kpis": lambda: dashboard.overview(jobs),
+        }
+
+    def _demand(self) -> DataFrame:
+        return skills.with_percent_of(self._counts(), self.jobs)
+
+    def _pairs(self, leading: int) -> DataFrame:
+        return skills.pairs_in_sets(self._sets(), self._counts(), leading)
 
 
 def _largest_first(rows: DataFrame, measure: str) -> DataFrame:
@@ -80,7 +102,7 @@ def analyze(jobs: DataFrame, job_skills: DataFrame, workspace: Workspace) -> Dat
 
     Returns `report, label, value`: every plotted value and every extract's size, as written.
     """
-    spark = jobs.sparkSession
+    spark, reports = jobs.sparkSession, Reports(jobs, job_skills)
 
     def points(report: str, rows: DataFrame, labels: tuple[str, ...], value: str) -> DataFrame:
         label = F.concat_ws(" & ", *labels)
@@ -91,8 +113,8 @@ def analyze(jobs: DataFrame, job_skills: DataFrame, workspace: Workspace) -> Dat
         return points(name, written, chart.labels, chart.value)
 
     def write_extracts() -> DataFrame:
-        manifest = export(spark, dashboard_extracts(jobs, job_skills), workspace.extracts)
+        manifest = export(spark, reports.extracts(), workspace.extracts)
         return points("exports", manifest, ("name",), "row_count")
 
-    charts = (partial(write_chart, name, chart) for name, chart in standard_charts(jobs, job_skills).items())
+    charts = (partial(write_chart, name, chart) for name, chart in reports.charts().items())
     return reduce(DataFrame.unionByName, in_parallel(spark, *charts, write_extracts))

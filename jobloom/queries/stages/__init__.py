@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from jobloom.functions.numbers import or_zero
 from jobloom.functions.text import listed
 from jobloom.operators.cleaning import clean_postings
-from jobloom.plans.analyze import analyze, dashboard_extracts, export
+from jobloom.plans.analyze import Reports, analyze, export
 from jobloom.plans.etl import Etl
 from jobloom.plans.scrape import scrape
 from jobloom.plans.stages import run_stages
@@ -188,7 +188,7 @@ def jdbc_load(
 def export_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dashboard's eight CSV extracts; returns each one's size and header, or its error."""
     data = DataFolder(spark, data_dir)
-    return export(spark, dashboard_extracts(data.jobs, data.job_skills), new_workspace(data).extracts)
+    return export(spark, Reports(data.jobs, data.job_skills).extracts(), new_workspace(data).extracts)
 
 
 def analyze_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

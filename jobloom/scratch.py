@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +49,17 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return saved
 
 
+def stage_on_demand(build: Callable[[], DataFrame], purpose: str) -> Callable[[], DataFrame]:
+    """Like `stage`, but done when the first of several parallel jobs asks for the rows."""
+    lock, result = Lock(), cache(lambda: stage(build(), purpose))
+
+    def rows() -> DataFrame:
+        with lock:
+            return result()
+
+    return rows
+
+
 @contextmanager
 def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like `stage`, for rows that are needed only inside the `with` block."""

@@ -57,8 +57,9 @@ class ParquetClone(ParquetWarehouse):
     def __init__(self, source: Warehouse, path: str):
         super().__init__(source.spark, path)
         self.source = source
-        if not folders.exists(self.spark, path):
-            for table in WAREHOUSE_TABLES:
+        self.finish_replacements()
+        for table in WAREHOUSE_TABLES:
+            if not self.exists(table):
                 folders.touch(self.spark, self._shares_marker(table))
 
     def read(self, table: Table) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobloom.cli import main
-from jobloom.plans.analyze import dashboard_extracts, export
+from jobloom.plans.analyze import Reports, export
 from jobloom.queries import stages
 from jobloom.schemas import JOBS, RAW_POSTINGS, SCRAPE_RUNS
 from jobloom.sources.tables import DataFolder
@@ -52,7 +52,7 @@ def test_snapshots_are_loaded_as_they_are(spark, odd_dir):
 
 def test_extracts_keep_text_and_order(spark, odd_dir, tmp_path):
     data = DataFolder(spark, odd_dir)
-    manifest = records(export(spark, dashboard_extracts(data.jobs, data.job_skills), str(tmp_path)))
+    manifest = records(export(spark, Reports(data.jobs, data.job_skills).extracts(), str(tmp_path)))
 
     written = {entry["name"]: extract_rows(tmp_path, entry["name"]) for entry in manifest}
     assert len(written) == 8
@@ -85,6 +85,14 @@ def test_a_failed_extract_stops_no_other_and_a_rerun_replaces(spark, tmp_path):
     assert fine == {"name": "fine", "row_count": 0, "header": "id", "error": None}
 
 
+def test_unreadable_links_stop_only_the_extracts_that_need_them(spark, odd_dir, tmp_path):
+    data = DataFolder(spark, odd_dir)
+    broken = data.job_skills.withColumn("skill_name", F.raise_error("unreadable").cast("string"))
+    manifest = records(export(spark, Reports(data.jobs, broken).extracts(), str(tmp_path)))
+    failed = [entry["name"] for entry in manifest if entry["error"]]
+    assert failed == ["jobs_clean", "skills_frequency", "skill_cooccurrence"]
+
+
 def test_analyze_reports_every_plotted_value(spark, odd_dir):
     charts = {
         "top_skills": ("top_skills", ["skill_name"], "job_count"),
@@ -153,6 +161,10 @@ def test_command_line_stage_by_stage(spark, odd_dir, tmp_path, capsys):
     reloaded = {"created_at": copies[0]["created_at"]}
     assert_same_rows(copies, [job | blank | reloaded for job, blank in zip(jobs, blanks)])
 
+    for command in ("compact", "publish"):
+        main([command, "--workspace", str(here)])
+    assert sum(values(spark.read.parquet(f"{here}/warehouse/v_jobs_over_time.parquet"), "jobs_posted")) == len(jobs)
+
     capsys.readouterr()
     main(["sql", "SELECT concat(:word, count(*)) FROM jobs", "--param", "word", "jobs=", "--workspace", str(here)])
     assert f"jobs={len(jobs)}|" in capsys.readouterr().out
