@@ -7,16 +7,15 @@ from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.text import listed
 from jobloom.learning.features import hashed
+from jobloom.operators.itemsets import frequent_sets
 from jobloom.operators.links import skills_per_job
 from jobloom.operators.skew import salted_lookup
 from jobloom.scratch import stage
-from jobloom.session import small_table
 
 _DIMENSIONS = 2**12
 _SETS_PER_TASK = 20_000
@@ -33,21 +32,14 @@ def _stored_skill_sets(jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
 def frequent_skill_sets(
     jobs: DataFrame, job_skills: DataFrame, min_share: float = 0.02, min_jobs: int = 5
 ) -> DataFrame:
-    """All sets of two or more skills held by `min_share` of all jobs and by `min_jobs`, by FP-growth."""
+    """All sets of two or more skills held by `min_share` of all jobs and by `min_jobs`."""
     total = jobs.count()
     needed = max(min_jobs, math.ceil(Fraction(str(min_share)) * total), 1)
-    skill_sets = _stored_skill_sets(jobs, job_skills)
-    linked = skill_sets.count()
-    if linked >= needed:
-        # FP-growth takes the ceiling of this share of the linked jobs; half a job keeps that exact.
-        found = FPGrowth(itemsCol="skills", minSupport=(needed - 0.5) / linked).fit(skill_sets).freqItemsets
-    else:
-        found = small_table(jobs.sparkSession, [], "items array<string>, freq bigint")
-    return found.where(F.size("items") > 1).select(
-        listed(F.sort_array("items")).alias("skill_set"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("job_count"),
-        F.try_divide("freq", F.lit(total)).alias("support"),
+    return frequent_sets(_stored_skill_sets(jobs, job_skills), needed).select(
+        listed("skills").alias("skill_set"),
+        F.size("skills").alias("set_size"),
+        "job_count",
+        F.try_divide("job_count", F.lit(total)).alias("support"),
     )
 
 
