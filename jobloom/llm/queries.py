@@ -6,10 +6,26 @@ token ids, are given as digests; the operators themselves return the real thing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from collections.abc import Sequence
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.llm import decontamination, line_dedup, sharding
+from jobloom.llm import (
+    bpe,
+    decontamination,
+    embedding_dedup,
+    language_id,
+    licenses,
+    line_dedup,
+    pii,
+    secret_scan,
+    sharding,
+    simhash,
+)
+from jobloom.llm.findings import Pattern, pattern_spans, span_list
 from jobloom.scratch import stage
 from jobloom.sources.folders import literal_glob
 from jobloom.sources.tables import spread
@@ -20,6 +36,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_glob(f"{data_dir}/{name}.parquet"))
 
 
+def definition(name: str) -> str:
+    """NAME.sql, which states the result of the query of that name in DuckDB's SQL."""
+    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def default_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
+    """The byte-level vocabulary of 50,257 tokens in `tokenizer_dir`, by default the folder `$TOKENIZER_DIR`."""
+    return bpe.Vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
     """Every document's shard and slot, for shards of nearly equal bytes.
 
@@ -55,5 +81,73 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.flag_contaminated(docs, benchmark)
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document: counts and a digest of the patterns' spans, and all spans."""
+    return _span_report(pii.find_personal_data(_documents(spark, data_dir)), pii.PATTERNS)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language. A third of them are held out of training, to measure accuracy by."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = language_id.train_language_model(read_table(spark, data_dir, "documents").where(~held_out))
+    return language_id.identify_languages(_documents(spark, data_dir), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans")
+    )
+
+
+def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash of four-word shingles, and its group at a distance of four bits."""
+    groups = simhash.simhash_groups(_documents(spark, data_dir), shingle_words=4, radius=4)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def exposed_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in every document: counts and a digest of the patterns' spans, and all spans."""
+    return _span_report(secret_scan.find_secrets(_documents(spark, data_dir)), secret_scan.PATTERNS)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences of every document: by key phrases alone, and with templates. `score` is the best completeness."""
+    base = F.filter("notices", lambda notice: notice["key_phrase"])
+    return licenses.scan_licenses(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        _label_list(base).alias("base_labels"),
+        _label_list(F.col("notices")).alias("labels"),
+        F.coalesce(F.array_max("notices.completeness"), F.lit(0.0)).alias("score"),
+    )
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links and group among those of its label, at a cosine of 0.93."""
+    return embedding_dedup.embedding_groups(read_table(spark, data_dir, "embeddings"), min_cosine=0.93)
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
+    return bpe.round_trip(_documents(spark, data_dir), default_vocabulary(tokenizer_dir)).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def _span_report(scanned: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
+    return scanned.select(
+        "doc_id",
+        *(F.size(pattern_spans("spans", each.kind)).cast("long").alias(f"n_{each.kind}") for each in patterns),
+        F.sha2(span_list(pattern_spans("spans")), 256).alias("base_sha256"),
+        span_list("spans").alias("spans"),
+    )
+
+
+def _label_list(notices: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(notices["label"])), ",")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
