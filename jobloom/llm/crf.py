@@ -36,6 +36,8 @@ _REACH = 3
 _UNITS = 64
 # Transitions are kept within this many nats, which lets plain words be settled by their own scores.
 _TRANSITION_LIMIT = 1.5
+# Training asks the right state to win by this many nats, since a corpus has far more plain words than any table.
+_MARGIN = 4
 
 
 @dataclass(frozen=True)
@@ -204,6 +206,8 @@ def _fit(
     parameters = [np.zeros((window * feature_count, state_count)), np.zeros((state_count, state_count))]
     squares = [np.full_like(values, 1.0) for values in parameters]
     weights, transitions = parameters
+    # Starting from "everything is outside" spares the first batches from having to learn that.
+    weights[: _ATTRIBUTE_SIZES[0], 0] = 2.5 * _MARGIN
     by_length = np.argsort(lengths, kind="stable")
     batches = [by_length[start : start + 128] for start in range(0, len(by_length), 128)]
     random = np.random.default_rng(seed)
@@ -212,11 +216,12 @@ def _fit(
             at = ranges(firsts[batch], lengths[batch])
             active = np.hstack([features[at + shift - _REACH] + shift * feature_count for shift in range(window)])
             scores = sum(weights.take(column, axis=0) for column in active.T)
+            scores[np.arange(len(at)), states[at]] -= _MARGIN
             by_token, by_transition = _likelihood_gradient(scores, transitions, states[at], lengths[batch])
             # Most tokens are soon predicted right, and leaving them out saves most of the work.
-            wrong = np.abs(by_token).max(1) > 1e-4
-            by_weight = np.zeros_like(weights)
-            np.add.at(by_weight, active[wrong], by_token[wrong, None])
+            wrong = np.abs(by_token).max(1) > 1e-2
+            blamed, errors = active[wrong].ravel(), by_token[wrong].T
+            by_weight = np.column_stack([np.bincount(blamed, each.repeat(active.shape[1]), len(weights)) for each in errors])
             for values, square, gradient in zip(parameters, squares, (by_weight, by_transition)):
                 square += gradient**2
                 values += 0.4 * gradient / np.sqrt(square)

@@ -28,7 +28,7 @@ _PERSONAL = [
     "{|host |IP }«ip:<4 hex>:<4 hex>:<4 hex>:<4 hex>:<4 hex>:<4 hex>:<4 hex>:<4 hex>»",
     "{card|card number:|Visa|paid with} «card:{<16 digits>|<4 digits> <4 digits> <4 digits> <4 digits>}»",
     "{|card }«card:<4 digits>-<4 digits>-<4 digits>-<4 digits>»",
-    "{Mr.|Mrs.|Ms.|Dr.|Prof.|Dear|my name is|Name:|signed by|Regards,} «name:<Word>{| <Word>| <Word>}»{,|.| and| is| <word>}",
+    "{Mr.|Mrs.|Ms.|Dr.|Prof.|Dear|my name is|Name:|signed by|Regards,} «name:<Word>{| <Word>| <Word>}»{,|.| <word>}",
     "{|lives at |address: }«address:{<2 digits>|<3 digits>|<4 digits>} <Word> {Street|Road|Avenue|Lane|Drive}»",
     "{born|born on|DOB:|date of birth:} «birth_date:{<2 digits>/<2 digits>/<year>|<year>-<2 digits>-<2 digits>}»",
     "{|SSN |SSN: }«id_number:<3 digits>-<2 digits>-<4 digits>»",
@@ -126,10 +126,10 @@ def _in_prose(phrase: str, chance: random.Random) -> str:
     """The phrase among a few words, some of the time as noisy as scraped text is."""
     noise = chance.choice([""] * 20 + ["!!", " |", "###", "***", "$$$", "%%%", "&&&"])
     words = []
-    for _ in range(chance.randrange(9)):
+    for _ in range(chance.choice([0, 2, 4, 6, 10, 20, 30])):
         word = chance.choice(_FUNCTION_WORDS) if chance.random() < 0.3 else _word(chance)
-        case = str.upper if noise == "!!" else chance.choice([str.lower] * 3 + [str.title])
-        words.append(case(word) + chance.choice([""] * 8 + [",", ".", ".", ".\n"]))
+        case = str.upper if noise == "!!" else chance.choice([str.lower, str.lower, str.title])
+        words += [case(word) + chance.choice([""] * 7 + [",", ".", ".", ".\n"])] * chance.choice([1] * 30 + [7])
     words.insert(chance.randint(0, len(words)), phrase)
     return " ".join(word + noise for word in words).replace("\n ", "\n")
 

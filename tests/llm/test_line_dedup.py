@@ -38,10 +38,10 @@ def test_probing_at_the_shards_equals_probing_in_place(spark):
     docs = documents(spark, [*texts, *ODD_TEXTS, (None, texts[0]), (3, texts[3]), (3, texts[4])])
     docs = docs.selectExpr("*", "1 AS _document", "2 AS _losses")
     index = build_line_index(docs, min_docs=2, lines_per_shard=3)
-    assert (index.lines, index.shards) == (81, 27)
+    assert (index.lines, index.shards) == (1 + 20 + 60 + 3, 28)
     in_place = drop_indexed_lines(docs, index)
     assert "Join" not in plan_of(in_place) and "Exchange" not in plan_of(in_place)
-    assert sum(values(in_place, "n_dropped")) == 202 + 183
+    assert sum(values(in_place, "n_dropped")) == (203 - 1) + (203 - 20) + 3 * 4
     assert_same_rows(drop_indexed_lines(docs, index, broadcast_lines=0, probes_per_group=50), in_place)
     with pytest.raises(ValueError):
         drop_indexed_lines(docs, index, min_docs=1)
