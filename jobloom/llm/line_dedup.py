@@ -172,7 +172,7 @@ def _probe_at_shards(
     def rewrite(texts: pa.Array, lost: pa.Array) -> Sequence:
         return _rewrite([_hashed_lines(value, min_chars) for value in utf8_values(texts)], lost.to_pylist())
 
-    hits = tiled.groupBy("shard", "tile").cogroup(copies.groupBy("number", "copy")).applyInArrow(probe, hashes.schema)
+    hits = tiled.groupBy("shard", "tile").cogroup(copies.groupBy("number", "copy")).applyInArrow(probe, hashes.schema.toNullable())
     document, losses = free_name(docs, "document"), free_name(docs, "losses")
     listed = hits.groupBy(F.col("document").alias(document)).agg(F.collect_set("hash").alias(losses))
     joined = docs.withColumn(document, identity).join(listed, document, "left")
