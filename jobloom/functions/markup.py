@@ -8,6 +8,7 @@ entities are decoded only for the few elements that are asked for. Unclosed tags
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html import unescape
 
 from jobloom.session import ship_with_tasks
@@ -17,17 +18,31 @@ ship_with_tasks(__name__)
 # HTML element categories.
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _LINE_BREAKING = _HEADINGS | {"br", "p", "div", "ul", "ol", "dl", "li"}
-_BLOCKS = (_LINE_BREAKING - {"br"}) | set(
-    "article aside blockquote dd dt fieldset figure footer form header hr main nav pre section table td th tr".split()
+_CELLS = {"td", "th", "caption"}
+_ROW_GROUPS = {"thead", "tbody", "tfoot"}
+_BLOCKS = (_LINE_BREAKING - {"br"}) | _CELLS | _ROW_GROUPS
+_BLOCKS |= set(
+    "article aside blockquote dd dt fieldset figure footer form header hr main nav pre section table tr".split()
 )
 _ITEM_CONTAINERS = _BLOCKS - {"div", "p"}
-_ENDED_BY_NO_START_TAG = _ITEM_CONTAINERS - _HEADINGS - {"li"}
+_TABLE = {"table"}
+# For each start tag: the open elements that it ends, in turn, and those that shield them from it.
+_IMPLIED_ENDS = {
+    **dict.fromkeys(_BLOCKS, [({"p"}, _BLOCKS)]),
+    **dict.fromkeys(("dd", "dt"), [({"dd", "dt"}, _ITEM_CONTAINERS), ({"p"}, _BLOCKS)]),
+    **dict.fromkeys(_CELLS, [(_CELLS, _TABLE)]),
+    **dict.fromkeys(_ROW_GROUPS, [(_CELLS, _TABLE), ({"tr"}, _TABLE), (_ROW_GROUPS, _TABLE)]),
+    "tr": [(_CELLS, _TABLE), ({"tr"}, _TABLE)],
+    "li": [({"li"}, _ITEM_CONTAINERS), ({"p"}, _BLOCKS)],
+    "a": [({"a"}, _BLOCKS)],
+}
 # Void elements, and those that frame the whole page and so end nothing.
-_WITHOUT_CONTENT = set("area base body br col embed head hr html img input link meta source track wbr".split())
+_WITHOUT_CONTENT = set("area base body br col embed head hr html img input link meta source title track wbr".split())
 
 _VALUE = r"""(?:"[^"]*"?|'[^']*'?|[^\s>]*)"""
 _MARKUP = re.compile(
-    rf"""<(?: (script|style|title)[\s/>] .*? (?:</\1(?=[\s/>])[^>]*>?|\Z)   # never displayed
+    rf"""<(?: (script|style|textarea|title(?![^<>]*/>))[\s/>]               # neither markup nor page text,
+              .*? (?:</\1(?=[\s/>])[^>]*>?|\Z)                               # but an icon's <title/> is empty
             | (/?[a-z][^\s/>]*) ([^>=]*(?:=\s*{_VALUE}[^>=]*)*) (>?)         # a tag, perhaps cut off
             | !-- (?:-?>|.*?(?:--!?>|\Z))                                    # a comment
             | (?:[!?]|/(?=.)) [^>]*>?                                        # a declaration, or debris
@@ -46,7 +61,8 @@ _WORD = re.compile(r"[\S\x1c-\x1f]+")
 class _Page:
     """A page's tags by number, each with its written attributes and the text that follows it.
 
-    Tag 0 stands for the page itself. An end tag is named like '/p'; a comment or script has no name.
+    Tag 0 stands for the page itself. An end tag is named like '/p'; a comment, a script and whatever
+    stands in a template have no name.
     """
 
     def __init__(self, html: str):
@@ -57,44 +73,57 @@ class _Page:
         self.parents: dict[int, int] = {}
         self.ends: dict[int, int] = {}
         self.line_breaks: set[int] = set()
+        if "template" in self.tags:
+            self._blank_templates()
         self._nest()
 
+    def _blank_templates(self) -> None:
+        depth = 0
+        for number, tag in enumerate(self.tags):
+            depth += tag == "template"
+            if depth:
+                depth -= tag == "/template"
+                self.tags[number] = ""
+            if depth:
+                self.texts[number] = ""
+
     def _nest(self) -> None:
         tags, opened = self.tags, [0]
+        # The open elements by name, so that finding one never means walking past all the others.
+        by_name: dict[str, list[int]] = defaultdict(list)
+
+        def innermost(names: set[str]) -> int:
+            return max([by_name[name][-1] for name in names if by_name.get(name)], default=0)
 
         def end(names: set[str], barriers: set[str]) -> bool:
             """End the innermost open element among `names`, unless a barrier is open inside it."""
-            depth = len(opened) - 1
-            while tags[opened[depth]] not in names:
-                if not depth or tags[opened[depth]] in barriers:
-                    return False
-                depth -= 1
-            while len(opened) > depth:
+            target = innermost(names)
+            if not target or target != opened[-1] and innermost(barriers) > target:
+                return False
+            while opened[-1] >= target:
                 end_innermost()
             return True
 
         def end_innermost() -> None:
-            if tags[opened[-1]] in _LINE_BREAKING:
+            name = tags[opened.pop()]
+            if name in _LINE_BREAKING:
                 self.line_breaks.add(number)
-            self.ends[opened.pop()] = number
+            self.ends[by_name[name].pop()] = number
 
         for number, tag in enumerate(tags):
-            innermost = tags[opened[-1]]
             if tag[:1] == "/":
                 name = tag[1:]
-                if name == innermost:
+                if name == tags[opened[-1]]:
                     end_innermost()
                     continue
-                barriers = {"ul", "ol"} if name == "li" else set() if name in _BLOCKS else _BLOCKS
+                barriers = {"ul", "ol", "table"} if name == "li" else _TABLE if name in _BLOCKS else _BLOCKS
                 if not end(_HEADINGS if name in _HEADINGS else {name}, barriers) and name in ("p", "br"):
                     self.line_breaks.add(number)
             elif tag:
-                if (tag == "a" or tag in _BLOCKS) and innermost not in _ENDED_BY_NO_START_TAG:
-                    if tag == "li":
-                        end({"li"}, _ITEM_CONTAINERS)
-                    end({"a" if tag == "a" else "p"}, _BLOCKS)
-                    if tag in _HEADINGS and tags[opened[-1]] in _HEADINGS:
-                        end_innermost()
+                for names, barriers in _IMPLIED_ENDS.get(tag, ()):
+                    end(names, barriers)
+                if tag in _HEADINGS and tags[opened[-1]] in _HEADINGS:
+                    end_innermost()
                 if tag in _LINE_BREAKING:
                     self.line_breaks.add(number)
                 self.parents[number] = opened[-1]
@@ -102,6 +131,7 @@ class _Page:
                     self.ends[number] = number
                 else:
                     opened.append(number)
+                    by_name[tag].append(number)
 
 
 class Element:

@@ -1,5 +1,7 @@
 """Field extraction from single pages. All markup here, broken markup included, is made up."""
 
+import time
+
 import pytest
 
 from jobloom.functions.boards import read_cards, read_details
@@ -25,6 +27,9 @@ TITLE = '<h3 class="base-search-card__title">'
         ("a<section>b</section>c", "abc"),
         ("<p>\u2003</p>", ""),
         ("<b>" * 5000 + "deep", "deep"),
+        ("<table><tr><td>one</div> cell</td></tr></table> after", "one cell after"),
+        ("<svg><title/></svg>after <svg><title id='a' /></svg>icons<svg><title>hint</title></svg>", "after icons"),
+        ("a<textarea></div></textarea>b<template><template></template></div>x</template>c", "abc"),
     ],
     ids=lambda value: value[:20],
 )
@@ -38,6 +43,38 @@ def test_cut_off_page_keeps_the_text_so_far(cut):
     assert read_details("indeed", f'<div id="jobDescriptionText"><p>one<p>tw{cut}')["description"] == "one\ntw"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<table><tr><td>{}mine<td>other cell",
+        "<table><thead><tr><th>{}mine<tbody>other rows",
+        "<table><tr><td>{}mi<table><tr><td>n<tr><td>e</table><tr><td>other row",
+        "<dl><dt>term<dd>{}mine<dt>other term",
+        "<dl><dd>{}mine<dd>other",
+        "<textarea>{0}draft</div></textarea><template>{0}unused</div></template>{0}mine",
+    ],
+)
+def test_an_element_ends_with_its_cell_or_item_and_inert_markup_is_not_found(page):
+    assert read_details("indeed", page.format('<div id="jobDescriptionText">'))["description"] == "mine"
+
+
+def test_a_card_field_ends_with_its_cell():
+    page = (
+        '<svg><title/></svg><div id="mosaic-provider-jobcards"><div class="job_seen_beacon">'
+        '<table><tr><td><span title="t">Dev<td><span class="companyName">Acme<td>Pune</table></div>'
+    )
+    assert [(card["title"], card["company"]) for card in read_cards("indeed", PAGE_URL, page)] == [("Dev", "Acme")]
+
+
+@pytest.mark.parametrize("before", ["", "<i><div>"])
+def test_stray_end_tags_take_linear_time(before):
+    started = time.process_time()
+    page = f'<div id="jobDescriptionText">{before}' + "<b>" * 50_000 + "</i>" * 50_000 + "end"
+    assert read_details("indeed", page)["description"] == "end"
+    # Walking the open tags for each stray one would take minutes.
+    assert time.process_time() - started < 10
+
+
 def test_salary_counts_only_beside_a_description():
     salary = '<div class="x salary-main-rail__salary-info">5 LPA</div><span class="compensation__salary">6</span>'
     nothing = {"description": "", "salary_raw": ""}
