@@ -3,6 +3,10 @@
 Employers name skills in recurring frames, such as 'experience with ___ is a plus'. A frame that is
 mostly filled by known skills, and by many different ones, is a skill frame. Whatever else fills such
 frames, and seldom occurs outside them, is probably a skill too.
+
+Phrases with their frames are many times larger than the text, so they are never shuffled or stored. Three
+passes over the distinct sentences cut them out afresh and keep only those of interest: first the known
+skills, then whatever stands in their frames, then all other mentions of those phrases.
 """
 
 from __future__ import annotations
@@ -15,13 +19,16 @@ from pyspark.sql import functions as F
 from jobloom.operators.cleaning import with_skills
 from jobloom.operators.skew import salted_lookup
 from jobloom.rules import DEFAULT_RULES, RuleBook
-from jobloom.scratch import stage
+from jobloom.scratch import lookup_side, stage
+from jobloom.sources.tables import spread
 
-LONGEST_PHRASE = 3
 FRAME_WIDTH = 2
 MIN_SKILLS_PER_FRAME = 5
 MIN_KNOWN_SHARE = 0.5
 
+# Up to this many frames or phrases are sought by a broadcast of their hashes, and more by a shuffle.
+_BROADCAST_HASHES = 2_000_000
+
 _SENTENCE_END = r"(?U)\n|[.!?](?:\s|\z)"
 # A word, which may be spelt like 'c++', 'node.js' or 'power-bi', or else one mark of punctuation.
 _TOKEN = r"(?U)\w++(?:[-./&]\w++)*+[+#]*+|\S"
@@ -29,47 +36,51 @@ _EDGE = "¶"
 
 
 def suggest_skill_rules(
-    jobs: DataFrame, rules: RuleBook = DEFAULT_RULES, min_mentions: int = 3, min_confidence: float = 0.5
+    jobs: DataFrame,
+    rules: RuleBook = DEFAULT_RULES,
+    min_mentions: int = 3,
+    min_confidence: float = 0.5,
+    longest_phrase: int = 3,
 ) -> DataFrame:
     """Rules to consider adding: one row per phrase that is used like a skill but matches no rule.
 
-    `kind` is 'spelling' if the phrase resembles the known skill in `label`, else 'new_skill'. `regex`
-    is ready for `match_rules`. `mentions` counts the phrase in skill frames, `frames` the different
-    ones, and `confidence` is the share of all its mentions that they make up.
+    A phrase has up to `longest_phrase` words. `kind` is 'spelling' if it resembles the known skill in
+    `label`, else 'new_skill'. `regex` is ready for `match_rules`. `mentions` counts the phrase in skill
+    frames, `frames` the different ones, and `confidence` is the share of all its mentions that they make up.
     """
-    fillings = stage(_with_known_skill(_fillings(jobs), rules), "frame_fillings")
-    known_share = F.sum(F.when(F.isnotnull("skill"), F.col("mentions"))) / F.sum("mentions")
-    skill_frames = (
-        fillings.groupBy("frame")
-        .agg(F.count_distinct("skill").alias("variety"), known_share.alias("known_share"))
-        .where((F.col("variety") >= MIN_SKILLS_PER_FRAME) & (F.col("known_share") >= MIN_KNOWN_SHARE))
+    in_texts = jobs.select(F.explode(F.array_distinct(F.split("description", _SENTENCE_END))).alias("sentence"))
+    sentences = spread(stage(in_texts.groupBy("sentence").count(), "sentences"))
+    phrases = _phrases(sentences, longest_phrase)
+
+    naming = with_skills(sentences, rules, "sentence").where(F.col("skills_count") > 0)
+    known = _with_known_skill(_phrases(naming, longest_phrase), rules).select(
+        "frame", F.explode(F.array("skill")).alias("skill")
     )
-    framed = F.when(F.isnotnull("variety"), F.col("mentions"))
+    variety = known.dropna().groupBy("frame").agg(F.count_distinct("skill").alias("variety"))
+    fillings = (
+        _among(phrases, "frame", variety.where(F.col("variety") >= MIN_SKILLS_PER_FRAME))
+        .groupBy("frame", "phrase")
+        .agg(F.sum("count").alias("mentions"), F.max_by("spelling", F.struct("count", "spelling")).alias("spelling"))
+    )
+    candidates = _unmatched_in_skill_frames(stage(_with_known_skill(fillings, rules), "frame_fillings"))
+    candidates = stage(candidates.where(F.col("mentions") >= min_mentions), "candidate_phrases")
+
+    totals = _among(phrases, "phrase", candidates).groupBy("phrase").agg(F.sum("count").alias("anywhere"))
     nearest = _nearest_label(F.col("phrase"), rules)
-    return (
-        salted_lookup(fillings.where(~F.col("matches")), skill_frames, ["frame"], ["phrase"], "left")
-        .groupBy("phrase")
-        .agg(
-            F.sum(framed).alias("mentions"),
-            F.count(framed).alias("frames"),
-            (F.sum(framed) / F.sum("mentions")).alias("confidence"),
-            F.max_by("spelling", F.struct(framed, "spelling")).alias("spelling"),
-        )
-        .where((F.col("mentions") >= min_mentions) & (F.col("confidence") >= min_confidence))
-        .select(
-            "phrase",
-            F.when(nearest.isNull(), "new_skill").otherwise("spelling").alias("kind"),
-            F.coalesce(nearest, "spelling").alias("label"),
-            _rule_regex(F.col("phrase")).alias("regex"),
-            "mentions",
-            "frames",
-            "confidence",
-        )
+    suggestions = candidates.join(totals, "phrase").select(
+        "phrase",
+        F.when(nearest.isNull(), "new_skill").otherwise("spelling").alias("kind"),
+        F.coalesce(nearest, "spelling").alias("label"),
+        _rule_regex(F.col("phrase")).alias("regex"),
+        "mentions",
+        "frames",
+        (F.col("mentions") / F.col("anywhere")).alias("confidence"),
     )
+    return suggestions.where(F.col("confidence") >= min_confidence)
 
 
-def _fillings(jobs: DataFrame) -> DataFrame:
-    """How often each phrase of a few words stands in each frame. A repeated sentence is cut up once."""
+def _phrases(sentences: DataFrame, longest: int) -> DataFrame:
+    """Every run of a few words with its `spelling`, its `frame` and the `count` of its sentence."""
     edge = F.array_repeat(F.lit(_EDGE), FRAME_WIDTH)
     start, length = F.col("start"), F.col("length")
 
@@ -78,16 +89,35 @@ def _fillings(jobs: DataFrame) -> DataFrame:
 
     frame = F.concat_ws(" ___ ", tokens(start - FRAME_WIDTH, FRAME_WIDTH), tokens(start + length, FRAME_WIDTH))
     return (
-        jobs.select(F.explode(F.array_distinct(F.split("description", _SENTENCE_END))).alias("sentence"))
-        .groupBy("sentence")
-        .count()
-        .select("count", F.concat(edge, F.regexp_extract_all("sentence", F.lit(_TOKEN), 0), edge).alias("tokens"))
+        sentences.select(
+            "count", F.concat(edge, F.regexp_extract_all("sentence", F.lit(_TOKEN), 0), edge).alias("tokens")
+        )
         .withColumn("start", F.explode(F.sequence(F.lit(FRAME_WIDTH + 1), F.size("tokens"))))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(LONGEST_PHRASE))))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(longest))))
         .select("count", tokens(start, length).alias("spelling"), F.lower(frame).alias("frame"))
         .where(~F.col("spelling").rlike(r"(?U)(?:^| )\W"))
-        .groupBy("frame", F.lower("spelling").alias("phrase"))
-        .agg(F.sum("count").alias("mentions"), F.max_by("spelling", F.struct("count", "spelling")).alias("spelling"))
+        .withColumn("phrase", F.lower("spelling"))
+    )
+
+
+def _among(phrases: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The phrases whose value in `column` occurs in `wanted`."""
+    hashes = lookup_side(wanted.select(F.xxhash64(column).alias("wanted")), f"wanted_{column}s", _BROADCAST_HASHES)
+    return phrases.join(hashes, F.xxhash64(column) == F.col("wanted"), "left_semi")
+
+
+def _unmatched_in_skill_frames(fillings: DataFrame) -> DataFrame:
+    """The phrases that no rule matches, with their `mentions` in skill frames and their commonest `spelling`."""
+    known_share = F.sum(F.when(F.isnotnull("skill"), F.col("mentions"))) / F.sum("mentions")
+    skill_frames = fillings.groupBy("frame").agg(known_share.alias("share")).where(F.col("share") >= MIN_KNOWN_SHARE)
+    return (
+        salted_lookup(fillings.where(~F.col("matches")), skill_frames, ["frame"], ["phrase"])
+        .groupBy("phrase")
+        .agg(
+            F.sum("mentions").alias("mentions"),
+            F.count("*").alias("frames"),
+            F.max_by("spelling", F.struct("mentions", "spelling")).alias("spelling"),
+        )
     )
 
 

@@ -10,11 +10,15 @@ from functools import cache
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobloom.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The most rows of a few numbers each that are sent to every executor.
+BROADCAST_ROWS = 1_000_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -35,9 +39,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def save(rows: DataFrame, path: str, mode: str = "error") -> DataFrame:
-    """Write rows to a Parquet folder and return a scan of it."""
-    rows.write.parquet(path, mode=mode)
+def save(rows: DataFrame, path: str, mode: str = "error", by: str | None = None) -> DataFrame:
+    """Write rows to a Parquet folder, partitioned `by` a column if one is named, and return a scan of it."""
+    rows.write.parquet(path, mode=mode, partitionBy=by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -49,6 +53,12 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return saved
 
 
+def lookup_side(table: DataFrame, purpose: str, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Stage a narrow table for a join: broadcast if it proves small, shuffled otherwise."""
+    saved = stage(table, purpose)
+    return F.broadcast(saved) if saved.count() <= broadcast_rows else saved
+
+
 def stage_on_demand(build: Callable[[], DataFrame], purpose: str) -> Callable[[], DataFrame]:
     """Like `stage`, but done when the first of several parallel jobs asks for the rows."""
     lock, result = Lock(), cache(lambda: stage(build(), purpose))
@@ -61,11 +71,11 @@ def stage_on_demand(build: Callable[[], DataFrame], purpose: str) -> Callable[[]
 
 
 @contextmanager
-def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, purpose: str, by: str | None = None) -> Iterator[DataFrame]:
     """Like `stage`, for rows that are needed only inside the `with` block."""
     path = new_folder(rows.sparkSession, purpose)
     try:
-        yield save(rows, path)
+        yield save(rows, path, by=by)
     finally:
         system, location = folders.locate(rows.sparkSession, path)
         system.delete(location, True)
