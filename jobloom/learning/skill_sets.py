@@ -17,9 +17,7 @@ from jobloom.operators.links import skills_per_job
 from jobloom.operators.skew import salted_lookup
 from jobloom.scratch import stage
 
-_DIMENSIONS = 2**12
 _SETS_PER_TASK = 20_000
-_KMEANS_ITERATIONS = 10
 
 # Cluster centres with up to this many skill counts in all, a few megabytes, are sent to every task.
 MAX_BROADCAST_CELLS = 100_000
@@ -48,17 +46,20 @@ def cluster_jobs(
     job_skills: DataFrame,
     clusters: int = 8,
     seed: int = 7,
+    dimensions: int = 2**12,
+    iterations: int = 10,
     max_broadcast_cells: int = MAX_BROADCAST_CELLS,
 ) -> DataFrame:
     """Split the linked jobs into families by k-means on their skills, whatever their titles say.
 
     `distance` is the squared distance of a job's 0/1 skill vector from its cluster's mean vector.
     The model is fitted to the distinct skill sets, weighted by their jobs. They are laid out by
-    content alone, so the clusters do not depend on how the input is partitioned.
+    content alone, so the clusters do not depend on how the input is partitioned. For fitting, in
+    at most `iterations` steps, skills are hashed into `dimensions`, which should well exceed their number.
     """
     skill_sets = _stored_skill_sets(jobs, job_skills)
     distinct = stage(skill_sets.groupBy("skills").agg(F.count("*").alias("jobs")), "distinct_skill_sets")
-    assign = _k_means(distinct, clusters, seed)
+    assign = _k_means(distinct, clusters, seed, dimensions, iterations)
     centres, assigned = stage(_centres(assign(distinct)), "centres"), assign(skill_sets)
     if centres.select(F.explode("holders")).count() <= max_broadcast_cells:
         placed = assigned.join(F.broadcast(centres), "cluster")
@@ -75,15 +76,17 @@ def cluster_jobs(
     )
 
 
-def _k_means(distinct: DataFrame, clusters: int, seed: int) -> Callable[[DataFrame], DataFrame]:
+def _k_means(
+    distinct: DataFrame, clusters: int, seed: int, dimensions: int, iterations: int
+) -> Callable[[DataFrame], DataFrame]:
     """Fit the weighted skill sets; returns a transform that adds the `cluster` of each row's `skills`."""
     variety = distinct.count()
     if variety < 2 or clusters < 2:
         return lambda rows: rows.withColumn("cluster", F.lit(0))
     laid_out = distinct.repartition(math.ceil(variety / _SETS_PER_TASK), "skills").sortWithinPartitions("skills")
-    k_means = KMeans(k=clusters, seed=seed, maxIter=_KMEANS_ITERATIONS, weightCol="jobs", predictionCol="cluster")
-    model = k_means.fit(hashed(laid_out, "skills", _DIMENSIONS))
-    return lambda rows: model.transform(hashed(rows, "skills", _DIMENSIONS)).drop("features")
+    k_means = KMeans(k=clusters, seed=seed, maxIter=iterations, weightCol="jobs", predictionCol="cluster")
+    model = k_means.fit(hashed(laid_out, "skills", dimensions))
+    return lambda rows: model.transform(hashed(rows, "skills", dimensions)).drop("features")
 
 
 def _centres(assigned: DataFrame) -> DataFrame:

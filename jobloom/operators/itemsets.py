@@ -1,89 +1,99 @@
 """Frequent sets of skills, found size by size as in Agrawal and Srikant's Apriori (1994).
 
-Spark's FP-growth gathers all the skill lists that share a skill in one task. Here the lists stay
-where they are: each task counts how many of its own hold each candidate, and only those counts are
-shuffled. Memory is bounded by the candidates of one pass, and more candidates take more passes.
+Spark's FP-growth gathers all the skill lists that share a skill in one task. Here jobs are dealt into
+blocks of bounded size, and the frequent sets of one size into chunks. A task counts one chunk's
+extensions in bitmaps of one block, and the counts are summed. There is one pass per set size, and the
+sets stay in tables throughout.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from functools import reduce
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.scratch import stage
-from jobloom.session import ship_with_tasks, small_table
+from jobloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-CANDIDATES_PER_PASS = 1_000_000
+JOBS_PER_BLOCK = 200_000
+SETS_PER_CHUNK = 50_000
 
-# Skills per job divided by the wanted share bounds their number: 50 skills and 2% allow 2,500.
-MAX_FREQUENT_SKILLS = 20_000
+_COUNTS = "prefix array<string>, one string, last string, job_count bigint"
 
-_COUNTS = "members array<int>, job_count bigint"
 
-
-def frequent_sets(skill_sets: DataFrame, min_jobs: int, candidates_per_pass: int = CANDIDATES_PER_PASS) -> DataFrame:
+def frequent_sets(
+    skill_sets: DataFrame, min_jobs: int, jobs_per_block: int = JOBS_PER_BLOCK, sets_per_chunk: int = SETS_PER_CHUNK
+) -> DataFrame:
     """Every sorted set of two or more `skills` that `min_jobs` rows hold, with their `job_count`.
 
-    `skill_sets` is read once per pass and should be staged.
+    `skill_sets` has a `job_id` and its distinct `skills`. It is read once per pass and should be staged.
     """
-    names = _frequent_skills(skill_sets, min_jobs)
-    sets_per_pass = max(candidates_per_pass // max(len(names), 1), 1)
-    found = [small_table(skill_sets.sparkSession, [], _COUNTS)]
-    smaller = ([number] for number in range(len(names)))
+    blocks = max(math.ceil(skill_sets.count() / jobs_per_block), 1)
+    jobs = skill_sets.select(F.pmod(F.hash("job_id"), F.lit(blocks)).alias("block"), "skills")
+    counts = skill_sets.select(
+        F.array().cast("array<string>").alias("prefix"), F.explode("skills").alias("last"), F.lit(1).alias("job_count")
+    )
+    levels = []
     while True:
-        larger = []
-        while some := list(islice(smaller, sets_per_pass)):
-            counts = _extension_counts(skill_sets, names, np.array(some, np.int32))
-            larger.append(stage(counts.where(F.col("job_count") >= min_jobs), "frequent_sets"))
-        if not larger:
+        totals = counts.groupBy("prefix", "last").agg(F.sum("job_count").alias("job_count"))
+        levels.append(stage(totals.where(F.col("job_count") >= min_jobs), "frequent_sets"))
+        size, found = len(levels), levels[-1].count()
+        # A frequent set has as many frequent subsets as it has members.
+        if found <= size:
             break
-        found += larger
-        smaller = (row.members for rows in larger for row in rows.toLocalIterator())
-    vocabulary = F.lit(names).cast("array<string>")
-    skills = F.transform("members", lambda number: F.get(vocabulary, number))
-    return reduce(DataFrame.unionByName, found).select(skills.alias("skills"), "job_count")
-
-
-def _frequent_skills(skill_sets: DataFrame, min_jobs: int) -> list[str]:
-    counts = skill_sets.select(F.explode("skills").alias("name")).groupBy("name").count()
-    rows = counts.where(F.col("count") >= min_jobs).orderBy("name").take(MAX_FREQUENT_SKILLS + 1)
-    if len(rows) > MAX_FREQUENT_SKILLS:
-        raise ValueError(f"more than {MAX_FREQUENT_SKILLS} skills have {min_jobs} jobs; ask for a larger share")
-    return [row.name for row in rows]
-
-
-def _extension_counts(skill_sets: DataFrame, names: list[str], sets: np.ndarray) -> DataFrame:
-    """How many jobs hold each of `sets`, rows of places in `names`, together with each later skill."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(sets), len(names)), np.int64)
-        for batch in batches:
-            holders = _holders(batch["skills"], names)
-            set_holders = reduce(np.bitwise_and, (holders[members] for members in sets.T))
-            for skill, skill_holders in enumerate(holders):
-                earlier = sets[:, -1] < skill
-                totals[earlier, skill] += np.bitwise_count(set_holders[earlier] & skill_holders).sum(1, np.int64)
-        extended, added = np.nonzero(totals)
-        members = np.column_stack([sets[extended], added]).astype(np.int32)
-        lists = pa.FixedSizeListArray.from_arrays(members.ravel(), members.shape[1]).cast(pa.list_(pa.int32()))
-        yield pa.record_batch({"members": lists, "job_count": totals[extended, added]})
-
-    partial_counts = skill_sets.select("skills").mapInArrow(count, _COUNTS)
-    return partial_counts.groupBy("members").agg(F.sum("job_count").alias("job_count"))
-
-
-def _holders(lists: pa.ListArray, names: list[str]) -> np.ndarray:
+        chunks = math.ceil(found / sets_per_chunk)
+        families = levels[-1].groupBy("prefix").agg(F.sort_array(F.collect_list("last")).alias("endings"))
+        offered = families.where(F.size("endings") > 1).select(
+            _each_below(blocks).alias("block"), F.pmod(F.hash("prefix"), F.lit(chunks)).alias("chunk"), "*"
+        )
+        asked = jobs.where(F.size("skills") > size).withColumn("chunk", _each_below(chunks))
+        meetings = asked.groupBy("block", "chunk").cogroup(offered.groupBy("block", "chunk"))
+        counts = meetings.applyInArrow(_count_extensions, _COUNTS).withColumn(
+            "prefix", F.array_append("prefix", F.col("one"))
+        )
+    larger = reduce(DataFrame.unionByName, levels).where(F.size("prefix") > 0)
+    return larger.select(F.array_append("prefix", F.col("last")).alias("skills"), "job_count")
+
+
+def _each_below(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+
+def _count_extensions(jobs: pa.Table, families: pa.Table) -> pa.Table:
+    """How many jobs hold a family's `prefix` together with each two of its sorted `endings`."""
+    prefixes, endings = families["prefix"].to_pylist(), families["endings"].to_pylist()
+    places = {name: place for place, name in enumerate(sorted(set().union(*prefixes, *endings)))}
+    names = pa.array(list(places), pa.string())
+    holders = _holders(jobs["skills"], names)
+    found = [np.zeros((4, 0), np.int64)]
+    for family, (prefix, own) in enumerate(zip(prefixes, endings)):
+        members = np.array([places[name] for name in own])
+        with_prefix = holders[members] & np.bitwise_and.reduce(holders[[places[name] for name in prefix]])
+        for at, member in enumerate(members[:-1]):
+            shared = np.bitwise_count(with_prefix[at] & with_prefix[at + 1 :]).sum(1, np.int64)
+            found.append(np.stack(np.broadcast_arrays(family, member, members[at + 1 :], shared))[:, shared > 0])
+    family, one, last, job_count = np.hstack(found)
+    return pa.table(
+        {
+            "prefix": families["prefix"].take(family),
+            "one": names.take(one),
+            "last": names.take(last),
+            "job_count": job_count,
+        }
+    )
+
+
+def _holders(lists: pa.ChunkedArray, names: pa.Array) -> np.ndarray:
     """A row per name with a bit per list that holds it. Other skills land in a spare row, which goes."""
-    places = pc.index_in(lists.flatten(), pa.array(names)).fill_null(len(names)).to_numpy()
-    held = np.zeros((len(names) + 1, len(lists) + -len(lists) % 64), bool)
-    held[places, np.repeat(np.arange(len(lists)), lists.value_lengths())] = True
-    return np.packbits(held[:-1], axis=1).view(np.uint64)
+    places = pc.index_in(pc.list_flatten(lists), names).fill_null(len(names)).to_numpy()
+    word, bit = np.divmod(np.repeat(np.arange(len(lists), dtype=np.uint64), pc.list_value_length(lists).to_numpy()), 64)
+    held = np.zeros((len(names) + 1, len(lists) // 64 + 1), np.uint64)
+    np.bitwise_or.at(held, (places, word), np.uint64(1) << bit)
+    return held[:-1]

@@ -90,17 +90,17 @@ def test_cooccurrence_with_a_large_vocabulary(spark):
     assert {row[:3]: row[3] for row in values(pairs, "role", "skill_a", "skill_b", "co_count")} == expected
 
 
-@pytest.mark.parametrize("candidates_per_pass", [150, 100_000])
-def test_frequent_sets_in_few_passes_or_many(spark, candidates_per_pass):
+@pytest.mark.parametrize("jobs_per_block, sets_per_chunk", [(70, 3), (100_000, 100_000)])
+def test_frequent_sets_in_one_task_or_many(spark, jobs_per_block, sets_per_chunk):
     pick = random.Random(3)
     names = ["b", "", "Ω", "A, B", *(f"rare {number}" for number in range(30))]
     jobs = [sorted({names[int(34 * pick.random() ** 4)] for _ in range(pick.randrange(9))}) for _ in range(333)]
     jobs += [sorted(names[:5])] * 25
     held = Counter(subset for skills in jobs for size in range(2, 9) for subset in combinations(skills, size))
-    skill_sets = small_table(spark, [[skills] for skills in jobs], "skills array<string>").coalesce(2)
+    skill_sets = small_table(spark, list(enumerate(jobs)), "job_id long, skills array<string>").coalesce(2)
 
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
-        found = values(frequent_sets(skill_sets, 25, candidates_per_pass), "skills", "job_count")
+        found = values(frequent_sets(skill_sets, 25, jobs_per_block, sets_per_chunk), "skills", "job_count")
 
     assert sorted(found) == sorted((list(subset), count) for subset, count in held.items() if count >= 25)
 
