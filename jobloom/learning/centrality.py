@@ -2,64 +2,72 @@
 
 from __future__ import annotations
 
+from itertools import combinations_with_replacement
+
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.operators.links import cooccurrence, skills_per_job
 from jobloom.scratch import stage
-from jobloom.session import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 DAMPING = 0.85
 
-# Iteration stops when all scores together move by less than this.
+# Iteration stops when one step moves all scores together by less than this.
 TOLERANCE = 1e-12
 
-# The graph's size depends on the vocabulary, not on the number of jobs. Up to this many edges, some
-# tens of megabytes, iterating in one task beats starting a Spark job for every iteration.
-MAX_EDGES_IN_ONE_TASK = 1_000_000
+# The scores are staged and tested for convergence after this many steps.
+_STEPS = 6
 
 
-def skill_centrality(job_skills: DataFrame, max_edges_in_one_task: int = MAX_EDGES_IN_ONE_TASK) -> DataFrame:
+def skill_centrality(job_skills: DataFrame) -> DataFrame:
     """Each connected skill's `neighbours`, their summed weight as `strength`, and its PageRank `score`.
 
-    Two skills are joined with the number of jobs that ask for both as weight.
+    Two skills are joined with the number of jobs that ask for both as weight. Scores start as shares of
+    the total strength, and every step is a join and an aggregate. After each few steps the iteration jumps
+    to the mix of their results that would move least (reduced rank extrapolation), which saves most steps.
     """
     pairs = stage(cooccurrence(skills_per_job(job_skills)), "skill_graph")
     both_ways = F.create_map("skill_a", "skill_b", "skill_b", "skill_a")
     edges = pairs.select(F.explode(both_ways).alias("skill_name", "neighbour"), F.col("co_count").alias("weight"))
     nodes = edges.groupBy("skill_name").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
-    if 2 * pairs.count() <= max_edges_in_one_task:
-        scores = edges.groupBy().applyInArrow(_scores_in_task, "skill_name string, score double")
-    else:
-        scores = _scores_by_joins(edges, nodes)
-    return nodes.join(scores, "skill_name")
+    size, total = nodes.agg(F.count("*"), F.sum("strength")).first()
+    if not size:
+        return nodes.withColumn("score", F.lit(0.0))
+
+    scores = nodes.withColumn("step_0", F.col("strength") / total)
+    moves = [f"(step_{step + 1} - step_{step})" for step in range(_STEPS)]
+    products = [f"sum({one} * {other} / strength)" for one, other in combinations_with_replacement(moves, 2)]
+    while True:
+        for step in range(_STEPS):
+            scores = _with_next_step(scores, edges, size, step)
+        scores = stage(scores, "skill_scores")
+        moved, *overlaps = scores.selectExpr(f"sum(abs({moves[-1]}))", *products).first()
+        if moved < TOLERANCE:
+            return scores.select(*nodes.columns, F.col(f"step_{_STEPS}").alias("score"))
+        mixed = sum(F.col(f"step_{step}") * share for step, share in enumerate(_stillest_mix(overlaps), 1))
+        scores = scores.select(*nodes.columns, mixed.alias("step_0"))
 
 
-def _scores_in_task(edges: pa.Table) -> pa.Table:
-    names = pc.unique(edges["skill_name"]).sort()
-    origin, target = (pc.index_in(edges[end], names).to_numpy() for end in ("skill_name", "neighbour"))
-    weight = edges["weight"].to_numpy()
-    share = weight / np.bincount(origin, weight)[origin]
-    previous, score = np.zeros(len(names)), np.full(len(names), 1 / len(names))
-    while np.abs(score - previous).sum() >= TOLERANCE:
-        previous, score = score, (1 - DAMPING) / len(names) + DAMPING * np.bincount(target, score[origin] * share)
-    return pa.table({"skill_name": names, "score": score})
+def _with_next_step(scores: DataFrame, edges: DataFrame, size: int, step: int) -> DataFrame:
+    """Add the scores after one more step. A skill's other columns travel along a loop without weight."""
+    loops = F.struct(F.col("skill_name").alias("neighbour"), F.lit(0).cast("bigint").alias("weight"))
+    carried = [name for name in scores.columns if name != "skill_name"]
+    sent = edges.join(scores, "skill_name").select(*carried, F.inline(F.array(F.struct("neighbour", "weight"), loops)))
+    received = (1 - DAMPING) / size + DAMPING * F.expr(f"sum(step_{step} * weight / strength)")
+    return sent.groupBy(F.col("neighbour").alias("skill_name")).agg(
+        *(F.expr(f"max(if(weight = 0, {name}, NULL)) AS {name}") for name in carried), received.alias(
+            f"step_{step + 1}"
+        )
+    )
 
 
-def _scores_by_joins(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    share = (F.col("weight") / F.col("strength")).alias("share")
-    shares = stage(edges.join(nodes, "skill_name").select("skill_name", "neighbour", share), "skill_shares")
-    size = nodes.count()
-    scores, moved = nodes.select("skill_name", F.lit(1 / size).alias("score")), 1.0
-    while moved >= TOLERANCE:
-        received = (1 - DAMPING) / size + DAMPING * F.sum(F.col("score") * F.col("share"))
-        updated = shares.join(scores, "skill_name").groupBy("neighbour").agg(received).toDF("skill_name", "updated")
-        compared = stage(updated.join(scores, "skill_name"), "skill_scores")
-        moved = compared.agg(F.sum(F.abs(F.col("updated") - F.col("score")))).first()[0]
-        scores = compared.select("skill_name", F.col("updated").alias("score"))
-    return scores
+def _stillest_mix(overlaps: list[float]) -> list[float]:
+    """Shares that sum to 1 and minimise the length of the mixed moves, given the moves' inner products."""
+    upper = np.zeros((_STEPS, _STEPS))
+    upper[np.triu_indices(_STEPS)] = overlaps
+    lengths = np.sqrt(np.diag(upper))
+    cosines = (upper + np.triu(upper, 1).T) / np.outer(lengths, lengths)
+    # Late moves are almost parallel; the small ridge keeps the system solvable.
+    shares = np.linalg.solve(cosines + 1e-14 * np.eye(_STEPS), 1 / lengths) / lengths
+    return (shares / shares.sum()).tolist()

@@ -2,29 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.learning.features import from_field, is_held_out, words
+from jobloom.learning.features import from_field, hashed, is_held_out, words
 from jobloom.operators.links import with_linked_skills
-from jobloom.operators.ranking import top
 from jobloom.scratch import stage
 
-# The size of the model. With this many weights it is solved exactly in one pass over the jobs.
-MODEL_TOKENS = 1_000
-MIN_JOBS_PER_TOKEN = 5
-
 # Ridge penalty: each weight is held towards zero as if by this many jobs.
 PRIOR_JOBS = 5.0
 
 
-def estimate_salaries(jobs: DataFrame, job_skills: DataFrame, currency: str = "INR") -> DataFrame:
+def estimate_salaries(
+    jobs: DataFrame, job_skills: DataFrame, currency: str = "INR", weights: int = 2**16, iterations: int = 40
+) -> DataFrame:
     """Yearly pay in `currency` for jobs without a salary ('missing') and for test jobs ('held_out').
 
     The model is a ridge regression of log pay on title words, level, city, employer and skills, so
     each of them scales pay by a factor. No salary column is an input, and test jobs do not train it.
+    Every token, however rare, is hashed to one of `weights` weights, which L-BFGS fits to all training
+    jobs in at most `iterations` steps.
     """
     labelled = (F.col("salary_currency") == currency) & (F.col("salary_min") > 0)
     kind = F.when(F.isnull("salary_min"), "missing").when(labelled & is_held_out(), "held_out").when(labelled, "train")
@@ -36,22 +34,21 @@ def estimate_salaries(jobs: DataFrame, job_skills: DataFrame, currency: str = "I
     described = with_linked_skills(jobs.withColumn("kind", kind).dropna(subset="kind"), job_skills)
     examples = stage(described.select("job_id", "kind", "salary_min", tokens.alias("tokens")), "pay_examples")
     training = examples.where(F.col("kind") == "train").select("tokens", F.log("salary_min").alias("label"))
-    predicted = _predict(training, examples.where(F.col("kind") != "train"))
+    predicted = _predict(training, examples.where(F.col("kind") != "train"), weights, iterations)
     # Six digits are more than the model knows, and hide the order in which tasks' sums were added.
     estimate = F.exp(F.round("prediction", 6))
     return predicted.select("job_id", "kind", "salary_min", estimate.alias("estimate"))
 
 
-def _predict(training: DataFrame, targets: DataFrame) -> DataFrame:
+def _predict(training: DataFrame, targets: DataFrame, weights: int, iterations: int) -> DataFrame:
     """Add a `prediction` of the label that lies within the range seen in training."""
-    size, mean, lowest, highest = training.agg(F.count("*"), F.avg("label"), F.min("label"), F.max("label")).first()
-    counts = training.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    informative = counts.where(F.col("count").between(MIN_JOBS_PER_TOKEN, size - 1))
-    vocabulary = [row.token for row in top(informative, MODEL_TOKENS, "count", "token").collect()]
-    if not vocabulary or lowest == highest:
+    summary = training.agg(F.count("*"), F.avg("label"), F.stddev("label"), F.min("label"), F.max("label"))
+    size, mean, deviation, lowest, highest = summary.first()
+    if lowest == highest:
         return targets.withColumn("prediction", F.lit(mean).cast("double"))
 
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features")
-    ridge = LinearRegression(solver="normal", regParam=PRIOR_JOBS / size, standardization=False)
-    predicted = ridge.fit(encoder.transform(training)).transform(encoder.transform(targets))
+    # Spark divides the penalty by the deviation of the labels.
+    penalty = PRIOR_JOBS / size * deviation
+    ridge = LinearRegression(solver="l-bfgs", maxIter=iterations, regParam=penalty, standardization=False)
+    predicted = ridge.fit(hashed(training, "tokens", weights)).transform(hashed(targets, "tokens", weights))
     return predicted.withColumn("prediction", F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest)))

@@ -53,6 +53,19 @@ def test_pay_model_beats_the_median_without_seeing_held_out_pay(spark, data):
     assert dict(again) == {row["job_id"]: row["estimate"] for row in rows}
 
 
+def test_pay_model_learns_a_rare_employer_among_many_tokens(spark):
+    paid = [(f"Firm {n % 1_500}", 100_000 + n % 7) for n in range(15_000)] + [("Rare Ltd", 400_000)] * 8
+    jobs = [
+        {"job_id": f"a{n}", "company": company, "salary_min": pay, "salary_currency": "INR"}
+        for n, (company, pay) in enumerate(paid)
+    ]
+    jobs += [{"job_id": company, "company": company} for company in ("Firm 3", "Rare Ltd")]
+    estimates = dict(
+        values(estimate_salaries(frame(spark, JOBS, jobs), frame(spark, JOB_SKILLS, [])), "job_id", "estimate")
+    )
+    assert estimates["Firm 3"] == pytest.approx(100_000, rel=0.01) and estimates["Rare Ltd"] > 200_000
+
+
 def test_level_model_beats_the_commonest_level_without_seeing_held_out_levels(spark, data):
     rows = records(mining.infer_experience_level(spark, data.path))
     levels = Counter(job["experience_level"] for job in training_jobs(data))
@@ -129,9 +142,9 @@ def test_centrality_of_a_star_and_a_lone_skill(spark):
     assert_page_rank(records(skill_centrality(frame(spark, JOB_SKILLS, links))), links)
 
 
-def test_centrality_by_joins_when_the_graph_is_too_large_for_a_task(spark):
+def test_centrality_of_a_clique_with_one_heavy_edge(spark):
     links = [{"job_id": job, "skill_name": skill} for job in ("abcdefghijklmnopqrstuvwxyz", "ab") for skill in job]
-    assert_page_rank(records(skill_centrality(frame(spark, JOB_SKILLS, links), max_edges_in_one_task=0)), links)
+    assert_page_rank(records(skill_centrality(frame(spark, JOB_SKILLS, links))), links)
 
 
 def test_rule_mining_finds_planted_skills_and_spellings(spark):
