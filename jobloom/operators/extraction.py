@@ -14,6 +14,7 @@ from jobloom.functions.numbers import or_zero
 from jobloom.functions.text import or_empty
 from jobloom.operators.skew import salted_lookup, with_offsets
 from jobloom.schemas import RAW_FIELDS
+from jobloom.scratch import BROADCAST_ROWS, stage
 
 RUN = ["source", "run_id"]
 PAGE_ORDER = ["page_no", "page_id"]
@@ -39,6 +40,17 @@ def job_cards(pages: DataFrame) -> DataFrame:
     return cards.select("*", "card.*").drop("cards", "card").where(F.col("title") != "")
 
 
+def linked_details(detail_pages: DataFrame, pages: DataFrame) -> DataFrame:
+    """The listing pages without most of those that no card of the parsed `pages` links to, which need no parsing.
+
+    HTML is never shuffled for this: if there are too many cards to broadcast their hashes, all pages stay.
+    """
+    wanted = job_cards(pages).select(F.xxhash64("source", "job_url").alias("wanted"))
+    if wanted.count() > BROADCAST_ROWS:
+        return detail_pages
+    return detail_pages.join(F.broadcast(wanted), F.xxhash64("source", "url") == F.col("wanted"), "left_semi")
+
+
 def _latest(value: Column | str) -> Column:
     """Aggregate a listing page's fetches to the value of the latest; the highest id breaks a tie."""
     return F.max_by(value, F.struct("fetched_at", "fetch_id"))
@@ -72,7 +84,7 @@ def assemble_postings(pages: DataFrame, details: DataFrame) -> DataFrame:
     sized = titled.withColumn("card_count", F.size("cards")).where(F.col("card_count") > 0)
     band = F.struct("page_no", F.floor(F.col("page_id") / _PAGES_PER_BAND))
     starts = with_offsets(sized.select(*RUN, *PAGE_ORDER, "card_count"), RUN, band, PAGE_ORDER, "card_count")
-    cards = job_cards(sized.join(starts.select("page_id", "offset"), "page_id", "left"))
+    cards = stage(job_cards(sized.join(starts.select("page_id", "offset"), "page_id", "left")), "cards")
     return (
         with_details(cards, details)
         .withColumns({"run_pos": F.col("offset") + F.col("card_no"), "scraped_at": format_time("fetched_at")})

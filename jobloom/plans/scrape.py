@@ -13,7 +13,7 @@ from jobloom.operators import extraction
 from jobloom.schemas import RAW_FIELDS
 from jobloom.scratch import stage, staged
 from jobloom.sources.envelopes import render_envelopes
-from jobloom.sources.files import write_files
+from jobloom.sources.files import write_pieces
 
 log = logging.getLogger(__name__)
 
@@ -48,8 +48,9 @@ def scrape(result_pages: DataFrame, detail_pages: DataFrame, raw_folder: str, sa
     Returns the postings for the ETL stage; their input order is source, run id and position in the run.
     """
     with staged(extraction.parse_result_pages(result_pages), "pages") as pages:
-        postings = stage(extraction.assemble_postings(pages, extraction.parse_detail_pages(detail_pages)), "postings")
-        written = write_files(render_envelopes(extraction.run_searches(pages), postings, saved_at), raw_folder)
+        details = extraction.parse_detail_pages(extraction.linked_details(detail_pages, pages))
+        postings = stage(extraction.assemble_postings(pages, details), "postings")
+        written = write_pieces(render_envelopes(extraction.run_searches(pages), postings, saved_at), raw_folder)
     log.info("wrote %d raw files to %s", written, raw_folder)
     return postings.select(
         F.concat_ws(" ", *extraction.RUN).alias("file_name"), F.col("run_pos").alias("file_pos"), *RAW_FIELDS

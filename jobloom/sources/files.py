@@ -2,26 +2,35 @@
 
 Jobs take such rows rather than a path, so they work alike on a real folder and on a table into
 which millions of small files have been packed.
+
+Spark's writers cannot choose file names and its scans pass over empty files. For those two steps tasks
+use Arrow's file systems: local and mounted folders, HDFS, S3, Google Cloud Storage and Azure.
 """
 
 from __future__ import annotations
 
 import re
+import shutil
 import uuid
 from collections.abc import Iterable, Iterator
-from urllib.parse import quote, unquote
+from itertools import groupby
+from operator import itemgetter
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.session import ship_with_tasks, small_table
 from jobloom.sources import folders
-from jobloom.sources.tables import BYTES_PER_BATCH, file_stream
+from jobloom.sources.tables import file_stream
 
 ship_with_tasks(__name__)
 
+# How many pieces of one file a task writes. It decides how the work is shared, not what is written.
+PIECES_PER_TASK = 50_000
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -33,48 +42,106 @@ def _as_text(files: DataFrame) -> DataFrame:
     )
 
 
+def _arrow_uri(spark: SparkSession, path: str) -> str:
+    return re.sub("^s3[an]:", "s3:", quote(folders.absolute_path(spark, path), safe="/:@"))
+
+
 def read_files(spark: SparkSession, *paths: str, with_empty: bool = True) -> DataFrame:
     """One row for each named file and for each file directly inside a named folder.
 
-    A scan passes over empty files. `with_empty` adds them from the listing that Spark made for it.
+    A file of over 2 GB does not fit a row and fails the job.
     """
-    scan = spark.read.format("binaryFile").load(list(paths))
-    files = _as_text(scan)
-    if not with_empty:
-        return files
-    listing = small_table(spark, [[unquote(uri.rpartition("/")[2])] for uri in scan.inputFiles()], "file_name string")
-    empty = listing.join(files, "file_name", "left_anti").withColumn("body", F.lit(""))
-    return files.unionByName(empty, allowMissingColumns=True)
+    files = _as_text(spark.read.format("binaryFile").load(list(paths)))
+    return files.unionByName(empty_files(spark, *paths)) if with_empty else files
+
+
+def empty_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The rows of `read_files` for files of no bytes. Each path is listed by a task, which returns only those."""
+    schema = pa.schema({"file_name": pa.string(), "body": pa.string(), "arrived_at": pa.timestamp("us", "UTC")})
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (uri,) in _rows(batches):
+            system, path = FileSystem.from_uri(uri)
+            named = system.get_file_info(path)
+            entries = system.get_file_info(FileSelector(path)) if named.type == FileType.Directory else [named]
+            empty = [entry for entry in entries if entry.size == 0 and not entry.base_name.startswith((".", "_"))]
+            found = [{"file_name": entry.base_name, "body": "", "arrived_at": entry.mtime} for entry in empty]
+            yield pa.RecordBatch.from_pylist(found, schema)
+
+    uris = small_table(spark, [[_arrow_uri(spark, path)] for path in paths], "uri string")
+    return uris.mapInArrow(find, "file_name string, body string, arrived_at timestamp")
 
 
-def stream_files(spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
-    """The non-empty files of a folder as a stream, oldest first."""
+def stream_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The non-empty files of a folder as a stream, in which each trigger brings all that are new."""
     folders.make_folder(spark, folder)
-    return _as_text(file_stream(spark, bytes_per_batch).format("binaryFile").schema(_BINARY_FILE).load(folder))
+    return _as_text(file_stream(spark, None).format("binaryFile").schema(_BINARY_FILE).load(folder))
 
 
 def write_files(files: DataFrame, folder: str) -> int:
-    """Have the executors write each `body` to `folder` under its `file_name`; returns how many.
+    """Have the executors write each `body` to `folder` under its `file_name`; returns how many."""
+    return write_pieces(files.withColumns({"position": F.lit(0), "is_last": F.lit(True)}), folder)
 
-    Each file appears whole, by a rename, so a retried task or a rerun replaces it and no reader sees
-    a part of it. Spark's writers cannot choose file names, so tasks use Arrow's file systems: local
-    and mounted folders, HDFS, S3, Google Cloud Storage and Azure.
+
+def write_pieces(pieces: DataFrame, folder: str, pieces_per_task: int = PIECES_PER_TASK) -> int:
+    """Write files of any size from `file_name, position, body, is_last` pieces, which count from 0.
+
+    Tasks write stretches of pieces side by side, and the stretches of a long file are then streamed into
+    one, so no file is ever held in memory. Each file appears whole, by a rename: a retried task or a
+    rerun replaces it, and no reader sees a part of it. Returns the number of files.
     """
-    spark = files.sparkSession
-    folders.make_folder(spark, folder)
-    uri = re.sub("^s3[an]:", "s3:", quote(folders.absolute_path(spark, folder), safe="/:@"))
+    spark, work = pieces.sparkSession, f".writing-{uuid.uuid4().hex}"
+    uri = _arrow_uri(spark, folder)
+
+    def write_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(uri)
+        written = []
+        for (name, stretch), own in groupby(_rows(batches), itemgetter(0, 1)):
+            if "/" in name or not name.strip("."):
+                raise ValueError(f"not a plain file name: {name!r}")
+            hidden = f"{root}/{work}/{uuid.uuid4().hex}"
+            with system.open_output_stream(hidden, compression=None, buffer_size=1 << 16) as stream:
+                for *_, body, is_last in own:
+                    stream.write(body)
+            whole = stretch == 0 and is_last
+            if whole:
+                system.move(hidden, f"{root}/{name}")
+            written.append({"file_name": name, "stretch": stretch, "path": "" if whole else hidden})
+        if written:
+            yield pa.RecordBatch.from_pylist(written)
 
-    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def join_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            for name, body in zip(batch["file_name"].to_pylist(), batch["body"]):
-                if "/" in name or not name.strip("."):
-                    raise ValueError(f"not a plain file name: {name!r}")
-                hidden = f"{root}/.{uuid.uuid4().hex}"
+        files = 0
+        for name, stretches in groupby(_rows(batches), itemgetter(0)):
+            files += 1
+            if paths := [path for *_, path in stretches if path]:
+                hidden = f"{root}/{work}/{uuid.uuid4().hex}"
                 with system.open_output_stream(hidden, compression=None) as stream:
-                    stream.write(body.as_buffer())
+                    for path in paths:
+                        with system.open_input_stream(path, compression=None) as source:
+                            shutil.copyfileobj(source, stream, 1 << 22)
                 system.move(hidden, f"{root}/{name}")
-            yield pa.record_batch({"files": [len(batch)]})
+        yield pa.record_batch({"files": [files]})
+
+    counts = (
+        pieces.withColumn("stretch", F.floor(F.col("position") / pieces_per_task))
+        .repartition("file_name", "stretch")
+        .sortWithinPartitions("file_name", "position")
+        .select("file_name", "stretch", F.col("body").cast("binary"), "is_last")
+        .mapInArrow(write_stretches, "file_name string, stretch bigint, path string")
+        .repartition("file_name")
+        .sortWithinPartitions("file_name", "stretch")
+        .mapInArrow(join_stretches, "files bigint")
+    )
+    folders.make_folder(spark, f"{folder}/{work}")
+    try:
+        return counts.agg(F.sum("files")).first()[0] or 0
+    finally:
+        system, own_folder = folders.locate(spark, f"{folder}/{work}")
+        system.delete(own_folder, True)
+
 
-    written = files.select("file_name", "body").mapInArrow(write, "files bigint")
-    return written.agg(F.sum("files")).first()[0] or 0
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))

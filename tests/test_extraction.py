@@ -4,14 +4,15 @@ import json
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from jobloom.operators import extraction
 from jobloom.plans.scrape import scrape
 from jobloom.queries import inputs, stages
 from jobloom.queries.trial import RUN
 from jobloom.schemas import RAW_FIELDS
 from jobloom.session import small_table
 from jobloom.sources import envelopes
+from jobloom.sources.files import read_files, write_pieces
 from jobloom.sources.tables import DataFolder
 from tests import odd_tables
 from tests.helpers import assert_same_rows, records, values
@@ -96,23 +97,33 @@ def test_scrape_summary_is_read_back_from_the_files(spark, odd_dir, runs):
     assert_same_rows(stages.scrape_stored_pages(spark, odd_dir), run_summaries(runs))
 
 
-def test_an_oversized_run_continues_in_further_files(spark, odd_dir, runs):
-    searches = extraction.run_searches(DataFolder(spark, odd_dir).result_pages)
-    files = envelopes.render_envelopes(searches, inputs.assemble_postings(spark, odd_dir), RUN.at, postings_per_file=2)
-    parsed = envelopes.parse_envelopes(spark.createDataFrame(files.toArrow()))
+def test_a_long_run_is_one_file_and_a_shorter_rerun_leaves_nothing_stale(spark, tmp_path):
+    run = small_table(
+        spark, [("indeed", "r1", "q", None)], "source string, run_id string, query string, location string"
+    )
+    fields = dict.fromkeys(RAW_FIELDS, F.lit("indeed")) | {"run_id": F.lit("r1"), "title": F.expr("'é ' || run_pos")}
+    for size in (60_000, 10):
+        postings = spark.range(size).toDF("run_pos").withColumns(fields).repartition(4)
+        assert write_pieces(envelopes.render_envelopes(run, postings, RUN.at), str(tmp_path)) == 1
+        assert [path.name for path in tmp_path.iterdir()] == ["indeed_r1.json"]
+        written = json.loads((tmp_path / "indeed_r1.json").read_text("utf-8"))
+        assert [posting["title"] for posting in written["jobs"]] == [f"é {number}" for number in range(size)]
+        summary = envelopes.summarise_runs(envelopes.parse_envelopes(read_files(spark, str(tmp_path))))
+        assert values(summary, "location", "total_jobs", "last_title") == [(None, size, f"é {size - 1}")]
 
-    postings = records(envelopes.postings_of(parsed).orderBy("file_name", "file_pos"))
 
-    assert max(posting["file_pos"] for posting in postings) == 1
-    in_order = [posting for run in sorted(runs) for posting in runs[run]]
-    assert [{name: posting[name] for name in RAW_FIELDS} for posting in postings] == in_order
-    assert_same_rows(envelopes.summarise_runs(parsed), run_summaries(runs))
+def test_a_file_that_cannot_be_read_back_is_an_error(spark):
+    # A made-up file that is cut off.
+    files = small_table(spark, [("cut.json", '{"jobs": [')], "file_name string, body string")
+    with pytest.raises(Exception, match="cannot read back cut.json"):
+        records(envelopes.summarise_runs(envelopes.parse_envelopes(files)))
 
 
 def test_awkward_runs_get_distinct_visible_names(spark, odd_dir):
     awkward = [("a_b", "c"), ("a", "b_c"), ("", "1"), ("../up", "1"), ("a", "x/y"), ("a", "z" * 300)]
     schema = "source string, run_id string, query string, location string"
     runs = small_table(spark, [(*run, "", "") for run in awkward], schema)
-    names = values(envelopes.render_envelopes(runs, inputs.assemble_postings(spark, odd_dir), RUN.at), "file_name")
+    no_postings = inputs.assemble_postings(spark, odd_dir).limit(0)
+    names = values(envelopes.render_envelopes(runs, no_postings, RUN.at), "file_name")
     assert len(set(names)) == len(awkward)
     assert all(name[0].isalnum() and "/" not in name and len(name) < 255 for name in names)
