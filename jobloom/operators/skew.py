@@ -17,17 +17,20 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def salt(spark: SparkSession, *spread_by: str) -> Column:
+    """A number that spreads the rows of one key over all tasks. It is a hash, so a retried task gets the same."""
+    return F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS_PER_TASK * shuffle_width(spark)))
+
+
 def salted_lookup(
     rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join `rows` to a `table` that has one row per key, spreading each key over all tasks.
 
-    Rows are salted by a hash of `spread_by`, so a retried task makes the same choice. A table row
-    is copied only for the salts that its key really has, which leaves rare keys unreplicated.
-    `rows` is read twice and should be cheap to read.
+    Rows are salted by `spread_by`. A table row is copied only for the salts that its key really has,
+    which leaves rare keys unreplicated. `rows` is read twice and should be cheap to read.
     """
-    salts = _SALTS_PER_TASK * shuffle_width(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
+    salted = rows.withColumn("_salt", salt(rows.sparkSession, *spread_by))
     copies = salted.select(*key, "_salt").distinct().join(table, list(key))
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 

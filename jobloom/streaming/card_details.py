@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.dates import SECONDS_PER_DAY, period_number
 from jobloom.operators.extraction import job_cards, parse_detail_pages, parse_result_pages
+from jobloom.operators.skew import salt
 from jobloom.schemas import texts
 from jobloom.sources import folders
 from jobloom.streaming.live_table import PERIOD, LiveTable, periods_in, write_periods
@@ -63,15 +64,23 @@ def _card_periods(seconds: int) -> Column:
 
 
 def _matched(cards: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The hour is part of the join key, which spreads a promoted URL and keeps far-off fetches apart."""
-    slot = F.struct(PERIOD, "source", "job_url", "hour")
-    shown = cards.withColumn("hour", period_number("fetched_at", MATCH_SECONDS)).select(
-        slot.alias("card_slot"), F.unix_micros("fetched_at").alias("shown_at"), PERIOD, "page_id", "card_no", "job_url"
+    """Join by URL and hour, which keeps far-off fetches apart, and by a salt, which spreads a promoted URL.
+
+    A fetch is copied only for the salts that its cards have. Cards without a URL go around the join.
+    """
+    slot = F.struct(PERIOD, "source", "job_url", "hour").alias("slot")
+    shown = (
+        cards.where(F.col("job_url") != "")
+        .withColumn("hour", period_number("fetched_at", MATCH_SECONDS))
+        .withColumn("card_slot", F.struct(slot, salt(cards.sparkSession, "page_id").alias("salt")))
+        .select("card_slot", F.unix_micros("fetched_at").alias("shown_at"), PERIOD, "page_id", "card_no", "job_url")
     )
     opened = (
         fetches.dropDuplicates([PERIOD, "fetch_id"])
         .withColumn("hour", _card_periods(MATCH_SECONDS))
-        .select(slot.alias("fetch_slot"), F.unix_micros("fetched_at").alias("opened_at"), "fetch_id", "description")
+        .select(slot, F.unix_micros("fetched_at").alias("opened_at"), "fetch_id", "description")
     )
+    copies = shown.select(F.col("card_slot").alias("fetch_slot"), "card_slot.slot").distinct().join(opened, "slot")
     in_time = (F.col("opened_at") - F.col("shown_at")).between(0, MATCH_SECONDS * 1_000_000)
-    return shown.join(opened, (F.col("card_slot") == F.col("fetch_slot")) & in_time, "left")
+    linked = shown.join(copies, (F.col("card_slot") == F.col("fetch_slot")) & in_time, "left")
+    return linked.unionByName(cards.where(F.col("job_url") == ""), allowMissingColumns=True)
