@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.text import has_text, plain_words
+from jobloom.ids import DEFAULT_IDS, JobIdFormat
 from jobloom.operators.cleaning import identify
 from jobloom.operators.components import connected_components
 from jobloom.operators.skew import salted_lookup, shuffle_width
@@ -21,13 +22,13 @@ SHORTEST_FUZZY_KEY = 8
 _LONGEST_PATTERN = 64
 
 
-def posting_families(raw: DataFrame) -> DataFrame:
+def posting_families(raw: DataFrame, ids: JobIdFormat = DEFAULT_IDS) -> DataFrame:
     """Follow a vacancy through retitling and reposting: job ids connected by shared listing URLs.
 
     One row per job with its family's smallest id and its number of jobs. The jobs of a URL are linked
     to the smallest of them, never to each other, so a URL with a million jobs costs a million links.
     """
-    listings = stage(identify(raw).select(F.col("job_id").alias("node"), "job_url").distinct(), "listings")
+    listings = stage(identify(raw, ids).select(F.col("job_id").alias("node"), "job_url").distinct(), "listings")
     linking = listings.where(has_text("job_url"))
     shared = linking.groupBy("job_url").agg(F.min("node").alias("first"), F.count("*").alias("jobs")).where("jobs > 1")
     relatives = connected_components(salted_lookup(linking, shared, ["job_url"], ["node"]).select("node", "first"))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from jobloom.functions.dates import days_ago, parse_date, parse_time, utc_date
 from jobloom.functions.matching import all_labels
 from jobloom.functions.text import has_text, tidy
-from jobloom.operators.cleaning import IDENTITY_FIELDS, JobIdFormat, first_sightings, identify, level_text, with_salary
+from jobloom.ids import IDENTITY_FIELDS, JobIdFormat
+from jobloom.operators.cleaning import first_sightings, identify, level_text, with_salary
 from jobloom.rules import DEFAULT_RULES, Rule, RuleBook
 from jobloom.schemas import INPUT_ORDER
 from jobloom.session import small_table

@@ -7,13 +7,14 @@ import logging
 import os
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.functions.boards import BOARDS
-from jobloom.operators.cleaning import DEFAULT_IDS, JobIdFormat
+from jobloom.ids import DEFAULT_IDS, JobIdFormat
 from jobloom.plans import upkeep
-from jobloom.plans.etl import Etl
+from jobloom.plans.etl import Etl, vet_snapshots
 from jobloom.plans.scrape import Search
 from jobloom.plans.stages import STAGES, run_stages
 from jobloom.plans.workspace import Workspace
@@ -21,15 +22,16 @@ from jobloom.queries.catalog import all_queries
 from jobloom.rules import DEFAULT_RULES, RuleBook
 from jobloom.schemas import JOBS
 from jobloom.session import start_session
-from jobloom.sources.files import read_files, stream_files
-from jobloom.sources.snapshots import read_snapshots
-from jobloom.sources.tables import DataFolder
-from jobloom.streaming.ingest import start_ingest
+from jobloom.sources.envelopes import parse_envelopes, postings_of
+from jobloom.sources.files import read_files
+from jobloom.sources.snapshots import SnapshotFiles
+from jobloom.sources.tables import BYTES_PER_BATCH, DataFolder
+from jobloom.streaming.ingest import start_folder_ingest
 from jobloom.warehouse.bucketed import BucketedWarehouse
 from jobloom.warehouse.jdbc import JdbcWarehouse
 from jobloom.warehouse.loading import Run
 from jobloom.warehouse.parquet import ParquetWarehouse
-from jobloom.warehouse.views import publish_views, run_sql
+from jobloom.warehouse.views import publish_to_catalog, publish_views, run_sql
 
 # Credentials come from the environment, where other users of the machine cannot read them.
 CREDENTIAL_VARIABLES = {"user": "JOBLOOM_DB_USER", "password": "JOBLOOM_DB_PASSWORD"}
@@ -51,7 +53,7 @@ def _etl(spark: SparkSession, options: argparse.Namespace, may_be_new: bool = Tr
         raise FileNotFoundError(f"there is no warehouse for workspace {options.workspace}")
     warehouse.set_up()
     rules = RuleBook.from_table(spark.read.parquet(options.rules)) if options.rules else DEFAULT_RULES
-    return Etl(warehouse, workspace, rules, JobIdFormat(options.id_digits))
+    return Etl(warehouse, workspace, rules, JobIdFormat(options.id_digits) if options.id_digits else None)
 
 
 def _run(options: argparse.Namespace) -> Run:
@@ -73,13 +75,19 @@ def load_json(spark: SparkSession, options: argparse.Namespace) -> Results:
 
 def load_csv(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Load cleaned CSV snapshots without cleaning them again."""
-    return {"runs": _etl(spark, options).load_snapshots(read_snapshots(spark, *options.paths), _run(options))}
+    return {"runs": _etl(spark, options).load_snapshots(SnapshotFiles.read(spark, *options.paths), _run(options))}
+
+
+def vet_csv(spark: SparkSession, options: argparse.Namespace) -> Results:
+    """Check CSV snapshots from other collectors, and gather the usable records in one snapshot."""
+    etl = _etl(spark, options)
+    ids = etl.ids or etl.warehouse.id_format() or DEFAULT_IDS
+    return {"files": vet_snapshots(SnapshotFiles.read(spark, *options.paths), etl.workspace, _run(options), ids)}
 
 
 def ingest(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Load the raw files that have arrived since the last ingest."""
-    etl = _etl(spark, options)
-    start_ingest(stream_files(spark, etl.workspace.raw), etl, options.every).awaitTermination()
+    start_folder_ingest(_etl(spark, options), options.every, bytes_per_batch=options.batch_bytes).awaitTermination()
     return {}
 
 
@@ -100,9 +108,30 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> Results:
     return {}
 
 
+def migrate_ids(spark: SparkSession, options: argparse.Namespace) -> Results:
+    """Give the stored jobs ids of another length, which later loads then use."""
+    etl = _etl(spark, options, may_be_new=False)
+    mapping = upkeep.migrate_job_ids(etl.warehouse, JobIdFormat(options.digits), etl.workspace, _run(options))
+    return {"jobs": mapping.groupBy("status").count()}
+
+
+def archive(spark: SparkSession, options: argparse.Namespace) -> Results:
+    """Move the jobs that no raw file has shown since a day to the workspace's archive."""
+    etl = _etl(spark, options, may_be_new=False)
+    postings = postings_of(parse_envelopes(read_files(spark, etl.workspace.raw, with_empty=False)))
+    cutoff = datetime.combine(options.day, time(), timezone.utc)
+    dated = upkeep.archive_old_jobs(etl.warehouse, ParquetWarehouse(spark, etl.workspace.archive), postings, cutoff)
+    return {"archived": dated.where(dated.last_seen < cutoff)}
+
+
 def publish(spark: SparkSession, options: argparse.Namespace) -> Results:
-    """Store the five views as tables, for dashboards that connect to the warehouse directly."""
-    return publish_views(_etl(spark, options, may_be_new=False).warehouse)
+    """Publish the five views for dashboards: live in a catalog, or else stored as tables of the warehouse."""
+    warehouse = _etl(spark, options, may_be_new=False).warehouse
+    if not options.to_catalog:
+        return publish_views(warehouse)
+    return {
+        name: spark.table(f"{options.to_catalog}.{name}") for name in publish_to_catalog(warehouse, options.to_catalog)
+    }
 
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> Results:
@@ -127,7 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     storage.add_argument("--jdbc-url", help="keep the warehouse in this relational database")
     storage.add_argument("--database", help="keep the warehouse as bucketed tables of this catalog database")
     place.add_argument("--buckets", type=int, default=256, help="buckets of those tables")
-    place.add_argument("--id-digits", type=int, default=DEFAULT_IDS.digits, help="length of this warehouse's job ids")
+    place.add_argument("--id-digits", type=int, help="length of a new warehouse's job ids; it remembers this")
     place.add_argument("--rules", help="Parquet table of matching rules to use instead of the defaults")
     place.add_argument("--run-id", help="name of the load; repeat it to finish one that was interrupted")
 
@@ -149,11 +178,18 @@ def _parser() -> argparse.ArgumentParser:
     stages.add_argument("--raw-file", help="have the etl stage load this file instead of the raw folder")
     command(load_json).add_argument("paths", nargs="+")
     command(load_csv).add_argument("paths", nargs="+")
-    command(ingest).add_argument("--every", help="keep running and look this often, such as '5 minutes'")
+    command(vet_csv).add_argument("paths", nargs="+")
+    arrivals = command(ingest)
+    arrivals.add_argument("--every", help="keep running and look this often, such as '5 minutes'")
+    arrivals.add_argument(
+        "--batch-bytes", type=int, default=BYTES_PER_BATCH, help="load a backlog in runs of this size"
+    )
     command(retag)
     command(check)
     command(compact)
-    command(publish)
+    command(migrate_ids).add_argument("digits", type=int)
+    command(archive).add_argument("day", type=date.fromisoformat)
+    command(publish).add_argument("--to-catalog", metavar="DATABASE", help="define live views in this catalog database")
     statement = command(sql)
     statement.add_argument("statement")
     statement.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))

@@ -7,38 +7,17 @@ shuffles once, to find each job's first sighting.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions import matching, salary
-from jobloom.functions.dates import format_time
+from jobloom.functions.dates import format_time, parse_time
 from jobloom.functions.text import has_text, or_empty, role_key, tidy, title_case
+from jobloom.ids import DEFAULT_IDS, JobIdFormat
 from jobloom.rules import DEFAULT_RULES, NO_LEVEL, RuleBook
 from jobloom.schemas import CLEANED_TYPES, INPUT_ORDER, RAW_FIELDS
 
-IDENTITY_FIELDS = ("source", "title", "company", "location")
-
-
-@dataclass(frozen=True)
-class JobIdFormat:
-    """How a job's id is made from the MD5 of its tidied identity fields.
-
-    The default gives the ids of existing warehouses. Its 48 bits make a first collision likely at
-    about 20 million jobs, so a new warehouse that will outgrow that should use 20 digits.
-    """
-
-    digits: int = 12
-    separator: str = ""
-
-    def column(self) -> Column:
-        identity = F.concat_ws(self.separator, *map(or_empty, IDENTITY_FIELDS))
-        return F.substring(F.md5(identity), 1, self.digits)
-
-
-DEFAULT_IDS = JobIdFormat()
-
 
 def with_absent_fields(postings: DataFrame) -> DataFrame:
     """Add the raw columns that a collector does not deliver at all: '', or now for the time."""
@@ -69,6 +48,11 @@ def identify(postings: DataFrame, ids: JobIdFormat = DEFAULT_IDS) -> DataFrame:
     return tidy_text(drop_blank_titles(postings)).withColumn("job_id", ids.column())
 
 
+def sightings(raw: DataFrame, ids: JobIdFormat = DEFAULT_IDS) -> DataFrame:
+    """Titled postings with their `job_id` and `seen_at`, which is null for an unreadable time."""
+    return identify(raw, ids).withColumn("seen_at", parse_time("scraped_at"))
+
+
 def first_sightings(postings: DataFrame, order: Sequence[str] = INPUT_ORDER) -> DataFrame:
     """Keep each `job_id`'s first row in `order`, and count all its rows in `copies`.
 

@@ -1,10 +1,25 @@
-"""Top-k reports."""
+"""Ordered and top-k reports."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.operators.skew import with_offsets
+from jobloom.scratch import stage
+
+
+def largest_first(rows: DataFrame, measure: str) -> DataFrame:
+    """All rows by falling `measure`. The other columns break ties, which also spreads them over tasks."""
+    return rows.orderBy(F.desc(measure), *rows.drop(measure).columns)
+
+
+def with_positions(rows: DataFrame, group: str) -> DataFrame:
+    """Add `position`, which counts each `group`'s rows from 1 in their present order, without gathering them."""
+    marked = stage(rows.withColumns({"_mark": F.monotonically_increasing_id(), "_one": F.lit(1)}), "ordered_rows")
+    placed = with_offsets(marked, [group], F.shiftright("_mark", 20), ["_mark"], "_one")
+    return placed.select(*rows.columns, (F.col("offset") + 1).alias("position"))
+
 
 def top(rows: DataFrame, limit: int, measure: str, name: str) -> DataFrame:
     """The rows with the highest `measure`, ties to the smaller `name`. Each task keeps `limit` rows."""

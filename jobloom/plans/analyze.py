@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jobloom.analytics import dashboard, market, salaries, skills
 from jobloom.operators.links import skills_per_job
-from jobloom.operators.ranking import top
+from jobloom.operators.ranking import largest_first, top
 from jobloom.plans.workspace import Workspace
 from jobloom.scratch import save, stage_on_demand
 from jobloom.session import in_parallel, small_table
@@ -60,9 +60,9 @@ class Reports:
         return {
             "jobs_clean": lambda: dashboard.flat_table(jobs, self._sets(), newest_first=True),
             "skills_frequency": lambda: top(self._demand(), 50, "job_count", "skill_name"),
-            "skill_cooccurrence": lambda: _largest_first(self._pairs(leading=20), "co_count"),
-            "salary_bands": lambda: _largest_first(self._cells(), "median_salary"),
-            "location_heatmap": lambda: _largest_first(market.city_summary(jobs), "job_count"),
+            "skill_cooccurrence": lambda: largest_first(self._pairs(leading=20), "co_count"),
+            "salary_bands": lambda: largest_first(self._cells(), "median_salary"),
+            "location_heatmap": lambda: largest_first(market.city_summary(jobs), "job_count"),
             "jobs_over_time": lambda: market.weekly_postings(jobs).orderBy(by_week),
             "top_companies": lambda: market.top_companies(jobs, limit=30),
             "overview_kpis": lambda: dashboard.overview(jobs),
@@ -75,10 +75,6 @@ class Reports:
         return skills.pairs_in_sets(self._sets(), self._counts(), leading)
 
 
-def _largest_first(rows: DataFrame, measure: str) -> DataFrame:
-    return rows.orderBy(F.desc(measure), *rows.drop(measure).columns)
-
-
 def export(spark: SparkSession, extracts: Extracts, folder: str) -> DataFrame:
     """Write or replace the extracts side by side, and read each back as a check.
 

@@ -7,12 +7,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.ids import DEFAULT_IDS, JobIdFormat
+from jobloom.operators.cleaning import sightings
 from jobloom.operators.constraints import warehouse_violations
 from jobloom.operators.deltas import link_changes
+from jobloom.plans.workspace import Workspace
 from jobloom.rules import RuleBook
 from jobloom.schemas import JOB_SKILLS, JOBS, SKILLS, WAREHOUSE_TABLES
 from jobloom.scratch import stage
 from jobloom.warehouse.base import Warehouse
+from jobloom.warehouse.loading import Run, finish_interrupted_loads
+
+# The reports that a migration leaves in the workspace.
+ID_MAP, KEPT_IDS = "id_map", "kept_ids"
 
 
 def check_constraints(warehouse: Warehouse) -> DataFrame:
@@ -49,3 +56,60 @@ def retag(warehouse: Warehouse, jobs: DataFrame, rules: RuleBook, at: datetime)
     unseen = linked.join(warehouse.read(SKILLS), "skill_name", "left_anti")
     warehouse.append(SKILLS, unseen.withColumns({"category": F.lit(None).cast("string"), "created_at": F.lit(at)}))
     return changes
+
+
+def migrate_job_ids(warehouse: Warehouse, ids: JobIdFormat, workspace: Workspace, run: Run) -> DataFrame:
+    """Give the stored jobs and their links ids of another format, which all later loads then use.
+
+    A job is 'migrated' if its fields give its present id and no stored job has its new one; any other
+    is 'kept' as it is. Returns `old_job_id, job_id, status` for every job, and leaves that map and the kept
+    jobs as reports. An interrupted migration blocks loads until it is run again; a second run changes no id.
+    """
+    finish_interrupted_loads(warehouse)
+    jobs, present = warehouse.read(JOBS), warehouse.id_format() or DEFAULT_IDS
+    proposed = jobs.select(
+        F.col("job_id").alias("old_job_id"),
+        ids.column().alias("job_id"),
+        (present.column() == F.col("job_id")).alias("sound"),
+    )
+    moves = F.col("sound") & F.isnull("taken")
+    mapping = proposed.join(jobs.select("job_id", F.lit(True).alias("taken")), "job_id", "left").select(
+        "old_job_id",
+        F.when(moves, F.col("job_id")).otherwise(F.col("old_job_id")).alias("job_id"),
+        F.when(moves, "migrated").otherwise("kept").alias("status"),
+    )
+    mapping = stage(mapping, "id_map")
+    workspace.write_report(ID_MAP, run.run_id, mapping)
+    workspace.write_report(KEPT_IDS, run.run_id, mapping.where(F.col("status") == "kept").select("job_id"))
+    new_ids = mapping.select(F.col("old_job_id").alias("job_id"), F.col("job_id").alias("new_id"))
+    with warehouse.changing_ids(ids):
+        # The jobs go last, so that a repeated attempt finds the same map.
+        for table in (JOB_SKILLS, JOBS):
+            renamed = warehouse.read(table).join(new_ids, "job_id", "left")
+            warehouse.replace(table, renamed.withColumn("job_id", F.coalesce("new_id", "job_id")))
+    return mapping
+
+
+def archive_old_jobs(warehouse: Warehouse, archive: Warehouse, postings: DataFrame, cutoff: datetime) -> DataFrame:
+    """Move the jobs that were last seen before `cutoff`, with their links, to the two tables of `archive`.
+
+    A job is seen when it is scraped and whenever one of the raw `postings` shows it; one that was never
+    dated stays. Returns every job's `last_seen`. Rows are archived before they are removed, and never
+    twice, so an interrupted call is finished by repeating it.
+    """
+    finish_interrupted_loads(warehouse)
+    tables = (JOB_SKILLS, JOBS)
+    archive.set_up(tables)
+    stored = warehouse.read(JOBS).select("job_id", F.col("scraped_at").alias("seen_at"), F.lit(True).alias("stored"))
+    seen = sightings(postings, warehouse.id_format() or DEFAULT_IDS).select("job_id", "seen_at", F.lit(False))
+    latest = stored.union(seen).groupBy("job_id").agg(
+        F.max("seen_at").alias("last_seen"), F.bool_or("stored").alias("stored")
+    )
+    dated = stage(latest.where("stored").drop("stored"), "last_seen")
+    old = dated.where(F.col("last_seen") < F.lit(cutoff))
+    if not old.isEmpty():
+        for table in tables:
+            archive.insert_missing(table, warehouse.read(table).join(old, "job_id", "left_semi"))
+        for table in tables:
+            warehouse.replace(table, warehouse.read(table).join(old, "job_id", "left_anti"))
+    return dated

@@ -49,9 +49,18 @@ class Workspace:
         """Which raw files the continuous ingest has loaded."""
         return f"{self.root}/ingest_progress"
 
+    @property
+    def archive(self) -> str:
+        """The jobs that are no longer advertised, and their links."""
+        return f"{self.root}/archive"
+
+    def reports(self, kind: str) -> str:
+        """A Parquet report with the findings of all runs."""
+        return f"{self.root}/reports/{kind}"
+
     def report(self, kind: str, run_id: str) -> str:
-        """A run's part of a Parquet report. Read the parent folder for the findings of all runs."""
-        return f"{self.root}/reports/{kind}/run_id={quote(run_id, safe='')}"
+        """A run's part of a report."""
+        return f"{self.reports(kind)}/run_id={quote(run_id, safe='')}"
 
     def write_report(self, kind: str, run_id: str, findings: DataFrame) -> None:
         findings.write.parquet(self.report(kind, run_id), mode="overwrite")

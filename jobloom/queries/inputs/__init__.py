@@ -27,7 +27,7 @@ def audit_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every CSV snapshot, typed, with its skills list decoded."""
-    records = snapshots.parse_snapshots(DataFolder(spark, data_dir).snapshot_files)
+    records = snapshots.SnapshotFiles.parse(DataFolder(spark, data_dir).snapshot_files).records()
     return records.drop("file_pos").withColumn("skills", listed("skills"))
 
 

@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime, timezone
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.analytics import market
+from jobloom.ids import JobIdFormat
 from jobloom.operators import constraints, deltas
 from jobloom.operators.cleaning import clean_postings
+from jobloom.operators.links import with_linked_skills
 from jobloom.plans import upkeep
 from jobloom.queries.trial import RUN, clone_of_warehouse, new_workspace
 from jobloom.schemas import INPUT_ORDER, SCRAPE_RUNS
 from jobloom.scratch import stage, staged
 from jobloom.sources.tables import DataFolder, spread
 from jobloom.warehouse import views
+from jobloom.warehouse.base import Warehouse
 from jobloom.warehouse.parquet import ParquetWarehouse
 
 # The example statement of `run_sql`: sizeable employers that are hiring in a city.
@@ -31,6 +35,8 @@ EMPLOYERS_IN_CITY = """
 """
 EXAMPLE_PARAMETERS = {"city": "Bengaluru", "min_roles": 3}
 
+ARCHIVE_CUTOFF = datetime(2025, 1, 1, tzinfo=timezone.utc)
+
 
 def _cleaned(data: DataFolder) -> DataFrame:
     return clean_postings(data.raw_postings, data.rules)
@@ -97,6 +103,31 @@ def retag_stored_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.retag(clone, spread(data.jobs), data.rules, RUN.at)
 
 
+def migrate_job_ids(spark: SparkSession, data_dir: str, digits: int = 20) -> DataFrame:
+    """Give a copy of the warehouse longer job ids; returns every job's old and new id, and its links."""
+    data = DataFolder(spark, data_dir)
+    workspace = new_workspace(data)
+    clone = clone_of_warehouse(data, workspace)
+    mapping = upkeep.migrate_job_ids(clone, JobIdFormat(digits), workspace, RUN)
+    return mapping.join(_link_counts(clone), "job_id").select("old_job_id", "job_id", "status", "link_count")
+
+
+def archive_old_jobs(spark: SparkSession, data_dir: str, cutoff: datetime = ARCHIVE_CUTOFF) -> DataFrame:
+    """Move the jobs last seen before the cutoff from a copy of the warehouse to an archive; returns where each lies."""
+    data = DataFolder(spark, data_dir)
+    workspace = new_workspace(data)
+    clone, archive = clone_of_warehouse(data, workspace), ParquetWarehouse(spark, workspace.archive)
+    dated = upkeep.archive_old_jobs(clone, archive, data.raw_postings, cutoff)
+    live = _link_counts(clone).withColumn("status", F.lit("live"))
+    placed = live.unionByName(_link_counts(archive).withColumn("status", F.lit("archived")))
+    return placed.join(dated, "job_id").select("job_id", "status", "last_seen", "link_count")
+
+
+def _link_counts(warehouse: Warehouse) -> DataFrame:
+    linked = with_linked_skills(warehouse.read(JOBS), warehouse.read(JOB_SKILLS))
+    return linked.select("job_id", F.size("skills").cast("bigint").alias("link_count"))
+
+
 def run_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which scheduled searches still find new jobs, week by week."""
     return market.run_yield(DataFolder(spark, data_dir).scrape_runs)

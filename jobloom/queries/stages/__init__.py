@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from contextlib import suppress
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from jobloom.functions.numbers import or_zero
 from jobloom.functions.text import listed
 from jobloom.operators.cleaning import clean_postings
+from jobloom.operators.ranking import with_positions
 from jobloom.plans.analyze import Reports, analyze, export
-from jobloom.plans.etl import Etl
+from jobloom.plans.etl import Etl, vet_snapshots
 from jobloom.plans.scrape import scrape
 from jobloom.plans.stages import run_stages
 from jobloom.queries.trial import RUN, all_jobs, clone_of_warehouse, etl_on_clone, inserted_jobs, new_workspace
@@ -23,13 +24,13 @@ from jobloom.session import in_parallel, small_table
 from jobloom.sources.csv_files import csv_reader
 from jobloom.sources.envelopes import parse_envelopes, summarise_runs
 from jobloom.sources.files import read_files
-from jobloom.sources.snapshots import parse_snapshots, read_snapshots, write_snapshot
-from jobloom.sources.tables import DataFolder
+from jobloom.sources.snapshots import SnapshotFiles, read_snapshots, write_snapshot
+from jobloom.sources.tables import BYTES_PER_BATCH, DataFolder
 from jobloom.streaming.ingest import start_ingest
 from jobloom.warehouse.jdbc import JdbcWarehouse, embedded_warehouse
 from jobloom.warehouse.loading import finish_interrupted_loads
 from jobloom.warehouse.parquet import ParquetWarehouse
-from jobloom.warehouse.views import define_views
+from jobloom.warehouse.views import DASHBOARD_TABLES, define_views, publish_to_catalog
 
 
 def scrape_stored_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,14 +78,21 @@ def load_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     workspace = new_workspace(data)
     warehouse = clone_of_warehouse(data, workspace)
-    Etl(warehouse, workspace).load_snapshots(parse_snapshots(data.snapshot_files), RUN)
+    Etl(warehouse, workspace).load_snapshots(SnapshotFiles.parse(data.snapshot_files), RUN)
     return inserted_jobs(warehouse)
 
 
-def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def vet_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report on each of `snapshot_files`, whatever its columns; set unusable ones aside and pass the rest on."""
+    data = DataFolder(spark, data_dir)
+    return vet_snapshots(SnapshotFiles.parse(data.snapshot_files), new_workspace(data), RUN)
+
+
+def incremental_ingest(spark: SparkSession, data_dir: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Replay `raw_files` through the continuous ingest in order of arrival; returns the inserted jobs.
 
-    The ingest is stopped after the earlier half of the files and started again for the rest.
+    The ingest is stopped after the earlier half of the files and started again for the rest. It loads
+    them in batches of about `bytes_per_batch`.
     """
     data = DataFolder(spark, data_dir)
     etl = etl_on_clone(data)
@@ -94,7 +102,8 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = arrival <= F.lit(archive.agg(F.percentile_approx(arrival, 0.5)).first()[0])
     for delivery in (earlier, ~earlier):
         archive.where(delivery).write.parquet(inbox.location(RAW_FILES), mode="append")
-        start_ingest(inbox.stream(RAW_FILES, bytes_per_batch=None), etl, clock=lambda: RUN.at).awaitTermination()
+        arrivals = inbox.stream(RAW_FILES, bytes_per_batch=None)
+        start_ingest(arrivals, etl, clock=lambda: RUN.at, bytes_per_batch=bytes_per_batch).awaitTermination()
     return inserted_jobs(etl.warehouse).select(
         *("job_id", "source", "title", "company", "city", "job_url", "salary_min", "salary_max"),
         *("experience_level", "scraped_at", "skills"),
@@ -191,6 +200,31 @@ def export_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return export(spark, Reports(data.jobs, data.job_skills).extracts(), new_workspace(data).extracts)
 
 
+def publish_dashboard_sources(spark: SparkSession, data_dir: str, database: str = "dashboard") -> DataFrame:
+    """Publish the dashboard's tables, ordered views and extracts under fixed names; returns every view's rows.
+
+    They are read through the catalog's `database`, and numbered in the order in which each view gives them.
+    """
+    workspace = new_workspace(DataFolder(spark, data_dir))
+    warehouse = ParquetWarehouse(spark, workspace.warehouse)
+    warehouse.copy_from(ParquetWarehouse(spark, data_dir), DASHBOARD_TABLES)
+    common_names = dict.fromkeys(("jobs_posted", "open_roles"), "job_count")
+    common_names |= dict.fromkeys(("avg_salary_min", "avg_min_salary"), "avg_salary")
+    views = [
+        spark.table(f"{database}.{name}").withColumnsRenamed(common_names).withColumn("view_name", F.lit(name))
+        for name in publish_to_catalog(warehouse, database)
+    ]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), views)
+    extracts = Reports(warehouse.read(JOBS), warehouse.read(JOB_SKILLS)).extracts()
+    numbered, _ = in_parallel(
+        spark, partial(with_positions, stacked, "view_name"), partial(export, spark, extracts, workspace.extracts)
+    )
+    return numbered.select(
+        *("view_name", "position", "skill_name", "role", "experience_level", "city", "salary_currency", "week"),
+        *("source", "company", "job_count", "pct_of_jobs", "avg_salary", "avg_salary_max", "median_salary", "cities"),
+    )
+
+
 def analyze_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the five chart tables and the extracts; returns every plotted value and extract size."""
     data = DataFolder(spark, data_dir)

@@ -10,17 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.functions.dates import parse_time, utc_date, week_start
-from jobloom.operators.cleaning import identify, with_skills
+from jobloom.functions.dates import utc_date, week_start
+from jobloom.ids import DEFAULT_IDS, JobIdFormat
+from jobloom.operators.cleaning import sightings, with_skills
 from jobloom.rules import DEFAULT_RULES, RuleBook
 from jobloom.schemas import texts
-from jobloom.streaming.live_table import LiveTable
-from jobloom.streaming.runner import BatchId
-
-
-def sightings(raw: DataFrame) -> DataFrame:
-    """Titled postings with their `job_id` and `seen_at`, which is null for an unreadable time."""
-    return identify(raw).withColumn("seen_at", parse_time("scraped_at"))
+from jobloom.streaming.live_table import SwitchedTable
 
 
 def _with_batch_time(rows: DataFrame) -> DataFrame:
@@ -33,20 +28,20 @@ def _is_new() -> Column:
     return F.min("batch_time") == F.max("batch_time")
 
 
-class _RunningTotals(LiveTable):
+class _RunningTotals(SwitchedTable):
     """A small table of totals per `key`, into which each batch's changes are folded."""
 
     key: tuple[str, ...]
     folds: dict[str, str]
     output_mode = "update"
 
-    def update(self, changes: DataFrame, batch: BatchId) -> None:
-        totals = [F.call_function(fold, name).alias(name) for name, fold in self.folds.items()]
-
-        def merge(stored: DataFrame) -> DataFrame:
-            return stored.unionByName(changes).groupBy(*self.key).agg(*totals)
+    def __init__(self, spark: SparkSession, folder: str, ids: JobIdFormat = DEFAULT_IDS):
+        super().__init__(spark, folder)
+        self.ids = ids
 
-        self._merge_once(merge, changes, batch).write.parquet(self.result, mode="overwrite")
+    def successor(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        totals = [F.call_function(fold, name).alias(name) for name, fold in self.folds.items()]
+        return stored.unionByName(changes).groupBy(*self.key).agg(*totals)
 
 
 class WeeklyPostings(_RunningTotals):
@@ -58,7 +53,7 @@ class WeeklyPostings(_RunningTotals):
 
     def changes(self, raw: DataFrame) -> DataFrame:
         """A row for each job seen, and one with the group's running total of sightings."""
-        dated = sightings(raw).withColumns({"week": week_start("seen_at"), "role": F.col("search_query")})
+        dated = sightings(raw, self.ids).withColumns({"week": week_start("seen_at"), "role": F.col("search_query")})
         first_time = F.isnotnull("job_id") & F.col("is_new")
         return (
             _with_batch_time(dated)
@@ -78,12 +73,14 @@ class SkillDemand(_RunningTotals):
     key = ("skill_name",)
     folds = {"job_count": "sum", "first_seen": "min", "last_seen": "max"}
 
-    def __init__(self, spark: SparkSession, folder: str, rules: RuleBook = DEFAULT_RULES):
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, rules: RuleBook = DEFAULT_RULES, ids: JobIdFormat = DEFAULT_IDS
+    ):
+        super().__init__(spark, folder, ids)
         self.rules = rules
 
     def changes(self, raw: DataFrame) -> DataFrame:
-        mentions = with_skills(sightings(raw), self.rules).select(
+        mentions = with_skills(sightings(raw, self.ids), self.rules).select(
             "job_id", "seen_at", F.explode_outer("skills").alias("skill_name")
         )
         return (
@@ -98,7 +95,7 @@ class SkillDemand(_RunningTotals):
         )
 
 
-class JobsLastSevenDays(LiveTable):
+class JobsLastSevenDays(SwitchedTable):
     """For every day and board, the stored jobs scraped in the seven days that end on it."""
 
     types = {"as_of": "date", "source": "string", "job_count": "bigint"}
@@ -112,5 +109,5 @@ class JobsLastSevenDays(LiveTable):
             .select(F.date_sub(utc_date("window.end"), 1).alias("as_of"), "source", "job_count")
         )
 
-    def update(self, changes: DataFrame, batch: BatchId) -> None:
-        changes.write.parquet(self.result, mode="overwrite")
+    def successor(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return changes

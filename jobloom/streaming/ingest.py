@@ -7,9 +7,16 @@ from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jobloom.plans.etl import Etl
+from jobloom.functions.dates import period_number
+from jobloom.operators.skew import with_offsets
+from jobloom.plans.etl import UNREADABLE_FILES, Etl
+from jobloom.scratch import staged
+from jobloom.sources import folders
+from jobloom.sources.files import empty_files, stream_files
+from jobloom.sources.tables import BYTES_PER_BATCH
 from jobloom.streaming.runner import BatchId, start_stream
 from jobloom.warehouse.loading import Run
 
@@ -17,16 +24,56 @@ utc_now = partial(datetime.now, timezone.utc)
 
 
 def start_ingest(
-    files: DataFrame, etl: Etl, every: str | None = None, clock: Callable[[], datetime] = utc_now
+    files: DataFrame,
+    etl: Etl,
+    every: str | None = None,
+    clock: Callable[[], datetime] = utc_now,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> StreamingQuery:
     """Clean and load a stream of `file_name, body, arrived_at` rows, one audited run per batch.
 
+    Each trigger of `files` should bring everything that is new, because Spark's own limits cut between
+    files of equal age by chance. The backlog is cut here instead, by arrival and then name, into batches
+    of about `bytes_per_batch`, so the same postings win at any batch size.
+
     A job is unique for all time, so the `jobs` table is the only state and a late file loads like any
     other. A restart reads only new files. A batch that is repeated after a stop has the same run id
     as before: it finishes that load if it was interrupted, and otherwise adds nothing.
     """
+    load = partial(_load_backlog, etl, clock, bytes_per_batch)
+    return start_stream(files, load, etl.workspace.ingest_progress, every=every)
 
-    def load(arrivals: DataFrame, batch: BatchId) -> None:
-        etl.load_arrivals(arrivals, Run(f"ingest_{batch}", clock()))
 
-    return start_stream(files, load, etl.workspace.ingest_progress, every=every)
+def start_folder_ingest(
+    etl: Etl, every: str | None = None, clock: Callable[[], datetime] = utc_now, bytes_per_batch: int = BYTES_PER_BATCH
+) -> StreamingQuery:
+    """`start_ingest` for the workspace's raw folder. Empty files, which no scan shows, are reported once too."""
+    spark, workspace = etl.warehouse.spark, etl.workspace
+    folders.make_folder(spark, workspace.reports(UNREADABLE_FILES))
+
+    def load(arrivals: DataFrame, trigger: BatchId) -> None:
+        session = arrivals.sparkSession
+        reported = session.read.schema("file_name string, run_id string").parquet(workspace.reports(UNREADABLE_FILES))
+        earlier = reported.where(~F.col("run_id").startswith(_run_prefix(trigger)))
+        unreported = empty_files(session, workspace.raw).join(earlier, "file_name", "left_anti")
+        _load_backlog(etl, clock, bytes_per_batch, arrivals.unionByName(unreported), trigger)
+
+    return start_stream(stream_files(spark, workspace.raw), load, workspace.ingest_progress, every=every)
+
+
+def _run_prefix(trigger: BatchId) -> str:
+    return f"ingest_{trigger}_"
+
+
+def _load_backlog(
+    etl: Etl, clock: Callable[[], datetime], bytes_per_batch: int, arrivals: DataFrame, trigger: BatchId
+) -> None:
+    order = ["arrived_at", "file_name"]
+    sizes = arrivals.groupBy(*order, F.lit(0).alias("backlog")).agg(F.sum(F.octet_length("body")).alias("size"))
+    placed = with_offsets(sizes, ["backlog"], period_number("arrived_at", 3_600), order, "size")
+    with staged(placed.select(*order, F.floor(F.col("offset") / bytes_per_batch).alias("batch")), "batches") as batches:
+        numbers = sorted(row.batch for row in batches.select("batch").distinct().collect())
+        with staged(arrivals.join(batches, order), "backlog", by="batch") as backlog:
+            for place, number in enumerate(numbers):
+                files = backlog.where(F.col("batch") == number).drop("batch")
+                etl.load_arrivals(files, Run(f"{_run_prefix(trigger)}{place}", clock()))

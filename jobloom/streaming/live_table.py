@@ -16,6 +16,8 @@ from jobloom.streaming.runner import BatchId, start_stream
 # The column by which large results are partitioned, so that a batch rewrites only recent periods.
 PERIOD = "period"
 
+_MARKER = "_BATCH_"
+
 
 class LiveTable(ABC):
     """Keeps its table in `folder`/result, and the stream's progress and state beside it."""
@@ -65,16 +67,51 @@ class LiveTable(ABC):
         if batch.number == 0:
             return merge(self._no_rows())
         pending = f"{self.folder}/pending"
-        marker = f"{pending}/_BATCH_{batch}"
+        marker = f"{pending}/{_MARKER}{batch}"
         if folders.exists(self.spark, marker):
-            # Spark commits a batch's state only as its rows are read.
-            changes.write.format("noop").mode("overwrite").save()
+            _drain(changes)
         else:
             merge(self._scan(self.result)).write.parquet(pending, mode="overwrite")
             folders.touch(self.spark, marker)
         return self._scan(pending)
 
 
+class SwitchedTable(LiveTable):
+    """A small live table that is written whole. Readers never find it missing or half written.
+
+    Batches take turns among a few version folders, and a marker then makes the new version current.
+    """
+
+    versions = 3
+
+    @abstractmethod
+    def successor(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """The table after a batch."""
+
+    def read(self) -> DataFrame:
+        latest = self._latest_batch()
+        return self._no_rows() if latest is None else self._scan(self._version(latest))
+
+    def update(self, changes: DataFrame, batch: BatchId) -> None:
+        if self._latest_batch() == batch.number:
+            _drain(changes)
+            return
+        self.successor(self.read(), changes).write.parquet(self._version(batch.number), mode="overwrite")
+        folders.touch(self.spark, f"{self._version(batch.number)}/{_MARKER}{batch.number}")
+
+    def _version(self, batch_number: int) -> str:
+        return f"{self.result}/version-{batch_number % self.versions}"
+
+    def _latest_batch(self) -> int | None:
+        names = (name for turn in range(self.versions) for name in folders.children(self.spark, self._version(turn)))
+        return max((int(name.removeprefix(_MARKER)) for name in names if name.startswith(_MARKER)), default=None)
+
+
+def _drain(changes: DataFrame) -> None:
+    """Read a repeated batch to no effect, because Spark commits a batch's state only as its rows are read."""
+    changes.write.format("noop").mode("overwrite").save()
+
+
 def write_periods(rows: DataFrame, path: str, *within: str) -> None:
     """Replace the periods that occur in `rows`, or only their parts with those values of `within`.
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.dates import SECONDS_PER_DAY, period_number
+from jobloom.ids import DEFAULT_IDS, JobIdFormat
+from jobloom.operators.cleaning import sightings
 from jobloom.scratch import staged
-from jobloom.streaming.counters import sightings
 from jobloom.streaming.live_table import PERIOD, LiveTable, periods_in, write_periods
 from jobloom.streaming.runner import BatchId
 
@@ -28,12 +29,13 @@ class ListingSpells(LiveTable):
         PERIOD: "bigint",
     }
 
-    def __init__(self, spark: SparkSession, folder: str, gap_days: int = 14):
+    def __init__(self, spark: SparkSession, folder: str, gap_days: int = 14, ids: JobIdFormat = DEFAULT_IDS):
         super().__init__(spark, folder)
         self.gap_seconds = gap_days * SECONDS_PER_DAY
+        self.ids = ids
 
     def changes(self, raw: DataFrame) -> DataFrame:
-        return sightings(raw).select("job_id", "seen_at").dropna()
+        return sightings(raw, self.ids).select("job_id", "seen_at").dropna()
 
     def update(self, changes: DataFrame, batch: BatchId) -> None:
         # Sightings within one period belong to one spell. Combining them first leaves a job with one

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobloom.ids import DEFAULT_IDS, JobIdFormat
 from jobloom.schemas import JOB_SKILLS, WAREHOUSE_TABLES, Table
 from jobloom.session import in_parallel, small_table
 from jobloom.sources import folders
@@ -25,6 +27,7 @@ class Warehouse(ABC):
         self.spark = spark
         self.journal = journal
         self._successors = DataFolder(spark, f"{journal}/next")
+        self._id_formats, self._migrating = f"{journal}/id_formats", f"{journal}/_MIGRATING_IDS"
         self._exposed: set[Table] = set()
 
     @abstractmethod
@@ -47,6 +50,36 @@ class Warehouse(ABC):
     def _overwrite(self, table: Table, content: DataFolder) -> None:
         """Give the table the rows that it has in `content`. If that stops halfway, it can be repeated."""
 
+    def sql_source(self, table: Table) -> str:
+        """What SQL in any session can select the table's current rows from."""
+        raise NotImplementedError(f"other sessions cannot read a {type(self).__name__} by name")
+
+    def id_format(self) -> JobIdFormat | None:
+        """The format of the stored job ids; None until a load or a migration has recorded one."""
+        markers = folders.children(self.spark, self._id_formats)
+        if not markers:
+            return None
+        _, digits, separator = markers[-1].split("-")
+        return JobIdFormat(int(digits), bytes.fromhex(separator).decode())
+
+    def ids_for_load(self, wanted: JobIdFormat | None = None) -> JobIdFormat:
+        """The format that a load must use. The first load settles it, and any other is refused from then on."""
+        if folders.exists(self.spark, self._migrating):
+            raise RuntimeError("a migration of the job ids was interrupted; run it again before loading")
+        stored = self.id_format()
+        if stored is None:
+            folders.touch(self.spark, self._id_marker(wanted or DEFAULT_IDS))
+        elif wanted not in (None, stored):
+            raise ValueError(f"this warehouse has {stored}; with {wanted} every repost would be stored again")
+        return stored or wanted or DEFAULT_IDS
+
+    @contextmanager
+    def changing_ids(self, ids: JobIdFormat) -> Iterator[None]:
+        """Refuse loads until a block that rewrites the ids has run to its end, and then record their format."""
+        folders.touch(self.spark, self._migrating)
+        yield
+        folders.rename(self.spark, self._migrating, self._id_marker(ids))
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows`, which may be derived from the table, its whole content.
 
@@ -76,20 +109,22 @@ class Warehouse(ABC):
         write = self.insert_missing if resuming else self.append
         write(table, planned.read(table))
 
-    def set_up(self) -> None:
+    def set_up(self, tables: Sequence[Table] = WAREHOUSE_TABLES) -> None:
         """Create the tables that are absent, empty; those that exist keep their data."""
         self.finish_replacements()
-        absent = {table: small_table(self.spark, [], table.ddl) for table in WAREHOUSE_TABLES if not self.exists(table)}
+        absent = {table: small_table(self.spark, [], table.ddl) for table in tables if not self.exists(table)}
         in_parallel(self.spark, *(partial(self.create, table, rows) for table, rows in absent.items()))
 
-    def copy_from(self, source: Warehouse) -> None:
+    def copy_from(self, source: Warehouse, tables: Sequence[Table] = WAREHOUSE_TABLES) -> None:
         """Create the tables with their content in another warehouse. A repeated link is copied once."""
 
         def copy(table: Table) -> None:
             rows = source.read(table)
             self.create(table, rows.distinct() if table is JOB_SKILLS else rows)
 
-        in_parallel(self.spark, *(partial(copy, table) for table in WAREHOUSE_TABLES))
+        in_parallel(self.spark, *(partial(copy, table) for table in tables))
+        if ids := source.id_format():
+            self.ids_for_load(ids)
 
     def expose(self, table: Table) -> DataFrame:
         """Make the table, with all that is later written through this object, available to SQL by name."""
@@ -98,6 +133,11 @@ class Warehouse(ABC):
         self._exposed.add(table)
         return rows
 
+    def _id_marker(self, ids: JobIdFormat) -> str:
+        """An empty file of this name records the format, and sorts after all earlier ones."""
+        number = len(folders.children(self.spark, self._id_formats))
+        return f"{self._id_formats}/{number:04d}-{ids.digits}-{ids.separator.encode().hex()}"
+
     def _refresh(self, table: Table) -> None:
         """Renew the file listing that the table's SQL name, and every view built on it, shares."""
         if table in self._exposed:

@@ -25,10 +25,10 @@ class BucketedWarehouse(Warehouse):
         self.buckets = buckets
 
     def exists(self, table: Table) -> bool:
-        return self.spark.catalog.tableExists(self._name(table))
+        return self.spark.catalog.tableExists(self.sql_source(table))
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.table(self._name(table))
+        return self.spark.table(self.sql_source(table))
 
     def create(self, table: Table, rows: DataFrame) -> None:
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": self.database})
@@ -40,7 +40,7 @@ class BucketedWarehouse(Warehouse):
     def _overwrite(self, table: Table, content: DataFolder) -> None:
         self._write(table, content.read(table), "overwrite")
 
-    def _name(self, table: Table) -> str:
+    def sql_source(self, table: Table) -> str:
         return f"{self.database}.{table.name}"
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
@@ -51,6 +51,6 @@ class BucketedWarehouse(Warehouse):
         else:
             writer = rows.write
         location = folders.absolute_path(self.spark, f"{self.path}/{table.name}.parquet")
-        writer.saveAsTable(self._name(table), "parquet", mode, path=location)
-        self.spark.catalog.refreshTable(self._name(table))
+        writer.saveAsTable(self.sql_source(table), "parquet", mode, path=location)
+        self.spark.catalog.refreshTable(self.sql_source(table))
         self._refresh(table)

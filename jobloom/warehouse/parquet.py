@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobloom.ids import JobIdFormat
 from jobloom.schemas import WAREHOUSE_TABLES, Table
 from jobloom.session import in_parallel
 from jobloom.sources import folders
@@ -26,6 +27,10 @@ class ParquetWarehouse(Warehouse):
     def read(self, table: Table) -> DataFrame:
         return self.tables.read(table)
 
+    def sql_source(self, table: Table) -> str:
+        path = folders.literal_glob(folders.absolute_path(self.spark, self.tables.location(table)))
+        return "parquet.`" + path.replace("`", "``") + "`"
+
     def create(self, table: Table, rows: DataFrame) -> None:
         rows.select(table.columns).write.parquet(self.tables.location(table))
 
@@ -63,13 +68,21 @@ class ParquetClone(ParquetWarehouse):
                 folders.touch(self.spark, self._shares_marker(table))
 
     def read(self, table: Table) -> DataFrame:
-        shares = folders.exists(self.spark, self._shares_marker(table))
-        return self.source.read(table).unionByName(self.written(table)) if shares else self.written(table)
+        return self.source.read(table).unionByName(self.written(table)) if self._shares(table) else self.written(table)
+
+    def sql_source(self, table: Table) -> str:
+        return Warehouse.sql_source(self, table) if self._shares(table) else super().sql_source(table)
+
+    def id_format(self) -> JobIdFormat | None:
+        return super().id_format() or self.source.id_format()
 
     def written(self, table: Table) -> DataFrame:
         """The rows that were written to the clone itself."""
         return super().read(table)
 
+    def _shares(self, table: Table) -> bool:
+        return folders.exists(self.spark, self._shares_marker(table))
+
     def _shares_marker(self, table: Table) -> str:
         """It lies in the table's folder, so a table stops sharing in the very swap that replaces it."""
         return f"{self.tables.location(table)}/_SHARES_SOURCE"

@@ -2,26 +2,33 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from functools import partial
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.analytics import market, salaries, skills
-from jobloom.schemas import JOB_SKILLS, JOBS, WAREHOUSE_TABLES, Table
+from jobloom.operators.ranking import largest_first
+from jobloom.schemas import JOB_SKILLS, JOBS, SKILLS, WAREHOUSE_TABLES, Table
 from jobloom.session import in_parallel
+from jobloom.sources import folders
 from jobloom.warehouse.base import Warehouse
 
+DASHBOARD_TABLES = (JOBS, JOB_SKILLS, SKILLS)
+
 
 def standard_views(jobs: DataFrame, job_skills: DataFrame) -> dict[str, DataFrame]:
+    """The views in their own order, so that their first rows are their leading ones."""
     return {
-        "v_skill_demand": skills.skill_demand(jobs, job_skills),
-        "v_salary_by_role": salaries.salary_cells(jobs),
-        "v_jobs_over_time": market.weekly_postings(jobs),
-        "v_location_heatmap": market.city_summary(jobs),
-        "v_top_companies": market.company_summary(jobs),
+        "v_skill_demand": largest_first(skills.skill_demand(jobs, job_skills), "job_count"),
+        "v_salary_by_role": largest_first(salaries.salary_cells(jobs), "median_salary"),
+        "v_jobs_over_time": market.weekly_postings(jobs).orderBy(F.asc_nulls_last("week"), "source", "role"),
+        "v_location_heatmap": largest_first(market.city_summary(jobs), "job_count"),
+        "v_top_companies": largest_first(market.company_summary(jobs), "open_roles"),
     }
 
 
@@ -34,8 +41,31 @@ def define_views(warehouse: Warehouse) -> list[str]:
     return list(views)
 
 
+def publish_to_catalog(warehouse: Warehouse, database: str) -> list[str]:
+    """Define or replace the dashboard's three tables and the five ordered views in a catalog database.
+
+    Every reader of the catalog finds them by name. They hold no rows of their own, so they show later
+    loads without being published again. Returns the names of the views.
+    """
+    if not re.fullmatch(r"\w+", database, re.ASCII):
+        raise ValueError(f"not a plain database name: {database!r}")
+    spark = warehouse.spark
+    sources = {table: warehouse.sql_source(table) for table in DASHBOARD_TABLES}
+    home = folders.absolute_path(spark, f"{warehouse.journal}/catalog")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :home", {"home": home})
+    for table, source in sources.items():
+        if source != f"{database}.{table.name}":
+            spark.sql(
+                f"CREATE OR REPLACE VIEW {database}.{table.name} AS SELECT {', '.join(table.columns)} FROM {source}"
+            )
+    script = Path(__file__).with_name("catalog_views.sql").read_text(encoding="utf-8")
+    for statement in script.format(db=database).split(";\n"):
+        spark.sql(statement)
+    return re.findall(r"VIEW \{db\}\.(\w+)", script)
+
+
 def publish_views(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Store or refresh the views' rows as tables beside the four, for dashboards that connect directly.
+    """Store or refresh the views' rows as tables beside the four, for dashboards that connect to a database.
 
     Each gains a `row_key`, which keeps a repeated task from storing a row twice. Returns them as stored.
     """

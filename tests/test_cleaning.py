@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobloom.functions import dates, text
 from jobloom.functions.salary import rupee_label
+from jobloom.ids import DEFAULT_IDS, JobIdFormat
 from jobloom.operators import cleaning
 from jobloom.operators.deltas import conform_jobs
 from jobloom.rules import DEFAULT_RULES, Rule, RuleBook
@@ -22,7 +23,7 @@ def column_of(spark, name, cells, **others):
 
 
 def test_whole_cleaner_on_a_small_batch(spark):
-    # Made-up postings.
+    # The sample postings of FIXTURES.md §1; they are not real.
     analyst = {
         "source": "linkedin",
         "title": "  data analyst  ",
@@ -157,7 +158,7 @@ def test_default_rules_equal_the_sample_rule_table(spark, sample_dir):
     assert DataFolder(spark, sample_dir).rules == DEFAULT_RULES
 
 
-@pytest.mark.parametrize("ids, distinct", [(cleaning.DEFAULT_IDS, 2), (cleaning.JobIdFormat(20, "|"), 3)])
+@pytest.mark.parametrize("ids, distinct", [(DEFAULT_IDS, 2), (JobIdFormat(20, "|"), 3)])
 def test_which_postings_share_an_id(spark, ids, distinct):
     same = {"title": "dev", "company": "ab", "location": "c"}
     raw = [same, same | {"title": " DEV "}, same | {"company": "AB"}, same | {"company": "a", "location": "bc"}]

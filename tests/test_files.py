@@ -1,6 +1,7 @@
 """Raw JSON files and CSV snapshots, in real folders and packed into tables."""
 
 import csv
+import hashlib
 import io
 import math
 import re
@@ -11,9 +12,13 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.text import listed
 from jobloom.operators.cleaning import clean_postings
+from jobloom.plans.etl import REJECTED_SNAPSHOTS, vet_snapshots
+from jobloom.plans.workspace import Workspace
 from jobloom.queries import inputs, stages
+from jobloom.queries.trial import RUN
 from jobloom.schemas import CLEANED_TYPES, RAW_POSTINGS, SNAPSHOT_FILES
 from jobloom.sources import envelopes, snapshots
+from jobloom.sources.csv_files import write_csv
 from jobloom.sources.files import read_files, write_files
 from tests import odd_tables
 from tests.helpers import assert_same_rows, by_sql, frame, records, stored_rows, unpack, values
@@ -99,3 +104,86 @@ def test_snapshot_form_and_replacement(spark, tmp_path):
     (part,) = tmp_path.glob("jobs_cleaned_20250102.csv/*.csv")
     assert part.read_bytes().startswith(b"\xef\xbb\xbfsource,title,")
     assert values(snapshots.read_snapshots(spark, path), "description", "skills") == [(" a\rb ", skills)]
+
+
+def test_malformed_lists_and_tails_are_told_apart(spark):
+    # Bodies that are deliberately corrupted for the test, with their status, declared and listed postings.
+    sound = '{"jobs":[{"title":"A"}],"total_jobs":1}'
+    cases = {
+        '{"jobs":[{"title":"A"},5,{"title":"B"}],"total_jobs":3}': ("ok", 3, 3),
+        '{"total_jobs":4,"jobs":[[1],"x",null,{"title":"C"}]}': ("ok", 4, 4),
+        '{"jobs":"none","total_jobs":0}': ("no_jobs", 0, 0),
+        '{"jobs":{"title":"A"},"total_jobs":[1]}': ("no_jobs", None, 0),
+        **dict.fromkeys(
+            [sound + tail for tail in (',"a":1', ",{}", ',{"run_id":"0"}]', "]", "}", sound)] + [
+                f"[{sound}]", "null", "7"
+            ],
+            ("unreadable", None, None),
+        ),
+    }
+    files = frame(spark, SNAPSHOT_FILES, [{"file_name": f"{n:02}.json", "body": body} for n, body in enumerate(cases)])
+    parsed = envelopes.parse_envelopes(files)
+    assert values(envelopes.audit_files(parsed).orderBy("file_name"), "status", "declared", "listed") == list(
+        cases.values()
+    )
+    titles = values(envelopes.postings_of(parsed).orderBy("file_name", "file_pos"), "title")
+    assert titles == ["A", None, "B", None, None, None, "C"]
+
+
+def foreign_snapshots() -> dict[str, str]:
+    """Made-up files in other collectors' layouts."""
+    job_id = hashlib.md5(b"Dev").hexdigest()[:12]
+    backwards = list(CLEANED_TYPES)[::-1]
+    cells = {"job_id": job_id, "title": "Dev", "city": '"Pune, ""West"""', "salary_min": "nan"}
+    return {
+        "backwards.csv": f"\ufeff{','.join(backwards)}\r\n{','.join(cells.get(name, '') for name in backwards)}\r\n",
+        "header_only.csv": ",".join([*backwards, "note"]),
+        "narrow.csv": '"job_id",z,title,title,salary_max,a,skills\n'
+        + f"{job_id},1,Dev,Other,lots,,SQL\n7,,Dev\n7,,Dev,,5,,[]\n",
+        "no_ids.csv": "title,city\nDev,Pune\n",
+    }
+
+
+@pytest.mark.parametrize("packed", [True, False])
+def test_snapshots_are_read_by_header_and_vetted(spark, tmp_path, packed):
+    rows = [{"file_name": name, "body": body} for name, body in foreign_snapshots().items()]
+    if packed:
+        files = snapshots.SnapshotFiles.parse(
+            frame(spark, SNAPSHOT_FILES, [*rows, {"file_name": "void.csv", "body": ""}])
+        )
+    else:
+        files = snapshots.SnapshotFiles.read(spark, unpack(rows, tmp_path / "sent"))
+    workspace = Workspace(str(tmp_path))
+
+    report = vet_snapshots(files, workspace, RUN).orderBy("file_name")
+
+    def lacking(*present):
+        return ",".join(sorted(set(CLEANED_TYPES) - set(present)))
+
+    assert values(report, *report.columns[1:]) == [
+        ("ok", "", "", 1, 1, 0, 0, 0),
+        ("empty", "", "note", 0, 0, 0, 0, 0),
+        ("suspect", lacking("job_id", "title", "salary_max", "skills"), "a,z", 3, 2, 2, 1, 1),
+        ("rejected", lacking("title", "city"), "", 1, 0, 1, 0, 0),
+    ] + [("rejected", lacking(), "", 0, 0, 0, 0, 0)] * packed
+    assert spark.read.parquet(workspace.reports(REJECTED_SNAPSHOTS)).count() == 1 + packed
+    passed = snapshots.read_snapshots(spark, workspace.snapshots).orderBy("file_name", "file_pos")
+    passed = passed.withColumn("dated", F.col("scraped_at") != "")
+    assert values(passed, "title", "city", "source", "salary_max", "dated") == [
+        ("Dev", 'Pune, "West"', "", None, False),
+        ("Dev", "", "", None, True),
+        ("Dev", "", "", None, True),
+        ("Dev", "", "", 5.0, True),
+    ]
+
+
+def test_a_header_too_wide_to_read_is_an_error(spark, tmp_path):
+    with pytest.raises(Exception, match="raise max_columns"):
+        snapshots.SnapshotFiles.read(spark, unpack([{"file_name": "a.csv", "body": "a,b,c"}], tmp_path), max_columns=2)
+
+
+def test_csv_parts_have_stable_names_in_row_order(spark, tmp_path):
+    for parts in (12, 2):
+        write_csv(spark.range(0, parts, numPartitions=parts), str(tmp_path), "numbers")
+        written = {path.name: path.read_text("utf-8-sig") for path in tmp_path.glob("numbers.csv/*.csv")}
+        assert written == {f"part-{number:05d}.csv": f"id\n{number}\n" for number in range(parts)}

@@ -6,15 +6,14 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from jobloom.plans.etl import Etl
+from jobloom.plans.etl import UNREADABLE_FILES, Etl
 from jobloom.plans.workspace import Workspace
-from jobloom.queries import live
+from jobloom.queries import live, stages
 from jobloom.schemas import DETAIL_PAGES, JOB_SKILLS, JOBS, RAW_POSTINGS, RESULT_PAGES, SCRAPE_RUNS
-from jobloom.sources.files import stream_files
 from jobloom.sources.tables import DataFolder
 from jobloom.streaming.card_details import CardDetails
 from jobloom.streaming.counters import JobsLastSevenDays, SkillDemand, WeeklyPostings
-from jobloom.streaming.ingest import start_ingest
+from jobloom.streaming.ingest import start_folder_ingest
 from jobloom.streaming.runner import STATE_DEFAULTS
 from jobloom.streaming.spells import ListingSpells
 from jobloom.warehouse.parquet import ParquetWarehouse
@@ -121,7 +120,7 @@ def test_ingest_from_a_folder_survives_a_crash_and_reads_only_new_files(spark, t
         os.utime(path, (0, os.path.getmtime(path) - days_ago * 86_400))
 
     def ingest(kind=Etl):
-        start_ingest(stream_files(spark, workspace.raw), kind(warehouse, workspace)).awaitTermination()
+        start_folder_ingest(kind(warehouse, workspace)).awaitTermination()
 
     arrive("z.json", 2, analyst="SQL")
     arrive("a.json", 1, analyst="Scala", engineer="Kafka")
@@ -136,3 +135,31 @@ def test_ingest_from_a_folder_survives_a_crash_and_reads_only_new_files(spark, t
     first_to_arrive = [("Analyst", "SQL"), ("Engineer", "Kafka"), ("Tester", "Git")]
     assert sorted(values(linked, "title", "skill_name")) == first_to_arrive
     assert sorted(values(warehouse.read(SCRAPE_RUNS), "inserted", "skipped")) == [(1, 1), (2, 0)]
+
+
+@pytest.mark.parametrize("bytes_per_batch, runs", [(1, 3), (10**9, 1)])
+def test_files_of_equal_age_win_by_name_at_any_batch_size_and_an_empty_one_is_reported(
+    spark, tmp_path, bytes_per_batch, runs
+):
+    workspace = Workspace(str(tmp_path))
+    etl = Etl(ParquetWarehouse(spark, workspace.warehouse), workspace)
+    etl.warehouse.set_up()
+
+    def ingest(**titles):
+        for name, own in titles.items():
+            body = odd_tables.envelope([{"title": title, "description": name} for title in own]) if own else ""
+            os.utime(
+                f"{unpack([{'file_name': f'{name}.json', 'body': body}], workspace.raw)}/{name}.json", (10**9, 10**9)
+            )
+        start_folder_ingest(etl, bytes_per_batch=bytes_per_batch).awaitTermination()
+        return sorted(values(spark.read.parquet(workspace.reports(UNREADABLE_FILES)), "file_name"))
+
+    assert ingest(z="ABC", a="A", hollow="", m="AB") == ["hollow.json"]
+    assert dict(values(etl.warehouse.read(JOBS), "title", "description")) == {"A": "a", "B": "m", "C": "z"}
+    assert etl.warehouse.read(SCRAPE_RUNS).count() == runs
+    assert ingest(void="") == ["hollow.json", "void.json"]
+
+
+def test_replayed_files_give_the_same_jobs_in_small_batches(spark, odd_dir):
+    third = sum(len(file["body"].encode()) for file in odd_tables.raw_files()) // 3
+    assert_same_rows(stages.incremental_ingest(spark, odd_dir, third), by_sql("incremental_ingest", odd_dir))
