@@ -25,6 +25,7 @@ from jobloom.scratch import stage
 _RANGES_PER_LIMIT = 4
 _SAMPLES_PER_RANGE = 8
 _DRAWS = 1 << 40
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def assign_shards(
@@ -49,7 +50,9 @@ def assign_shards(
     """
     if shards < 1 or tolerance <= 0:
         raise ValueError("shards and tolerance must be positive")
-    position = _point(F.col(key), F.col(id_column))
+    # As bytes, text sorts alike and survives in a splitter even where it is malformed.
+    texts = {name for name, kind in records.dtypes if kind == "string"}
+    position = _point(*(F.col(name).cast("binary") if name in texts else F.col(name) for name in (key, id_column)))
     points = stage(records.select(position.alias("point"), F.greatest(size, F.lit(1)).alias("size")), "shard-keys")
     rows, total, largest = points.agg(F.count("*"), F.sum("size"), F.max("size")).first()
     if not rows:
@@ -60,7 +63,8 @@ def assign_shards(
 
     point, number, place = (free_name(records, stem) for stem in ("point", "range", "place"))
     layout = lookup_side(_lay_out(ranges, shards, total).toDF(number, place), "shard-layout")
-    placed = _with_range(records.withColumn(point, position), point, number, splitters).join(layout, number)
+    placed = records.withColumn(point, position).withColumn(number, _range_of(F.col(point), splitters))
+    placed = placed.join(layout, number)
     slot = F.col(place)["first_slot"] + F.row_number().over(Window.partitionBy(number).orderBy(point)) - 1
     return placed.withColumns({"shard": F.col(place)["shard"], "slot": slot}).drop(point, number, place)
 
@@ -83,7 +87,7 @@ def _cut_ranges(points: DataFrame, limit: float) -> tuple[DataFrame, DataFrame]:
     to_divide = points.withColumns({"range": F.lit(0), "one_key": F.lit(False)})
     for attempt in itertools.count():
         splitters = stage(splitters.union(_sample_splitters(to_divide, limit, attempt)).distinct(), "splitters")
-        placed = _with_range(points, "point", "range", splitters)
+        placed = points.withColumn("range", _range_of(F.col("point"), splitters))
         measures = placed.groupBy("range").agg(
             F.count("*").alias("rows"),
             F.sum("size").alias("size"),
@@ -130,15 +134,18 @@ def _sample_splitters(points: DataFrame, limit: float, seed: int) -> DataFrame:
     return quantiles.select(F.explode(F.array(*gaps)).alias("point"))
 
 
-def _with_range(rows: DataFrame, point: str, name: str, splitters: DataFrame) -> DataFrame:
-    """Add the number of splitters below each point, by a binary search unrolled into projections."""
-    ordered = splitters.agg(F.sort_array(F.collect_list("point"))).scalar()
-    rows = rows.withColumn(name, F.lit(0))
-    for bit in reversed(range(splitters.count().bit_length())):
-        further = F.col(name) + (1 << bit)
-        passed = F.try_element_at(ordered, further) < F.col(point)
-        rows = rows.withColumn(name, F.when(passed, further).otherwise(F.col(name)))
-    return rows
+def _range_of(point: Column, splitters: DataFrame) -> Column:
+    """The number of splitters below a point, by binary search in a constant array."""
+    listed = splitters.agg(F.sort_array(F.collect_list("point")).alias("all"))
+    count, text = listed.select(F.size("all"), F.to_json("all", _EXACT_TIMES)).first()
+    ordered = F.from_json(F.lit(text), listed.schema["all"].dataType, _EXACT_TIMES)
+
+    def advance(below: Column, stride: Column) -> Column:
+        return F.when(F.try_element_at(ordered, below + stride) < point, below + stride).otherwise(below)
+
+    strides = F.lit([1 << bit for bit in range(count.bit_length(), -1, -1)])
+    # The generator keeps later joins from repeating the search in a filter.
+    return F.explode(F.array(F.aggregate(strides, F.lit(0), advance)))
 
 
 def _lay_out(ranges: DataFrame, shards: int, total: int) -> DataFrame:
