@@ -3,8 +3,9 @@
 Both sides are reduced to templates: case and punctuation go, and every number, name and unit becomes
 a typed placeholder, a slot. Windows of consecutive template tokens are hashed and joined. The hits of
 one document and one question that lie at the same distance from each other form an alignment, which
-is a leak if it is long enough and fills the slots consistently: what the question repeats, the
-document repeats too, and people whom the question tells apart stay apart.
+counts if it fills the slots consistently: what the question repeats, the document repeats too, and
+people whom the question tells apart stay apart. A question has leaked if such alignments, of which
+every inserted or dropped word starts another, cover enough of it.
 
 Only DataFrame functions are used. The corpus is scanned once, and with a benchmark of ordinary size
 only the hits are shuffled.
@@ -19,7 +20,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.llm.frames import lookup_side, match_ids
+from jobloom.llm.frames import match_ids
+from jobloom.scratch import lookup_side
 
 # About 60 MB of benchmark windows. A larger benchmark is joined by a shuffle.
 BROADCAST_WINDOWS = 250_000
@@ -56,11 +58,11 @@ _SIGN_BIT = -(2**63)
 
 @dataclass(frozen=True)
 class LeakRules:
-    """When an alignment counts as a leak.
+    """What counts as a leak.
 
-    It is made of windows of `window` tokens. It must cover `min_tokens` tokens of the question, or
-    `min_coverage` of a question too short for that, and at most `1 - min_consistency` of its slots
-    may contradict others.
+    Alignments are made of windows of `window` tokens, and in each at most `1 - min_consistency` of the
+    slots may contradict others. Together they must cover `min_tokens` tokens of the question, or
+    `min_coverage` of a question too short for that.
     """
 
     window: int = 8
@@ -77,10 +79,10 @@ def find_leaks(
     text: str = "text",
     broadcast_windows: int = BROADCAST_WINDOWS,
 ) -> DataFrame:
-    """One row for each place where a document holds a question of `benchmark` (`item_id, text`).
+    """One row for each document and each question of `benchmark` (`item_id, text`) that it holds.
 
-    Returns `doc_id, item_id, first_token, n_tokens, coverage` (of the question), `n_slots`,
-    `n_changed` (slots with other values) and `consistency`.
+    Returns `doc_id, item_id, first_token` (in the document), `n_tokens` and `coverage` (of the question),
+    `n_slots`, `n_changed` (slots with other values) and the lowest `consistency`.
 
     Null and empty texts match nothing, nor do questions shorter than a window, which chance alone
     would find. Rows that share an id, null included, count as one document or question, so repeated
@@ -94,8 +96,20 @@ def find_leaks(
     found = _windows(docs, id_column, text, rules.window).select(F.col("id").alias("doc_id"), "start", "key", "words")
     hits = found.join(lookup_side(asked.distinct(), "benchmark-windows", broadcast_windows), "key")
     needed = F.least(F.lit(rules.min_tokens), F.col("item_length") * rules.min_coverage)
-    alignments = _alignments(hits)
-    return alignments.where((F.col("n_tokens") >= needed) & (F.col("consistency") >= rules.min_consistency)).drop("item_length")
+    leaks = (
+        _alignments(hits)
+        .where(F.col("consistency") >= rules.min_consistency)
+        .groupBy("doc_id", "item_id", "item_length")
+        .agg(
+            F.min("first_token").alias("first_token"),
+            _united_size("places").alias("n_tokens"),
+            (_united_size("places") / F.col("item_length")).alias("coverage"),
+            _united_size("slot_places").alias("n_slots"),
+            _united_size("changed_places").alias("n_changed"),
+            F.min("consistency").alias("consistency"),
+        )
+    )
+    return leaks.where(F.col("n_tokens") >= needed).drop("item_length")
 
 
 def flag_contaminated(
@@ -180,8 +194,7 @@ def _alignments(hits: DataFrame) -> DataFrame:
         F.col("token.words").alias("found"),
     )
     gathered = tokens.groupBy("doc_id", "item_id", "item_length", "shift").agg(
-        F.min(place).alias("first_place"),
-        F.size(F.collect_set(place)).alias("n_tokens"),
+        F.collect_set(place).alias("places"),
         F.collect_set(F.when(F.col("token.item_codes") >= 0, slot)).alias("slots"),
     )
     names = F.filter("slots", lambda entry: entry["kind"] == _NAME)
@@ -190,15 +203,19 @@ def _alignments(hits: DataFrame) -> DataFrame:
         "doc_id",
         "item_id",
         "item_length",
-        (F.col("first_place") + F.col("shift")).alias("first_token"),
-        "n_tokens",
-        (F.col("n_tokens") / F.col("item_length")).alias("coverage"),
-        F.size("slots").alias("n_slots"),
-        F.size(F.filter("slots", lambda entry: entry["asked"] != entry["found"])).alias("n_changed"),
+        (F.array_min("places") + F.col("shift")).alias("first_token"),
+        "places",
+        F.col("slots.place").alias("slot_places"),
+        F.filter("slots", lambda entry: entry["asked"] != entry["found"])["place"].alias("changed_places"),
         F.greatest(F.lit(0.0), 1 - conflicts / F.greatest(F.size("slots"), F.lit(1))).alias("consistency"),
     )
 
 
+def _united_size(places: str) -> Column:
+    """Aggregate the alignments of one document and question to the number of places in any of them."""
+    return F.size(F.array_distinct(F.flatten(F.collect_list(places))))
+
+
 def _extra_partners(slots: Column, side: str) -> Column:
     """How many partners the values on one side have beyond one each."""
     pairings = F.array_distinct(F.arrays_zip(slots["asked"], slots["found"]))

@@ -17,6 +17,7 @@ LEAKS = {
     "upper case": QUESTION.upper().replace(" ", "!! "),
     "lower case": QUESTION.lower(),
     "most of it": QUESTION[:-20],
+    "a word inserted": QUESTION.replace("3 miles", "3 more miles"),
     "figures": SERIES,
     "at the end of a very long text": f"{prose(3, 150_000)} {'1.' * 50_000} {QUESTION}",
 }
