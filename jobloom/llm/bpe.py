@@ -12,6 +12,7 @@ import heapq
 import json
 import re
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
 
@@ -38,31 +39,44 @@ _ID_BITS = 0xFFFFFFFF
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 
+@dataclass(frozen=True)
 class Vocabulary:
-    """The tokens and merges of a byte-level BPE `tokenizer.json`, as arrays that travel with the tasks."""
-
-    def __init__(self, path: str):
-        spec = json.loads(Path(path).read_text(encoding="utf-8"))
-        _require_plain_byte_level(spec)
-        ids = spec["model"]["vocab"]
-        self.added = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
-        # The file writes each byte as a printable character: itself if it is one, else the next from U+0100.
-        printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        as_byte = dict(enumerate(sorted(set(range(256)) - set(printable)), 0x100)) | dict(zip(printable, printable))
-        spellings = {number: token.translate(as_byte).encode("latin-1", "replace") for token, number in ids.items()}
-        spellings |= {number: content for content, number in self.added.items()}
-        # An empty spelling after the last stands for unknown ids.
-        self.spellings = pa.array([spellings.get(number, b"") for number in range(max(spellings) + 2)], pa.large_binary())
-        self.byte_ids = np.array([ids[chr(written)] for written in sorted(as_byte, key=as_byte.get)], np.int32)
-
-        data, offsets = utf8_bytes(self.spellings)
-        self.forces_cut = np.ones(1 << 16, bool)
-        self.forces_cut[_byte_pairs(data)[~np.isin(np.arange(1, len(data)), offsets)]] = False
-
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
-        self.merges = _Merges(np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int64).reshape(-1, 3))
-        self.classes = np.select([characters.letters(), characters.numbers()], [_LETTER, _NUMBER], _OTHER).astype(np.uint8)
-        self.classes[characters.WHITE_SPACE] = _SPACE
+    """A tokenizer as arrays that travel with the tasks.
+
+    `spellings` has each id's bytes, and then an empty one for unknown ids. `forces_cut` is indexed by two
+    neighbouring bytes, and `classes` by code point.
+    """
+
+    spellings: pa.Array
+    byte_ids: np.ndarray
+    merges: _Merges
+    added: dict[bytes, int]
+    forces_cut: np.ndarray
+    classes: np.ndarray
+
+
+def load_vocabulary(path: str) -> Vocabulary:
+    """Read a byte-level BPE `tokenizer.json`. Only the submitting machine needs the file."""
+    spec = json.loads(Path(path).read_text(encoding="utf-8"))
+    _require_plain_byte_level(spec)
+    ids, added = spec["model"]["vocab"], {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
+    # The file writes each byte as a printable character: itself if it is one, else the next from U+0100.
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    as_byte = dict(enumerate(sorted(set(range(256)) - set(printable)), 0x100)) | dict(zip(printable, printable))
+    byte_ids = np.array([ids[chr(written)] for written in sorted(as_byte, key=as_byte.get)], np.int32)
+    spelt = {number: token.translate(as_byte).encode("latin-1", "replace") for token, number in ids.items()}
+    spelt |= {number: content for content, number in added.items()}
+    spellings = pa.array([spelt.get(number, b"") for number in range(max(spelt) + 2)], pa.large_binary())
+
+    data, offsets = utf8_bytes(spellings)
+    forces_cut = np.ones(1 << 16, bool)
+    forces_cut[_byte_pairs(data)[~np.isin(np.arange(1, len(data)), offsets)]] = False
+
+    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
+    merges = _Merges(np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int64).reshape(-1, 3))
+    classes = np.select([characters.letters(), characters.numbers()], [_LETTER, _NUMBER], _OTHER).astype(np.uint8)
+    classes[characters.WHITE_SPACE] = _SPACE
+    return Vocabulary(spellings, byte_ids, merges, added, forces_cut, classes)
 
 
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:

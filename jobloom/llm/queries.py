@@ -43,7 +43,7 @@ def definition(name: str) -> str:
 
 def default_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """The byte-level vocabulary of 50,257 tokens in `tokenizer_dir`, by default the folder `$TOKENIZER_DIR`."""
-    return bpe.Vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return bpe.load_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:

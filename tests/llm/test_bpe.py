@@ -66,4 +66,4 @@ def test_clashing_columns_no_rows_and_other_tokenizers(spark, vocabulary):
     assert values(bpe.round_trip(docs, vocabulary), "ids", "decoded") == [([15496, 995], "Hello world")]
     assert records(bpe.round_trip(documents(spark, []), vocabulary)) == []
     with pytest.raises(ValueError):
-        bpe.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        bpe.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
