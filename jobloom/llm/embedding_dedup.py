@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from jobloom.llm.batches import offsets_of
 from jobloom.llm.cover_tree import SLACK, CoverTree, arrange, linked_spans
-from jobloom.llm.frames import with_tiles
+from jobloom.llm.frames import join_classes, with_tiles
 from jobloom.llm.groups import Forest, component_ids
 from jobloom.scratch import stage
 from jobloom.session import ship_with_tasks
@@ -71,11 +71,12 @@ def embedding_groups(
     reached = found.groupBy("node").agg((F.sum("reached") - 1).alias("n_links"))
     linked = component_ids(classes, found.select("node", "root").dropna())
     labels = classes.join(reached, "node").where(F.col("n_links") > 0).join(linked, "node", "left")
-    labels = stage(labels.select("node", "n_links", F.coalesce("component_id", "first_id").alias("lowest")), "vector-groups")
+    labels = labels.select("node", "copies", "n_links", F.coalesce("component_id", "first_id").alias("lowest"))
 
-    # Both sides are plain scans, so Spark can split the partition of a much-copied vector.
+    # Unusable vectors get keys of their own, which match nothing, so that they do not crowd one task.
+    rows = marked.select("vec_id", F.coalesce("node", F.hex(F.xxhash64("vec_id"))).alias("node"))
     component = F.coalesce("lowest", "vec_id")
-    return marked.join(labels, "node", "left").select(
+    return join_classes(rows, stage(labels, "vector-groups"), "node", "vec_id").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.scratch import stage
+from jobloom.scratch import lookup_side
 
-# The most rows of a few numbers each that are sent to every executor.
-BROADCAST_ROWS = 1_000_000
+# In `join_classes`, about this many rows of one key meet in one task at most.
+_ROWS_PER_SALT = 10_000
 
 
 def free_name(rows: DataFrame, stem: str) -> str:
@@ -30,12 +30,6 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return computed.withColumns({field: F.col(name)[field] for field in computed.schema[name].dataType.names}).drop(name)
 
 
-def lookup_side(table: DataFrame, purpose: str, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow table once for a join: broadcast if it proves small, shuffled otherwise."""
-    saved = stage(table, purpose)
-    return F.broadcast(saved) if saved.count() <= broadcast_rows else saved
-
-
 def match_ids(rows: DataFrame, id_column: str, ids: DataFrame, how: str) -> DataFrame:
     """The rows whose id is (`semi`) or is not (`anti`) in the first column of `ids`. Null equals null."""
     name = free_name(rows, "listed")
@@ -48,6 +42,20 @@ def with_tiles(rows: DataFrame, group: Sequence[str], member: str, tile_rows: in
     Rows are dealt by a hash of `member`, which must differ within a group, so a retried task deals alike.
     """
     sizes = rows.groupBy(*group).agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("tiles"))
+    return _dealt(rows, sizes, group, member)
+
+
+def join_classes(rows: DataFrame, classes: DataFrame, key: str, member: str, rows_per_salt: int = _ROWS_PER_SALT) -> DataFrame:
+    """Left-join rows to a staged table that has one row per `key` and counts that key's rows in `copies`.
+
+    Only the keys that those counts show to be hot are salted, by a hash of `member`.
+    """
+    sized = classes.withColumn("tiles", F.ceil(F.col("copies") / rows_per_salt).cast("int"))
+    spread = sized.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    return _dealt(rows, sized.select(key, "tiles"), [key], member).join(spread, [key, "tile"], "left").drop("tiles", "tile")
+
+
+def _dealt(rows: DataFrame, sizes: DataFrame, group: Sequence[str], member: str) -> DataFrame:
     crowded = lookup_side(sizes.where(F.col("tiles") > 1), "crowded-groups")
     sized = rows.join(crowded, list(group), "left").fillna({"tiles": 1})
     return sized.withColumn("tile", F.pmod(F.xxhash64(member, *group), F.col("tiles")).cast("int"))

@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.llm.frames import join_classes
 from jobloom.operators.components import connected_components
 from jobloom.scratch import stage
 from jobloom.session import ship_with_tasks
@@ -41,6 +42,5 @@ def component_ids(classes: DataFrame, links: DataFrame) -> DataFrame:
     attached = connected_components(links)
     members = attached.union(attached.select(F.col("root").alias("node"), "root").distinct())
     labelled = stage(members.join(classes.select("node", "first_id"), "node"), "group-members")
-    # Both sides are plain scans, so Spark can split the partition of a giant component.
-    lowest = stage(labelled.groupBy("root").agg(F.min("first_id").alias("component_id")), "group-ids")
-    return labelled.join(lowest, "root").select("node", "component_id")
+    groups = labelled.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("copies"))
+    return join_classes(labelled, stage(groups, "group-ids"), "root", "node").select("node", "component_id")

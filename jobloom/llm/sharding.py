@@ -18,8 +18,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobloom.llm.frames import free_name, lookup_side
-from jobloom.scratch import stage
+from jobloom.llm.frames import free_name
+from jobloom.scratch import lookup_side, stage
 
 # Ranges are aimed at a quarter of their limit, with eight samples each, so chance rarely overfills one.
 _RANGES_PER_LIMIT = 4

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from jobloom.llm.batches import bounded_slices, offsets_of, per_text, ranges, utf8_values
 from jobloom.llm.bit_planes import close_pairs
-from jobloom.llm.frames import lookup_side, match_ids, with_tiles
+from jobloom.llm.frames import join_classes, match_ids, with_tiles
 from jobloom.llm.groups import Forest, component_ids
 from jobloom.llm.hashing import xxh64
-from jobloom.scratch import stage
+from jobloom.scratch import lookup_side, stage
 from jobloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -62,15 +62,17 @@ def group_fingerprints(prints: DataFrame, radius: int = 4, parts: int | None = N
     """`simhash_groups` for stored `doc_id, fingerprint` rows. `parts` and `tile_rows` change only the plan."""
     if not 0 <= radius < (parts or 64) <= 64:
         raise ValueError("the radius must be less than the number of parts, which is 64 at most")
-    copies = prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("first_id"))
+    rows = prints.select("doc_id", F.col("fingerprint").alias("node"))
+    copies = rows.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     classes = stage(copies, "distinct-fingerprints")
     masks = _table_masks(radius, parts or _cheapest_parts(radius, classes.count()))
     linked = component_ids(classes, _links(classes, masks, radius, tile_rows))
-    labels = classes.join(linked, "node", "left").select(
-        F.col("node").alias("fingerprint"), F.coalesce("component_id", "first_id").alias("component_id")
+    labels = classes.join(linked, "node", "left").withColumn("component_id", F.coalesce("component_id", "first_id"))
+    # A text that is alone in its group needs no label.
+    shared = labels.where((F.col("copies") > 1) | ~F.col("component_id").eqNullSafe(F.col("first_id")))
+    return join_classes(rows, stage(shared.drop("first_id"), "fingerprint-groups"), "node", "doc_id").select(
+        "doc_id", F.col("node").alias("fingerprint"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
-    # Both sides are plain scans, so Spark can split the partition of a much-copied text.
-    return prints.join(stage(labels, "fingerprint-groups"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
