@@ -84,7 +84,9 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
 
     A null or empty text has no ids. Texts of any length are encoded whole.
     """
-    return per_text(lambda texts: (_encode(texts, vocabulary),), "ids array<int>", text, piece_bytes=_PIECE_BYTES)["ids"]
+    return per_text(
+        lambda texts: (_encode(texts, vocabulary),), "ids array<int>", text, piece_bytes=_PIECE_BYTES
+    )["ids"]
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -114,7 +116,9 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> D
 def _require_plain_byte_level(spec: dict) -> None:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     extras = [spec["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
-    extras += [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")]
+    extras += [
+        model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    ]
     extras += [token[name] for token in spec["added_tokens"] for name in ("single_word", "lstrip", "rstrip")]
     if "merges" not in model or splitter.get("type") != "ByteLevel" or any(extras):
         raise ValueError("only byte-level BPE with the standard split pattern and no normalisation is supported")
@@ -283,4 +287,6 @@ def _decode(lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     ids = lists.flatten().fill_null(-1).to_numpy()
     data, offsets = utf8_bytes(vocabulary.spellings.take(np.where(ids < 0, unknown, np.minimum(ids, unknown))))
     bounds = offsets[offsets_of(lists.value_lengths().to_numpy())]
-    return pa.array([str(data[start:stop], "utf-8", "replace") for start, stop in pairwise(bounds.tolist())], pa.string())
+    return pa.array(
+        [str(data[start:stop], "utf-8", "replace") for start, stop in pairwise(bounds.tolist())], pa.string()
+    )

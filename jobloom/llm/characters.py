@@ -11,7 +11,9 @@ import pyarrow.compute as pc
 
 COUNT = sys.maxunicode + 1
 # The code points with Unicode's White_Space property.
-WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+WHITE_SPACE = [
+    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000
+]
 
 
 @cache
@@ -44,4 +46,6 @@ def _every_character() -> pa.Array:
     points[0xD800:0xE000] = 0xFFFD
     widths = 1 + np.searchsorted([0x80, 0x800, 0x10000], points, "right")
     offsets = np.concatenate([[0], np.cumsum(widths)]).astype(np.int32)
-    return pa.StringArray.from_buffers(COUNT, pa.py_buffer(offsets), pa.py_buffer(points.tobytes().decode("utf-32-le").encode()))
+    return pa.StringArray.from_buffers(
+        COUNT, pa.py_buffer(offsets), pa.py_buffer(points.tobytes().decode("utf-32-le").encode())
+    )

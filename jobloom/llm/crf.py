@@ -56,7 +56,9 @@ class Tagger:
         states = self.decode(*tokens.symbols(self.lexicon, file_kinds))[tokens.places]
         tagged = np.flatnonzero(states)
         kinds, owners = (states[tagged] - 1) // 2, tokens.owners[tagged]
-        goes_on = (states[tagged] % 2 == 0) & (np.diff(tokens.places[tagged], prepend=-1) == 1) & (np.diff(kinds, prepend=-1) == 0)
+        goes_on = (states[tagged] % 2 == 0) & (np.diff(tokens.places[tagged], prepend=-1) == 1) & (
+            np.diff(kinds, prepend=-1) == 0
+        )
         bounds = np.flatnonzero(np.append(~goes_on, True))
         first, last = bounds[:-1], bounds[1:] - 1
         origins = tokens.text_offsets[owners[first]]
@@ -122,7 +124,9 @@ def train_tagger(
     states[tokens.places] = tokens.states(spans, kinds)
     lengths = np.bincount(tokens.owners, minlength=len(spans))
     firsts = tokens.places[offsets_of(lengths)[:-1][lengths > 0]]
-    weights, transitions = _fit(features[symbols], states, firsts, lengths[lengths > 0], 2 * len(kinds) + 1, epochs, seed)
+    weights, transitions = _fit(
+        features[symbols], states, firsts, lengths[lengths > 0], 2 * len(kinds) + 1, epochs, seed
+    )
     return Tagger(kinds, classes, lexicon, weights, np.rint(transitions * _UNITS).astype(np.int32))
 
 
@@ -181,7 +185,9 @@ class _Tokens:
         texts = len(self.text_offsets) - 1
         signs = np.flatnonzero(self._shapes & _SIGN)
         assignments, brackets = (
-            np.bincount(self.owners[signs], np.isin(self._initials[signs], list(marks)), texts) for marks in (b"=:", b"(){};")
+            np.bincount(self.owners[signs], np.isin(self._initials[signs], list(marks)), texts) for marks in (
+                b"=:", b"(){};"
+            )
         )
         many = 0.05 * np.diff(np.searchsorted(self.starts, self.text_offsets))
         return np.where(brackets > many, 2, assignments > many)
@@ -199,7 +205,13 @@ class _Tokens:
 
 
 def _fit(
-    features: np.ndarray, states: np.ndarray, firsts: np.ndarray, lengths: np.ndarray, state_count: int, epochs: int, seed: int
+    features: np.ndarray,
+    states: np.ndarray,
+    firsts: np.ndarray,
+    lengths: np.ndarray,
+    state_count: int,
+    epochs: int,
+    seed: int,
 ) -> tuple[np.ndarray, np.ndarray]:
     """AdaGrad on the log likelihood, over batches of examples of similar length."""
     window, feature_count = 2 * _REACH + 1, sum(_ATTRIBUTE_SIZES)
@@ -221,7 +233,9 @@ def _fit(
             # Most tokens are soon predicted right, and leaving them out saves most of the work.
             wrong = np.abs(by_token).max(1) > 1e-2
             blamed, errors = active[wrong].ravel(), by_token[wrong].T
-            by_weight = np.column_stack([np.bincount(blamed, each.repeat(active.shape[1]), len(weights)) for each in errors])
+            by_weight = np.column_stack(
+                [np.bincount(blamed, each.repeat(active.shape[1]), len(weights)) for each in errors]
+            )
             for values, square, gradient in zip(parameters, squares, (by_weight, by_transition)):
                 square += gradient**2
                 values += 0.4 * gradient / np.sqrt(square)

@@ -49,7 +49,7 @@ OPENERS = """
 """.split()
 
 # Kana and Han are written without spaces, so each character is a token.
-_UNSPACED = r"぀-ヿ㐀-鿿"
+_UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
 _TOKEN = rf"[a-z[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]]++|[0-9]++(?:[.,][0-9]++)*+|[{_UNSPACED}$€£¥₹%]"
 # A template holds these codes for slots, and a negative hash for every other word.
 _NUMBER, _UNIT, _NAME = range(3)
@@ -125,7 +125,9 @@ def flag_contaminated(
         F.max("coverage").alias("coverage"),
         F.bool_or(F.col("n_changed") > 0).alias("reparameterised"),
     )
-    joined = docs.select(F.col(id_column).alias("doc_id")).join(summaries, F.col("doc_id").eqNullSafe(F.col("leaking")), "left")
+    joined = docs.select(F.col(id_column).alias("doc_id")).join(
+        summaries, F.col("doc_id").eqNullSafe(F.col("leaking")), "left"
+    )
     flagged = joined.select("doc_id", F.col("n_items").isNotNull().alias("contaminated"), *summaries.columns[1:])
     return flagged.fillna({"n_items": 0, "coverage": 0.0, "reparameterised": False})
 

@@ -113,13 +113,17 @@ def _with_pivots(classes: DataFrame, tile_rows: int) -> DataFrame:
         return members.select(["node", "space", "vector", "copies"]).append_column("pivot", pa.array(choices))
 
     offers = pivots.toDF("for_space", "name", "centre", "for_tile").groupBy("for_space", "for_tile")
-    return roomy.union(crowded.groupBy("space", "tile").cogroup(offers).applyInArrow(nearest, roomy.schema.toNullable()))
+    return roomy.union(
+        crowded.groupBy("space", "tile").cogroup(offers).applyInArrow(nearest, roomy.schema.toNullable())
+    )
 
 
 def _grow_trees(classes: DataFrame, tile_rows: int) -> DataFrame:
     """Every vector with its `tree`, its `position` and `depth` there, and the `radius` of that tree."""
     tiled = with_tiles(stage(classes, "pivot-cells"), ["space", "pivot"], "node", tile_rows)
-    members = tiled.select(F.concat_ws("/", "space", "pivot", "tile").alias("tree"), "space", "node", "vector", "copies")
+    members = tiled.select(
+        F.concat_ws("/", "space", "pivot", "tile").alias("tree"), "space", "node", "vector", "copies"
+    )
 
     def grow(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
@@ -141,14 +145,18 @@ def _tile_pairs(trees: DataFrame, min_cosine: float) -> DataFrame:
         trees.where(F.col("position") == 0)
         .withColumn("largest", F.greatest(F.array_max("vector"), -F.array_min("vector")))
         .select("space", "tree", "radius", scaled.alias("centre"))
-        .withColumns({"number": F.row_number().over(in_space.orderBy("tree")), "norm": F.sqrt(_dot("centre", "centre"))})
+        .withColumns(
+            {"number": F.row_number().over(in_space.orderBy("tree")), "norm": F.sqrt(_dot("centre", "centre"))}
+        )
     )
     root = F.struct("tree", "radius", "centre", "norm")
     later = roots.select("space", root.alias("high"), F.explode(F.sequence(F.lit(1), "number")).alias("number"))
     cosine = _dot("low.centre", "high.centre") / F.col("low.norm") / F.col("high.norm")
     widest = F.least(F.col("low.radius") + F.col("high.radius") + math.acos(min_cosine), F.lit(math.pi))
     pairs = roots.select("space", "number", root.alias("low")).join(later, ["space", "number"])
-    return pairs.where(cosine >= F.cos(widest) - SLACK).select(F.col("low.tree").alias("low"), F.col("high.tree").alias("high"))
+    return pairs.where(cosine >= F.cos(widest) - SLACK).select(
+        F.col("low.tree").alias("low"), F.col("high.tree").alias("high")
+    )
 
 
 def _dot(one: str, other: str) -> Column:
@@ -191,5 +199,7 @@ def _count_links(both: pa.Table, min_cosine: float) -> pa.Table:
     roots = np.full(size, -1)
     roots[members] = their_roots
     counts = reached.cumsum()[:-1]
-    result = pa.table({"node": both["node"], "reached": counts, "root": both["node"].take(pa.array(roots, mask=roots < 0))})
+    result = pa.table(
+        {"node": both["node"], "reached": counts, "root": both["node"].take(pa.array(roots, mask=roots < 0))}
+    )
     return result.filter(counts > 0)

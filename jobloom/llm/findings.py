@@ -60,7 +60,9 @@ def find_spans(text: Column | str, patterns: Sequence[Pattern], tagger: Tagger,
         merged = (fixed + _uncovered(learnt, fixed) if learnt else fixed for fixed, learnt in zip(matched, tagged))
         return ([sorted(spans, key=lambda span: (span[1], ranks[span[0]], span[2])) for spans in merged],)
 
-    return per_text(find, "spans array<struct<kind: string, start: long, end: long, by_pattern: boolean>>", text, *file_kind)
+    return per_text(
+        find, "spans array<struct<kind: string, start: long, end: long, by_pattern: boolean>>", text, *file_kind
+    )
 
 
 def _uncovered(learnt: list[tuple], fixed: list[tuple]) -> list[tuple]:
@@ -72,12 +74,16 @@ def _uncovered(learnt: list[tuple], fixed: list[tuple]) -> list[tuple]:
 
 def pattern_spans(spans: Column | str, kind: str | None = None) -> Column:
     """The spans that patterns found, of one kind if it is given."""
-    return F.filter(spans, lambda span: span["by_pattern"] if kind is None else span["by_pattern"] & (span["kind"] == kind))
+    return F.filter(
+        spans, lambda span: span["by_pattern"] if kind is None else span["by_pattern"] & (span["kind"] == kind)
+    )
 
 
 def span_list(spans: Column | str) -> Column:
     """Spans written as `kind:start:end`, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    return F.array_join(
+        F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+    )
 
 
 def redacted(text: Column | str, spans: Column | str = "spans") -> Column:

@@ -27,7 +27,9 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     name = free_name(rows, "result")
     # A later filter would get its own copy of a projection, but cannot look inside a generator.
     computed = rows.withColumn(name, F.explode(F.array(result)))
-    return computed.withColumns({field: F.col(name)[field] for field in computed.schema[name].dataType.names}).drop(name)
+    return computed.withColumns(
+        {field: F.col(name)[field] for field in computed.schema[name].dataType.names}
+    ).drop(name)
 
 
 def match_ids(rows: DataFrame, id_column: str, ids: DataFrame, how: str) -> DataFrame:
@@ -45,14 +47,18 @@ def with_tiles(rows: DataFrame, group: Sequence[str], member: str, tile_rows: in
     return _dealt(rows, sizes, group, member)
 
 
-def join_classes(rows: DataFrame, classes: DataFrame, key: str, member: str, rows_per_salt: int = _ROWS_PER_SALT) -> DataFrame:
+def join_classes(
+    rows: DataFrame, classes: DataFrame, key: str, member: str, rows_per_salt: int = _ROWS_PER_SALT
+) -> DataFrame:
     """Left-join rows to a staged table that has one row per `key` and counts that key's rows in `copies`.
 
     Only the keys that those counts show to be hot are salted, by a hash of `member`.
     """
     sized = classes.withColumn("tiles", F.ceil(F.col("copies") / rows_per_salt).cast("int"))
     spread = sized.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    return _dealt(rows, sized.select(key, "tiles"), [key], member).join(spread, [key, "tile"], "left").drop("tiles", "tile")
+    return _dealt(rows, sized.select(key, "tiles"), [key], member).join(spread, [key, "tile"], "left").drop(
+        "tiles", "tile"
+    )
 
 
 def _dealt(rows: DataFrame, sizes: DataFrame, group: Sequence[str], member: str) -> DataFrame:

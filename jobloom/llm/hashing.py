@@ -10,7 +10,11 @@ from jobloom.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 # The five primes of XXH64.
-_P1, _P2, _P3, _P4, _P5 = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5
+_P1 = 0x9E3779B185EBCA87
+_P2 = 0xC2B2AE3D27D4EB4F
+_P3 = 0x165667B19E3779F9
+_P4 = 0x85EBCA77C2B2AE63
+_P5 = 0x27D4EB2F165667C5
 _STRIPE = 32
 
 
@@ -28,7 +32,9 @@ def xxh64(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, seed: int)
             alike = order[low:high]
             hashes[alike] = _short_hashes(words, starts[alike], lengths[alike], 4 * quads, seed)
     long = order[bounds[-1] :]
-    hashes[long] = [xxh64_intdigest(data[start : start + length], seed) for start, length in zip(starts[long], lengths[long])]
+    hashes[long] = [
+        xxh64_intdigest(data[start : start + length], seed) for start, length in zip(starts[long], lengths[long])
+    ]
     return hashes
 
 

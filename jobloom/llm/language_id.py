@@ -7,16 +7,17 @@ language for every word, given a penalty for each switch, and runs of one langua
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.llm import characters
-from jobloom.llm.batches import PIECE_BYTES, bounded_slices, code_points, per_text, utf8_bytes
+from jobloom.llm.batches import PIECE_BYTES, bounded_slices, code_points, per_text
 from jobloom.llm.frames import with_fields
 from jobloom.llm.viterbi import IMPOSSIBLE, best_path
 from jobloom.session import ship_with_tasks
@@ -54,6 +55,7 @@ SCRIPT_RANGES = {
 _SCRIPTS = len(SCRIPT_RANGES) + 2
 _TRIGRAM_BITS = 16
 _TRIGRAMS = 1 << _TRIGRAM_BITS
+_FEATURES = _TRIGRAMS + _SCRIPTS
 # Scores are whole numbers of this many units per nat.
 _UNITS = 16
 # No word counts against a language by more nats than this, so that one name or loan word cannot force a switch.
@@ -86,20 +88,16 @@ def train_language_model(
         raise ValueError(f"{label} has more than {MAX_LANGUAGES} values")
     languages, alphabet = tuple(sizes), _alphabet()
     number = F.array_position(F.lit(list(languages)).cast("array<string>"), F.col("lang")).cast("int") - 1
-    drawn = F.pmod(F.xxhash64("text"), F.get(F.lit(list(sizes.values())).cast("array<long>"), number)) < docs_per_language
-    sample = rows.where(F.col("text").isNotNull() & drawn).select(F.make_valid_utf8("text"), number).distinct()
-    width = _TRIGRAMS + _SCRIPTS
-
-    def count(batches):
-        for batch in batches:
-            for part in bounded_slices(np.diff(utf8_bytes(batch[0])[1]), PIECE_BYTES):
-                words, first_cell = _Words(batch[0][part], alphabet), batch[1][part].to_numpy() * width
-                trigram_cells = (np.repeat(first_cell, np.diff(words.text_offsets)) + words.trigrams)[words.trigrams > 0]
-                counts = np.bincount(np.concatenate([trigram_cells, first_cell[words.owners] + _TRIGRAMS + words.scripts]))
-                yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
+    drawn = F.pmod(F.xxhash64("text"), F.get(F.lit(list(sizes.values())).cast("array<long>"), number))
+    sample = rows.dropna().where(drawn < docs_per_language).select(F.make_valid_utf8("text"), number).distinct()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts, numbers in (batch.columns for batch in batches):
+            for part in bounded_slices(pc.binary_length(texts).to_numpy(), PIECE_BYTES):
+                yield _feature_counts(_Words(texts[part], alphabet), numbers[part].to_numpy())
 
     totals = sample.mapInArrow(count, "cell long, count long").groupBy("cell").sum("count").toArrow()
-    counts = np.zeros((len(languages), width), np.float32)
+    counts = np.zeros((len(languages), _FEATURES), np.float32)
     counts.flat[totals[0].to_numpy()] = totals[1].to_numpy()
     trigrams, scripts = counts[:, :_TRIGRAMS], counts[:, _TRIGRAMS:]
     # Every language gets the same floor, so a small sample does not attract the trigrams that none has seen.
@@ -109,7 +107,9 @@ def train_language_model(
     return LanguageModel(languages, weights, scripts > _MIN_SCRIPT_SHARE * scripts.sum(1, keepdims=True))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", switch_penalty: float = 14) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, text: str = "text", switch_penalty: float = 14
+) -> DataFrame:
     """Add `spans` (`lang, start, end` in code points), `lang_pred` and `score`.
 
     `lang_pred` is the language whose spans hold the most letters; ties go to the first by name. `score`
@@ -172,17 +172,27 @@ class _Words:
         self.starts, self.ends, self.scripts = edges[opening], edges[opening + 1], entered[opening]
         self.owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(self.starts, self.text_offsets)))
         self.has_letter = np.bitwise_or.reduceat(symbols, self.text_offsets[:-1]) & (1 << 23) != 0
-        mixed = padded[:-2] * np.uint32(0x9E3779B1) + symbols * np.uint32(0x85EBCA77) + padded[2:] * np.uint32(0xC2B2AE3D)
+        mixed = padded[:-2] * 0x9E3779B1 + symbols * 0x85EBCA77 + padded[2:] * 0xC2B2AE3D
         self.trigrams = ((mixed >> (32 - _TRIGRAM_BITS)) * (symbols != 0)).astype(np.intp)
 
 
+def _feature_counts(words: _Words, languages: np.ndarray) -> pa.RecordBatch:
+    """The non-zero cells of a flattened table with a row per language: its trigrams, and then its scripts."""
+    rows = languages * _FEATURES
+    trigrams = (np.repeat(rows, np.diff(words.text_offsets)) + words.trigrams)[words.trigrams > 0]
+    counts = np.bincount(np.append(trigrams, rows[words.owners] + _TRIGRAMS + words.scripts))
+    return pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+
 def _word_scores(words: _Words, model: LanguageModel) -> np.ndarray:
     """Each word's score in each language, less its best. The last state is for scripts that none writes."""
     scores = np.full((len(model.languages) + 1, len(words.starts)), IMPOSSIBLE, np.int32)
     allowed = np.vstack([model.writes, ~model.writes.any(0)]).take(words.scripts, axis=1)
     scores[-1] = 0
     for language in np.flatnonzero(allowed[:-1].any(1)):
-        scores[language] = np.add.reduceat(model.weights[language].astype(np.int32)[words.trigrams], words.starts, dtype=np.int32)
+        scores[language] = np.add.reduceat(
+            model.weights[language].astype(np.int32)[words.trigrams], words.starts, dtype=np.int32
+        )
     scores[~allowed] = IMPOSSIBLE
     return np.where(allowed, np.maximum(scores - scores.max(0), -_WORD_LIMIT * _UNITS), np.int32(IMPOSSIBLE))
 

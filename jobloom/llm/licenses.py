@@ -115,7 +115,9 @@ class Template:
 
 def standard_templates() -> list[Template]:
     """The notices of common open-source and Creative Commons licences."""
-    _, *entries = re.split(r"(?m)^== (.+)$", Path(__file__).with_name("license_templates.txt").read_text(encoding="utf-8"))
+    _, *entries = re.split(
+        r"(?m)^== (.+)$", Path(__file__).with_name("license_templates.txt").read_text(encoding="utf-8")
+    )
     return [Template(label, markup) for label, markup in zip(entries[::2], entries[1::2])]
 
 

@@ -40,7 +40,9 @@ def train_secret_tagger(labelled: DataFrame, max_examples: int = 5_000) -> Tagge
     return train_tagger(labelled, _file_kind(F.col("file_name")), max_examples)
 
 
-def find_secrets(docs: DataFrame, tagger: Tagger | None = None, text: str = "text", file_name: str | None = None) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, tagger: Tagger | None = None, text: str = "text", file_name: str | None = None
+) -> DataFrame:
     """Add `spans`: the `kind, start, end` in code points of all secrets, and `by_pattern`.
 
     The field's spans have the kind `secret`. By default it is trained on the starter examples.

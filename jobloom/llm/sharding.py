@@ -25,7 +25,9 @@ from jobloom.scratch import lookup_side, stage
 _RANGES_PER_LIMIT = 4
 _SAMPLES_PER_RANGE = 8
 _DRAWS = 1 << 40
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"
+}
 
 
 def assign_shards(
@@ -59,7 +61,9 @@ def assign_shards(
         return records.withColumns({"shard": F.lit(0), "slot": F.lit(0).cast("long")})
 
     limit = max(largest, min(tolerance * total / shards, max_range_size))
-    splitters, ranges = _cut_ranges(points.withColumn("weight", F.greatest("size", F.lit(math.ceil(total / rows)))), limit)
+    splitters, ranges = _cut_ranges(
+        points.withColumn("weight", F.greatest("size", F.lit(math.ceil(total / rows)))), limit
+    )
 
     point, number, place = (free_name(records, stem) for stem in ("point", "range", "place"))
     layout = lookup_side(_lay_out(ranges, shards, total).toDF(number, place), "shard-layout")
@@ -77,7 +81,10 @@ def write_shards(assigned: DataFrame, path: str) -> None:
 def _point(key: Column, record_id: Column, beside_key: int = 0, beside_id: int = 0) -> Column:
     """A record's place in the sort order, or the gap before (-1) or after (1) its key or itself."""
     return F.struct(
-        key.alias("key"), F.lit(beside_key).alias("beside_key"), record_id.alias("id"), F.lit(beside_id).alias("beside_id")
+        key.alias("key"),
+        F.lit(beside_key).alias("beside_key"),
+        record_id.alias("id"),
+        F.lit(beside_id).alias("beside_id"),
     )
 
 
@@ -125,7 +132,9 @@ def _sample_splitters(points: DataFrame, limit: float, seed: int) -> DataFrame:
         .agg(F.sum(F.greatest("weight", F.lit(step))).alias("weight"))
         .withColumn("reached", F.sum("weight").over(Window.partitionBy("range").orderBy("point")))
     )
-    quantiles = sample.where(F.floor(F.col("reached") / target) > F.floor((F.col("reached") - F.col("weight")) / target))
+    quantiles = sample.where(
+        F.floor(F.col("reached") / target) > F.floor((F.col("reached") - F.col("weight")) / target)
+    )
     key, record_id = F.col("point.key"), F.col("point.id")
     gaps = [
         F.when(F.col("one_key"), _point(key, record_id, beside_id=side)).otherwise(_point(key, F.lit(None), side))

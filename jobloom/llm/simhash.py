@@ -42,7 +42,9 @@ def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
     or all words if there are fewer, is joined by spaces and hashed with XXH64 (seed 42). A bit is set
     if it is set in more than half of the hashes, so a tie gives 0, as does a null or blank text.
     """
-    return per_text(lambda texts: (_fingerprints(texts, shingle_words),), "bits long", text, piece_bytes=1 << 18)["bits"]
+    return per_text(
+        lambda texts: (_fingerprints(texts, shingle_words),), "bits long", text, piece_bytes=1 << 18
+    )["bits"]
 
 
 def simhash_groups(
@@ -58,7 +60,9 @@ def simhash_groups(
     return group_fingerprints(stage(prints, "fingerprints"), radius)
 
 
-def group_fingerprints(prints: DataFrame, radius: int = 4, parts: int | None = None, tile_rows: int = TILE_FINGERPRINTS) -> DataFrame:
+def group_fingerprints(
+    prints: DataFrame, radius: int = 4, parts: int | None = None, tile_rows: int = TILE_FINGERPRINTS
+) -> DataFrame:
     """`simhash_groups` for stored `doc_id, fingerprint` rows. `parts` and `tile_rows` change only the plan."""
     if not 0 <= radius < (parts or 64) <= 64:
         raise ValueError("the radius must be less than the number of parts, which is 64 at most")
@@ -141,7 +145,9 @@ def _table_masks(radius: int, parts: int) -> list[int]:
 def _links(classes: DataFrame, masks: Sequence[int], radius: int, tile_rows: int) -> DataFrame:
     """Pairs of fingerprints that connect everything that the pairs within the radius connect."""
     buckets = F.array(*(F.col("node").bitwiseAND(mask) for mask in masks))
-    entries = with_tiles(classes.select("node", F.posexplode(buckets).alias("table", "bucket")), ["table", "bucket"], "node", tile_rows)
+    entries = with_tiles(
+        classes.select("node", F.posexplode(buckets).alias("table", "bucket")), ["table", "bucket"], "node", tile_rows
+    )
     met = entries.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     meeting = F.struct("table", "bucket", F.least("tile", "partner"), F.greatest("tile", "partner"))
     # A meeting of a tile with itself has no hosts. Otherwise each guest is compared with each host.
@@ -162,14 +168,18 @@ def _links(classes: DataFrame, masks: Sequence[int], radius: int, tile_rows: int
         for batch in batches:
             sizes = batch[0].value_lengths().to_numpy()
             for part in bounded_slices(sizes, 1 << 16):
-                yield _spanning_links(batch[0][part].flatten().to_numpy(), sizes[part], batch[1][part].to_numpy(), radius)
+                yield _spanning_links(
+                    batch[0][part].flatten().to_numpy(), sizes[part], batch[1][part].to_numpy(), radius
+                )
 
     return meetings.mapInArrow(compare, "node long, root long")
 
 
 def _spanning_links(members: np.ndarray, sizes: np.ndarray, guests: np.ndarray, radius: int) -> pa.RecordBatch:
     offsets = offsets_of(sizes)
-    place, stops, first_host = np.arange(len(members)), np.repeat(offsets[1:], sizes), np.repeat(offsets[:-1] + guests, sizes)
+    place, stops, first_host = np.arange(len(members)), np.repeat(offsets[1:], sizes), np.repeat(
+        offsets[:-1] + guests, sizes
+    )
     starts = np.where(first_host == stops, place + 1, np.where(place < first_host, first_host, stops))
     distinct, numbers = np.unique(members, return_inverse=True)
     forest = Forest(len(distinct))

@@ -19,9 +19,11 @@ from jobloom.session import small_table
 SCHEMA = "file_name string, text string, spans array<struct<kind: string, start: long, end: long>>"
 
 _PERSONAL = [
-    "{|write to |e-mail: |contact }«email:<word>{|.<word>|_<word>|<2 digits>|.<2 digits>}@<word>{|<1 digits>}{|.<word>}.{com|org|net|de}»",
+    "{|write to |e-mail: |contact }«email:<word>{|.<word>|_<word>|<2 digits>|.<2 digits>}"
+    "@<word>{|<1 digits>}{|.<word>}.{com|org|net|de}»",
     "{|write to |mail }«email:<word>{|.<word>} {[at]|(at)} <word>{ [dot] | (dot) |.}{com|org|net}»",
-    "{|call |phone: |Tel. |fax }«phone:{(<3 digits>) <3 digits>-|<3 digits>-<3 digits>-|<3 digits>.<3 digits>.}<4 digits>»",
+    "{|call |phone: |Tel. |fax }"
+    "«phone:{(<3 digits>) <3 digits>-|<3 digits>-<3 digits>-|<3 digits>.<3 digits>.}<4 digits>»",
     "{|call |mobile: }«phone:+{<1 digits> (<3 digits>) <3 digits>-<4 digits>|<2 digits> <5 digits> <5 digits>}»",
     "{call|phone:|Tel.|mobile|call me on} «phone:{<10 digits>|<5 digits> <5 digits>|<3 digits> <4 digits> <4 digits>}»",
     "{|host |from |IP }«ip:<byte>.<byte>.<byte>.<byte>»",
@@ -44,7 +46,9 @@ _PERSONAL = [
 ]
 
 _CREDENTIAL = "{<20 mixed>|<32 mixed>|<40 mixed>|<32 hex>|<40 hex>|<14 mixed>{/|+|-|_}<24 mixed>}"
-_SECRET_NAME = "{password|passwd|pwd|secret|token|TOKEN|api_key|client_secret|auth|DB_PASSWORD|SECRET_KEY|access_key|passphrase}"
+_SECRET_NAME = (
+    "{password|passwd|pwd|secret|token|TOKEN|api_key|client_secret|auth|DB_PASSWORD|SECRET_KEY|access_key|passphrase}"
+)
 _SECRETS = [
     _SECRET_NAME + "{=|: | = }«secret:" + _CREDENTIAL + "»",
     _SECRET_NAME + '{=|: | = |": }"«secret:' + _CREDENTIAL + '»"',
@@ -69,7 +73,9 @@ _ALPHABETS = {
     "capitals": string.ascii_uppercase,
     "mixed": string.ascii_letters + string.digits,
 }
-_FUNCTION_WORDS = "a and are as at by de der die el for from in is it la le me my no of on que that the to und was with".split()
+_FUNCTION_WORDS = (
+    "a and are as at by de der die el for from in is it la le me my no of on que that the to und was with".split()
+)
 # Lines that surround a phrase in files other than prose.
 _SURROUNDINGS = {
     "app.env": "{<WORD>=<word>|<word>: <4 digits>|<word>_<word> = true|# <word> <word>}",
@@ -88,7 +94,9 @@ def secret_examples(spark: SparkSession, count: int = 3_000, seed: int = 0) -> D
     return _examples(spark, _SECRETS, ["notes.md"] * 3 + list(_SURROUNDINGS), count, seed)
 
 
-def _examples(spark: SparkSession, phrases: Sequence[str], files: Sequence[str | None], count: int, seed: int) -> DataFrame:
+def _examples(
+    spark: SparkSession, phrases: Sequence[str], files: Sequence[str | None], count: int, seed: int
+) -> DataFrame:
     chance = random.Random(seed)
     rows = []
     for _ in range(count):
@@ -103,7 +111,9 @@ def _examples(spark: SparkSession, phrases: Sequence[str], files: Sequence[str |
 
 def _word(chance: random.Random) -> str:
     letters = chance.choice([string.ascii_lowercase] * 3 + ["aeiounrstéñü", "abcdeft"])
-    return "".join(chance.choices(letters, k=chance.choice([2, 3, 4, 4, 5, 5, 6, 6, 7, 8, 9, 10, 11, 12, 14, 16, 19, 22])))
+    return "".join(
+        chance.choices(letters, k=chance.choice([2, 3, 4, 4, 5, 5, 6, 6, 7, 8, 9, 10, 11, 12, 14, 16, 19, 22]))
+    )
 
 
 _FORMS: dict[str, Callable[[random.Random], str]] = {

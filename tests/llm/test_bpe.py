@@ -11,7 +11,10 @@ from jobloom.session import small_table
 from tests.helpers import records, values
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_texts, write_corpus
 
-SCRAPS = [*"' ' 's t re ve m ll d S the aa ing 1 23 ½ . ! - é ß 漢 😀 ́ <| |> endoftext <|endoftext|>".split(), *"    \n\t\r\x1c\x85\xa0　"]
+SCRAPS = [
+    *"' ' 's t re ve m ll d S the aa ing 1 23 ½ . ! - é ß 漢 😀 \u0301 <| |> endoftext <|endoftext|>".split(),
+    *"    \n\t\r\x1c\x85\xa0\u3000",
+]
 
 
 @pytest.fixture(scope="module")
@@ -31,8 +34,17 @@ def sha256(text):
 def test_ids_equal_the_library_on_awkward_texts(spark, library, vocabulary):
     chance = random.Random(0)
     texts = ["".join(chance.choices(SCRAPS, k=chance.randrange(12))) for _ in range(6_000)]
-    texts += ["".join(chr(chance.choice([32, 97, chance.randrange(0xD800), chance.randrange(0xE000, 0x33000)])) for _ in range(60)) for _ in range(300)]
-    texts += [unit * repeats for unit in ("a", "-", "ab", " ", "\n", "0", "é", "the") for repeats in (2, 3, 13, 39, 40, 41, 257)]
+    texts += [
+        "".join(
+            chr(chance.choice([32, 97, chance.randrange(0xD800), chance.randrange(0xE000, 0x33000)])) for _ in range(60)
+        )
+        for _ in range(300)
+    ]
+    texts += [
+        unit * repeats
+        for unit in ("a", "-", "ab", " ", "\n", "0", "é", "the")
+        for repeats in (2, 3, 13, 39, 40, 41, 257)
+    ]
     texts += ["<|endof", "text|>"]
     found = by_id(documents(spark, texts).select("doc_id", bpe.encode("text", vocabulary).alias("ids")), "ids")
     for number, expected in enumerate(library.encode_batch(texts, add_special_tokens=False)):
@@ -49,7 +61,8 @@ def test_query_equals_the_library_and_round_trips(spark, sample_dir, tmp_path, l
 
 def test_any_ids_decode_as_in_the_library(spark, library, vocabulary):
     chance = random.Random(1)
-    lists = [[chance.randrange(chance.choice([256, 256, 50_300])) for _ in range(n % 9)] for n in range(500)] + [[50_256]]
+    lists = [[chance.randrange(chance.choice([256, 256, 50_300])) for _ in range(n % 9)] for n in range(500)]
+    lists.append([50_256])
     rows = small_table(spark, list(enumerate([*lists, None, [None, -1, 64]])), "id long, ids array<int>")
     found = by_id(rows.select("id", bpe.decode("ids", vocabulary).alias("text")), "text")
     assert found == dict(enumerate([*library.decode_batch(lists, skip_special_tokens=False), "", "a"]))

@@ -31,14 +31,18 @@ CLEAN = {
 
 
 def benchmark(spark, *questions):
-    return small_table(spark, [(number, text, "x") for number, text in questions], "item_id long, text string, doc_id string")
+    return small_table(
+        spark, [(number, text, "x") for number, text in questions], "item_id long, text string, doc_id string"
+    )
 
 
 @pytest.fixture(scope="module")
 def flags(spark):
     texts = LEAKS | CLEAN | dict(enumerate(ODD_TEXTS))
     questions = benchmark(spark, (1, QUESTION), (1, QUESTION), (None, SERIES), (3, None), (4, ""), (5, "same text"))
-    found = by_id(flag_contaminated(documents(spark, texts.values()).selectExpr("*", "1 AS item_id", "2 AS words"), questions))
+    found = by_id(
+        flag_contaminated(documents(spark, texts.values()).selectExpr("*", "1 AS item_id", "2 AS words"), questions)
+    )
     return {name: found[number] for number, name in enumerate(texts)}
 
 

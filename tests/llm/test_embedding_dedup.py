@@ -52,20 +52,37 @@ def test_pivots_and_tiles_lose_no_link(spark):
     linked = (points @ points.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(700, dtype=bool)
     vectors = small_table(spark, list(zip(range(700), points.tolist(), labels.tolist())), SCHEMA)
     expected = zip(range(700), linked.sum(1).tolist(), lowest_reachable(700, np.argwhere(linked).tolist()))
-    assert sorted(values(embedding_groups(vectors, tile_rows=40), "vec_id", "n_links", "component_id")) == list(expected)
+    groups = embedding_groups(vectors, tile_rows=40)
+    assert sorted(values(groups, "vec_id", "n_links", "component_id")) == list(expected)
 
 
 def test_query_equals_its_statement(spark, tmp_path):
-    odd = [None, [], [0.0] * 4, [0.0] * 4, [1.0, None], [1.0, None], [math.nan, 1], [math.nan, 1], [math.inf, 1], [1, 0], [2, 0]]
+    odd = [
+        None,
+        [],
+        [0.0] * 4,
+        [0.0] * 4,
+        [1.0, None],
+        [1.0, None],
+        [math.nan, 1],
+        [math.nan, 1],
+        [math.inf, 1],
+        [1, 0],
+        [2, 0],
+    ]
     vectors = clusters(120, 4).tolist() + odd
     labels = [None if number % 11 == 0 else number % 2 for number in range(120)] + [0] * len(odd)
     table = {"vec_id": range(len(vectors)), "embedding": pa.array(vectors, pa.list_(pa.float32())), "label": labels}
     pq.write_table(pa.table(table), tmp_path / "embeddings.parquet")
-    assert_same_rows(near_duplicate_vectors(spark, str(tmp_path)), by_sql("near_duplicate_vectors", tmp_path, "embeddings"))
+    assert_same_rows(
+        near_duplicate_vectors(spark, str(tmp_path)), by_sql("near_duplicate_vectors", tmp_path, "embeddings")
+    )
 
 
 def test_repeated_rows_null_ids_extreme_values_and_clashing_columns(spark):
-    rows = [(None, [1.0, 0.0], 0), (4, [1e300, 0.0], 1), (4, [1e300, 0.0], 1), (6, [1e-300, -0.0], 2), (7, [1.0, 0.1], 3)]
+    rows = [
+        (None, [1.0, 0.0], 0), (4, [1e300, 0.0], 1), (4, [1e300, 0.0], 1), (6, [1e-300, -0.0], 2), (7, [1.0, 0.1], 3)
+    ]
     vectors = small_table(spark, rows, SCHEMA).selectExpr("*", "1 AS node", "2 AS n_links")
     result = embedding_groups(vectors, min_cosine=1.0, label=None).orderBy("vec_id")
     expected = [(None, 3, 4, False), (4, 3, 4, True), (4, 3, 4, True), (6, 3, 4, False), (7, 0, 7, True)]

@@ -27,7 +27,9 @@ def model(spark):
 def test_held_out_accuracy(spark, data_root):
     truth = pq.read_table(f"{data_root}/sf0.01/documents.parquet")["lang"].to_pylist()
     rows = records(document_languages(spark, f"{data_root}/sf0.01"))
-    assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1) and 0 <= row["score"] <= 1 for row in rows)
+    assert all(
+        row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1) and 0 <= row["score"] <= 1 for row in rows
+    )
     right = [row["lang_pred"] == truth[row["doc_id"]] for row in rows if row["held_out"]]
     assert len(rows) == len(truth) and sum(right) / len(right) >= 0.98
 
@@ -44,7 +46,7 @@ def test_mixed_text_is_cut_into_spans_but_a_loan_word_is_not(spark, model):
 
 
 def test_odd_and_very_long_texts_with_clashing_columns(spark, model):
-    texts = [*ODD_TEXTS, "́ 12", "ქართული", spoken("aa", 100_000) + " " + spoken("bb", 150_000)]
+    texts = [*ODD_TEXTS, "\u0301 12", "ქართული", spoken("aa", 100_000) + " " + spoken("bb", 150_000)]
     found = by_id(identify_languages(documents(spark, texts).selectExpr("*", "'x' AS score", "1 AS _result"), model))
     for number, text in enumerate(texts):
         assert (found[number]["lang_pred"] == "und") == (not any(map(str.isalpha, text or "")))
@@ -55,7 +57,9 @@ def test_odd_and_very_long_texts_with_clashing_columns(spark, model):
 
 def test_filter_keeps_clear_texts_unchanged(spark, model):
     babel = " ".join([spoken("aa", 40), spoken("bb", 30), spoken("cc", 40)])
-    docs = documents(spark, [spoken("aa", 9), spoken("bb", 9), babel, None, "123"]).selectExpr("*", "7 AS score", "8 AS row")
+    docs = documents(spark, [spoken("aa", 9), spoken("bb", 9), babel, None, "123"]).selectExpr(
+        "*", "7 AS score", "8 AS row"
+    )
     assert sorted(values(keep_identified(docs, model), "doc_id", "score", "row")) == [(0, 7, 8), (1, 7, 8)]
     assert values(keep_identified(docs, model, languages=["bb"]), "doc_id") == [1]
 

@@ -10,7 +10,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_texts, w
 
 # The holders are made up for the test.
 NOTICES = {
-    "# Copyright 2031 Acme Widgets Ltd.\n# Licensed under the Apache License, Version 2.0 (the \"License\");": "apache-2",
+    "# Copyright 2031 Acme Ltd.\n# Licensed under the Apache License, Version 2.0 (the \"License\");": "apache-2",
     "This work is licensed under the GNU General Public License, version 3.": "gpl-3",
     "Neither the name of Acme Widgets nor the names of its contributors may be used to endorse or promote products "
     "derived from this software without specific prior written permission.": "bsd-3-clause",
@@ -22,7 +22,8 @@ NOTICES = {
 
 
 def test_automaton_accepts_what_the_equivalent_pattern_does():
-    markup = 'a <<beginOptional>>b <<beginOptional>>c<<endOptional>><<endOptional>> <<var;words=2>> <<var;match="b b|c">> a'
+    markup = 'a <<beginOptional>>b <<beginOptional>>c<<endOptional>><<endOptional>> '
+    markup += '<<var;words=2>> <<var;match="b b|c">> a'
     template, pattern = Template("x", markup), re.compile("a(bc?)?.{0,2}(bb|c)a")
     for length in range(9):
         for letters in map("".join, itertools.product("abc", repeat=length)):
@@ -57,7 +58,9 @@ def test_query_equals_a_plain_search_and_templates_add_labels(spark, sample_dir,
 
 def test_own_templates_clashing_columns_and_no_rows(spark):
     own = [Template("house", "property of <<var;words=3>> do not copy <<beginOptional>>or share this<<endOptional>>")]
-    docs = documents(spark, ["Note: property of Acme Ltd; do not copy."]).selectExpr("*", "'x' AS n_words", "1 AS notices")
+    docs = documents(spark, ["Note: property of Acme Ltd; do not copy."]).selectExpr(
+        "*", "'x' AS n_words", "1 AS notices"
+    )
     notice = {"label": "house", "first_word": 1, "end_word": 8, "completeness": 5 / 8, "key_phrase": False}
     assert values(scan_licenses(docs, own), "n_words", "notices") == [(8, [notice])]
     assert records(scan_licenses(documents(spark, []))) == []

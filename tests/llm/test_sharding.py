@@ -37,7 +37,10 @@ def test_documents_are_balanced_and_copies_stay_together(spark, sample_dir, tmp_
 
 def test_hot_keys_are_subdivided_and_shards_are_ranges_however_the_input_is_partitioned(spark):
     chance = random.Random(1)
-    rows = [(n, ["hot", None, f"{chance.random()}"][n % 3], 1 if n % 3 == 1 else chance.randint(1, 200)) for n in range(9_000)]
+    rows = [
+        (n, ["hot", None, f"{chance.random()}"][n % 3], 1 if n % 3 == 1 else chance.randint(1, 200))
+        for n in range(9_000)
+    ]
     table = small_table(spark, rows, SCHEMA)
     placed, again = (
         sorted(records(assign_shards(each, 5, "url", "bytes")), key=lambda row: (row["shard"], row["slot"]))

@@ -39,21 +39,36 @@ def test_hashes_equal_the_library_at_every_length():
     data = np.random.default_rng(0).integers(0, 256, 200, np.uint8)
     lengths = np.tile(np.arange(130), 2)
     starts = np.append(np.arange(130) % 7, 200 - np.arange(130))
-    assert xxh64(data, starts, lengths, 42).tolist() == [xxh64_intdigest(data[a : a + n], 42) for a, n in zip(starts, lengths)]
+    assert xxh64(data, starts, lengths, 42).tolist() == [
+        xxh64_intdigest(data[a : a + n], 42) for a, n in zip(starts, lengths)
+    ]
 
 
 @pytest.mark.parametrize("radius", [0, 1, 3, 4, 7, 8, 30])
 def test_bit_sliced_pairs_equal_all_pairs(radius):
     prints = random_walks(300)
     batches = close_pairs(prints, np.arange(300) + 1, np.full(300, 300), radius)
-    assert {pair for left, right in batches for pair in zip(left.tolist(), right.tolist())} == plain_pairs(prints.tolist(), radius)
+    assert {pair for left, right in batches for pair in zip(left.tolist(), right.tolist())} == plain_pairs(
+        prints.tolist(), radius
+    )
 
 
 def test_query_equals_brute_force(spark, sample_dir, tmp_path):
     long = prose(0, 120_000)
-    texts = [*sample_texts(sample_dir), *ODD_TEXTS, "one two three four five", " A\tb\x0b\nC ", "a b c", "w" * 999, long, long + " x"]
+    texts = [
+        *sample_texts(sample_dir),
+        *ODD_TEXTS,
+        "one two three four five",
+        " A\tb\x0b\nC ",
+        "a b c",
+        "w" * 999,
+        long,
+        long + " x",
+    ]
     prints = [plain_fingerprint(text) for text in texts]
-    expected = zip(itertools.count(), (f"{each:016x}" for each in prints), lowest_reachable(len(texts), plain_pairs(prints, 4)))
+    expected = zip(
+        itertools.count(), (f"{each:016x}" for each in prints), lowest_reachable(len(texts), plain_pairs(prints, 4))
+    )
     result = near_duplicate_texts(spark, write_corpus(tmp_path, texts))
     assert sorted(values(result, *result.columns)) == list(expected)
 
@@ -61,13 +76,17 @@ def test_query_equals_brute_force(spark, sample_dir, tmp_path):
 @pytest.mark.parametrize("parts, tile_rows", [(5, 8), (7, 1000)])
 def test_tiles_and_tables_lose_no_link(spark, parts, tile_rows):
     prints = random_walks(500).tolist()
-    groups = group_fingerprints(small_table(spark, list(enumerate(prints)), "doc_id long, fingerprint long"), 4, parts, tile_rows)
+    groups = group_fingerprints(
+        small_table(spark, list(enumerate(prints)), "doc_id long, fingerprint long"), 4, parts, tile_rows
+    )
     assert by_id(groups, "component_id") == dict(enumerate(lowest_reachable(500, plain_pairs(prints, 4))))
 
 
 def test_one_row_of_each_group_stays(spark):
     one, other, third = prose(1, 900), prose(2, 50), prose(3, 50)
-    docs = documents(spark, [(5, one), (4, one + " more"), (None, one), (7, other), (7, other), (8, None), (9, " "), (10, third)])
+    docs = documents(
+        spark, [(5, one), (4, one + " more"), (None, one), (7, other), (7, other), (8, None), (9, " "), (10, third)]
+    )
     kept = drop_near_duplicates(docs.selectExpr("*", "1 AS fingerprint", "2 AS _listed"))
     assert sorted(values(kept, "doc_id", "fingerprint", "_listed")) == [(number, 1, 2) for number in (4, 7, 8, 10)]
 
