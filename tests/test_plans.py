@@ -45,14 +45,13 @@ def test_slicers_reach_the_scan(spark, sample_dir):
     assert "GreaterThanOrEqual(scraped_at" in plan and "In(city" in plan and "description" not in plan
 
 
-@pytest.mark.parametrize(
-    "query, step",
-    [
-        (inputs.read_raw_dir, "from_json"),
-        (inputs.audit_raw_files, "from_json"),
-        (inputs.linkedin_cards, "ArrowEvalPython"),
-        (inputs.page_details, "ArrowEvalPython"),
-    ],
-)
-def test_inputs_are_parsed_once(spark, sample_dir, query, step):
-    assert plan_of(query(spark, sample_dir)).count(step) == 1
+@pytest.mark.parametrize("query", [inputs.linkedin_cards, inputs.page_details])
+def test_pages_are_parsed_once(spark, sample_dir, query):
+    assert plan_of(query(spark, sample_dir)).count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("query", [inputs.read_raw_dir, inputs.audit_raw_files])
+def test_files_are_parsed_once_and_again_only_if_that_fails(spark, sample_dir, query):
+    (step,) = (line for line in plan_of(query(spark, sample_dir)).splitlines() if "from_json" in line)
+    before, regular, *fallback = step.split("from_json")
+    assert "coalesce" in before and "jobs,ArrayType" in regular and len(fallback) == 3
