@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.analytics.roles import STANDARD_ROLES, by_role, in_role
@@ -46,28 +46,26 @@ def salary_labels(jobs: DataFrame) -> DataFrame:
 
 
 def salary_cells(jobs: DataFrame, min_jobs: int = 1) -> DataFrame:
-    """Whole-number pay statistics per role, level, city and currency with `min_jobs` salaried jobs."""
+    """Whole-number pay statistics per role, level, city and currency with `min_jobs` salaried jobs.
+
+    Jobs are counted once per cell and amount. Means and medians come from those counts, and the amounts
+    of a cell with too few jobs are never sorted.
+    """
     cell = F.struct(F.col("title_normalized").alias("role"), "experience_level", "city", "salary_currency")
-    paid = salaried(jobs).select(cell.alias("cell"), "salary_min", "salary_max")
-    means = (
-        paid.groupBy("cell")
-        .agg(
-            F.count("*").alias("job_count"),
-            whole(mean("salary_min")).alias("avg_salary_min"),
-            whole(mean("salary_max")).alias("avg_salary_max"),
-        )
-        .where(F.col("job_count") >= min_jobs)
-    )
-    return means.join(quantiles(paid, ["cell"], "salary_min", {"median": 0.5}), "cell").select(
-        "cell.role",
-        "cell.experience_level",
-        "cell.city",
-        "job_count",
-        "avg_salary_min",
-        "avg_salary_max",
-        whole("median").alias("median_salary"),
-        "cell.salary_currency",
-    )
+    uppers = [F.sum("salary_max").alias("upper_sum"), F.count("salary_max").alias("uppers")]
+    ladder = value_ladder(jobs.withColumn("cell", cell), ["cell"], "salary_min", F.col("total") >= min_jobs, uppers)
+
+    def average(amounts: Column | str, count: str) -> Column:
+        return whole(F.try_divide(F.sum(amounts).cast("decimal(25,2)"), F.sum(count)))
+
+    measures = {
+        "job_count": F.sum("copies"),
+        "avg_salary_min": average(F.col("value") * F.col("copies"), "copies"),
+        "avg_salary_max": average("upper_sum", "uppers"),
+        "median_salary": whole(ladder_quantile(0.5)),
+    }
+    cells = ladder.groupBy("cell").agg(*(measure.alias(name) for name, measure in measures.items()))
+    return cells.select("cell.role", "cell.experience_level", "cell.city", *measures, "cell.salary_currency")
 
 
 def role_salary_bands(jobs: DataFrame, limit: int = 12, min_jobs: int = 5) -> DataFrame:

@@ -21,15 +21,17 @@ from jobloom.operators.skew import with_offsets
 _POSITIONS_PER_BLOCK = 4096
 
 
-def value_ladder(rows: DataFrame, group: Sequence[str], amount: str, wanted: Column | None = None) -> DataFrame:
+def value_ladder(
+    rows: DataFrame, group: Sequence[str], amount: str, wanted: Column | None = None, measures: Sequence[Column] = ()
+) -> DataFrame:
     """A group's sorted non-null amounts, run-length encoded.
 
-    One row per distinct `value`: it fills `copies` positions from `offset` on, out of `total`.
+    One row per distinct `value`, with any further `measures` of its rows: it fills `copies` positions
+    from `offset` on, out of `total`.
     """
     value = F.col("value")
-    counts = (
-        rows.where(F.isnotnull(amount)).groupBy(*group, F.col(amount).alias("value")).agg(F.count("*").alias("copies"))
-    )
+    by_value = rows.where(F.isnotnull(amount)).groupBy(*group, F.col(amount).alias("value"))
+    counts = by_value.agg(F.count("*").alias("copies"), *measures)
     band = F.floor(F.signum(value) * F.sqrt(F.abs(value)))
     return with_offsets(counts, group, band, ["value"], "copies", wanted)
 
