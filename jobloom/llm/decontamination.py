@@ -50,7 +50,9 @@ OPENERS = """
 
 # Kana and Han are written without spaces, so each character is a token.
 _UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
-_TOKEN = rf"[a-z[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]]++|[0-9]++(?:[.,][0-9]++)*+|[{_UNSPACED}$€£¥₹%]"
+# Away from a figure, these signs are punctuation.
+_UNIT_SIGN = "[$€£¥₹%](?:(?<=[0-9] ?.)|(?=[0-9]))"
+_TOKEN = rf"[a-z[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]]++|[0-9]++(?:[.,][0-9]++)*+|[{_UNSPACED}]|{_UNIT_SIGN}"
 # A template holds these codes for slots, and a negative hash for every other word.
 _NUMBER, _UNIT, _NAME = range(3)
 _SIGN_BIT = -(2**63)

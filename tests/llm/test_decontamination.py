@@ -15,6 +15,8 @@ LEAKS = {
     "verbatim": f"{prose(1, 30)} {QUESTION} {prose(2, 30)}",
     "other parameters": WALK.format("Éva", "1,200.5", "km", "Raj", "Éva", "seven", "km", "Raj", "Éva"),
     "upper case": QUESTION.upper().replace(" ", "!! "),
+    "stray signs": QUESTION.replace("s ", "s$$$ "),
+    "unit signs": WALK.format("Al", 5, "€", "Bo", "Al", 6, "€", "Bo", "Al"),
     "lower case": QUESTION.lower(),
     "most of it": QUESTION[:-20],
     "a word inserted": QUESTION.replace("3 miles", "3 more miles"),
@@ -48,7 +50,7 @@ def flags(spark):
 
 def test_leaks_and_only_leaks_are_flagged(flags):
     assert {name for name, row in flags.items() if row["contaminated"]} == set(LEAKS)
-    assert {name for name, row in flags.items() if row["reparameterised"]} == {"other parameters"}
+    assert {name for name, row in flags.items() if row["reparameterised"]} == {"other parameters", "unit signs"}
     assert (flags["verbatim"]["n_items"], flags["verbatim"]["coverage"], flags[0]["coverage"]) == (1, 1.0, 0.0)
 
 
