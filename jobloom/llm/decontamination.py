@@ -7,8 +7,8 @@ counts if it fills the slots consistently: what the question repeats, the docume
 people whom the question tells apart stay apart. A question has leaked if such alignments, of which
 every inserted or dropped word starts another, cover enough of it.
 
-Only DataFrame functions are used. The corpus is scanned once, and with a benchmark of ordinary size
-only the hits are shuffled.
+Only DataFrame functions are used. The corpus is scanned once. A small benchmark is joined where the
+texts are scanned; of a large one, a filter of bounded size is, and only the windows that pass are shuffled.
 """
 
 from __future__ import annotations
@@ -21,10 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.llm.frames import match_ids
-from jobloom.scratch import lookup_side
+from jobloom.operators.skew import salted_lookup
+from jobloom.scratch import lookup_side, stage
 
-# About 60 MB of benchmark windows. A larger benchmark is joined by a shuffle.
+# Up to about 60 MB of benchmark windows are sent to every executor. For more, a Bloom filter of at most
+# this many 64-bit words is sent, which lets one window in 500 through by mistake at three million keys.
 BROADCAST_WINDOWS = 250_000
+_FILTER_WORDS = 1 << 20
 
 # Numbers that are written as words.
 NUMBER_WORDS = """
@@ -96,7 +99,7 @@ def find_leaks(
         "item_id", "item_length", "item_start", "key", "item_words", "item_codes"
     )
     found = _windows(docs, id_column, text, rules.window).select(F.col("id").alias("doc_id"), "start", "key", "words")
-    hits = found.join(lookup_side(asked.distinct(), "benchmark-windows", broadcast_windows), "key")
+    hits = _join_windows(found, stage(asked.distinct(), "benchmark-windows"), broadcast_windows)
     needed = F.least(F.lit(rules.min_tokens), F.col("item_length") * rules.min_coverage)
     leaks = (
         _alignments(hits)
@@ -180,6 +183,19 @@ def _windows(rows: DataFrame, id_column: str, text: str, width: int) -> DataFram
     )
 
 
+def _join_windows(found: DataFrame, asked: DataFrame, broadcast_windows: int) -> DataFrame:
+    if asked.count() <= broadcast_windows:
+        return found.join(F.broadcast(asked), "key")
+    # A key's low bits choose a word of the filter, and its high bits four places in that word.
+    word = F.col("key").bitwiseAND(_FILTER_WORDS - 1)
+    places = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {at}) & 63))" for at in (40, 46, 52, 58)))
+    bloom = asked.groupBy(word.alias("word")).agg(F.bit_or(places).alias("bits"))
+    passes = (word == F.col("word")) & (places.bitwiseAND(F.col("bits")) == places)
+    return salted_lookup(
+        stage(found.join(F.broadcast(bloom), passes, "semi"), "suspect-windows"), asked, ["key"], ["doc_id"]
+    )
+
+
 def _alignments(hits: DataFrame) -> DataFrame:
     """Gather the token pairs of each alignment, which are no more than its question is long, and measure them."""
     tokens = hits.select(
