@@ -38,6 +38,8 @@ _UNITS = 64
 _TRANSITION_LIMIT = 1.5
 # Training asks the right state to win by this many nats, since a corpus has far more plain words than any table.
 _MARGIN = 4
+# Long examples are learnt in stretches of this many tokens.
+_TRAINING_STRETCH = 256
 
 
 @dataclass(frozen=True)
@@ -56,9 +58,8 @@ class Tagger:
         states = self.decode(*tokens.symbols(self.lexicon, file_kinds))[tokens.places]
         tagged = np.flatnonzero(states)
         kinds, owners = (states[tagged] - 1) // 2, tokens.owners[tagged]
-        goes_on = (states[tagged] % 2 == 0) & (np.diff(tokens.places[tagged], prepend=-1) == 1) & (
-            np.diff(kinds, prepend=-1) == 0
-        )
+        adjoins = (np.diff(tokens.places[tagged], prepend=-1) == 1) & (np.diff(kinds, prepend=-1) == 0)
+        goes_on = adjoins & (states[tagged] % 2 == 0)
         bounds = np.flatnonzero(np.append(~goes_on, True))
         first, last = bounds[:-1], bounds[1:] - 1
         origins = tokens.text_offsets[owners[first]]
@@ -101,7 +102,7 @@ class Tagger:
 def train_tagger(
     labelled: DataFrame, file_kind: Column | None = None, max_examples: int = 5_000, epochs: int = 5, seed: int = 0
 ) -> Tagger:
-    """Fit a field to a table of short examples: `text`, and `spans` with `kind, start, end` in code points.
+    """Fit a field to a table of examples: `text`, and `spans` with `kind, start, end` in code points.
 
     At most `max_examples` distinct rows are used, chosen by a hash. Null texts and spans teach nothing,
     and without any span the field tags nothing. With `file_kind`, a number below `FILE_KINDS`, the
@@ -122,10 +123,8 @@ def train_tagger(
     symbols, features = tokens.symbols(lexicon, None if file_kind is None else examples["file_kind"].to_numpy())
     states = np.zeros(len(symbols), np.intp)
     states[tokens.places] = tokens.states(spans, kinds)
-    lengths = np.bincount(tokens.owners, minlength=len(spans))
-    firsts = tokens.places[offsets_of(lengths)[:-1][lengths > 0]]
     weights, transitions = _fit(
-        features[symbols], states, firsts, lengths[lengths > 0], 2 * len(kinds) + 1, epochs, seed
+        features[symbols], states, *tokens.stretches(_TRAINING_STRETCH), 2 * len(kinds) + 1, epochs, seed
     )
     return Tagger(kinds, classes, lexicon, weights, np.rint(transitions * _UNITS).astype(np.int32))
 
@@ -192,6 +191,12 @@ class _Tokens:
         many = 0.05 * np.diff(np.searchsorted(self.starts, self.text_offsets))
         return np.where(brackets > many, 2, assignments > many)
 
+    def stretches(self, longest: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first place and the length of each text, or of each of its pieces if it has too many tokens."""
+        in_text = np.arange(len(self.owners)) - np.searchsorted(self.owners, self.owners)
+        firsts = np.flatnonzero(in_text % longest == 0)
+        return self.places[firsts], np.diff(firsts, append=len(in_text))
+
     def states(self, spans: Sequence[Sequence[dict]], kinds: Sequence[str]) -> np.ndarray:
         """The state that each text's labelled spans give to the tokens that they touch."""
         states = np.zeros(len(self.starts), np.intp)
