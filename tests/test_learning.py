@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 from statistics import median
 
 import numpy as np
@@ -170,3 +171,16 @@ def test_rule_mining_recovers_rules_that_were_held_out(data):
     reduced = type(rules)(skills=tuple(rule for rule in rules.skills if rule.label not in hidden))
     phrases = values(suggest_skill_rules(data.jobs, reduced), "phrase")
     assert {label.lower() for label in hidden} <= set(phrases) and len(phrases) < 40
+
+
+def test_rule_mining_stages_little_more_than_its_input(spark):
+    # Made-up descriptions in which no sentence repeats.
+    chance = np.random.default_rng(0)
+    texts = [" ".join([*(chance.bytes(3).hex() for _ in range(40)), "with", "SQL"]) for _ in range(2_000)]
+
+    def staged_bytes():
+        return sum(file.stat().st_size for file in Path(spark.conf.get("spark.checkpoint.dir")).rglob("*.parquet"))
+
+    before = staged_bytes()
+    assert records(suggest_skill_rules(frame(spark, JOBS, [{"description": text} for text in texts]))) == []
+    assert staged_bytes() - before <= 1.2 * sum(map(len, texts))
