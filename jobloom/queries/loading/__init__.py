@@ -16,7 +16,7 @@ from jobloom.operators.cleaning import clean_postings
 from jobloom.operators.links import with_linked_skills
 from jobloom.plans import upkeep
 from jobloom.queries.trial import RUN, clone_of_warehouse, new_workspace
-from jobloom.schemas import INPUT_ORDER, SCRAPE_RUNS
+from jobloom.schemas import INPUT_ORDER, JOB_SKILLS, JOBS, SCRAPE_RUNS
 from jobloom.scratch import stage, staged
 from jobloom.sources.tables import DataFolder, spread
 from jobloom.warehouse import views
