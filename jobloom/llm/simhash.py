@@ -124,7 +124,7 @@ def _bit_counts(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def _cheapest_parts(radius: int, count: int) -> int:
-    """More parts mean more tables but smaller buckets. For radius 4 it is 5 parts up to some 17 million texts."""
+    """More parts mean more tables but smaller buckets. For radius 4 it is 5 parts up to some 14 million texts."""
 
     def cost(parts: int) -> float:
         bucket = count / 2 ** (64 * (parts - radius) / parts)
