@@ -42,8 +42,11 @@ def with_tiles(rows: DataFrame, group: Sequence[str], member: str, tile_rows: in
     """Cut each group into `tiles` parts of about `tile_rows` rows at most, and give every row its `tile`.
 
     Rows are dealt by a hash of `member`, which must differ within a group, so a retried task deals alike.
+    Group sizes decide only how work is shared, so they are estimated from about a hundred rows per tile.
     """
-    sizes = rows.groupBy(*group).agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("tiles"))
+    one_in = max(1, tile_rows // 100)
+    counted = rows.where(F.pmod(F.hash(member), F.lit(one_in)) == 0)
+    sizes = counted.groupBy(*group).agg(F.ceil(F.count("*") * one_in / tile_rows).cast("int").alias("tiles"))
     return _dealt(rows, sizes, group, member)
 
 
