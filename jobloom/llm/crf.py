@@ -1,38 +1,27 @@
 """A linear-chain conditional random field that tags tokens as the begin or inside of a span, or outside.
 
-A token is a run of letters and digits, or one other visible character or line feed. Its features are
-its shape, length and spacing and, if it is one of the commonest words of the training table, the word
-itself; the same of its neighbours; and optionally the kind and style of its file. Training maximises
-the conditional likelihood of a small labelled table (Lafferty et al., 2001).
+A token's state is scored by the word-shape features of itself and its neighbours, and by the state before.
+Training maximises the conditional likelihood of a small labelled table (Lafferty et al., 2001).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.llm import characters
-from jobloom.llm.batches import code_points, offsets_of, ranges, split_by_owner
+from jobloom.llm.batches import ranges, split_by_owner
 from jobloom.llm.viterbi import IMPOSSIBLE, best_path
+from jobloom.llm.word_shapes import FEATURES, REACH, SHAPE_FEATURES, Tokens, character_classes
 from jobloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-FILE_KINDS = 8
-
-_LOWER, _UPPER, _DIGIT, _NOT_HEX, _NOT_ASCII, _SIGN = (1 << bit for bit in range(6))
-_LENGTH_CLASSES = np.searchsorted([*range(2, 14), 15, 17, 20, 24, 32], np.arange(33), "right").astype(np.int32)
-_LEXICON_WORDS = 1_000
-# How many values each attribute of a token takes: shape with case and spacing, length by alphabet, word, file.
-_ATTRIBUTE_SIZES = (256, 64, _LEXICON_WORDS + 1, 3 * FILE_KINDS)
-# How many tokens to either side a token's features reach.
-_REACH = 3
+# Scores are decoded as whole numbers of this many units per nat.
 _UNITS = 64
 # Transitions are kept within this many nats, which lets plain words be settled by their own scores.
 _TRANSITION_LIMIT = 1.5
@@ -40,6 +29,8 @@ _TRANSITION_LIMIT = 1.5
 _MARGIN = 4
 # Long examples are learnt in stretches of this many tokens.
 _TRAINING_STRETCH = 256
+_BATCH_STRETCHES = 128
+_LEARNING_RATE = 0.4
 
 
 @dataclass(frozen=True)
@@ -54,7 +45,7 @@ class Tagger:
 
     def spans(self, texts: pa.Array, file_kinds: np.ndarray | None = None) -> list[list[tuple[str, int, int]]]:
         """Each text's `(kind, start, end)` spans in code points, from the best sequence of states."""
-        tokens = _Tokens(texts, self.classes)
+        tokens = Tokens(texts, self.classes)
         states = self.decode(*tokens.symbols(self.lexicon, file_kinds))[tokens.places]
         tagged = np.flatnonzero(states)
         kinds, owners = (states[tagged] - 1) // 2, tokens.owners[tagged]
@@ -75,13 +66,15 @@ class Tagger:
         """
         tables = np.rint(self.weights[:, features].sum(2) * _UNITS).astype(np.int32)
         tables -= tables[:, :, :1]
-        inner = len(symbols) - 2 * _REACH
-        doubtful = symbols[_REACH:-_REACH] != 0
+        inner = len(symbols) - 2 * REACH
+        doubtful = symbols[REACH:-REACH] != 0
         moves = self.transitions
+        # The most that the transitions into and out of a state can gain over those of "outside".
         allowance = (moves - moves[:, :1]).max(0) + (moves - moves[:1]).max(1)
         if prune:
+            # A bound for all states at once is cheap, and spares most tokens the scoring of each.
             limits = tables[:, :, 1:].max(2, initial=IMPOSSIBLE)
-            limits[_REACH] = (tables[_REACH] + allowance)[:, 1:].max(1, initial=IMPOSSIBLE)
+            limits[REACH] = (tables[REACH] + allowance)[:, 1:].max(1, initial=IMPOSSIBLE)
             doubtful &= sum(limit[symbols[shift : shift + inner]] for shift, limit in enumerate(limits)) >= 0
         at = np.flatnonzero(doubtful)
         scores = sum(table.take(symbols[at + shift], axis=0) for shift, table in enumerate(tables))
@@ -95,7 +88,7 @@ class Tagger:
         lattice[0] = 0
         lattice[:, packed] = scores.T
         states = np.zeros(len(symbols), np.int32)
-        states[at + _REACH] = best_path(lattice, moves, np.zeros(lattice.shape[1], bool))[packed]
+        states[at + REACH] = best_path(lattice, moves, np.zeros(lattice.shape[1], bool))[packed]
         return states
 
 
@@ -105,8 +98,8 @@ def train_tagger(
     """Fit a field to a table of examples: `text`, and `spans` with `kind, start, end` in code points.
 
     At most `max_examples` distinct rows are used, chosen by a hash. Null texts and spans teach nothing,
-    and without any span the field tags nothing. With `file_kind`, a number below `FILE_KINDS`, the
-    field also learns from the kind and style of the file.
+    and without any span the field tags nothing. With `file_kind`, a number below `word_shapes.FILE_KINDS`,
+    the field also learns from the kind and style of the file.
     """
     whole = F.filter("spans", lambda span: span["kind"].isNotNull() & (span["start"] < span["end"]))
     rows = labelled.where(F.col("text").isNotNull()).select(
@@ -115,137 +108,64 @@ def train_tagger(
     examples = rows.distinct().orderBy(F.xxhash64(*rows.columns)).limit(max_examples).toArrow()
     spans = [own or [] for own in examples["spans"].to_pylist()]
     kinds = tuple(sorted({span["kind"] for own in spans for span in own}))
-    classes = _character_classes()
-    tokens = _Tokens(examples["text"].combine_chunks(), classes)
-    words, counts = np.unique(tokens.words, return_counts=True)
-    common = np.argsort(-counts, kind="stable")[:_LEXICON_WORDS]
-    lexicon = words[common[counts[common] >= 4]]
+    classes = character_classes()
+    tokens = Tokens(examples["text"].combine_chunks(), classes)
+    lexicon = tokens.lexicon()
     symbols, features = tokens.symbols(lexicon, None if file_kind is None else examples["file_kind"].to_numpy())
     states = np.zeros(len(symbols), np.intp)
-    states[tokens.places] = tokens.states(spans, kinds)
-    weights, transitions = _fit(
-        features[symbols], states, *tokens.stretches(_TRAINING_STRETCH), 2 * len(kinds) + 1, epochs, seed
-    )
+    states[tokens.places] = _labelled_states(tokens, spans, kinds)
+    weights, transitions = _fit(features[symbols], states, 2 * len(kinds) + 1, _training_batches(tokens, epochs, seed))
     return Tagger(kinds, classes, lexicon, weights, np.rint(transitions * _UNITS).astype(np.int32))
 
 
-def _character_classes() -> np.ndarray:
-    letters = characters.letters() | characters.marks()
-    classes = np.full(characters.COUNT, _SIGN, np.uint8)
-    classes[letters] = _LOWER | _NOT_HEX
-    classes[letters & (characters.lower_case() != np.arange(characters.COUNT))] = _UPPER | _NOT_HEX
-    classes[128:][letters[128:]] |= _NOT_ASCII
-    classes[list(b"abcdefABCDEF")] ^= _NOT_HEX
-    classes[list(b"0123456789")] = _DIGIT
-    classes[[space for space in characters.WHITE_SPACE if space != ord("\n")]] = 0
-    return classes
-
-
-class _Tokens:
-    """The tokens of some texts. `places` are their positions once padding is put around every text."""
-
-    def __init__(self, texts: pa.Array, classes: np.ndarray):
-        points, self.text_offsets = code_points(texts)
-        flags = classes.take(points)
-        before = np.roll(flags, 1)
-        apart = (flags | before >= _SIGN) | (flags == 0) | (before == 0)
-        self.starts, self.ends = np.flatnonzero(apart & (flags != 0)), np.flatnonzero(apart & (before != 0))
-        counts = np.diff(np.searchsorted(self.starts, self.text_offsets))
-        self.owners = np.repeat(np.arange(len(texts)), counts)
-        self.places = np.arange(len(self.starts)) + _REACH * (self.owners + 1)
-
-        lengths = self.ends - self.starts
-        held = np.bitwise_or.reduceat(flags, self.starts)
-        self._shapes = held | (flags[self.starts] & _UPPER) << 5 | (before[self.starts] != 0).astype(np.uint8) << 7
-        alphabets = (held & _DIGIT != 0).astype(np.int32) + (held == _DIGIT)
-        self._sizes = _LENGTH_CLASSES.take(lengths, mode="clip") * 3 + alphabets
-        # A word is known by its length and its first seven characters without case, a byte for each.
-        folded = np.append(points.astype(np.uint8) | (flags & _UPPER) << 4, np.zeros(8, np.uint8))
-        heads = np.ndarray(len(points), np.uint64, folded, strides=(1,))[self.starts]
-        masks = (np.uint64(1) << np.arange(0, 64, 8, dtype=np.uint64)) - np.uint64(1)
-        self.words = heads & masks.take(lengths, mode="clip") | lengths.view(np.uint64) << 56
-        self._initials = folded[self.starts]
-
-    def symbols(self, lexicon: np.ndarray, file_kinds: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-        """The padded sequence with one number for tokens that are alike, and each number's features."""
-        words = pc.index_in(self.words, pa.array(lexicon, pa.uint64())).fill_null(-1).to_numpy() + 1
-        files = 0 if file_kinds is None else (3 * file_kinds + self._file_styles()).astype(np.int32)[self.owners]
-        codes = self._shapes.astype(np.int32)
-        for attribute, size in zip((self._sizes, words, files), _ATTRIBUTE_SIZES[1:]):
-            codes = codes * size + attribute
-        padded = np.zeros(len(codes) + _REACH * (len(self.text_offsets) + 1), np.int32)
-        padded[self.places] = codes
-        encoded = pc.dictionary_encode(padded)
-        attributes = np.stack(np.unravel_index(encoded.dictionary.to_numpy(), _ATTRIBUTE_SIZES), axis=1)
-        return encoded.indices.to_numpy().astype(np.intp), attributes + offsets_of(_ATTRIBUTE_SIZES)[:-1]
-
-    def _file_styles(self) -> np.ndarray:
-        """0 for prose, 1 for settings and 2 for code, by the share of assignment signs and of brackets."""
-        texts = len(self.text_offsets) - 1
-        signs = np.flatnonzero(self._shapes & _SIGN)
-        assignments, brackets = (
-            np.bincount(self.owners[signs], np.isin(self._initials[signs], list(marks)), texts) for marks in (
-                b"=:", b"(){};"
-            )
-        )
-        many = 0.05 * np.diff(np.searchsorted(self.starts, self.text_offsets))
-        return np.where(brackets > many, 2, assignments > many)
-
-    def stretches(self, longest: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first place and the length of each text, or of each of its pieces if it has too many tokens."""
-        in_text = np.arange(len(self.owners)) - np.searchsorted(self.owners, self.owners)
-        firsts = np.flatnonzero(in_text % longest == 0)
-        return self.places[firsts], np.diff(firsts, append=len(in_text))
-
-    def states(self, spans: Sequence[Sequence[dict]], kinds: Sequence[str]) -> np.ndarray:
-        """The state that each text's labelled spans give to the tokens that they touch."""
-        states = np.zeros(len(self.starts), np.intp)
-        for origin, limit, own in zip(self.text_offsets, self.text_offsets[1:], spans):
-            for span in own:
-                first = np.searchsorted(self.ends, origin + max(span["start"], 0), "right")
-                touched = states[first : np.searchsorted(self.starts, min(origin + span["end"], limit))]
-                touched[:] = 2 * kinds.index(span["kind"]) + 2
-                touched[:1] -= 1
-        return states
+def _labelled_states(tokens: Tokens, spans: Sequence[Sequence[dict]], kinds: Sequence[str]) -> np.ndarray:
+    """The state that each text's spans give to the tokens that they touch."""
+    states = np.zeros(len(tokens.starts), np.intp)
+    for origin, limit, own in zip(tokens.text_offsets, tokens.text_offsets[1:], spans):
+        for span in own:
+            first = np.searchsorted(tokens.ends, origin + max(span["start"], 0), "right")
+            touched = states[first : np.searchsorted(tokens.starts, min(origin + span["end"], limit))]
+            touched[:] = 2 * kinds.index(span["kind"]) + 2
+            touched[:1] -= 1
+    return states
+
+
+def _training_batches(tokens: Tokens, epochs: int, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The first places and the lengths of stretches of similar length, in a new order in each epoch."""
+    in_text = np.arange(len(tokens.owners)) - np.searchsorted(tokens.owners, tokens.owners)
+    firsts = np.flatnonzero(in_text % _TRAINING_STRETCH == 0)
+    lengths = np.diff(firsts, append=len(in_text))
+    by_length, chance = np.argsort(lengths, kind="stable"), np.random.default_rng(seed)
+    for _ in range(epochs):
+        for start in chance.permutation(np.arange(0, len(firsts), _BATCH_STRETCHES)):
+            batch = by_length[start : start + _BATCH_STRETCHES]
+            yield tokens.places[firsts[batch]], lengths[batch]
 
 
 def _fit(
-    features: np.ndarray,
-    states: np.ndarray,
-    firsts: np.ndarray,
-    lengths: np.ndarray,
-    state_count: int,
-    epochs: int,
-    seed: int,
-) -> tuple[np.ndarray, np.ndarray]:
-    """AdaGrad on the log likelihood, over batches of examples of similar length."""
-    window, feature_count = 2 * _REACH + 1, sum(_ATTRIBUTE_SIZES)
-    parameters = [np.zeros((window * feature_count, state_count)), np.zeros((state_count, state_count))]
-    squares = [np.full_like(values, 1.0) for values in parameters]
-    weights, transitions = parameters
+    features: np.ndarray, states: np.ndarray, state_count: int, batches: Iterable[tuple]
+) -> tuple[np.ndarray, ...]:
+    """`weights[neighbour, feature, state]` and `transitions[previous, next]`, by AdaGrad on the log likelihood."""
+    window = 2 * REACH + 1
+    weights, transitions = parameters = np.zeros((window * FEATURES, state_count)), np.zeros((state_count, state_count))
+    squares = [np.ones_like(values) for values in parameters]
     # Starting from "everything is outside" spares the first batches from having to learn that.
-    weights[: _ATTRIBUTE_SIZES[0], 0] = 2.5 * _MARGIN
-    by_length = np.argsort(lengths, kind="stable")
-    batches = [by_length[start : start + 128] for start in range(0, len(by_length), 128)]
-    random = np.random.default_rng(seed)
-    for _ in range(epochs):
-        for batch in map(batches.__getitem__, random.permutation(len(batches))):
-            at = ranges(firsts[batch], lengths[batch])
-            active = np.hstack([features[at + shift - _REACH] + shift * feature_count for shift in range(window)])
-            scores = sum(weights.take(column, axis=0) for column in active.T)
-            scores[np.arange(len(at)), states[at]] -= _MARGIN
-            by_token, by_transition = _likelihood_gradient(scores, transitions, states[at], lengths[batch])
-            # Most tokens are soon predicted right, and leaving them out saves most of the work.
-            wrong = np.abs(by_token).max(1) > 1e-2
-            blamed, errors = active[wrong].ravel(), by_token[wrong].T
-            by_weight = np.column_stack(
-                [np.bincount(blamed, each.repeat(active.shape[1]), len(weights)) for each in errors]
-            )
-            for values, square, gradient in zip(parameters, squares, (by_weight, by_transition)):
-                square += gradient**2
-                values += 0.4 * gradient / np.sqrt(square)
-            np.clip(transitions, -_TRANSITION_LIMIT, _TRANSITION_LIMIT, out=transitions)
-    return weights.reshape(window, feature_count, state_count).astype(np.float32), transitions
+    weights[SHAPE_FEATURES, 0] = 2.5 * _MARGIN
+    for firsts, lengths in batches:
+        at = ranges(firsts, lengths)
+        active = np.hstack([features[at + shift - REACH] + shift * FEATURES for shift in range(window)])
+        scores = sum(weights.take(column, axis=0) for column in active.T)
+        scores[np.arange(len(at)), states[at]] -= _MARGIN
+        by_token, by_transition = _likelihood_gradient(scores, transitions, states[at], lengths)
+        # Most tokens are soon predicted right, and leaving them out saves most of the work.
+        wrong = np.abs(by_token).max(1) > 1e-2
+        blamed, errors = active[wrong].ravel(), by_token[wrong].T.repeat(active.shape[1], axis=1)
+        by_weight = np.column_stack([np.bincount(blamed, of_state, len(weights)) for of_state in errors])
+        for values, square, gradient in zip(parameters, squares, (by_weight, by_transition)):
+            square += gradient**2
+            values += _LEARNING_RATE * gradient / np.sqrt(square)
+        np.clip(transitions, -_TRANSITION_LIMIT, _TRANSITION_LIMIT, out=transitions)
+    return weights.reshape(window, FEATURES, state_count).astype(np.float32), transitions
 
 
 def _likelihood_gradient(

@@ -130,9 +130,8 @@ def flag_contaminated(
         F.max("coverage").alias("coverage"),
         F.bool_or(F.col("n_changed") > 0).alias("reparameterised"),
     )
-    joined = docs.select(F.col(id_column).alias("doc_id")).join(
-        summaries, F.col("doc_id").eqNullSafe(F.col("leaking")), "left"
-    )
+    ids = docs.select(F.col(id_column).alias("doc_id"))
+    joined = ids.join(summaries, F.col("doc_id").eqNullSafe(F.col("leaking")), "left")
     flagged = joined.select("doc_id", F.col("n_items").isNotNull().alias("contaminated"), *summaries.columns[1:])
     return flagged.fillna({"n_items": 0, "coverage": 0.0, "reparameterised": False})
 
@@ -147,10 +146,11 @@ def drop_contaminated(
 
 def _code(written: Column, word: Column) -> Column:
     """A token's entry in the template. Cheap tests come first, as most tokens are plain words."""
+    starts_with_digit = word < ":"
     is_name = (written != word) & ~word.isin(OPENERS) & written.rlike(r"^\p{Lu}\p{Ll}")
     return (
         F.when(word.isin(NUMBER_WORDS + UNITS), F.when(word.isin(UNITS), _UNIT).otherwise(_NUMBER))
-        .when(word < ":", _NUMBER)
+        .when(starts_with_digit, _NUMBER)
         .when(is_name, _NAME)
         .otherwise(F.xxhash64(word).bitwiseOR(_SIGN_BIT))
     )
@@ -162,6 +162,7 @@ def _windows(rows: DataFrame, id_column: str, text: str, width: int) -> DataFram
     A window that is mostly slots, such as a row of figures, says too little as a template: its key
     is made of the values themselves.
     """
+    # Upper case spells ß as SS, which lower case would not undo.
     written = F.regexp_extract_all(F.replace(F.col(text), F.lit("ß"), F.lit("ss")), F.lit(_TOKEN), 0)
     tokens = (
         rows.select(F.col(id_column).alias("id"), written.alias("written"))

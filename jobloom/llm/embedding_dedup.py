@@ -57,6 +57,7 @@ def embedding_groups(
     values, kind = F.col(vector), F.lit(0) if label is None else F.col(label)
     finite = F.forall(values, lambda value: F.abs(value) < math.inf)
     usable = kind.isNotNull() & finite & F.exists(values, lambda value: value != 0)
+    # Equal vectors of a label are one node. Those of equal label and length lie in one space.
     marked = vectors.select(
         F.col(id_column).alias("vec_id"),
         F.when(usable, _digest(kind, values)).alias("node"),
@@ -69,7 +70,7 @@ def embedding_groups(
     trees = stage(_grow_trees(_with_pivots(classes.drop("first_id"), tile_rows), tile_rows), "cover-trees")
     found = stage(_traverse(trees, _tile_pairs(trees, min_cosine), min_cosine), "vector-links")
     reached = found.groupBy("node").agg((F.sum("reached") - 1).alias("n_links"))
-    linked = component_ids(classes, found.select("node", "root").dropna())
+    linked = component_ids(classes, found.select("node", "root"))
     labels = classes.join(reached, "node").where(F.col("n_links") > 0).join(linked, "node", "left")
     labels = labels.select("node", "copies", "n_links", F.coalesce("component_id", "first_id").alias("lowest"))
 
@@ -113,17 +114,15 @@ def _with_pivots(classes: DataFrame, tile_rows: int) -> DataFrame:
         return members.select(["node", "space", "vector", "copies"]).append_column("pivot", pa.array(choices))
 
     offers = pivots.toDF("for_space", "name", "centre", "for_tile").groupBy("for_space", "for_tile")
-    return roomy.union(
-        crowded.groupBy("space", "tile").cogroup(offers).applyInArrow(nearest, roomy.schema.toNullable())
-    )
+    meetings = crowded.groupBy("space", "tile").cogroup(offers)
+    return roomy.union(meetings.applyInArrow(nearest, roomy.schema.toNullable()))
 
 
 def _grow_trees(classes: DataFrame, tile_rows: int) -> DataFrame:
     """Every vector with its `tree`, its `position` and `depth` there, and the `radius` of that tree."""
     tiled = with_tiles(stage(classes, "pivot-cells"), ["space", "pivot"], "node", tile_rows)
-    members = tiled.select(
-        F.concat_ws("/", "space", "pivot", "tile").alias("tree"), "space", "node", "vector", "copies"
-    )
+    tree = F.concat_ws("/", "space", "pivot", "tile")
+    members = tiled.select(tree.alias("tree"), "space", "node", "vector", "copies")
 
     def grow(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
@@ -140,23 +139,19 @@ def _grow_trees(classes: DataFrame, tile_rows: int) -> DataFrame:
 def _tile_pairs(trees: DataFrame, min_cosine: float) -> DataFrame:
     """The pairs of trees, `low` and `high`, that the covering radii of their roots cannot rule out."""
     scaled = F.transform("vector", lambda value: value / F.col("largest"))
-    in_space = Window.partitionBy("space")
     roots = (
         trees.where(F.col("position") == 0)
         .withColumn("largest", F.greatest(F.array_max("vector"), -F.array_min("vector")))
         .select("space", "tree", "radius", scaled.alias("centre"))
-        .withColumns(
-            {"number": F.row_number().over(in_space.orderBy("tree")), "norm": F.sqrt(_dot("centre", "centre"))}
-        )
+        .withColumn("norm", F.sqrt(_dot("centre", "centre")))
+        .withColumn("number", F.row_number().over(Window.partitionBy("space").orderBy("tree")))
     )
     root = F.struct("tree", "radius", "centre", "norm")
     later = roots.select("space", root.alias("high"), F.explode(F.sequence(F.lit(1), "number")).alias("number"))
     cosine = _dot("low.centre", "high.centre") / F.col("low.norm") / F.col("high.norm")
     widest = F.least(F.col("low.radius") + F.col("high.radius") + math.acos(min_cosine), F.lit(math.pi))
     pairs = roots.select("space", "number", root.alias("low")).join(later, ["space", "number"])
-    return pairs.where(cosine >= F.cos(widest) - SLACK).select(
-        F.col("low.tree").alias("low"), F.col("high.tree").alias("high")
-    )
+    return pairs.where(cosine >= F.cos(widest) - SLACK).select("low.tree", "high.tree").toDF("low", "high")
 
 
 def _dot(one: str, other: str) -> Column:
@@ -182,7 +177,8 @@ def _count_links(both: pa.Table, min_cosine: float) -> pa.Table:
     right = CoverTree(points[shift:], depths[shift:])
     left = CoverTree(points[:shift], depths[:shift]) if shift else right
     rows_before = offsets_of(both["copies"].to_numpy())
-    # Whole spans are updated through the differences between neighbours.
+    # Whole spans are updated through the differences between neighbours. All points of a linked span are
+    # connected through their partners, so each is chained to the one before it.
     reached, chained, forest = np.zeros(size + 1, np.int64), np.zeros(size + 1, np.int64), Forest(size)
     for mine, theirs in linked_spans(left, right, min_cosine):
         directions = [(mine, theirs + shift), (theirs + shift, mine)] if shift else [(mine, theirs)]
@@ -195,11 +191,6 @@ def _count_links(both: pa.Table, min_cosine: float) -> pa.Table:
         forest.link(mine[0], theirs[0] + shift)
     inside_spans = np.flatnonzero(chained.cumsum())
     forest.link(inside_spans - 1, inside_spans)
-    members, their_roots = forest.edges()
-    roots = np.full(size, -1)
-    roots[members] = their_roots
     counts = reached.cumsum()[:-1]
-    result = pa.table(
-        {"node": both["node"], "reached": counts, "root": both["node"].take(pa.array(roots, mask=roots < 0))}
-    )
+    result = pa.table({"node": both["node"], "reached": counts, "root": both["node"].take(forest.roots)})
     return result.filter(counts > 0)

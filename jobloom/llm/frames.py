@@ -27,9 +27,8 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     name = free_name(rows, "result")
     # A later filter would get its own copy of a projection, but cannot look inside a generator.
     computed = rows.withColumn(name, F.explode(F.array(result)))
-    return computed.withColumns(
-        {field: F.col(name)[field] for field in computed.schema[name].dataType.names}
-    ).drop(name)
+    fields = {field: F.col(name)[field] for field in computed.schema[name].dataType.names}
+    return computed.withColumns(fields).drop(name)
 
 
 def match_ids(rows: DataFrame, id_column: str, ids: DataFrame, how: str) -> DataFrame:
@@ -59,9 +58,8 @@ def join_classes(
     """
     sized = classes.withColumn("tiles", F.ceil(F.col("copies") / rows_per_salt).cast("int"))
     spread = sized.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    return _dealt(rows, sized.select(key, "tiles"), [key], member).join(spread, [key, "tile"], "left").drop(
-        "tiles", "tile"
-    )
+    salted = _dealt(rows, sized.select(key, "tiles"), [key], member)
+    return salted.join(spread, [key, "tile"], "left").drop("tiles", "tile")
 
 
 def _dealt(rows: DataFrame, sizes: DataFrame, group: Sequence[str], member: str) -> DataFrame:

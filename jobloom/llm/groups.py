@@ -19,22 +19,25 @@ ship_with_tasks(__name__)
 
 
 class Forest:
-    """Union-find over the numbers below `size`, which takes whole arrays of links at a time."""
+    """Union-find over the numbers below `size`, which takes whole arrays of links at a time.
+
+    `roots` always holds the smallest number that each is connected with.
+    """
 
     def __init__(self, size: int):
-        self._roots = np.arange(size)
+        self.roots = np.arange(size)
 
     def link(self, left: np.ndarray, right: np.ndarray) -> None:
-        while (apart := self._roots[left] != self._roots[right]).any():
-            left, right = self._roots[left[apart]], self._roots[right[apart]]
-            np.minimum.at(self._roots, np.maximum(left, right), np.minimum(left, right))
-            while ((above := self._roots[self._roots]) != self._roots).any():
-                self._roots = above
+        while (apart := self.roots[left] != self.roots[right]).any():
+            left, right = self.roots[left[apart]], self.roots[right[apart]]
+            np.minimum.at(self.roots, np.maximum(left, right), np.minimum(left, right))
+            while ((above := self.roots[self.roots]) != self.roots).any():
+                self.roots = above
 
     def edges(self) -> tuple[np.ndarray, np.ndarray]:
         """Every member that is linked to a smaller one, and the smallest that it is linked to."""
-        members = np.flatnonzero(self._roots != np.arange(len(self._roots)))
-        return members, self._roots[members]
+        members = np.flatnonzero(self.roots != np.arange(len(self.roots)))
+        return members, self.roots[members]
 
 
 def component_ids(classes: DataFrame, links: DataFrame) -> DataFrame:

@@ -190,14 +190,14 @@ def _word_scores(words: _Words, model: LanguageModel) -> np.ndarray:
     allowed = np.vstack([model.writes, ~model.writes.any(0)]).take(words.scripts, axis=1)
     scores[-1] = 0
     for language in np.flatnonzero(allowed[:-1].any(1)):
-        scores[language] = np.add.reduceat(
-            model.weights[language].astype(np.int32)[words.trigrams], words.starts, dtype=np.int32
-        )
+        by_position = model.weights[language].astype(np.int32)[words.trigrams]
+        scores[language] = np.add.reduceat(by_position, words.starts, dtype=np.int32)
     scores[~allowed] = IMPOSSIBLE
     return np.where(allowed, np.maximum(scores - scores.max(0), -_WORD_LIMIT * _UNITS), np.int32(IMPOSSIBLE))
 
 
 def _main_languages(words: _Words, scores: np.ndarray, path: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each text's main language, or that of `und`, and its score."""
     texts, known = len(words.has_letter), len(scores) - 1
     if not known:
         return np.zeros(texts, np.int64), np.zeros(texts)
@@ -213,6 +213,7 @@ def _main_languages(words: _Words, scores: np.ndarray, path: np.ndarray) -> tupl
 
 
 def _spans(words: _Words, path: np.ndarray, opens: np.ndarray, names: pa.Array) -> pa.Array:
+    """Each text's runs of words in one state."""
     bounds = np.flatnonzero(np.append(opens | (np.diff(path, prepend=-1) != 0), True))
     first, last = bounds[:-1], bounds[1:] - 1
     origin = words.text_offsets[words.owners[first]]

@@ -5,9 +5,9 @@ aggregate counts the documents of each key's 128-bit hash. The repeated hashes a
 and each shard becomes a minimal perfect hash that indexes three arrays: a fingerprint that turns
 foreign lines away, the count, and the document that keeps the line. That is about 20 bytes a line.
 
-Documents probe those arrays; the text of a line is never shuffled or joined. An index that proves
-small travels to the documents. A larger one stays in its shards and the hashes travel to it, in
-groups of bounded size however common a line is. Both ways give the same result.
+Documents probe those arrays, and lines are never joined. An index that proves small travels to the
+documents. A larger one stays in its shards: the hashes travel to it, in groups of bounded size however
+common a line is, and each document is then joined with its list of losses. Both ways give the same result.
 """
 
 from __future__ import annotations
@@ -38,7 +38,11 @@ BROADCAST_LINES = 1_500_000
 PROBES_PER_GROUP = 500_000
 
 _ARRAYS = {
-    "level_sizes": np.int64, "words": np.uint64, "fingerprints": np.uint64, "counts": np.uint32, "keepers": np.int64
+    "level_sizes": np.int64,
+    "words": np.uint64,
+    "fingerprints": np.uint64,
+    "counts": np.uint32,
+    "keepers": np.int64,
 }
 _RESULT = "kept_text string, n_lines long, n_dropped long"
 _PIECE_BYTES = 8 << 20
@@ -67,9 +71,8 @@ def dedup_lines(
     A null or empty text is one empty line and gives ''. Every row counts as a document, also a repeated
     one, and all rows with the largest id keep the line. A null id is the smallest. No rows give no rows.
     """
-    return drop_indexed_lines(
-        docs, build_line_index(docs, min_docs, min_chars, id_column, text), min_docs, id_column, text
-    )
+    index = build_line_index(docs, min_docs, min_chars, id_column, text)
+    return drop_indexed_lines(docs, index, min_docs, id_column, text)
 
 
 def build_line_index(
@@ -129,9 +132,8 @@ def _build_shard(lines: pa.Table) -> pa.Table:
     function = PerfectHash.build(keys)
     by_slot = np.argsort(function.slots(keys))
     counts = np.minimum(lines["count"].to_numpy(), np.iinfo(_ARRAYS["counts"]).max)
-    arrays = (
-        function.level_sizes, function.words, keys[by_slot, 1], counts[by_slot], lines["keeper"].to_numpy()[by_slot]
-    )
+    keepers = lines["keeper"].to_numpy()
+    arrays = (function.level_sizes, function.words, keys[by_slot, 1], counts[by_slot], keepers[by_slot])
     packed = {name: [array.astype(kind).tobytes()] for (name, kind), array in zip(_ARRAYS.items(), arrays)}
     return pa.table({"shard": lines["shard"][:1], **packed})
 
@@ -178,9 +180,8 @@ def _probe_at_shards(
     def rewrite(texts: pa.Array, lost: pa.Array) -> Sequence:
         return _rewrite([_hashed_lines(value, min_chars) for value in utf8_values(texts)], lost.to_pylist())
 
-    hits = tiled.groupBy("shard", "tile").cogroup(copies.groupBy("number", "copy")).applyInArrow(
-        probe, hashes.schema.toNullable()
-    )
+    meetings = tiled.groupBy("shard", "tile").cogroup(copies.groupBy("number", "copy"))
+    hits = meetings.applyInArrow(probe, hashes.schema.toNullable())
     document, losses = free_name(docs, "document"), free_name(docs, "losses")
     listed = hits.groupBy(F.col("document").alias(document)).agg(F.collect_set("hash").alias(losses))
     joined = docs.withColumn(document, identity).join(listed, document, "left")

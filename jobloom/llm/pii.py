@@ -25,9 +25,8 @@ def _digits(found: re.Match) -> str:
 
 
 def _is_address(found: re.Match) -> bool:
-    return all(
-        len(part) < 3 or len(part) == 3 and part <= "255" for part in (run.lstrip("0") for run in found[0].split("."))
-    )
+    parts = (run.lstrip("0") or "0" for run in found[0].split("."))
+    return all(len(part) <= 3 and int(part) <= 255 for part in parts)
 
 
 def _is_card(found: re.Match) -> bool:

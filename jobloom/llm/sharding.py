@@ -61,9 +61,8 @@ def assign_shards(
         return records.withColumns({"shard": F.lit(0), "slot": F.lit(0).cast("long")})
 
     limit = max(largest, min(tolerance * total / shards, max_range_size))
-    splitters, ranges = _cut_ranges(
-        points.withColumn("weight", F.greatest("size", F.lit(math.ceil(total / rows)))), limit
-    )
+    weighted = points.withColumn("weight", F.greatest("size", F.lit(math.ceil(total / rows))))
+    splitters, ranges = _cut_ranges(weighted, limit)
 
     point, number, place = (free_name(records, stem) for stem in ("point", "range", "place"))
     layout = lookup_side(_lay_out(ranges, shards, total).toDF(number, place), "shard-layout")
@@ -132,9 +131,8 @@ def _sample_splitters(points: DataFrame, limit: float, seed: int) -> DataFrame:
         .agg(F.sum(F.greatest("weight", F.lit(step))).alias("weight"))
         .withColumn("reached", F.sum("weight").over(Window.partitionBy("range").orderBy("point")))
     )
-    quantiles = sample.where(
-        F.floor(F.col("reached") / target) > F.floor((F.col("reached") - F.col("weight")) / target)
-    )
+    before, after = F.col("reached") - F.col("weight"), F.col("reached")
+    quantiles = sample.where(F.floor(after / target) > F.floor(before / target))
     key, record_id = F.col("point.key"), F.col("point.id")
     gaps = [
         F.when(F.col("one_key"), _point(key, record_id, beside_id=side)).otherwise(_point(key, F.lit(None), side))

@@ -30,6 +30,8 @@ ship_with_tasks(__name__)
 
 TILE_FINGERPRINTS = 8_192
 _SEED = 42
+_PIECE_BYTES = 1 << 18
+_FINGERPRINTS_AT_ONCE = 1 << 16
 # Shuffling a fingerprint to one more table costs about as much as this many comparisons.
 _COMPARISONS_PER_ROW = 500
 _FOLDING = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
@@ -42,9 +44,8 @@ def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
     or all words if there are fewer, is joined by spaces and hashed with XXH64 (seed 42). A bit is set
     if it is set in more than half of the hashes, so a tie gives 0, as does a null or blank text.
     """
-    return per_text(
-        lambda texts: (_fingerprints(texts, shingle_words),), "bits long", text, piece_bytes=1 << 18
-    )["bits"]
+    hashed = per_text(lambda texts: [_fingerprints(texts, shingle_words)], "bits long", text, piece_bytes=_PIECE_BYTES)
+    return hashed["bits"]
 
 
 def simhash_groups(
@@ -145,9 +146,8 @@ def _table_masks(radius: int, parts: int) -> list[int]:
 def _links(classes: DataFrame, masks: Sequence[int], radius: int, tile_rows: int) -> DataFrame:
     """Pairs of fingerprints that connect everything that the pairs within the radius connect."""
     buckets = F.array(*(F.col("node").bitwiseAND(mask) for mask in masks))
-    entries = with_tiles(
-        classes.select("node", F.posexplode(buckets).alias("table", "bucket")), ["table", "bucket"], "node", tile_rows
-    )
+    filed = classes.select("node", F.posexplode(buckets).alias("table", "bucket"))
+    entries = with_tiles(filed, ["table", "bucket"], "node", tile_rows)
     met = entries.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     meeting = F.struct("table", "bucket", F.least("tile", "partner"), F.greatest("tile", "partner"))
     # A meeting of a tile with itself has no hosts. Otherwise each guest is compared with each host.
@@ -165,22 +165,19 @@ def _links(classes: DataFrame, masks: Sequence[int], radius: int, tile_rows: int
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch[0].value_lengths().to_numpy()
-            for part in bounded_slices(sizes, 1 << 16):
-                yield _spanning_links(
-                    batch[0][part].flatten().to_numpy(), sizes[part], batch[1][part].to_numpy(), radius
-                )
+        for members, guests in (batch.columns for batch in batches):
+            for part in bounded_slices(members.value_lengths().to_numpy(), _FINGERPRINTS_AT_ONCE):
+                yield _spanning_links(members[part], guests[part].to_numpy(), radius)
 
     return meetings.mapInArrow(compare, "node long, root long")
 
 
-def _spanning_links(members: np.ndarray, sizes: np.ndarray, guests: np.ndarray, radius: int) -> pa.RecordBatch:
-    offsets = offsets_of(sizes)
-    place, stops, first_host = np.arange(len(members)), np.repeat(offsets[1:], sizes), np.repeat(
-        offsets[:-1] + guests, sizes
-    )
-    starts = np.where(first_host == stops, place + 1, np.where(place < first_host, first_host, stops))
+def _spanning_links(meetings: pa.ListArray, guests: np.ndarray, radius: int) -> pa.RecordBatch:
+    """Lay the meetings end to end, and compare each guest with its hosts or, without any, with the later guests."""
+    members, sizes = meetings.flatten().to_numpy(), meetings.value_lengths().to_numpy()
+    offsets, place = offsets_of(sizes), np.arange(len(members))
+    first_host, stops = np.repeat(offsets[:-1] + guests, sizes), np.repeat(offsets[1:], sizes)
+    starts = np.select([first_host == stops, place < first_host], [place + 1, first_host], stops)
     distinct, numbers = np.unique(members, return_inverse=True)
     forest = Forest(len(distinct))
     for left, right in close_pairs(members, starts, stops, radius):

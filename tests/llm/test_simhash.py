@@ -48,9 +48,8 @@ def test_hashes_equal_the_library_at_every_length():
 def test_bit_sliced_pairs_equal_all_pairs(radius):
     prints = random_walks(300)
     batches = close_pairs(prints, np.arange(300) + 1, np.full(300, 300), radius)
-    assert {pair for left, right in batches for pair in zip(left.tolist(), right.tolist())} == plain_pairs(
-        prints.tolist(), radius
-    )
+    found = {pair for left, right in batches for pair in zip(left.tolist(), right.tolist())}
+    assert found == plain_pairs(prints.tolist(), radius)
 
 
 def test_query_equals_brute_force(spark, sample_dir, tmp_path):

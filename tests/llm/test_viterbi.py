@@ -21,9 +21,9 @@ def test_batches_equal_sequential_decoding(spread, penalty):
     chance = np.random.default_rng(spread)
     lengths = [1, 2, 3000, 1, 40, 700, 5]
     scores = chance.integers(0, spread, (4, sum(lengths)), np.int32)
-    transitions = chance.integers(-30, 30, (4, 4), np.int32) if penalty is None else (
-        np.eye(4, dtype=np.int32) - 1
-    ) * penalty
+    transitions = chance.integers(-30, 30, (4, 4), np.int32)
+    if penalty:
+        transitions = (np.eye(4, dtype=np.int32) - 1) * penalty
     starts = np.cumsum([0, *lengths[:-1]])
     expected = [
         state for part in np.split(scores, starts[1:], axis=1) for state in one_step_at_a_time(part, transitions)
@@ -37,9 +37,8 @@ def test_no_path_scores_higher(length):
     scores, transitions = chance.integers(-9, 9, (3, length), np.int32), chance.integers(-9, 9, (3, 3), np.int32)
 
     def total(path):
-        return sum(scores[state, at] for at, state in enumerate(path)) + sum(
-            transitions[move] for move in itertools.pairwise(path)
-        )
+        moves = sum(transitions[move] for move in itertools.pairwise(path))
+        return moves + sum(scores[state, at] for at, state in enumerate(path))
 
     found = best_path(scores, transitions, np.zeros(length, bool))
     assert total(found) == max(map(total, itertools.product(range(3), repeat=length)))
