@@ -55,11 +55,8 @@ def _with_next_step(scores: DataFrame, edges: DataFrame, size: int, step: int) -
     carried = [name for name in scores.columns if name != "skill_name"]
     sent = edges.join(scores, "skill_name").select(*carried, F.inline(F.array(F.struct("neighbour", "weight"), loops)))
     received = (1 - DAMPING) / size + DAMPING * F.expr(f"sum(step_{step} * weight / strength)")
-    return sent.groupBy(F.col("neighbour").alias("skill_name")).agg(
-        *(F.expr(f"max(if(weight = 0, {name}, NULL)) AS {name}") for name in carried), received.alias(
-            f"step_{step + 1}"
-        )
-    )
+    kept = [F.expr(f"max(if(weight = 0, {name}, NULL)) AS {name}") for name in carried]
+    return sent.groupBy(F.col("neighbour").alias("skill_name")).agg(*kept, received.alias(f"step_{step + 1}"))
 
 
 def _stillest_mix(overlaps: list[float]) -> list[float]:

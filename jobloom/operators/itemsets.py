@@ -55,9 +55,8 @@ def frequent_sets(
         )
         asked = jobs.where(F.size("skills") > size).withColumn("chunk", _each_below(chunks))
         meetings = asked.groupBy("block", "chunk").cogroup(offered.groupBy("block", "chunk"))
-        counts = meetings.applyInArrow(_count_extensions, _COUNTS).withColumn(
-            "prefix", F.array_append("prefix", F.col("one"))
-        )
+        extended = meetings.applyInArrow(_count_extensions, _COUNTS)
+        counts = extended.withColumn("prefix", F.array_append("prefix", F.col("one")))
     larger = reduce(DataFrame.unionByName, levels).where(F.size("prefix") > 0)
     return larger.select(F.array_append("prefix", F.col("last")).alias("skills"), "job_count")
 

@@ -114,18 +114,13 @@ def test_malformed_lists_and_tails_are_told_apart(spark):
         '{"total_jobs":4,"jobs":[[1],"x",null,{"title":"C"}]}': ("ok", 4, 4),
         '{"jobs":"none","total_jobs":0}': ("no_jobs", 0, 0),
         '{"jobs":{"title":"A"},"total_jobs":[1]}': ("no_jobs", None, 0),
-        **dict.fromkeys(
-            [sound + tail for tail in (',"a":1', ",{}", ',{"run_id":"0"}]', "]", "}", sound)] + [
-                f"[{sound}]", "null", "7"
-            ],
-            ("unreadable", None, None),
-        ),
     }
+    broken = [sound + tail for tail in (',"a":1', ",{}", ',{"run_id":"0"}]', "]", "}", sound)]
+    cases |= dict.fromkeys([*broken, f"[{sound}]", "null", "7"], ("unreadable", None, None))
     files = frame(spark, SNAPSHOT_FILES, [{"file_name": f"{n:02}.json", "body": body} for n, body in enumerate(cases)])
     parsed = envelopes.parse_envelopes(files)
-    assert values(envelopes.audit_files(parsed).orderBy("file_name"), "status", "declared", "listed") == list(
-        cases.values()
-    )
+    audit = envelopes.audit_files(parsed).orderBy("file_name")
+    assert values(audit, "status", "declared", "listed") == list(cases.values())
     titles = values(envelopes.postings_of(parsed).orderBy("file_name", "file_pos"), "title")
     assert titles == ["A", None, "B", None, None, None, "C"]
 
