@@ -82,7 +82,8 @@ def load_vocabulary(path: str) -> Vocabulary:
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """A text's token ids. Nothing is added, but an added token that the text spells out gets its own id.
 
-    A null or empty text has no ids. Texts of any length are encoded whole.
+    A null or empty text has no ids. Texts of any length are encoded whole. Of equal pairs, the leftmost
+    is merged first.
     """
     return per_text(
         lambda texts: (_encode(texts, vocabulary),), "ids array<int>", text, piece_bytes=_PIECE_BYTES
@@ -103,7 +104,8 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Add `ids` from `encode` and `decoded` from `decode` of those, in one pass.
 
-    Each row is treated on its own, so repeated rows get equal results. No rows give no rows.
+    Each row is treated on its own, so repeated rows get equal results. No rows give no rows. Input
+    columns with the added names are replaced.
     """
 
     def both(texts: pa.Array) -> Sequence:

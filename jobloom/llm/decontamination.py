@@ -91,7 +91,8 @@ def find_leaks(
 
     Null and empty texts match nothing, nor do questions shorter than a window, which chance alone
     would find. Rows that share an id, null included, count as one document or question, so repeated
-    rows add nothing. Other columns are ignored. An empty table on either side gives no rows.
+    rows add nothing. Texts of any length are searched whole. Other columns are ignored, whatever their
+    names. An empty table on either side gives no rows.
     """
     # Text that is all in one case shows no names, so questions are also indexed with names as plain words.
     questions = benchmark.select("item_id", F.explode(F.array("text", F.lower("text"))).alias("text"))

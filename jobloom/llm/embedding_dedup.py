@@ -50,7 +50,7 @@ def embedding_groups(
 
     A row links with nothing if its label is null, or its vector is null, empty or zero or has a null or
     non-finite component. Repeated rows link with each other and each give a row. A null id links but
-    never names a group and is not kept. Other columns are ignored, and no rows give no rows.
+    never names a group and is not kept. Other columns are ignored, whatever their names. No rows give no rows.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("a cosine lies between -1 and 1")

@@ -118,7 +118,8 @@ def identify_languages(
 
     A text that is null or has no letter, or any text if the model knows no language, is `und` with score 0.
     Words in a script that no language writes form `und` spans; a text of only those gets the first
-    language and score 0. Each row is labelled by its own text alone, and no rows give no rows.
+    language and score 0. Each row is labelled by its own whole text alone, so repeated rows get equal
+    labels, and no rows give no rows. Input columns with the added names are replaced.
     """
     alphabet, known = _alphabet(), len(model.languages)
     names = pa.array([*model.languages, UNDETERMINED])

@@ -129,7 +129,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
     Notices are sorted by first word, then label. `templates` default to `standard_templates()`.
 
     A null or empty text has no words and no notices. Each row is scanned whole and on its own, so
-    repeated rows get equal results. No rows give no rows.
+    repeated rows get equal results. No rows give no rows. Input columns with the added names are replaced.
     """
     automata = [(Template(label, phrase), True) for phrase, label in KEY_PHRASES.items()]
     automata += [(template, False) for template in (standard_templates() if templates is None else templates)]

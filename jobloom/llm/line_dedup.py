@@ -70,6 +70,7 @@ def dedup_lines(
 
     A null or empty text is one empty line and gives ''. Every row counts as a document, also a repeated
     one, and all rows with the largest id keep the line. A null id is the smallest. No rows give no rows.
+    Texts of any length are read whole. Input columns with the added names are replaced.
     """
     index = build_line_index(docs, min_docs, min_chars, id_column, text)
     return drop_indexed_lines(docs, index, min_docs, id_column, text)

@@ -53,6 +53,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None = None, text: str
 
     A null or empty text has no spans. Each row is scanned whole and by its own text alone, so repeated
     rows get equal spans. Spans that start together come in the order of `PATTERNS`. No rows give no rows.
+    An input column named `spans` is replaced.
     """
     tagger = tagger or train_tagger(personal_data_examples(docs.sparkSession))
     return with_fields(docs, find_spans(text, PATTERNS, tagger))

@@ -50,7 +50,7 @@ def find_secrets(
 
     A null or empty text has no spans, and a null name is an unknown kind of file. Each row is scanned
     whole and on its own, so repeated rows get equal spans. Spans that start together come in the order
-    of `PATTERNS`, and the field's last. No rows give no rows.
+    of `PATTERNS`, and the field's last. No rows give no rows. An input column named `spans` is replaced.
     """
     tagger = tagger or train_secret_tagger(secret_examples(docs.sparkSession))
     kind = F.lit(0) if file_name is None else _file_kind(F.col(file_name))

@@ -48,7 +48,8 @@ def assign_shards(
 
     Null keys and ids sort first, and a size that is null or below 1 counts as 1. Rows that repeat both
     key and id get consecutive slots of one shard. Few records may leave shards empty, and none give
-    no rows. The result does not depend on how the input is partitioned.
+    no rows. A record is never cut, however large. Input columns named `shard` or `slot` are replaced, and
+    all others pass through. The result does not depend on how the input is partitioned.
     """
     if shards < 1 or tolerance <= 0:
         raise ValueError("shards and tolerance must be positive")

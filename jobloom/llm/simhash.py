@@ -54,8 +54,8 @@ def simhash_groups(
     """For every row: `doc_id, fingerprint, component_id`, the least id reached by steps of `radius` bits or fewer.
 
     Null and blank texts have fingerprint 0 and link like any other. Repeated rows each give a row. A row
-    with a null id links too, but never names a group, so a group of only such rows has a null id. Other
-    columns are ignored, and no rows give no rows.
+    with a null id links too, but never names a group, so a group of only such rows has a null id. Texts
+    of any length are hashed whole. Other columns are ignored, whatever their names, and no rows give no rows.
     """
     prints = docs.select(F.col(id_column).alias("doc_id"), fingerprint(text, shingle_words).alias("fingerprint"))
     return group_fingerprints(stage(prints, "fingerprints"), radius)

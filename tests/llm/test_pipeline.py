@@ -4,7 +4,7 @@ import corpus_pipeline
 from jobloom.llm.queries import read_table
 from jobloom.scratch import stage
 from tests.helpers import records, values
-from tests.llm.corpus import by_id, prose, write_corpus
+from tests.llm.corpus import by_id, documents, prose, write_corpus
 
 FOOTER, QUESTION = prose("footer", 12), prose("question", 20)
 TEXTS = {
@@ -31,6 +31,7 @@ def test_each_stage_drops_only_its_own_cases_among_odd_rows_and_columns(spark, f
     docs = docs.union(docs.where(f"doc_id = {IDS['original']}")).selectExpr(
         "*", "1 AS row", "2 AS kept_text", "3 AS ids"
     )
+    docs = docs.unionByName(documents(spark, [(None, prose("anonymous", 40))]), allowMissingColumns=True)
     columns, dropped = docs.dtypes, []
     for name, apply in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
@@ -39,6 +40,7 @@ def test_each_stage_drops_only_its_own_cases_among_odd_rows_and_columns(spark, f
         dropped.append([case for case in TEXTS if IDS[case] in gone])
     assert dropped == [["missing", "empty", "no letters"], [], ["near copy"], ["leak"], []]
 
+    assert None in by_id(docs)
     assert [row["doc_id"] for row in before if FOOTER in row["text"]] == [IDS["footed 4"]]
     assert all((row["n_chars"], row["row"], row["kept_text"]) == (len(row["text"]), 1, 2) for row in before)
     assert all(row["lossless"] and row["n_tokens"] == len(row["ids"]) > 0 for row in by_id(docs).values())
