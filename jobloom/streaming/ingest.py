@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobloom.functions.dates import period_number
+from jobloom.functions.numbers import or_zero
 from jobloom.operators.skew import with_offsets
 from jobloom.plans.etl import UNREADABLE_FILES, Etl
 from jobloom.scratch import staged
@@ -68,12 +69,14 @@ def _run_prefix(trigger: BatchId) -> str:
 def _load_backlog(
     etl: Etl, clock: Callable[[], datetime], bytes_per_batch: int, arrivals: DataFrame, trigger: BatchId
 ) -> None:
-    order = ["arrived_at", "file_name"]
-    sizes = arrivals.groupBy(*order, F.lit(0).alias("backlog")).agg(F.sum(F.octet_length("body")).alias("size"))
-    placed = with_offsets(sizes, ["backlog"], period_number("arrived_at", 3_600), order, "size")
-    with staged(placed.select(*order, F.floor(F.col("offset") / bytes_per_batch).alias("batch")), "batches") as batches:
+    keyed = arrivals.withColumn("arrival", F.struct("arrived_at", "file_name"))
+    size = F.sum(or_zero(F.octet_length("body")))
+    sizes = keyed.groupBy("arrival", F.lit(0).alias("backlog")).agg(size.alias("size"))
+    placed = with_offsets(sizes, ["backlog"], period_number("arrival.arrived_at", 3_600), ["arrival"], "size")
+    batch = F.floor(F.col("offset") / bytes_per_batch)
+    with staged(placed.select("arrival", batch.alias("batch")), "batches") as batches:
         numbers = sorted(row.batch for row in batches.select("batch").distinct().collect())
-        with staged(arrivals.join(batches, order), "backlog", by="batch") as backlog:
+        with staged(keyed.join(batches, "arrival").drop("arrival"), "backlog", by="batch") as backlog:
             for place, number in enumerate(numbers):
                 files = backlog.where(F.col("batch") == number).drop("batch")
                 etl.load_arrivals(files, Run(f"{_run_prefix(trigger)}{place}", clock()))
