@@ -200,7 +200,7 @@ def export_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return export(spark, Reports(data.jobs, data.job_skills).extracts(), new_workspace(data).extracts)
 
 
-def publish_dashboard_sources(spark: SparkSession, data_dir: str, database: str = "dashboard") -> DataFrame:
+def publish_dashboard_sources(spark: SparkSession, data_dir: str, database: str = "jobloom_trial") -> DataFrame:
     """Publish the dashboard's tables, ordered views and extracts under fixed names; returns every view's rows.
 
     They are read through the catalog's `database`, and numbered in the order in which each view gives them.
