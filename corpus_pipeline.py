@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.llm import bpe, decontamination, language_id, line_dedup, simhash
-from jobloom.llm.queries import default_vocabulary, read_table
+from jobloom.llm.queries import default_vocabulary, for_python, read_table
 from jobloom.scratch import stage
-from jobloom.sources.tables import spread
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,7 +21,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     So null texts and texts without letters go, and all do if no row has a language. A row whose own
     `lang` is null is judged by its text like any other. Repeated rows stay or go together.
     """
-    return language_id.keep_identified(spread(docs), language_id.train_language_model(docs))
+    return language_id.keep_identified(for_python(docs), language_id.train_language_model(docs))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +29,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Every row stays, also one that loses all its lines. A null text stays null.
     """
-    kept = line_dedup.dedup_lines(spread(docs).select(F.struct("*").alias("row"), "doc_id", "text"))
+    kept = line_dedup.dedup_lines(for_python(docs).select(F.struct("*").alias("row"), "doc_id", "text"))
     text = F.when(F.col("text").isNotNull(), F.col("kept_text"))
     rewritten = F.col("row").withField("text", text).withField("n_chars", F.length(text).cast("long"))
     return kept.select(rewritten.alias("row")).select("row.*")
@@ -41,7 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and blank texts form one group, and a repeated row stays once.
     """
-    return simhash.drop_near_duplicates(spread(docs), shingle_words=4, radius=4)
+    return simhash.drop_near_duplicates(for_python(docs), shingle_words=4, radius=4)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +56,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null text is encoded as an empty one, with no ids. Every row gives a row.
     """
-    encoded = bpe.round_trip(spread(docs), default_vocabulary())
+    encoded = bpe.round_trip(for_python(docs), default_vocabulary())
     lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
     return encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "lossless": lossless}).drop("text", "decoded")
 

@@ -30,12 +30,26 @@ from jobloom.scratch import stage
 from jobloom.sources.folders import literal_glob
 from jobloom.sources.tables import spread
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`documents`, `embeddings` or `benchmark` from a folder that holds it as NAME.parquet."""
     return spark.read.parquet(literal_glob(f"{data_dir}/{name}.parquet"))
 
 
+def for_python(docs: DataFrame) -> DataFrame:
+    """Ready documents for operators that run in Python: give every core a share, and keep Arrow batches small.
+
+    A batch is held several times over outside the heap, so unless the session has chosen a size of its
+    own, this sets one for it. No result depends on that setting.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, "4m")
+    return spread(docs)
+
+
 def definition(name: str) -> str:
     """NAME.sql, which states the result of the query of that name in DuckDB's SQL."""
     return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
@@ -150,4 +164,4 @@ def _label_list(notices: Column) -> Column:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"))
+    return for_python(read_table(spark, data_dir, "documents"))
