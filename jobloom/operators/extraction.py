@@ -14,7 +14,7 @@ from jobloom.functions.numbers import or_zero
 from jobloom.functions.text import or_empty
 from jobloom.operators.skew import salted_lookup, with_offsets
 from jobloom.schemas import RAW_FIELDS
-from jobloom.scratch import BROADCAST_ROWS, stage
+from jobloom.scratch import BROADCAST_ROWS
 
 RUN = ["source", "run_id"]
 PAGE_ORDER = ["page_no", "page_id"]
@@ -84,7 +84,7 @@ def assemble_postings(pages: DataFrame, details: DataFrame) -> DataFrame:
     sized = titled.withColumn("card_count", F.size("cards")).where(F.col("card_count") > 0)
     band = F.struct("page_no", F.floor(F.col("page_id") / _PAGES_PER_BAND))
     starts = with_offsets(sized.select(*RUN, *PAGE_ORDER, "card_count"), RUN, band, PAGE_ORDER, "card_count")
-    cards = stage(job_cards(sized.join(starts.select("page_id", "offset"), "page_id", "left")), "cards")
+    cards = job_cards(sized.join(starts.select("page_id", "offset"), "page_id", "left"))
     return (
         with_details(cards, details)
         .withColumns({"run_pos": F.col("offset") + F.col("card_no"), "scraped_at": format_time("fetched_at")})
