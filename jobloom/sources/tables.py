@@ -15,6 +15,9 @@ from jobloom.sources.folders import literal_glob
 # The most input that one micro-batch takes on; a longer backlog becomes more batches.
 BYTES_PER_BATCH = 64 * 2**30
 
+# By default Spark cuts files no finer than this.
+_SMALLEST_SPLIT = 4 * 2**20
+
 
 def file_stream(spark: SparkSession, bytes_per_batch: int | None) -> DataStreamReader:
     """A reader of arriving files. Without a size, a batch takes all that are new."""
@@ -24,13 +27,13 @@ def file_stream(spark: SparkSession, bytes_per_batch: int | None) -> DataStreamR
 
 
 def spread(scan: DataFrame, sized_as: DataFrame | None = None) -> DataFrame:
-    """Give every core a share of a scan that feeds heavy text work but has fewer splits than cores.
+    """Give every core a share of a scan that feeds heavy text work but is too small to be split for them.
 
     A large table is left alone. A stream has no size of its own, and takes that of `sized_as`.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    splits = (scan if sized_as is None else sized_as).rdd.getNumPartitions()
-    return scan if splits >= cores else scan.repartition(cores)
+    size = (scan if sized_as is None else sized_as)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return scan if size >= cores * _SMALLEST_SPLIT else scan.repartition(cores)
 
 
 @dataclass(frozen=True)
