@@ -1,8 +1,8 @@
 """From raw documents to training tokens, in five stages.
 
 Each stage is a function of a session, the documents that the previous stage kept, and the folder of
-the tables. All but the last return the columns that they were given, extra ones included, and all
-give no rows for no rows.
+the tables. All but the last return the columns that they were given, extra ones of any name included.
+All read texts of any length whole, and give no rows for no rows.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from jobloom.llm import bpe, decontamination, language_id, line_dedup, simhash
 from jobloom.llm.queries import default_vocabulary, for_python, read_table
 from jobloom.scratch import stage
+from jobloom.sources.tables import spread
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,7 +28,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines of 40 characters that five documents share, but for the largest id, and update `n_chars`.
 
-    Every row stays, also one that loses all its lines. A null text stays null.
+    Every row stays, also one that loses all its lines. A null text stays null, a null id is the
+    smallest, and a repeated row counts as another document.
     """
     kept = line_dedup.dedup_lines(for_python(docs).select(F.struct("*").alias("row"), "doc_id", "text"))
     text = F.when(F.col("text").isNotNull(), F.col("kept_text"))
@@ -48,13 +50,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts stay. Rows that share an id stay or go together.
     """
-    return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    return decontamination.drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace `text` by `ids`, with `n_tokens` and `lossless`, whether they decode to the text again.
 
-    A null text is encoded as an empty one, with no ids. Every row gives a row.
+    A null text is encoded as an empty one, with no ids. Every row gives a row. Input columns with
+    the added names are replaced, and one named `decoded` is dropped.
     """
     encoded = bpe.round_trip(for_python(docs), default_vocabulary())
     lossless = F.col("decoded") == F.coalesce("text", F.lit(""))

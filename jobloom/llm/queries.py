@@ -92,7 +92,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark question, as it stands or with other parameters."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return decontamination.flag_contaminated(docs, benchmark)
+    return decontamination.flag_contaminated(spread(docs), benchmark)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
