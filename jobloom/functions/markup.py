@@ -8,7 +8,6 @@ entities are decoded only for the few elements that are asked for. Unclosed tags
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from html import unescape
 
 from jobloom.session import ship_with_tasks
@@ -89,15 +88,18 @@ class _Page:
 
     def _nest(self) -> None:
         tags, opened = self.tags, [0]
-        # The open elements by name, so that finding one never means walking past all the others.
-        by_name: dict[str, list[int]] = defaultdict(list)
+        # The innermost open element of each name, and for each element the next outer one of its name,
+        # so that finding one never means walking past all the others.
+        by_name: dict[str, int] = {}
+        outer: dict[int, int] = {}
+        open_names = by_name.keys()
 
         def innermost(names: set[str]) -> int:
-            return max([by_name[name][-1] for name in names if by_name.get(name)], default=0)
+            return max([by_name.get(name, 0) for name in names])
 
         def end(names: set[str], barriers: set[str]) -> bool:
             """End the innermost open element among `names`, unless a barrier is open inside it."""
-            target = innermost(names)
+            target = opened[-1] if tags[opened[-1]] in names else innermost(names)
             if not target or target != opened[-1] and innermost(barriers) > target:
                 return False
             while opened[-1] >= target:
@@ -108,7 +110,10 @@ class _Page:
             name = tags[opened.pop()]
             if name in _LINE_BREAKING:
                 self.line_breaks.add(number)
-            self.ends[by_name[name].pop()] = number
+            ended = by_name.pop(name)
+            self.ends[ended] = number
+            if ended in outer:
+                by_name[name] = outer[ended]
 
         for number, tag in enumerate(tags):
             if tag[:1] == "/":
@@ -120,10 +125,12 @@ class _Page:
                 if not end(_HEADINGS if name in _HEADINGS else {name}, barriers) and name in ("p", "br"):
                     self.line_breaks.add(number)
             elif tag:
-                for names, barriers in _IMPLIED_ENDS.get(tag, ()):
-                    end(names, barriers)
-                if tag in _HEADINGS and tags[opened[-1]] in _HEADINGS:
-                    end_innermost()
+                if tag in _IMPLIED_ENDS:
+                    for names, barriers in _IMPLIED_ENDS[tag]:
+                        if not open_names.isdisjoint(names):
+                            end(names, barriers)
+                    if tag in _HEADINGS and tags[opened[-1]] in _HEADINGS:
+                        end_innermost()
                 if tag in _LINE_BREAKING:
                     self.line_breaks.add(number)
                 self.parents[number] = opened[-1]
@@ -131,7 +138,9 @@ class _Page:
                     self.ends[number] = number
                 else:
                     opened.append(number)
-                    by_name[tag].append(number)
+                    if tag in by_name:
+                        outer[number] = by_name[tag]
+                    by_name[tag] = number
 
 
 class Element:
