@@ -28,10 +28,9 @@ def folder(tmp_path_factory):
 
 def test_each_stage_drops_only_its_own_cases_among_odd_rows_and_columns(spark, folder):
     docs = read_table(spark, folder, "documents")
-    docs = docs.union(docs.where(f"doc_id = {IDS['original']}")).selectExpr(
-        "*", "1 AS row", "2 AS kept_text", "3 AS ids"
-    )
+    docs = docs.union(docs.where(f"doc_id = {IDS['original']}"))
     docs = docs.unionByName(documents(spark, [(None, prose("anonymous", 40))]), allowMissingColumns=True)
+    docs = docs.selectExpr("*", "1 AS row", "2 AS kept_text", "3 AS ids")
     columns, dropped = docs.dtypes, []
     for name, apply in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
