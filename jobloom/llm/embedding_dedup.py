@@ -2,11 +2,12 @@
 
 Exact copies are combined first. Spark then holds the top of each label's tree: a crowded label is
 divided among sampled pivots, and a crowded pivot among tiles. A task builds the cover tree of one tile.
-Pairs of tiles whose covering radii cannot bridge the gap between their roots are pruned by a join
-filter, and each remaining pair is traversed by one task, which returns link counts and a spanning
-forest instead of pairs.
+Pairs of trees whose covering radii cannot bridge the gap between their roots are pruned by a join
+filter. Consecutive trees form a grove, and one task traverses the remaining pairs between two groves,
+so a tree is shuffled once per grove that it may reach. Tasks return link counts and a spanning forest
+instead of pairs.
 
-Memory per task is bounded by the tile. Time depends on the data: clusters are pruned or linked
+Memory per task is bounded by the grove. Time depends on the data: clusters are pruned or linked
 whole, while vectors spread evenly over many dimensions leave nothing to prune, and their cost grows
 with the square of a label's size, as for any exact search.
 """
@@ -14,6 +15,9 @@ with the square of a label's size, as for any exact search.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import combinations_with_replacement, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +29,7 @@ from jobloom.llm.batches import offsets_of
 from jobloom.llm.cover_tree import SLACK, CoverTree, arrange, linked_spans
 from jobloom.llm.frames import join_classes, with_tiles
 from jobloom.llm.groups import Forest, component_ids
-from jobloom.scratch import stage
+from jobloom.scratch import lookup_side, stage
 from jobloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -33,6 +37,10 @@ ship_with_tasks(__name__)
 TILE_VECTORS = 4_096
 # The most pivots that a label is expected to draw. More vectors only make more tiles per pivot.
 _PIVOTS = 512
+# About the most vector components in a grove of several trees: 32 MB in double precision.
+_GROVE_COMPONENTS = 1 << 22
+# Up to about 25 MB of visits are sent to every executor.
+_BROADCAST_VISITS = 250_000
 
 
 def embedding_groups(
@@ -68,7 +76,8 @@ def embedding_groups(
     classes = stage(copies.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id")), "distinct-vectors")
 
     trees = stage(_grow_trees(_with_pivots(classes.drop("first_id"), tile_rows), tile_rows), "cover-trees")
-    found = stage(_traverse(trees, _tile_pairs(trees, min_cosine), min_cosine), "vector-links")
+    visits = lookup_side(_visits(_roots(trees, tile_rows), min_cosine), "tree-visits", _BROADCAST_VISITS)
+    found = stage(_traverse(trees, visits, min_cosine), "vector-links")
     reached = found.groupBy("node").agg((F.sum("reached") - 1).alias("n_links"))
     linked = component_ids(classes, found.select("node", "root"))
     labels = classes.join(reached, "node").where(F.col("n_links") > 0).join(linked, "node", "left")
@@ -136,61 +145,86 @@ def _grow_trees(classes: DataFrame, tile_rows: int) -> DataFrame:
     return members.groupBy("tree").applyInArrow(grow, schema)
 
 
-def _tile_pairs(trees: DataFrame, min_cosine: float) -> DataFrame:
-    """The pairs of trees, `low` and `high`, that the covering radii of their roots cannot rule out."""
+def _roots(trees: DataFrame, tile_rows: int) -> DataFrame:
+    """Each tree's `centre`, its `norm` and `radius`, and the tree's `number` and `grove` in its space.
+
+    Of n trees a grove takes the square root, or as many as fit, which leaves a task for every two trees at least.
+    """
+    in_space = Window.partitionBy("space")
+    fitting = F.greatest(F.floor(_GROVE_COMPONENTS / tile_rows / F.size("centre")), F.lit(1))
+    trees_per_grove = F.least(F.floor(F.sqrt(F.count("*").over(in_space))), fitting)
     scaled = F.transform("vector", lambda value: value / F.col("largest"))
-    roots = (
+    return (
         trees.where(F.col("position") == 0)
         .withColumn("largest", F.greatest(F.array_max("vector"), -F.array_min("vector")))
         .select("space", "tree", "radius", scaled.alias("centre"))
         .withColumn("norm", F.sqrt(_dot("centre", "centre")))
-        .withColumn("number", F.row_number().over(Window.partitionBy("space").orderBy("tree")))
+        .withColumn("number", F.row_number().over(in_space.orderBy("tree")))
+        .withColumn("grove", F.ceil(F.col("number") / trees_per_grove))
     )
-    root = F.struct("tree", "radius", "centre", "norm")
-    later = roots.select("space", root.alias("high"), F.explode(F.sequence(F.lit(1), "number")).alias("number"))
+
+
+def _visits(roots: DataFrame, min_cosine: float) -> DataFrame:
+    """`tree, number, grove` with each `partner` grove that holds a tree which the covering radii cannot rule out."""
+    root = F.struct("tree", "number", "grove", "radius", "centre", "norm")
+    later = roots.select("space", root.alias("high"), F.explode(F.sequence(F.lit(1), "number")).alias("earlier"))
+    pairs = roots.select("space", F.col("number").alias("earlier"), root.alias("low")).join(later, ["space", "earlier"])
     cosine = _dot("low.centre", "high.centre") / F.col("low.norm") / F.col("high.norm")
     widest = F.least(F.col("low.radius") + F.col("high.radius") + math.acos(min_cosine), F.lit(math.pi))
-    pairs = roots.select("space", "number", root.alias("low")).join(later, ["space", "number"])
-    return pairs.where(cosine >= F.cos(widest) - SLACK).select("low.tree", "high.tree").toDF("low", "high")
+    both_ways = [
+        F.struct(f"{guest}.tree", f"{guest}.number", f"{guest}.grove", F.col(f"{host}.grove").alias("partner"))
+        for guest, host in (("low", "high"), ("high", "low"))
+    ]
+    return pairs.where(cosine >= F.cos(widest) - SLACK).select(F.inline(F.array(*both_ways))).distinct()
 
 
 def _dot(one: str, other: str) -> Column:
     return F.aggregate(F.zip_with(one, other, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
 
 
-def _traverse(trees: DataFrame, pairs: DataFrame, min_cosine: float) -> DataFrame:
-    """For each pair of trees: how many rows each `node` has `reached` there, its own included, and its `root`."""
-    sides = pairs.withColumn("tree", F.explode(F.array_distinct(F.array("low", "high"))))
-    members = trees.join(sides, "tree").select(
-        "low", "high", (F.col("tree") != F.col("low")).alias("is_high"), "position", "depth", "node", "vector", "copies"
+def _traverse(trees: DataFrame, visits: DataFrame, min_cosine: float) -> DataFrame:
+    """For each pair of groves: how many rows each `node` has `reached` there, its own included, and its `root`."""
+    members = trees.join(visits, "tree").select(
+        "space",
+        F.least("grove", "partner").alias("low"),
+        F.greatest("grove", "partner").alias("high"),
+        *("grove", "number", "position", "depth", "node", "vector", "copies"),
     )
-    return members.groupBy("low", "high").applyInArrow(
-        lambda both: _count_links(both, min_cosine), "node string, reached long, root string"
+    return members.groupBy("space", "low", "high").applyInArrow(
+        lambda meeting: _count_links(meeting, min_cosine), "node string, reached long, root string"
     )
 
 
-def _count_links(both: pa.Table, min_cosine: float) -> pa.Table:
-    both = both.sort_by([("is_high", "ascending"), ("position", "ascending")])
-    points, depths, size = _unit_rows(both["vector"]), both["depth"].to_numpy(), len(both)
-    # Where the second tree starts; 0 if a tree meets itself.
-    shift = int(both["is_high"].to_numpy().argmax())
-    right = CoverTree(points[shift:], depths[shift:])
-    left = CoverTree(points[:shift], depths[:shift]) if shift else right
-    rows_before = offsets_of(both["copies"].to_numpy())
+def _count_links(meeting: pa.Table, min_cosine: float) -> pa.Table:
+    meeting, size = meeting.sort_by([("number", "ascending"), ("position", "ascending")]), len(meeting)
+    rows_before = offsets_of(meeting["copies"].to_numpy())
     # Whole spans are updated through the differences between neighbours. All points of a linked span are
     # connected through their partners, so each is chained to the one before it.
     reached, chained, forest = np.zeros(size + 1, np.int64), np.zeros(size + 1, np.int64), Forest(size)
-    for mine, theirs in linked_spans(left, right, min_cosine):
-        directions = [(mine, theirs + shift), (theirs + shift, mine)] if shift else [(mine, theirs)]
-        for (starts, stops), partners in directions:
-            gained = rows_before[partners[1]] - rows_before[partners[0]]
-            np.add.at(reached, starts, gained)
-            np.subtract.at(reached, stops, gained)
-            np.add.at(chained, starts + 1, 1)
-            np.subtract.at(chained, stops, 1)
-        forest.link(mine[0], theirs[0] + shift)
+    for (starts, stops), partners in _linked_rows(meeting, min_cosine):
+        gained = rows_before[partners[1]] - rows_before[partners[0]]
+        np.add.at(reached, starts, gained)
+        np.subtract.at(reached, stops, gained)
+        np.add.at(chained, starts + 1, 1)
+        np.subtract.at(chained, stops, 1)
+        forest.link(starts, partners[0])
     inside_spans = np.flatnonzero(chained.cumsum())
     forest.link(inside_spans - 1, inside_spans)
     counts = reached.cumsum()[:-1]
-    result = pa.table({"node": both["node"], "reached": counts, "root": both["node"].take(forest.roots)})
+    result = pa.table({"node": meeting["node"], "reached": counts, "root": meeting["node"].take(forest.roots)})
     return result.filter(counts > 0)
+
+
+def _linked_rows(meeting: pa.Table, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Linked spans of a sorted meeting's rows, in both directions: between two groves, or within its only one."""
+    groves = defaultdict(list)
+    for start, stop in pairwise([*np.flatnonzero(meeting["position"].to_numpy() == 0), len(meeting)]):
+        tile = meeting[start:stop]
+        tree = CoverTree(_unit_rows(tile["vector"]), tile["depth"].to_numpy())
+        groves[tile["grove"][0].as_py()].append((start, tree))
+    pairs = product(*groves.values()) if len(groves) == 2 else combinations_with_replacement(*groves.values(), 2)
+    for (my_start, left), (their_start, right) in pairs:
+        for mine, theirs in linked_spans(left, right, min_cosine):
+            yield mine + my_start, theirs + their_start
+            if left is not right:
+                yield theirs + their_start, mine + my_start

@@ -5,9 +5,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from jobloom.llm import embedding_dedup
 from jobloom.llm.cover_tree import LEAF_LEVEL, CoverTree, arrange, linked_spans
 from jobloom.llm.embedding_dedup import embedding_groups
 from jobloom.llm.queries import near_duplicate_vectors
+from jobloom.scratch import lookup_side
 from jobloom.session import small_table
 from tests.helpers import assert_same_rows, records, values
 from tests.llm.corpus import by_sql, lowest_reachable
@@ -56,6 +58,27 @@ def test_pivots_and_tiles_lose_no_link(spark):
     assert sorted(values(groups, "vec_id", "n_links", "component_id")) == list(expected)
 
 
+def test_evenly_spread_vectors_are_shuffled_per_grove_and_lose_no_link(spark, monkeypatch):
+    visits = []
+
+    def recording(*arguments):
+        visits.append(lookup_side(*arguments))
+        return visits[-1]
+
+    monkeypatch.setattr(embedding_dedup, "lookup_side", recording)
+    chance = np.random.default_rng(5)
+    points = np.tile(chance.normal(size=(400, 32)), (2, 1)) + 0.25 * chance.normal(size=(800, 32))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    linked = (points @ points.T >= 0.93) & ~np.eye(800, dtype=bool)
+    vectors = small_table(spark, [(number, point, 0) for number, point in enumerate(points.tolist())], SCHEMA)
+    expected = zip(range(800), linked.sum(1).tolist(), lowest_reachable(800, np.argwhere(linked).tolist()))
+    groups = embedding_groups(vectors, tile_rows=20)
+    assert sorted(values(groups, "vec_id", "n_links", "component_id")) == list(expected)
+    shuffled = values(visits[0], "tree")
+    trees = len(set(shuffled))
+    assert trees >= 36 and len(shuffled) <= trees * (math.sqrt(trees) + 2)
+
+
 def test_query_equals_its_statement(spark, tmp_path):
     odd = [
         None,
