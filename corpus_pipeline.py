@@ -3,16 +3,23 @@
 Each stage is a function of a session, the documents that the previous stage kept, and the folder of
 the tables. All but the last return the columns that they were given, extra ones of any name included.
 All read texts of any length whole, and give no rows for no rows.
+
+`python corpus_pipeline.py DATA_DIR OUTPUT` keeps every stage's table, and resumes if it was interrupted.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.llm import bpe, decontamination, language_id, line_dedup, simhash
 from jobloom.llm.queries import default_vocabulary, for_python, read_table
+from jobloom.llm.resumable import run_stages
 from jobloom.scratch import stage
+from jobloom.session import start_session
 from jobloom.sources.tables import spread
 
 
@@ -80,3 +87,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in earlier:
         docs = stage(apply(spark, docs, sf_dir), name)
     return last(spark, docs, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume all stages, and print how many documents each kept and where they are."""
+    parser = argparse.ArgumentParser(description="From raw documents to training tokens.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="shared folder for the stages' tables; name it again to resume")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or start_session()
+    run_stages(spark, STAGES, options.data_dir, options.output, other_tables=["benchmark"]).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()

@@ -9,6 +9,7 @@
 | `pii`, `secret_scan`, `licenses` | Find personal data, credentials and licence notices |
 | `bpe` | Encode texts as token ids and decode them |
 | `sharding` | Deal records into shards of nearly equal size |
+| `cli`, `resumable` | Run one operator from the command line, or a chain of them that survives a restart |
 
 Operators that add columns replace input columns of the same names and pass all others through.
 The rest of the library does not depend on this package.
