@@ -148,7 +148,7 @@ def _grow_trees(classes: DataFrame, tile_rows: int) -> DataFrame:
 def _roots(trees: DataFrame, tile_rows: int) -> DataFrame:
     """Each tree's `centre`, its `norm` and `radius`, and the tree's `number` and `grove` in its space.
 
-    Of n trees a grove takes the square root, or as many as fit, which leaves a task for every two trees at least.
+    Of n trees a grove takes the square root, or as many as fit, so the pairs of groves still grow with n.
     """
     in_space = Window.partitionBy("space")
     fitting = F.greatest(F.floor(_GROVE_COMPONENTS / tile_rows / F.size("centre")), F.lit(1))
