resume_interrupted_load: clean the postings once

Symptom: The recovery drill read, shuffled and cleaned all of raw_postings twice, once for the stopped load and once for its repeat.
Evidence: On the 0.07 GB input the two cleaning stages ran twice, each time reading 320,000 rows and shuffling 101 MB; the rules alone took 24 and 23 CPU seconds.
Fix: An Etl can keep its cleaned batch for a scratch.staging block and reuse it when postings, rules and id format are the same. The stopped load is still finished from its journal alone, and the repeat still runs the snapshot, report and load.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1800 -> 607 s, shuffle 3.32 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 2.70 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 336 -> 310 MB; at 6 GB of input CPU 7789 -> 1932 s, shuffle 25.01 -> 17.51 GB, spill 0.85 -> 0.85 GB, read 19.37 -> 16.24 GB, longest task 49 -> 14 s, peak JVM execution memory of a task 973 -> 906 MB; with hot keys, at 1 GB of input CPU 1727 -> 513 s, shuffle 4.50 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 2.92 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 369 -> 310 MB.

@@ -20,6 +20,7 @@ from jobloom.plans.scrape import scrape
 from jobloom.plans.stages import run_stages
 from jobloom.queries.trial import RUN, all_jobs, clone_of_warehouse, etl_on_clone, inserted_jobs, new_workspace
 from jobloom.schemas import CLEANED_TYPES, JOB_SKILLS, JOBS, RAW_FILES, SCRAPE_RUNS, WAREHOUSE_TABLES, Table
+from jobloom.scratch import staging
 from jobloom.session import in_parallel, small_table
 from jobloom.sources.csv_files import csv_reader
 from jobloom.sources.envelopes import parse_envelopes, summarise_runs
@@ -122,16 +123,19 @@ class _FailingBeforeAudit(ParquetWarehouse):
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a load between writes, finish it from its journal, then run it again.
 
+    The postings are cleaned once; the last attempt takes that batch through every step of the load.
     Returns each table's rows before and after and its distinct keys, with the run's audited counts.
     """
     data = DataFolder(spark, data_dir)
     workspace = new_workspace(data)
     etl = Etl(ParquetWarehouse(spark, workspace.warehouse), workspace, data.rules)
     etl.warehouse.copy_from(ParquetWarehouse(spark, data_dir))
-    with suppress(InterruptedError):
-        replace(etl, warehouse=_FailingBeforeAudit(spark, workspace.warehouse)).load_records(data.raw_postings, RUN)
-    finish_interrupted_loads(etl.warehouse)
-    etl.load_records(data.raw_postings, RUN)
+    with staging() as keep:
+        etl = replace(etl, keep=keep)
+        with suppress(InterruptedError):
+            replace(etl, warehouse=_FailingBeforeAudit(spark, workspace.warehouse)).load_records(data.raw_postings, RUN)
+        finish_interrupted_loads(etl.warehouse)
+        etl.load_records(data.raw_postings, RUN)
 
     def census(table: Table) -> tuple:
         stored = etl.warehouse.read(table)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import cache
 from threading import Lock
 
@@ -19,6 +19,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # The most rows of a few numbers each that are sent to every executor.
 BROADCAST_ROWS = 1_000_000
 
+# A function like `stage`: it takes rows and their purpose, and returns the same rows.
+Stager = Callable[[DataFrame, str], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -81,6 +84,26 @@ def staged(rows: DataFrame, purpose: str, by: str | None = None) -> Iterator[Dat
         system.delete(location, True)
 
 
+@contextmanager
+def staging() -> Iterator[Stager]:
+    """A `stage` whose tables last until the block ends.
+
+    Rows with the same plan are computed once, so what they read must not change inside the block.
+    """
+    tables: list[tuple[DataFrame, DataFrame]] = []
+    with ExitStack() as block:
+
+        def stage_once(rows: DataFrame, purpose: str) -> DataFrame:
+            for earlier, table in tables:
+                if earlier.sameSemantics(rows):
+                    return table
+            table = block.enter_context(staged(rows, purpose))
+            tables.append((rows, table))
+            return table
+
+        yield stage_once
+
+
 def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     system, location = folders.locate(spark, own_folder)
     system.deleteOnExit(location)
