resume_interrupted_load: find the new jobs before reading links

Symptom: A load of a large batch scanned and shuffled every stored link even when no job was new, and ran its joins against the stored jobs twice.
Evidence: On the 0.07 GB input the repeated load read 1,517,147 links and shuffled 25 MB of them for no rows. The stage holding all the joins had the run's highest task memory, 128 MB.
Fix: A load stages its new jobs, then the links stored without them. Spark knows the new jobs' size when it plans that lookup, so it shuffles no links for a few new jobs and reads none when there are none.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1800 -> 607 s, shuffle 3.32 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 2.70 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 336 -> 310 MB; at 6 GB of input CPU 7789 -> 1932 s, shuffle 25.01 -> 17.51 GB, spill 0.85 -> 0.85 GB, read 19.37 -> 16.24 GB, longest task 49 -> 14 s, peak JVM execution memory of a task 973 -> 906 MB; with hot keys, at 1 GB of input CPU 1727 -> 513 s, shuffle 4.50 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 2.92 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 369 -> 310 MB.

@@ -15,6 +15,7 @@ from jobloom.operators.cleaning import with_skills
 from jobloom.operators.links import skills_per_job, with_linked_skills
 from jobloom.rules import RuleBook
 from jobloom.schemas import INPUT_ORDER, JOBS, MONEY, STORED_DESCRIPTION_LENGTH
+from jobloom.scratch import Stager
 
 CONFORMED_COLUMNS = [name for name in JOBS.columns if name != "created_at"]
 
@@ -49,13 +50,18 @@ def missing_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> Data
     return rows.join(known, key, "left_anti")
 
 
-def insertions(cleaned: DataFrame, jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
+def insertions(
+    cleaned: DataFrame, jobs: DataFrame, job_skills: DataFrame, keep: Stager = lambda rows, purpose: rows
+) -> DataFrame:
     """The rows of a staged batch whose job is not stored, with the `new_links` that each gains.
 
     Those are its distinct skills, but for any link that was stored without its job.
+
+    With a `keep` that stages tables, the result is cheap to read several times, and Spark knows the size
+    of the new jobs before it reads a link: for a few it shuffles no links, and for none it reads none.
     """
-    unseen = missing_rows(cleaned, jobs, JOBS.key)
-    stray = skills_per_job(job_skills.join(unseen.select("job_id"), "job_id", "left_semi"))
+    unseen = keep(missing_rows(cleaned, jobs, JOBS.key), "unseen")
+    stray = skills_per_job(keep(job_skills.join(unseen.select("job_id"), "job_id", "left_semi"), "stray_links"))
     return (
         unseen.join(stray.withColumnRenamed("skills", "stray"), "job_id", "left")
         .withColumn("new_links", F.array_except("skills", F.coalesce("stray", F.array())))

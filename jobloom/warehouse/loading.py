@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from jobloom.operators import deltas
 from jobloom.schemas import INPUT_ORDER, JOB_SKILLS, JOBS, SCRAPE_RUNS, SKILLS
-from jobloom.scratch import save, staged
+from jobloom.scratch import save, staging
 from jobloom.session import in_parallel
 from jobloom.sources import folders
 from jobloom.sources.tables import DataFolder
@@ -96,8 +96,9 @@ class _JournalEntry:
     def plan(self, cleaned: DataFrame, runs: DataFrame, at: datetime) -> DataFrame:
         """Write the rows to the journal; returns the statistics."""
         stored, stamp = self.warehouse.read, {"created_at": F.lit(at)}
-        unseen = deltas.insertions(cleaned.select("job_id", "run_id", "skills"), stored(JOBS), stored(JOB_SKILLS))
-        with staged(unseen, "insertions") as inserted:
+        batch = cleaned.select("job_id", "run_id", "skills")
+        with staging() as keep:
+            inserted = deltas.insertions(batch, stored(JOBS), stored(JOB_SKILLS), keep)
             gains = {
                 SCRAPE_RUNS: deltas.audit_rows(runs, inserted, at),
                 SKILLS: deltas.new_skills(inserted, stored(SKILLS)).withColumns(stamp).select(SKILLS.columns),

@@ -1,9 +1,11 @@
 """Repeating a load gives the same tables without repeating its heavy steps. All postings are made up."""
 
+from collections import Counter
 from dataclasses import replace
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobloom import scratch
 from jobloom.plans.etl import Etl
@@ -11,11 +13,12 @@ from jobloom.plans.workspace import Workspace
 from jobloom.queries import stages
 from jobloom.queries.trial import RUN
 from jobloom.rules import Rule, RuleBook
-from jobloom.schemas import JOB_SKILLS, RAW_POSTINGS
+from jobloom.schemas import JOB_SKILLS, JOBS, RAW_POSTINGS, SKILLS
 from jobloom.sources import folders
 from jobloom.sources.tables import DataFolder
-from tests.helpers import assert_same_rows, by_sql, deliver, values
-from tests.test_warehouse import COUNTS, empty_warehouse
+from jobloom.warehouse.loading import load_batch
+from tests.helpers import assert_same_rows, by_sql, deliver, settings, values
+from tests.test_warehouse import COUNTS, batch, empty_warehouse
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
@@ -52,3 +55,31 @@ def test_kept_tables_are_removed_when_their_block_fails(spark):
         assert files and all(folders.exists(spark, file) for file in files)
         raise InterruptedError
     assert not any(folders.exists(spark, file) for file in files)
+
+
+def test_a_large_batch_without_new_jobs_reads_no_stored_link(spark, tmp_path):
+    warehouse = empty_warehouse(spark, tmp_path)
+    cleaned = batch(spark, **{f"analyst {number}": "SQL" for number in range(2000)})
+    load_batch(warehouse, cleaned, RUN)
+    # A made-up broken file, which fails any scan of the links.
+    (tmp_path / "job_skills.parquet" / "broken.parquet").write_text("not Parquet")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        assert values(load_batch(warehouse, cleaned, RUN), *COUNTS) == [(2000, 0, 2000, 0)]
+
+
+def test_a_load_with_null_and_repeated_ids_and_links_stored_without_their_job(spark, tmp_path):
+    warehouse = empty_warehouse(spark, tmp_path)
+    links = [("Stray", "SQL"), ("Stray", "SQL"), ("Stray", None), (None, "Git")]
+    deliver(tmp_path, JOB_SKILLS, [dict(zip(JOB_SKILLS.columns, link)) for link in links])
+    deliver(tmp_path, JOBS, [{"job_id": "Stored"}, {"job_id": "Stored"}, {}])
+    cleaned = batch(spark, stored="Scala", stray="SQL, Python", nameless="Git", twice="Kafka", bare="").withColumns(
+        {"job_id": F.nullif("title", F.lit("Nameless")), "skills": F.when(F.col("title") != "Bare", F.col("skills"))}
+    )
+
+    statistics = load_batch(warehouse, cleaned.union(cleaned.where("job_id = 'Twice'")), RUN)
+
+    assert values(statistics, *COUNTS) == [(6, 5, 1, 4)]
+    links += [("Stray", "Python"), (None, "Git"), ("Twice", "Kafka"), ("Twice", "Kafka")]
+    assert Counter(values(warehouse.read(JOB_SKILLS), *JOB_SKILLS.columns)) == Counter(links)
+    assert Counter(values(warehouse.read(JOBS), "job_id")) == {"Stored": 2, None: 1, "Stray": 1, "Twice": 2, "Bare": 1}
+    assert sorted(values(warehouse.read(SKILLS), "skill_name")) == ["Git", "Kafka", "Python", "SQL"]
