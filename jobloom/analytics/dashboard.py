slicer_cube: multiply into subsets after the shuffle

Symptom: The cube shuffled 120 MB for a 23 MB jobs table.
Evidence: To count employers exactly, one stage multiplied 144,316 per-employer sums into the 16 subsets and shuffled the 1,926,101 resulting rows, 102 MB.
Fix: Sum jobs per employer by city and over all cities, partition those sums by employer and city, and form the subsets and count each employer inside the task. A large employer's cities stay spread over the tasks, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 107 -> 118 s, shuffle 1.25 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 373 -> 75 MB; at 6 GB of input CPU 651 -> 257 s, shuffle 4.79 -> 2.06 GB, spill 3.13 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 41 -> 3 s, peak JVM execution memory of a task 1124 -> 235 MB; with hot keys, at 1 GB of input CPU 102 -> 113 s, shuffle 1.07 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 340 -> 75 MB.

@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.analytics.roles import in_role
@@ -17,6 +16,7 @@ from jobloom.functions.numbers import mean, or_zero, whole
 from jobloom.functions.text import listed
 from jobloom.operators.links import skills_per_job
 from jobloom.operators.ranking import row_count, top
+from jobloom.operators.skew import shuffle_width
 
 SLICERS = ("month", "role", "city", "experience_level")
 
@@ -111,20 +111,37 @@ def salary_vs_skills(jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
 def slicer_cube(jobs: DataFrame) -> DataFrame:
     """The key figures for every setting of the four slicers; `sliced_by` names those in use.
 
-    Jobs are summed per employer before they are multiplied into the 16 subsets. The employer stays
-    in every grouping set, which spreads even the grand total and makes the distinct count a count.
+    Jobs are summed per employer, once by city and once over all cities. The sums of an employer and city
+    meet in one task, which multiplies them into the subsets of the other slicers and counts the employer
+    once per setting, so the multiplied rows are never shuffled. However many jobs and cities an employer
+    has, such a group holds at most one row per month, role and level.
     """
+    others = [name for name in SLICERS if name != "city"]
+    # Each bit of `subset` stands for one of the others. Unlike grouping sets, `explode` keeps the partitioning.
+    subsets = F.explode(F.lit(list(range(2 ** len(others)))))
+    in_use = {name: F.bit_get("subset", F.lit(bit)) == 1 for bit, name in enumerate(others)}
+    in_use["city"] = F.col("by_city")
+    setting = ["by_city", "subset", *SLICERS]
+    first_of_employer = F.row_number().over(Window.partitionBy("company", *setting).orderBy("company")) == 1
+
     sums = [F.sum(name).alias(name) for name in ("job_count", "salaried", "pay")]
-    subsets = [[*subset, "company"] for size in range(len(SLICERS) + 1) for subset in combinations(SLICERS, size)]
-    sliced_by = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in SLICERS))
+    sliced_by = F.concat_ws(",", *(F.when(in_use[name], name) for name in SLICERS)).alias("sliced_by")
     avg_salary = F.try_divide(F.col("pay").cast("double"), "salaried")
     return (
         jobs.withColumns({"month": month_start("scraped_at"), "role": F.col("search_query")})
-        .groupBy(*SLICERS, "company")
-        .agg(F.count("*").alias("job_count"), F.count("salary_min").alias("salaried"), F.sum("salary_min").alias("pay"))
-        .groupingSets(subsets, *SLICERS, "company")
-        .agg(sliced_by.alias("sliced_by"), *sums)
-        .groupBy("sliced_by", *SLICERS)
-        .agg(*sums, F.count("company").alias("companies"))
-        .select("sliced_by", *SLICERS, "job_count", "salaried", avg_salary.alias("avg_salary"), "companies")
+        .groupingSets([[*SLICERS, "company"], [*others, "company"]], *SLICERS, "company")
+        .agg(
+            (F.grouping("city") == 0).alias("by_city"),
+            F.count("*").alias("job_count"),
+            F.count("salary_min").alias("salaried"),
+            F.sum("salary_min").alias("pay"),
+        )
+        # Without a count Spark would merge partitions by their size before the rows are multiplied.
+        .repartition(shuffle_width(jobs.sparkSession), "company", "city")
+        .withColumn("subset", subsets)
+        .withColumns({name: F.when(in_use[name], F.col(name)) for name in others})
+        .withColumn("counted_company", F.when(first_of_employer, F.col("company")))
+        .groupBy(*setting)
+        .agg(*sums, F.count("counted_company").alias("companies"))
+        .select(sliced_by, *SLICERS, "job_count", "salaried", avg_salary.alias("avg_salary"), "companies")
     )
